@@ -16,9 +16,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from chainframe.operators.joins import lookup
+from chainframe.operators.joins import Selection, lookup
 from chainframe.schema import ledger_fields
-from chainframe.scratch import materialize
 
 IS_COINBASE = "previous_txid = ''"
 
@@ -81,18 +80,13 @@ class Ledger:
         return Ledger(lambda name: blocks if name == "blocks" else part.table(name))
 
     def of_transactions(self, transactions: DataFrame) -> "Ledger":
-        """The ledger with only some of the transactions, and only their inputs and outputs.
-
-        They are written down first. If they are few, Spark then knows it and filters the two
-        large tables by a broadcast instead of shuffling them.
-        """
-        chosen = materialize(transactions)
-        ids = chosen.selectExpr("id AS transaction_id")
+        """The ledger with only some of the transactions, and only their inputs and outputs."""
+        chosen = Selection(transactions.withColumnRenamed("id", "transaction_id"), "transaction_id")
 
         def read(name: str) -> DataFrame:
-            if name in ("inputs", "outputs"):
-                return self.table(name).join(ids, "transaction_id", "left_semi")
-            return chosen if name == "transactions" else self.blocks
+            if name == "transactions":
+                return chosen.rows.withColumnRenamed("transaction_id", "id")
+            return self.blocks if name == "blocks" else chosen.matching(self.table(name))
 
         return Ledger(read)
 
@@ -106,12 +100,15 @@ class Ledger:
         transactions = self.transactions.withColumnRenamed("id", "transaction_id")
         return transactions.join(blocks, "block_id", how)
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``transaction_id`` is in a block, with its id, height and timestamp."""
-        places = self.transactions_with_blocks().selectExpr(
+    def places(self) -> DataFrame:
+        """``block_id``, ``height`` and ``timestamp`` of each ``transaction_id`` in a block."""
+        return self.transactions_with_blocks().selectExpr(
             "transaction_id", "block_id", "height", "timestamp"
         )
-        return rows.join(places, "transaction_id")
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``transaction_id`` is in a block, with the columns of ``places``."""
+        return rows.join(self.places(), "transaction_id")
 
     def input_totals(self) -> DataFrame:
         """``input_count`` and ``is_coinbase`` for each ``transaction_id`` that has inputs."""

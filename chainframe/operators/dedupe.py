@@ -21,5 +21,5 @@ def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     A plain anti join would shuffle the whole history for every batch. Narrowing the history to
     the batch's keys first lets Spark broadcast those when their size allows, and only scan it.
     """
-    repeats = history.select(key).join(batch.select(key), key, "left_semi")
+    repeats = history.select(key).join(batch.select(key).distinct(), key, "left_semi")
     return batch.join(repeats, key, "left_anti")

@@ -1,10 +1,12 @@
-"""Joins that stay spread over the cluster when one key is hot."""
+"""Joins that stay spread over the cluster when one key is hot, and cheap when few keys matter."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainframe.scratch import materialize_measuring
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that was aggregated to one row per key. Null never matches.
@@ -19,6 +21,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr(packed, "*").join(entries, "_key", how).drop("_key")
 
 
+class Selection:
+    """Some rows, written down, by whose whole-number ``key`` much larger tables are narrowed.
+
+    Spark cannot foresee that a filter or join leaves few rows, and would shuffle the large table
+    before finding out. Once they are written it knows their size and broadcasts them if that
+    allows. The range of their keys also lets the scan skip the files that lie outside it.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows, (low, high) = materialize_measuring(rows, f"min({key})", f"max({key})")
+        self._key = key
+        self._in_range = "false" if low is None else f"{key} BETWEEN {low} AND {high}"
+
+    def matching(self, large: DataFrame) -> DataFrame:
+        """The rows of ``large`` whose key is selected."""
+        keys = self.rows.select(self._key).distinct()
+        return large.where(self._in_range).join(keys, self._key, "left_semi")
+
+    def joined_to(self, large: DataFrame) -> DataFrame:
+        """The inner join of ``large`` with the selected rows."""
+        return large.where(self._in_range).join(self.rows, self._key)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1_000) -> DataFrame:
     """An inner join on a key that repeats on both sides, with the work of a wide key spread out.
 

@@ -68,7 +68,9 @@ def _running(
         *(f"{function}({c}) OVER ({whole_group}) AS {c}_overall" for c in columns),
     )
     before = {c: merge.format(f"{c}_carried", f"{function}({c}) OVER ({within})") for c in columns}
-    return rows.join(carried, keys).selectExpr(
+    # Every row has a match. An inner join would still push a null check into one reading of
+    # ``rows``, and the two readings could then no longer share their shuffle.
+    return rows.join(carried, keys, "left").selectExpr(
         *(name for name in rows.columns if name != "stretch"),
         *(f"{before[c]} AS {c}_before" for c in columns),
         *(f"{c}_overall" for c in columns),

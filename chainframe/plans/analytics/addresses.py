@@ -11,7 +11,7 @@ from chainframe.functions.amounts import wide_sum
 from chainframe.functions.times import utc_week
 from chainframe.ledger import IS_COINBASE, Ledger
 from chainframe.operators.dedupe import first_per_key
-from chainframe.operators.joins import lookup, tiled_join
+from chainframe.operators.joins import Selection, lookup, tiled_join
 from chainframe.operators.ordered import by_value, running_sums
 from chainframe.scratch import materialize
 
@@ -129,10 +129,11 @@ def cohort_retention(ledger: Ledger) -> DataFrame:
 
 def miner_rewards(ledger: Ledger) -> DataFrame:
     """The addresses that coinbase transactions pay, with each one's share of all blocks."""
-    coinbases = ledger.inputs.where(IS_COINBASE).selectExpr("transaction_id AS id").distinct()
-    minting = ledger.of_transactions(ledger.transactions.join(coinbases, "id", "left_semi"))
+    coinbases = ledger.inputs.where(IS_COINBASE).select("transaction_id").distinct()
+    minting = ledger.places().join(coinbases, "transaction_id", "left_semi")
     return (
-        minting.in_blocks(ledger.outputs.where(HAS_ADDRESS))
+        Selection(minting, "transaction_id")
+        .joined_to(ledger.outputs.where(HAS_ADDRESS))
         .groupBy("address")
         .agg(
             expr("count(DISTINCT block_id) AS block_count"),

@@ -10,6 +10,8 @@ from chainframe.operators.ordered import by_range, running_sums, trailing
 # Nodes judge a block's time against the median of this many blocks before it.
 MEDIAN_TIME_BLOCKS = 11
 
+MEAN_FEE = "try_divide(CAST(fee_sum AS DOUBLE), fee_count)"
+
 
 def fees_per_block(ledger: Ledger) -> DataFrame:
     """``tx_count``, and count and sum of the non-null fees, for each ``block_id`` in use."""
@@ -20,14 +22,19 @@ def fees_per_block(ledger: Ledger) -> DataFrame:
     )
 
 
+def global_fees(ledger: Ledger) -> DataFrame:
+    """One row: count, sum and mean of the non-null fees of all transactions, in a block or not."""
+    return ledger.transactions.selectExpr(
+        "count(fee) AS fee_count", f"{wide_sum('fee')} AS fee_sum"
+    ).selectExpr("*", f"{MEAN_FEE} AS mean_fee")
+
+
 def with_above_global_mean(fees: DataFrame, ledger: Ledger) -> DataFrame:
     """Add whether ``fee_sum / fee_count`` beats the mean fee of all transactions.
 
     The two fractions are cross-multiplied, so rounding cannot tip a close comparison.
     """
-    overall = ledger.transactions.selectExpr(
-        f"struct({wide_sum('fee')} AS fee_sum, count(fee) AS fee_count)"
-    )
+    overall = global_fees(ledger).selectExpr("struct(fee_sum, fee_count)")
     is_above = "fee_sum * overall.fee_count > overall.fee_sum * fee_count"
     return fees.withColumn("overall", overall.scalar()).selectExpr(
         "* EXCEPT (overall)", f"coalesce({is_above}, false) AS above_global_mean"
@@ -43,7 +50,7 @@ def fee_stats(ledger: Ledger) -> DataFrame:
         "height",
         "coalesce(tx_count, 0) AS tx_count",
         "CAST(coalesce(fee_sum, 0) AS BIGINT) AS fee_sum",
-        "try_divide(CAST(fee_sum AS DOUBLE), fee_count) AS mean_fee",
+        f"{MEAN_FEE} AS mean_fee",
         "above_global_mean",
     )
 
@@ -68,22 +75,31 @@ def fee_rate_percentiles(ledger: Ledger, percentiles: tuple[int, ...] = (10, 50,
     return ledger.blocks.selectExpr("id AS block_id", "height").join(per_block, "block_id")
 
 
+def address_counts(outputs: DataFrame) -> DataFrame:
+    """Count and sum of outputs per ``height`` and ``address``; those without one form a group."""
+    return outputs.groupBy("height", "address").agg(
+        expr("count(*) AS address_count"), expr(f"{wide_sum('value')} AS value_sum")
+    )
+
+
 def address_reuse(outputs: DataFrame) -> DataFrame:
     """Exact counts and sums per ``height`` of outputs, from one pass over them.
 
     ``output_count`` and ``volume`` cover all outputs, the rest those with an address.
     ``repeated_count`` counts the outputs whose address is paid more than once at the height.
     """
-    per_address = outputs.groupBy("height", "address").agg(
-        expr("count(*) AS paid"), expr(f"{wide_sum('value')} AS value")
-    )
-    return per_address.groupBy("height").agg(
-        expr("sum(paid) AS output_count"),
-        expr("sum(value) AS volume"),
-        expr("count(address) AS unique_addresses"),
-        expr("sum(IF(address IS NOT NULL, paid, 0)) AS addressed_count"),
-        expr("sum(IF(address IS NOT NULL, value, 0)) AS addressed_value"),
-        expr("sum(IF(address IS NOT NULL AND paid > 1, paid, 0)) AS repeated_count"),
+    addressed, repeated = "address IS NOT NULL", "address IS NOT NULL AND address_count > 1"
+    return (
+        address_counts(outputs)
+        .groupBy("height")
+        .agg(
+            expr("sum(address_count) AS output_count"),
+            expr("sum(value_sum) AS volume"),
+            expr("count(address) AS unique_addresses"),
+            expr(f"sum(IF({addressed}, address_count, 0)) AS addressed_count"),
+            expr(f"sum(IF({addressed}, value_sum, 0)) AS addressed_value"),
+            expr(f"sum(IF({repeated}, address_count, 0)) AS repeated_count"),
+        )
     )
 
 

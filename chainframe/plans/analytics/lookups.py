@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 
 from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
-from chainframe.scratch import materialize
+from chainframe.operators.joins import Selection
 
 
 def blocks(requests: DataFrame, ledger: Ledger) -> DataFrame:
@@ -57,9 +57,10 @@ def transactions(requests: DataFrame, ledger: Ledger) -> DataFrame:
 def address_outputs(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each output that pays a requested address, once; txid and height are null if not stored."""
     wanted = _keys(requests, "address", "lookup_key AS address").select("address").distinct()
-    paid = ledger.outputs.join(materialize(wanted), "address", "left_semi")
-    places = ledger.transactions_with_blocks("left").selectExpr("transaction_id", "txid", "height")
-    return paid.join(places, "transaction_id", "left").selectExpr(
+    outputs = ledger.outputs.selectExpr("id", "transaction_id", "address", "vout", "value")
+    paid = Selection(outputs.join(wanted, "address", "left_semi"), "transaction_id")
+    payers = ledger.transactions_with_blocks("left").selectExpr("transaction_id", "txid", "height")
+    return paid.rows.join(paid.matching(payers), "transaction_id", "left").selectExpr(
         "id AS output_id", "address", "txid", "vout", "value", "height"
     )
 

@@ -39,6 +39,32 @@ def reused_addresses_in_large_blocks(spark: SparkSession, data_dir: str) -> Data
     return reports.reused_addresses(read_ledger(spark, data_dir))
 
 
+def outputs_in_large_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each addressed output behind the high-volume report, with how often its address is paid."""
+    return reports.outputs_in_large_blocks(read_ledger(spark, data_dir))
+
+
+def block_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction in a block, with the block's height and time and its fee in BTC."""
+    return transactions.dated_transactions(read_ledger(spark, data_dir))
+
+
+def block_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every output in a block, with its txid, the block's height and time and its value in BTC."""
+    return transactions.dated_outputs(read_ledger(spark, data_dir))
+
+
+def address_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each address is paid at each height."""
+    ledger = read_ledger(spark, data_dir)
+    return blocks.address_counts(ledger.in_blocks(ledger.outputs)).drop("value_sum")
+
+
+def global_average_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of known fees and their mean in satoshis, which blocks are compared with."""
+    return blocks.global_fees(read_ledger(spark, data_dir)).drop("fee_sum")
+
+
 def block_fee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's fees, against the mean fee of all transactions."""
     return blocks.fee_stats(read_ledger(spark, data_dir))

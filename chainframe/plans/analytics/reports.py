@@ -10,9 +10,14 @@ from pyspark.sql.functions import desc, expr
 from chainframe.functions.amounts import SATOSHIS_PER_BTC, mean_btc, percentage, to_btc, wide_sum
 from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
-from chainframe.operators.joins import lookup
-from chainframe.plans.analytics.blocks import address_reuse, fees_per_block, with_above_global_mean
-from chainframe.scratch import materialize, materialize_counting
+from chainframe.operators.joins import Selection, lookup
+from chainframe.plans.analytics.blocks import (
+    address_counts,
+    address_reuse,
+    fees_per_block,
+    with_above_global_mean,
+)
+from chainframe.scratch import materialize_counting
 
 HIGH_VALUE = 100 * SATOSHIS_PER_BTC
 HIGH_VOLUME = 1_000 * SATOSHIS_PER_BTC
@@ -28,17 +33,12 @@ def high_fee_blocks(ledger: Ledger, transactions_above: int = 1_000, limit: int
         .agg(*(expr(f"sum({name}) AS {name}") for name in ("tx_count", "fee_count", "fee_sum")))
         .where(f"tx_count > {transactions_above}")
     )
-    return (
-        with_above_global_mean(busy, ledger)
-        .where("above_global_mean")
-        .orderBy(desc("height"), desc("timestamp"))
-        .limit(limit)
-        .selectExpr(
-            "height",
-            f"{utc_text('timestamp')} AS block_time",
-            "tx_count",
-            f"{mean_btc('fee_sum', 'fee_count')} AS avg_fee_per_block",
-        )
+    dear = with_above_global_mean(busy, ledger).where("above_global_mean")
+    return _latest(dear, limit, "height", "timestamp").selectExpr(
+        "height",
+        f"{utc_text('timestamp')} AS block_time",
+        "tx_count",
+        f"{mean_btc('fee_sum', 'fee_count')} AS avg_fee_per_block",
     )
 
 
@@ -102,36 +102,28 @@ def high_volume_blocks(
     The volume covers all outputs. The other figures cover the outputs with an address at that
     height, and a height without any is left out. The average is per output, and the percentage
     is that of outputs whose address is paid more than once there.
-
-    The blocks are picked from sums per transaction, so addresses, which are far more bytes, are
-    only grouped for the heights that are reported.
     """
-    volumes = _block_volumes(ledger)
-    addressed_heights = volumes.where("addressed_count > 0").select("height").distinct()
-    reported = lookup(volumes.where(f"volume > {volume_above}"), addressed_heights, ["height"], "inner")
-    if limit is not None:
-        reported = reported.orderBy(desc("height"), desc("timestamp")).limit(limit)
-    reported = materialize(reported.selectExpr("height", "timestamp", "volume AS block_volume"))
-    reuse = address_reuse(_outputs_at(ledger, reported))
-    return (
-        lookup(reported, reuse, ["height"], "inner")
-        .orderBy(desc("height"), desc("timestamp"))
-        .selectExpr(
-            "height",
-            f"{utc_text('timestamp')} AS block_time",
-            f"{to_btc('block_volume')} AS total_volume_btc",
-            "unique_addresses",
-            f"{mean_btc('addressed_value', 'addressed_count')} AS avg_output_per_address_btc",
-            f"{percentage('repeated_count', 'addressed_count')} AS percent_repeated_addresses",
-        )
+    outputs = _outputs_at_large_heights(ledger, volume_above, limit)
+    large = (
+        outputs.groupBy("height", "timestamp")
+        .agg(expr(f"{wide_sum('value')} AS block_volume"))
+        .where(f"block_volume > {volume_above}")
+    )
+    reported = lookup(large, address_reuse(outputs), ["height"], "inner")
+    return _latest(reported, limit, "height", "timestamp").selectExpr(
+        "height",
+        f"{utc_text('timestamp')} AS block_time",
+        f"{to_btc('block_volume')} AS total_volume_btc",
+        "unique_addresses",
+        f"{mean_btc('addressed_value', 'addressed_count')} AS avg_output_per_address_btc",
+        f"{percentage('repeated_count', 'addressed_count')} AS percent_repeated_addresses",
     )
 
 
 def reused_addresses(ledger: Ledger, volume_above: int = HIGH_VOLUME) -> DataFrame:
     """The addresses that are paid more than once at each height with a high-volume block."""
-    large = _block_volumes(ledger).where(f"volume > {volume_above}")
     return (
-        _outputs_at(ledger, materialize(large.select("height")))
+        _outputs_at_large_heights(ledger, volume_above)
         .where("address IS NOT NULL")
         .groupBy("height", "address")
         .agg(
@@ -143,17 +135,39 @@ def reused_addresses(ledger: Ledger, volume_above: int = HIGH_VOLUME) -> DataFra
     )
 
 
-def _block_volumes(ledger: Ledger) -> DataFrame:
+def outputs_in_large_blocks(ledger: Ledger, volume_above: int = HIGH_VOLUME) -> DataFrame:
+    """The rows behind the high-volume report: each addressed output at a reported height.
+
+    ``address_count`` says how often its address is paid at that height.
+    """
+    outputs = _outputs_at_large_heights(ledger, volume_above)
+    return lookup(outputs, address_counts(outputs), ["height", "address"], "inner").selectExpr(
+        "id AS output_id", "height", "address", "value", "address_count"
+    )
+
+
+def _outputs_at_large_heights(
+    ledger: Ledger, volume_above: int, limit: int | None = None
+) -> DataFrame:
+    """The outputs at the heights that have a high-volume block and an addressed output.
+
+    Heights are picked from sums per transaction. Addresses, which are far more bytes, are thus
+    never shuffled for the heights that are not reported.
+    """
     per_transaction = ledger.outputs.groupBy("transaction_id").agg(
-        expr(f"{wide_sum('value')} AS volume"), expr("count(address) AS addressed_count")
+        expr(f"{wide_sum('value')} AS volume"), expr("count(address) AS addressed")
     )
-    return (
+    heights = (
         ledger.in_blocks(per_transaction)
         .groupBy("height", "timestamp")
-        .agg(expr("sum(volume) AS volume"), expr("sum(addressed_count) AS addressed_count"))
+        .agg(expr("sum(volume) AS volume"), expr("sum(addressed) AS addressed"))
+        .groupBy("height")
+        .agg(expr(f"max(volume) > {volume_above} AND sum(addressed) > 0 AS is_large"))
+        .where("is_large")
     )
+    places = ledger.places().join(_latest(heights, limit, "height"), "height", "left_semi")
+    return Selection(places, "transaction_id").joined_to(ledger.outputs)
 
 
-def _outputs_at(ledger: Ledger, heights: DataFrame) -> DataFrame:
-    part = ledger.of_blocks(ledger.blocks.join(heights, "height", "left_semi"))
-    return part.in_blocks(ledger.outputs)
+def _latest(rows: DataFrame, limit: int | None, *order: str) -> DataFrame:
+    return rows if limit is None else rows.orderBy(*map(desc, order)).limit(limit)

@@ -49,16 +49,45 @@ ORDER BY height DESC, timestamp DESC
 
 HIGH_VOLUME_BLOCKS = f"WITH {LEDGER_TERMS}, paid AS (FROM placed_outputs) {VOLUME_REPORT} LIMIT 3"
 
+_LARGE_HEIGHTS = """
+SELECT height FROM placed_outputs GROUP BY height, timestamp HAVING sum(value) > 100000000000
+"""
+
 REUSED_ADDRESSES_IN_LARGE_BLOCKS = f"""
 WITH {LEDGER_TERMS}
 SELECT height, address, count(*) AS address_count, count(DISTINCT transaction_id) AS tx_count,
     sum(value)::BIGINT AS value_sum
-FROM placed_outputs
-WHERE address IS NOT NULL AND height IN (
-    SELECT height FROM placed_outputs GROUP BY height, timestamp HAVING sum(value) > 100000000000)
+FROM placed_outputs WHERE address IS NOT NULL AND height IN ({_LARGE_HEIGHTS})
 GROUP BY ALL HAVING count(*) > 1
 """
 
+OUTPUTS_IN_LARGE_BLOCKS = f"""
+WITH {LEDGER_TERMS}
+SELECT id AS output_id, height, address, value,
+    count(*) OVER (PARTITION BY height, address) AS address_count
+FROM placed_outputs WHERE address IS NOT NULL AND height IN ({_LARGE_HEIGHTS})
+"""
+
+BLOCK_TRANSACTIONS = f"""
+WITH {LEDGER_TERMS}
+SELECT txid, height, {utc_text('timestamp')} AS block_time, size, weight, fee / 1e8 AS fee_btc
+FROM placed
+"""
+
+BLOCK_OUTPUTS = f"""
+WITH {LEDGER_TERMS}
+SELECT o.id AS output_id, txid, vout, height, {utc_text('timestamp')} AS block_time, address,
+    value / 1e8 AS value_btc
+FROM placed_outputs o JOIN chain_transactions t ON t.id = o.transaction_id
+"""
+
+ADDRESS_COUNTS = f"""
+WITH {LEDGER_TERMS}
+SELECT height, address, count(*) AS address_count FROM placed_outputs GROUP BY ALL
+"""
+
+GLOBAL_AVERAGE_FEE = "SELECT count(fee) AS fee_count, avg(fee) AS mean_fee FROM chain_transactions"
+
 BLOCK_FEE_STATS = """
 SELECT b.id AS block_id, height, count(t.id) AS tx_count, coalesce(sum(fee), 0)::BIGINT AS fee_sum,
     avg(fee) AS mean_fee,

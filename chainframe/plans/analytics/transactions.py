@@ -3,11 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainframe.functions.amounts import to_btc
+from chainframe.functions.times import utc_text
 from chainframe.ledger import IS_COINBASE, Ledger
 from chainframe.operators.joins import lookup
 from chainframe.operators.ordered import by_range, running_sums
 
 
+def dated_transactions(ledger: Ledger) -> DataFrame:
+    """The transactions in a block as one flat, readable table."""
+    return ledger.transactions_with_blocks().selectExpr(
+        "txid",
+        "height",
+        f"{utc_text('timestamp')} AS block_time",
+        "size",
+        "weight",
+        f"{to_btc('fee')} AS fee_btc",
+    )
+
+
+def dated_outputs(ledger: Ledger) -> DataFrame:
+    """The outputs in a block as one flat, readable table."""
+    return ledger.outputs.join(ledger.transactions_with_blocks(), "transaction_id").selectExpr(
+        "id AS output_id",
+        "txid",
+        "vout",
+        "height",
+        f"{utc_text('timestamp')} AS block_time",
+        "address",
+        f"{to_btc('value')} AS value_btc",
+    )
+
+
 def io_totals(ledger: Ledger) -> DataFrame:
     """Each transaction's numbers of inputs and outputs, its total and its largest output."""
     return ledger.transaction_totals().selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from chainframe.functions.amounts import wide_sum
 from chainframe.ledger import IS_COINBASE, Ledger
-from chainframe.schema import FOREIGN_KEYS
+from chainframe.schema import FOREIGN_KEYS, LEDGER_TABLES
 
 
 def orphans(ledger: Ledger) -> DataFrame:
@@ -25,6 +25,16 @@ def orphans(ledger: Ledger) -> DataFrame:
     return reduce(DataFrame.union, map(without_parent, FOREIGN_KEYS))
 
 
+def repeated_ids(ledger: Ledger) -> DataFrame:
+    """For each table, how many ids occur more than once; 0 if its primary key holds."""
+
+    def repeats(table: str) -> DataFrame:
+        ids = ledger.table(table).groupBy("id").count()
+        return ids.selectExpr(f"'{table}' AS table_name", "count_if(count > 1) AS repeated_ids")
+
+    return reduce(DataFrame.union, map(repeats, LEDGER_TABLES))
+
+
 def incomplete_transactions(ledger: Ledger) -> DataFrame:
     """Transactions without inputs or outputs, with rows loaded twice, or with holes in ``vout``."""
     inputs = ledger.inputs.groupBy("transaction_id").agg(

@@ -36,7 +36,7 @@ def taint(
     watched address, else the share of the source's own transaction one spend earlier.
     """
     # Watched sources are pooled under a null ``source``; their part of a share never changes.
-    stakes = (
+    stakes = materialize(
         _watched_sources(ledger, labels, owner_kind)
         .groupBy(
             expr("IF(watched, NULL, source_transaction_id) AS source"),
@@ -44,7 +44,6 @@ def taint(
         )
         .agg(expr(f"{wide_sum('value')} AS stake"))
     )
-    stakes = materialize(stakes)
     funds = stakes.groupBy("target").agg(expr("CAST(sum(stake) AS DOUBLE) AS funds"))
     edges = materialize(
         lookup(stakes, funds.where("funds > 0"), ["target"], "inner").selectExpr(
@@ -53,7 +52,8 @@ def taint(
     )
     direct = edges.where("source IS NULL").selectExpr("target AS node", "weight AS value")
     shares = diffuse(edges.where("source IS NOT NULL"), direct, direct, spends - 1)
-    return _with_txid(shares.where("value > 0"), ledger).selectExpr("txid", "value AS tainted_share")
+    tainted = _with_txid(shares.where("value > 0"), ledger)
+    return tainted.selectExpr("txid", "value AS tainted_share")
 
 
 def in_block_depths(ledger: Ledger) -> DataFrame:
@@ -95,6 +95,7 @@ def peel_chains(ledger: Ledger, min_run: int = 5) -> DataFrame:
     larger output. Double spends can make a chain branch; it is reported under its first peel.
     """
     single_input = ledger.input_totals().where("input_count = 1 AND NOT is_coinbase")
+    spent = ledger.sources().groupBy("transaction_id").agg(expr("min(output_id) AS spent_id"))
     peels = materialize(
         ledger.outputs.groupBy("transaction_id")
         .agg(
@@ -105,8 +106,8 @@ def peel_chains(ledger: Ledger, min_run: int = 5) -> DataFrame:
         .where("output_count = 2")
         .join(single_input, "transaction_id", "left_semi")
         .join(ledger.txids(), "transaction_id")
-        .join(ledger.sources(), "transaction_id", "left")
-        .selectExpr("transaction_id AS node", "txid", "peeled", "rest_id", "output_id AS spent_id")
+        .join(spent, "transaction_id", "left")
+        .selectExpr("transaction_id AS node", "txid", "peeled", "rest_id", "spent_id")
     )
     follows = (
         peels.join(peels.selectExpr("rest_id AS spent_id", "node AS parent"), "spent_id")

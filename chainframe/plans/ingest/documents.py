@@ -72,8 +72,11 @@ def _any_absent(*fields: str) -> str:
     return " OR ".join(f"{field} IS NULL" for field in fields)
 
 
+# A string that holds an object reads just like the object, so only the raw body gives it away.
+_QUOTED_SCRIPT = r"""(contains(body, '"{') AND body RLIKE r'"script(Sig|PubKey)"\s*:\s*"\{')"""
+
 _MALFORMED = f"""
-    doc IS NULL
+    doc IS NULL OR {_QUOTED_SCRIPT}
     OR {_not_text('doc.hash', 'doc.merkleroot', 'doc.bits')}
     OR {_not_text('doc.previousblockhash', 'doc.nextblockhash')}
     OR exists(doc.tx, t ->

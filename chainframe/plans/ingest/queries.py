@@ -7,7 +7,7 @@ from chainframe.plans.analytics import reports
 from chainframe.plans.ingest import flatten, monitoring, numbering, screening
 from chainframe.plans.ingest.append import QUARANTINE, block_contents
 from chainframe.plans.ingest.documents import parse_fetches
-from chainframe.plans.ingest.sync import node_bounds, sync
+from chainframe.plans.ingest.sync import sync_from_folder
 from chainframe.scratch import materialize
 from chainframe.sources.ledger_store import added_since, scratch_ledger_store, stored_ledger
 from chainframe.sources.store import Store
@@ -113,18 +113,12 @@ def sync_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one sync and read back what it stored of each added block."""
     store = scratch_ledger_store(spark, data_dir)
     before = store.latest()
-    sync_recorded_fetches(store, data_dir)
+    sync_from_folder(store, data_dir)
     return block_contents(added_since(before, store.latest()))
 
 
 def sync_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one sync, then report every high-volume block of the store, old or new."""
     store = scratch_ledger_store(spark, data_dir)
-    sync_recorded_fetches(store, data_dir)
+    sync_from_folder(store, data_dir)
     return reports.high_volume_blocks(stored_ledger(store.latest()), limit=None)
-
-
-def sync_recorded_fetches(store: Store, data_dir: str) -> None:
-    """Sync a store from the fetches and polls that a data folder has recorded."""
-    tip, prune_height = node_bounds(read_feed(store.spark, data_dir, "node_polls"))
-    sync(store, read_feed(store.spark, data_dir, "block_fetches"), tip, prune_height)

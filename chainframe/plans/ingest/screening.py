@@ -78,7 +78,7 @@ def dropped_transactions(fetches: DataFrame, ledger: Ledger) -> DataFrame:
     )
     stored = (
         ledger.transactions_with_blocks("left")
-        .join(copies, "txid", "left_semi")
+        .join(copies.select("txid").distinct(), "txid", "left_semi")
         .selectExpr("txid", "true AS is_stored", "height AS stored_height")
     )
     return (

@@ -15,9 +15,10 @@ from chainframe.plans.ingest.append import QUARANTINE, ledger_rows, parse_in_ful
 from chainframe.plans.ingest.documents import IS_VALID, SETTLES_HEIGHT
 from chainframe.plans.ingest.flatten import chosen_blocks
 from chainframe.scratch import materialize, scratch_scope
-from chainframe.sources.ledger_store import create_ledger, stored_ledger
+from chainframe.sources.ledger_store import ensure_ledger, stored_ledger
 from chainframe.sources.node import Node, fetch_blocks
 from chainframe.sources.store import Change, Snapshot, Store
+from chainframe.sources.tables import read_feed
 from chainframe.sources.text_files import read_fetch_files
 
 log = logging.getLogger(__name__)
@@ -50,23 +51,18 @@ def next_height(snapshot: Snapshot) -> int:
     return stored_ledger(snapshot).next_height()
 
 
-def begin_ledger_change(store: Store) -> Change:
-    """Start a change of a ledger store, first creating one if the location holds nothing."""
-    if store.latest().version == 0:
-        create_ledger(store)
-    return store.begin()
-
-
 def load_files(store: Store, folder: str) -> None:
     """Store the chosen block of every height in a folder of JSON fetch files.
 
     This is for bulk loads, so gaps do not stop it. Heights that are stored already are left
     alone, and a later sync continues above the top block.
     """
-    change = begin_ledger_change(store)
+    ensure_ledger(store)
+    change = store.begin()
     with scratch_scope(store.spark):
         staged = materialize(parse_in_full(read_fetch_files(store.spark, folder)))
-        chosen = chosen_blocks(staged).join(change.table("blocks"), "height", "left_anti")
+        stored_heights = change.table("blocks").select("height").distinct()
+        chosen = chosen_blocks(staged).join(stored_heights, "height", "left_anti")
         tables = ledger_rows(change, staged, chosen)
         change.append_all({**tables, QUARANTINE: quarantine_rows(change, staged)})
     change.progress.pop("last_sync", None)
@@ -82,7 +78,8 @@ def sync(
     run stops at the first height with neither a valid nor a pruned fetch; higher ones wait for
     the next run, so the store never gets a hole that a retry could have filled.
     """
-    change = begin_ledger_change(store)
+    ensure_ledger(store)
+    change = store.begin()
     first = max(next_height(change), prune_height)
     if tip_height is None or tip_height < first:
         return SyncRun(first, first)
@@ -114,6 +111,12 @@ def advance(change: Change, staged: DataFrame, first: int) -> tuple[SyncRun, dic
     return run, {**tables, SKIPPED_HEIGHTS: skipped}
 
 
+def sync_from_folder(store: Store, data_dir: str) -> SyncRun:
+    """Sync from the ``block_fetches`` and ``node_polls`` that a data folder has recorded."""
+    tip, prune_height = node_bounds(read_feed(store.spark, data_dir, "node_polls"))
+    return sync(store, read_feed(store.spark, data_dir, "block_fetches"), tip, prune_height)
+
+
 def sync_from_node(
     store: Store, node: Node, connections: int = 8, heights_per_commit: int = 10_000
 ) -> SyncRun:
@@ -122,7 +125,7 @@ def sync_from_node(
     A long catch-up commits every ``heights_per_commit`` heights, so a failure loses little.
     """
     tip, prune_height = node.tip_height(), node.prune_height()
-    start = first = max(next_height(begin_ledger_change(store)), prune_height)
+    start = first = max(next_height(ensure_ledger(store)), prune_height)
     while first <= tip:
         last = min(first + heights_per_commit - 1, tip)
         fetches = fetch_blocks(store.spark, node.block_document, first, last, connections)

@@ -46,21 +46,23 @@ def learn(transactions: DataFrame) -> DataFrame:
 
 
 def score(transactions: DataFrame, model: DataFrame, unseen_surprise: float = 40) -> DataFrame:
-    """Add each transaction's ``score``, 0 for the most ordinary, and its ``oddest_trait``."""
+    """Add each transaction's ``score``, 0 for the most ordinary, and its ``oddest_trait``.
+
+    A bin that the model has never seen scores ``unseen_surprise``.
+    """
     scored = transactions.selectExpr("*", f"{_SHAPE} AS shape")
     for trait, value in _BINS.items():
-        histogram = model.where(f"trait = '{trait}'").drop("trait")
-        scored = (
-            scored.selectExpr("*", f"{value} AS bin")
-            .join(histogram, ["shape", "bin"], "left")
-            .selectExpr(
-                "* EXCEPT (bin, surprise)",
-                f"coalesce(surprise, {unseen_surprise}) AS {trait}_surprise",
-            )
+        histogram = model.where(f"trait = '{trait}'").selectExpr(
+            "shape", "bin", f"surprise AS {trait}_surprise"
         )
-    ranked = ", ".join(f"struct({trait}_surprise AS bits, '{trait}' AS trait)" for trait in _BINS)
+        binned = scored.selectExpr("*", f"{value} AS bin")
+        scored = binned.join(histogram, ["shape", "bin"], "left").drop("bin")
+    # Nothing is known about the values and fee rates of a shape that was never seen.
+    bits = {t: f"nvl2(shape_surprise, coalesce({t}_surprise, {unseen_surprise}), 0)" for t in _BINS}
+    bits["shape"] = f"coalesce(shape_surprise, {unseen_surprise})"
+    ranked = ", ".join(f"struct({bits[trait]} AS bits, '{trait}' AS trait)" for trait in bits)
     return scored.selectExpr(
         *transactions.columns,
-        f"{' + '.join(f'{trait}_surprise' for trait in _BINS)} AS score",
+        f"{' + '.join(bits.values())} AS score",
         f"IF(score > 0, greatest({ranked}).trait, NULL) AS oddest_trait",
     )

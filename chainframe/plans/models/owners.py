@@ -11,7 +11,7 @@ from pyspark.sql.functions import expr
 from chainframe.ledger import Ledger
 from chainframe.operators.joins import lookup
 from chainframe.plans.analytics.addresses import current_labels
-from chainframe.scratch import materialize
+from chainframe.scratch import materialize_counting
 
 _LOG_VALUE = "log1p(greatest(value, 0))"
 
@@ -46,9 +46,9 @@ def address_activity(ledger: Ledger) -> DataFrame:
 
 def train(examples: DataFrame, model_folder: str, seed: int = 0) -> None:
     """Fit a random forest on ``address_activity`` rows that have an ``owner_kind``, and save it."""
-    kinds = StringIndexer(inputCol="owner_kind", outputCol="label").fit(examples)
-    if not kinds.labels:
-        raise ValueError("no labelled address has any activity to learn from")
+    # ``keep`` reserves a spare class, so that the forest also fits when there is only one kind.
+    indexer = StringIndexer(inputCol="owner_kind", outputCol="label", handleInvalid="keep")
+    kinds = indexer.fit(examples)
     stages = [
         VectorAssembler(inputCols=list(_ACTIVITY), outputCol="features"),
         RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=2, seed=seed),
@@ -66,16 +66,22 @@ def predict(activity: DataFrame, model_folder: str) -> DataFrame:
 def classify(ledger: Ledger, labels: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Train on the addresses last labelled before ``cutoff``, then predict for every address.
 
-    ``role`` is ``train``, ``test`` for those labelled later, or ``unlabelled``.
+    ``role`` is ``train``, ``test`` for those labelled later, or ``unlabelled``. With nothing
+    to train on, there is no prediction.
     """
     roles = current_labels(labels).selectExpr(
         "address",
         "owner_kind",
         f"IF(labelled_at < TIMESTAMP_NTZ '{cutoff}', 'train', 'test') AS role",
     )
-    addresses = materialize(address_activity(ledger).join(roles, "address", "left"))
-    train(addresses.where("role = 'train'"), model_folder)
-    return predict(addresses, model_folder).selectExpr(
+    labelled = address_activity(ledger).join(roles, "address", "left")
+    addresses, examples = materialize_counting(labelled, "role = 'train'")
+    if examples:
+        train(addresses.where("role = 'train'"), model_folder)
+        predicted = predict(addresses, model_folder)
+    else:
+        predicted = addresses.selectExpr("*", "CAST(NULL AS STRING) AS predicted_kind")
+    return predicted.selectExpr(
         "address",
         "coalesce(role, 'unlabelled') AS role",
         "owner_kind AS known_kind",

@@ -5,13 +5,25 @@ import re
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from chainframe.functions.amounts import to_btc
+from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
 from chainframe.schema import LEDGER_TABLES
 
+# Signature and body of the extra SQL functions. ``datetime(t, 'unixepoch')`` is how statements
+# that were written for SQLite show a block time.
+_HELPERS = {
+    "btc": ("satoshis DECIMAL(38, 8)", to_btc("satoshis")),
+    "datetime": (
+        "seconds BIGINT, modifier STRING",
+        f"IF(modifier = 'unixepoch', {utc_text('seconds')}, raise_error('use unixepoch'))",
+    ),
+}
+
 # Built-in functions that call any JVM method, and so could delete files from inside a query.
 _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 
-# The plan node of ``SELECT TRANSFORM ... USING``, which runs a shell command.
+# The plan node of ``TRANSFORM``, ``MAP`` or ``REDUCE ... USING``, which runs a shell command.
 _SHELL_CALL = re.compile(r"^[\s:+|-]*ScriptTransformation ", re.MULTILINE)
 
 
@@ -26,25 +38,36 @@ class LedgerSql:
     a separate session as ``DESCRIBE QUERY <text>``. Spark's own grammar allows only one query
     there, and describing it runs nothing. That session has four empty tables, reads no file by
     its path and cannot call into the JVM.
+
+    With ``helpers``, queries may also call ``btc(satoshis)`` and ``datetime(t, 'unixepoch')``.
     """
 
-    def __init__(self, spark: SparkSession, ledger: Ledger):
+    def __init__(self, spark: SparkSession, ledger: Ledger, helpers: bool = True):
         self._spark = spark
+        self._undefined_helpers = dict(_HELPERS) if helpers else {}
         self._trial = _trial_session(spark)
         _register_views(ledger)
 
     def query(self, text: str) -> DataFrame:
         """The lazy result of a query; comments and a final semicolon are allowed."""
+        self._define_helpers(text)
         try:
             self._trial.sql(f"DESCRIBE QUERY {text}")
         except ParseException as error:
             raise RefusedStatement(f"not a single read-only query: {error.getMessage()}") from error
         except AnalysisException as error:
             raise RefusedStatement(f"not a valid query: {error.getMessage()}") from error
-        if "transform" in text.lower() and self._runs_a_command(text):
+        if self._runs_a_command(text):
             raise RefusedStatement("a query may not run external commands")
         return self._spark.sql(text)
 
+    def _define_helpers(self, text: str) -> None:
+        for name in [name for name in self._undefined_helpers if name in text.lower()]:
+            signature, body = self._undefined_helpers.pop(name)
+            definition = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURN {body}"
+            self._trial.sql(definition)
+            self._spark.sql(definition)
+
     def _runs_a_command(self, text: str) -> bool:
         (plan,) = self._trial.sql(f"EXPLAIN EXTENDED {text}").first()
         return _SHELL_CALL.search(plan) is not None

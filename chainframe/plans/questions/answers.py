@@ -33,6 +33,12 @@ _FAILURES = "failed_statements"
 _STATEMENTS_PER_PAGE = 256
 
 
+def with_sql(questions: DataFrame, statements: DataFrame) -> DataFrame:
+    """Each question once, with its ``sql_query`` from a table that has at most one for it."""
+    asked = questions.select("question_id", "question").distinct()
+    return asked.join(statements.select("question_id", "sql_query"), "question_id", "left")
+
+
 def recorded_sql(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Each question once, with its first successful reply cleaned into ``sql_query``, or null."""
     first_replies = (
@@ -40,8 +46,7 @@ def recorded_sql(questions: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("question_id")
         .agg(expr(f"{without_fences('min_by(reply, reply_id)')} AS sql_query"))
     )
-    asked = questions.select("question_id", "question").distinct()
-    return asked.join(first_replies, "question_id", "left")
+    return with_sql(questions, first_replies)
 
 
 def answer(questions: DataFrame, ledger: Ledger, store: Store) -> Snapshot:
@@ -58,7 +63,8 @@ def answer(questions: DataFrame, ledger: Ledger, store: Store) -> Snapshot:
     with scratch_scope(store.spark):
         asked = materialize(questions.selectExpr("*", "sha2(sql_query, 256) AS statement_id"))
         statements = asked.select("statement_id", "sql_query").dropna().distinct()
-        _run_statements(statements.toLocalIterator(), LedgerSql(store.spark, ledger), change)
+        plain_sql = LedgerSql(store.spark, ledger, helpers=False)
+        _run_statements(statements.toLocalIterator(), plain_sql, change)
         change.replace(ANSWERS, _answers(asked, change))
     change.drop(_FAILURES)
     return change.commit()

@@ -20,6 +20,20 @@ def status(ledger: Ledger) -> DataFrame:
     )
 
 
+def rows_added(earlier: Ledger, **later: Ledger) -> DataFrame:
+    """For each table, how many more rows each later state of a ledger has, in a column each."""
+    counts = (
+        ledger.table(table).selectExpr(f"'{table}' table_name", f"'{state}' state", "count(*) n")
+        for state, ledger in {"": earlier, **later}.items()
+        for table in LEDGER_TABLES
+    )
+    gains = (
+        expr(f"sum(CASE state WHEN '{state}' THEN n WHEN '' THEN -n END) AS {state}")
+        for state in later
+    )
+    return reduce(DataFrame.union, counts).groupBy("table_name").agg(*gains)
+
+
 def columns(ledger: Ledger) -> DataFrame:
     """The columns that the four tables really have, in order, with each table's row count."""
 

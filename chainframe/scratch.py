@@ -61,8 +61,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and evaluate SQL aggregates over the rows in the same job."""
+    observation = Observation()
+    names = [f"measure{number}" for number in range(len(aggregates))]
+    measures = (expr(f"{aggregate} AS {name}") for aggregate, name in zip(aggregates, names))
+    table = materialize(rows.observe(observation, *measures))
+    measured = observation.get
+    return table, [measured[name] for name in names]
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like ``materialize``, and count in the same job the rows that meet ``condition``."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, expr(f"count_if({condition}) AS matches")))
-    return table, observation.get["matches"]
+    table, (count,) = materialize_measuring(rows, f"count_if({condition})")
+    return table, count

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from chainframe.ledger import Ledger
 from chainframe.schema import LEDGER_TABLES, ledger_columns, ledger_schema
 from chainframe.sources.store import Snapshot, Store
-from chainframe.sources.tables import ledger_table_path
+from chainframe.sources.tables import ledger_locations
 
 
 def stored_ledger(snapshot: Snapshot) -> Ledger:
@@ -23,6 +23,12 @@ def create_ledger(store: Store) -> Snapshot:
     return import_ledger(store, Ledger.empty(store.spark))
 
 
+def ensure_ledger(store: Store) -> Snapshot:
+    """The latest version of a store, after creating an empty ledger if there is no store yet."""
+    latest = store.latest()
+    return latest if latest.version else create_ledger(store)
+
+
 def import_ledger(store: Store, ledger: Ledger) -> Snapshot:
     """Replace whatever the store holds with a copy of ``ledger``."""
     change = store.begin_anew()
@@ -38,8 +44,9 @@ def attach_ledger(store: Store, data_dir: str) -> Snapshot:
     The folder is only ever read. Later changes are written to the store's own location.
     """
     change = store.begin_anew()
-    for table in LEDGER_TABLES:
-        change.attach(table, ledger_table_path(data_dir, table), ledger_schema(table))
+    for table, locations in ledger_locations(store.spark, data_dir).items():
+        for location in locations:
+            change.attach(table, location, ledger_schema(table))
     return change.commit()
 
 

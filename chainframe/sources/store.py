@@ -53,9 +53,14 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
+        locations = self.locations(name)
+        return self._read(self.tables[name].schema, locations)
+
+    def locations(self, name: str) -> list[str]:
+        """The folders that make up a table."""
         if name not in self:
             raise LookupError(f"there is no table {name!r} at {self.store.location}")
-        return self._read(self.tables[name].schema, list(self.tables[name].parts))
+        return [self.store.path(part) for part in self.tables[name].parts]
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows of a table that were appended or rewritten after an earlier version."""
@@ -172,6 +177,15 @@ class Store:
         change.replace(name, rows)
         return change.commit()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not use: replaced or never committed.
+
+        An operator may delete them once no job that started earlier is still running.
+        """
+        latest = self.latest()
+        used = {location for name in latest.tables for location in latest.locations(name)}
+        return sorted(set(filesystem.glob(self.spark, self.path("data/*/*"))) - used)
+
     def path(self, part: str) -> str:
         """The full location of a folder; the store's own are kept relative so that it can move."""
         return part if ":/" in part else f"{self.location}/{part}"

@@ -1,13 +1,15 @@
 """Read a data folder: one Parquet file or folder per table, named ``<table>.parquet``.
 
-The ledger's tables carry the prefix ``chain_`` there, to set them apart from its feeds.
+The ledger's tables carry the prefix ``chain_`` there, to set them apart from its feeds. The
+location of a store is a data folder too; its ledger is the latest version.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainframe.ledger import Ledger
-from chainframe.schema import FEED_SCHEMAS, ledger_schema
+from chainframe.schema import FEED_SCHEMAS, LEDGER_TABLES, ledger_schema
 from chainframe.session import allow_hot_key_splits
+from chainframe.sources.store import Store
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,16 +23,15 @@ def stream_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(FEED_SCHEMAS[name]).parquet(folder)
 
 
-def ledger_table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a ledger table."""
-    return f"{data_dir}/chain_{table}.parquet"
+def ledger_locations(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The Parquet files or folders of each ledger table in a data folder."""
+    stored = Store(spark, data_dir).latest()
+    if stored.version:
+        return {table: stored.locations(table) for table in LEDGER_TABLES}
+    return {table: [f"{data_dir}/chain_{table}.parquet"] for table in LEDGER_TABLES}
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """The four ledger tables of a data folder."""
-    allow_hot_key_splits(spark)
-
-    def read(table: str) -> DataFrame:
-        return spark.read.schema(ledger_schema(table)).parquet(ledger_table_path(data_dir, table))
-
-    return Ledger(read)
+    locations = ledger_locations(spark, data_dir)
+    return Ledger(lambda table: spark.read.schema(ledger_schema(table)).parquet(*locations[table]))

@@ -1,13 +1,25 @@
-"""Keep the four ledger tables current from a stream of fetches."""
+"""Keep the four ledger tables current, from a stream of fetches or straight from a node."""
+
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from chainframe.plans.ingest.append import QUARANTINE, block_contents, parse_in_full, quarantine_rows
+from chainframe.plans.ingest.append import (
+    QUARANTINE,
+    block_contents,
+    parse_in_full,
+    quarantine_rows,
+)
 from chainframe.plans.ingest.documents import SETTLES_HEIGHT
-from chainframe.plans.ingest.sync import advance, next_height
+from chainframe.plans.ingest.sync import advance, next_height, sync_from_node
+from chainframe.scratch import scratch_folder
 from chainframe.sources.ledger_store import stored_ledger
-from chainframe.sources.store import Change, Snapshot
-from chainframe.streaming.job import StreamJob
+from chainframe.sources.node import Node, NodeError
+from chainframe.sources.store import Change, Snapshot, Store
+from chainframe.streaming.job import EVERY_FIVE_MINUTES, StreamJob
+
+log = logging.getLogger(__name__)
 
 WAITING_FETCHES = "waiting_fetches"
 
@@ -42,3 +54,25 @@ class LedgerSync(StreamJob):
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return block_contents(stored_ledger(snapshot))
+
+
+def follow_node(store: Store, node: Node, trigger: dict | None = None) -> StreamingQuery:
+    """Catch up with a node at once, then by default every five minutes.
+
+    The store knows how far the sync has come, so the stream only supplies the beat and needs no
+    checkpoint worth keeping. A node that cannot be reached is tried again at the next beat.
+    """
+
+    def poll(_beat: DataFrame, _batch_id: int) -> None:
+        try:
+            sync_from_node(store, node)
+        except (OSError, NodeError) as error:
+            log.warning("the node did not answer: %s", error)
+
+    beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return (
+        beats.writeStream.option("checkpointLocation", scratch_folder(store.spark, "beats"))
+        .trigger(**(trigger or EVERY_FIVE_MINUTES))
+        .foreachBatch(poll)
+        .start()
+    )
