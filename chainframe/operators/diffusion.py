@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainframe.operators.joins import lookup
-from chainframe.scratch import materialize
+from chainframe.scratch import materialize, materialize_measuring
 
 ITERATIONS_PER_PLAN = 5
 
+_POOL = "-1L"
+
 
 def diffuse(edges: DataFrame, values: DataFrame, inflow: DataFrame, iterations: int) -> DataFrame:
     """Repeatedly set each node's value to its inflow plus the weighted values of its sources.
@@ -31,43 +33,44 @@ def diffuse(edges: DataFrame, values: DataFrame, inflow: DataFrame, iterations:
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of every ``name`` on a link (``sender``, ``receiver``); scores add up to 1.
+    """The ``score`` of every ``node`` on a link (``source``, ``target``); scores add up to 1.
 
-    Links must be distinct. Nodes without outgoing links share their score among all nodes.
-    That even share is kept in one extra node, the *pool*, which turns each iteration into a
-    plain join and sum with no global total to wait for.
+    Links must be distinct, and nodes whole numbers from 0 up. *Dead ends*, which have no
+    outgoing link, share their score among all nodes. That even share is kept in one extra node,
+    the *pool*, which makes each iteration a plain join and sum with no global total to wait for.
     """
     links = materialize(links)
-    nodes = materialize(
-        links.selectExpr("stack(2, sender, 1, receiver, 0) AS (name, sends)")
-        .groupBy("name")
-        .agg(expr("sum(sends) AS degree"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
+    nodes, (count, dead_ends) = materialize_measuring(
+        links.selectExpr("stack(2, source, 1, target, 0) AS (node, sends)")
+        .groupBy("node")
+        .agg(expr("sum(sends) AS degree")),
+        "count(*)",
+        "count_if(degree = 0)",
     )
-    count, dead_ends = nodes.selectExpr("count(*)", "count_if(degree = 0)").first()
-    even, pool = 1 / max(count, 1), "-1L"
+    even = 1 / max(count, 1)
 
-    senders = nodes.selectExpr("name AS sender", "node AS source", "degree")
-    receivers = nodes.selectExpr("name AS receiver", "node AS target", "degree = 0 AS dead_end")
-    deliveries = (
-        links.join(senders, "sender")
-        .join(receivers, "receiver")
-        .selectExpr("source", "target", f"{damping}D / degree AS weight", "dead_end")
-        .union(receivers.selectExpr(pool, "target", "1D", "dead_end"))
+    targets = nodes.selectExpr("node AS target", "degree = 0 AS to_dead_end")
+    edges = materialize(
+        links.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(targets, "target")
+        .selectExpr("source", "target", f"{damping}D / degree AS weight", "to_dead_end")
+        .union(targets.selectExpr(_POOL, "target", "1D", "to_dead_end"))
     )
-    # What an edge delivers to a dead end is in the pool, damped and divided, in the same step.
-    refills = (
-        deliveries.where("dead_end")
+    # What reaches a dead end goes straight on to the pool, damped and divided. The dead ends'
+    # own scores are then needed only in the last iteration.
+    to_pool = (
+        edges.where("to_dead_end")
         .groupBy("source")
-        .agg(expr(f"{pool} AS target"), expr(f"sum(weight) * {damping * even}D AS weight"))
+        .agg(expr(f"{_POOL} AS target"), expr(f"sum(weight) * {damping * even}D AS weight"))
     )
-    edges = materialize(deliveries.drop("dead_end").union(refills))
+    circulating = materialize(edges.where("NOT to_dead_end").drop("to_dead_end").union(to_pool))
 
     def in_pool(value: float) -> DataFrame:
-        return links.sparkSession.sql(f"SELECT {pool} AS node, {value}D AS value")
+        return links.sparkSession.sql(f"SELECT {_POOL} AS node, {value}D AS value")
 
     teleport = (1 - damping) * even
-    start = in_pool(teleport + damping * dead_ends * even * even)
-    scores = start.union(nodes.selectExpr("node", f"{even}D"))
-    scores = diffuse(edges, scores, in_pool(teleport), iterations)
-    return nodes.join(scores, "node").selectExpr("name", "value AS score")
+    scores = in_pool(teleport + damping * dead_ends * even * even)
+    scores = scores.union(nodes.selectExpr("node", f"{even}D"))
+    scores = diffuse(circulating, scores, in_pool(teleport), iterations - 1)
+    scores = diffuse(edges, scores, in_pool(teleport), 1)
+    return scores.where(f"node <> {_POOL}").withColumnRenamed("value", "score")

@@ -9,16 +9,16 @@ from chainframe.scratch import materialize_measuring
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that was aggregated to one row per key. Null never matches.
+    """Join ``rows`` to a ``table`` that was aggregated to one row per key.
 
     Adaptive execution splits a hot key only if both sides of a join come straight out of a
-    shuffle, and a table that was just grouped by the join key does not. Joining on the packed
-    key gives it that shuffle. A table that proves small is still broadcast.
+    shuffle, and a table that was just grouped by the join key does not. Joining on a computed
+    copy of the key gives it that shuffle. A table that proves small is still broadcast.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
-    present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    entries = table.where(present).selectExpr(packed, f"* EXCEPT ({', '.join(keys)})")
-    return rows.selectExpr(packed, "*").join(entries, "_key", how).drop("_key")
+    names = [f"_{key}" for key in keys]
+    copies = [f"greatest({key}, {key}) AS _{key}" for key in keys]
+    entries = table.selectExpr(*copies, f"* EXCEPT ({', '.join(keys)})")
+    return rows.selectExpr(*copies, "*").join(entries, names, how).drop(*names)
 
 
 class Selection:

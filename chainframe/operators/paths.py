@@ -36,7 +36,7 @@ def _cheapest_paths(edges: DataFrame, starts: DataFrame | None, step: int, bits:
     """The least cost of a path from a start, or from anywhere, if each edge costs ``step``."""
     crosses = f"stretch <> shiftright(target, {bits})"
     edges, crossings = materialize_counting(by_value(edges.distinct(), "source", bits), crosses)
-    inner = edges.where(f"NOT {crosses}")
+    inner, crossing = edges.where(f"NOT {crosses}"), edges.where(crosses)
 
     def spread(offers: DataFrame, along: DataFrame) -> DataFrame:
         stretches = by_value(offers, "node", bits).groupBy("stretch")
@@ -48,11 +48,12 @@ def _cheapest_paths(edges: DataFrame, starts: DataFrame | None, step: int, bits:
     reached = spread(starts.distinct().selectExpr("node", "0L AS cost"), inner)
     best = improved = materialize(reached)
     while crossings:
-        offers, count = materialize_counting(_better_offers(edges.where(crosses), improved, best, step))
+        offers, count = materialize_counting(_better_offers(crossing, improved, best, step))
         if not count:
             break
         stirred = by_value(offers, "node", bits).select("stretch").distinct()
-        best = materialize(_keep_cheaper(best, spread(offers, inner.join(stirred, "stretch", "left_semi"))))
+        reached = spread(offers, inner.join(stirred, "stretch", "left_semi"))
+        best = materialize(_keep_cheaper(best, reached))
         improved = best.where("improved")
     return best
 

@@ -7,7 +7,7 @@ from chainframe.functions.amounts import wide_sum
 from chainframe.ledger import Ledger
 from chainframe.operators.ordered import by_range, running_sums, trailing
 
-# Nodes judge a block's time against the median of this many blocks before it.
+# Nodes check a block's time against the median of this many blocks before it.
 MEDIAN_TIME_BLOCKS = 11
 
 MEAN_FEE = "try_divide(CAST(fee_sum AS DOUBLE), fee_count)"

@@ -15,7 +15,8 @@ def branches(ledger: Ledger) -> DataFrame:
     """
     blocks = ledger.blocks.selectExpr("id AS node", "hash", "height", "previous_hash")
     parents = blocks.selectExpr("hash AS previous_hash", "height + 1 AS height", "node AS parent")
-    forest = Forest(blocks.join(parents, ["previous_hash", "height"], "left").select("node", "parent"))
+    linked = blocks.join(parents, ["previous_hash", "height"], "left")
+    forest = Forest(linked.select("node", "parent"))
     tips = first_per_key(forest.roots(), ["root"], "depth DESC, node").select("node")
     longest = forest.lineages(tips).selectExpr("node", "true AS on_longest_branch")
     return (

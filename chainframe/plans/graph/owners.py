@@ -21,8 +21,8 @@ def clusters(ledger: Ledger) -> DataFrame:
     links = lookup(senders, smallest, ["transaction_id"], "inner").selectExpr("address AS a", "b")
     linked = connected_components(links).selectExpr("node AS address", "component AS cluster")
     sizes = linked.groupBy("cluster").agg(expr("count(*) AS cluster_size"))
-    addresses = ledger.outputs.where("address IS NOT NULL").select("address").distinct()
-    return addresses.join(lookup(linked, sizes, ["cluster"]), "address", "left").selectExpr(
+    members = lookup(linked, sizes, ["cluster"])
+    return _addresses(ledger).join(members, "address", "left").selectExpr(
         "address",
         "coalesce(cluster, address) AS cluster",
         "coalesce(cluster_size, 1) AS cluster_size",
@@ -30,20 +30,37 @@ def clusters(ledger: Ledger) -> DataFrame:
 
 
 def payment_links(ledger: Ledger) -> DataFrame:
-    """Each ``sender`` and different ``receiver`` of a stored transaction, once."""
+    """Each address that funds a stored transaction (``source``) with each other that it pays."""
     senders = _senders(ledger).join(ledger.txids(), "transaction_id", "left_semi")
     receivers = _addresses_per_transaction(ledger.outputs)
     pairs = tiled_join(
-        senders.withColumnRenamed("address", "sender"),
-        receivers.withColumnRenamed("address", "receiver"),
+        senders.withColumnRenamed("address", "source"),
+        receivers.withColumnRenamed("address", "target"),
         "transaction_id",
     )
-    return pairs.where("sender <> receiver").select("sender", "receiver").distinct()
+    return pairs.where("source <> target").select("source", "target").distinct()
 
 
 def importance(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` of every address in the graph of who pays whom."""
-    return pagerank(payment_links(ledger), iterations, damping).withColumnRenamed("name", "address")
+    """The PageRank ``score`` of every address in the graph of who pays whom.
+
+    Addresses are swapped for numbers first, which makes every later shuffle several times smaller.
+    """
+    numbers = materialize(
+        _addresses(ledger).selectExpr("address", "monotonically_increasing_id() AS node")
+    )
+    outputs = materialize(
+        ledger.outputs.join(numbers, "address", "left").selectExpr(
+            "id", "transaction_id", "vout", "value", "node AS address"
+        )
+    )
+    numbered = Ledger.of(transactions=ledger.transactions, inputs=ledger.inputs, outputs=outputs)
+    scores = pagerank(payment_links(numbered), iterations, damping)
+    return numbers.join(scores, "node").drop("node")
+
+
+def _addresses(ledger: Ledger) -> DataFrame:
+    return ledger.outputs.where("address IS NOT NULL").select("address").distinct()
 
 
 def _senders(ledger: Ledger) -> DataFrame:

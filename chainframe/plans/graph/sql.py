@@ -17,7 +17,8 @@ FROM reach GROUP BY address
 
 _FUNDING = """
 funding AS MATERIALIZED (
-    SELECT *, address IN (SELECT address FROM address_labels WHERE owner_kind = 'betting') AS watched
+    SELECT *,
+        address IN (SELECT address FROM address_labels WHERE owner_kind = 'betting') AS watched
     FROM sources WHERE transaction_id IN (SELECT id FROM chain_transactions))
 """
 
@@ -34,7 +35,8 @@ SELECT txid, hops FROM reached JOIN chain_transactions USING (id)
 
 def _iterated(name: str, times: int, step: str) -> str:
     return ", ".join(
-        f"{name}{k + 1} AS MATERIALIZED ({step.format(previous=f'{name}{k}')})" for k in range(times)
+        f"{name}{k + 1} AS MATERIALIZED ({step.format(previous=f'{name}{k}')})"
+        for k in range(times)
     )
 
 

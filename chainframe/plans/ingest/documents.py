@@ -1,4 +1,4 @@
-"""Parse and judge the block documents in a table of fetches.
+"""Parse and validate the block documents in a table of fetches.
 
 A *fetch* is one attempt to get the block at a height: a JSON ``body`` or an ``error``. It is
 *valid* if it has no error and its body is one complete, well-typed block of that height. One
@@ -150,12 +150,12 @@ def parse_fetches(fetches: DataFrame, *lists: str) -> DataFrame:
     ``payments``, which are those two without their scripts; and ``total_output``.
     """
     # Catalyst pushes a filter through a projection by copying the projected expression into it.
-    # It does not do so through ``inline``, so parsing and judging each happen once per row.
+    # It does not do so through ``inline``, so parsing and checking each happen once per row.
     envelopes = fetches.selectExpr("*", f"inline(array({_READ_BODY}))")
     is_one_value = "closed AND _corrupt_record IS NULL AND array_size(docs) = 1"
     documents = envelopes.selectExpr("*", f"IF({is_one_value}, docs[0], NULL) AS doc")
-    judged = documents.selectExpr("*", f"inline(array(struct({_REASON} AS reason)))")
-    return judged.selectExpr(
+    checked = documents.selectExpr("*", f"inline(array(struct({_REASON} AS reason)))")
+    return checked.selectExpr(
         *fetches.columns,
         "reason",
         *(f"{source} AS {name}" for name, source in {**_HEADER, **_LINKS}.items()),

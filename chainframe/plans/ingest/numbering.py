@@ -5,7 +5,7 @@ sums over one small row per block, then over the transactions of each block.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -15,7 +15,7 @@ from chainframe.operators.dedupe import unseen
 from chainframe.operators.ordered import by_value, running_sums
 from chainframe.plans.ingest.flatten import kept_transactions, transaction_rows
 from chainframe.schema import FOREIGN_KEYS, LEDGER_TABLES
-from chainframe.scratch import materialize
+from chainframe.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,16 @@ def highest_ids(ledger: Ledger, count_missing_parents: bool = False) -> dict[str
     With ``count_missing_parents``, an id that only an orphan still points to counts as used, so
     that a new row cannot become the orphan's parent by accident.
     """
-    uses = [ledger.table(t).selectExpr(f"'{t}' AS owner", "id") for t in LEDGER_TABLES]
-    if count_missing_parents:
-        uses += [
-            ledger.table(child).selectExpr(f"'{parent}'", column)
-            for child, (column, parent) in FOREIGN_KEYS.items()
-        ]
-    highest = dict(reduce(DataFrame.union, uses).groupBy("owner").max("id").collect())
-    return {table: highest.get(table, 0) for table in LEDGER_TABLES}
+
+    def id_columns(table: str) -> DataFrame:
+        columns = [f"id AS {table}"]
+        if count_missing_parents and table in FOREIGN_KEYS:
+            columns.append("{} AS {}".format(*FOREIGN_KEYS[table]))
+        return ledger.table(table).selectExpr(*columns)
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    ids = reduce(stack, map(id_columns, LEDGER_TABLES))
+    return ids.selectExpr(*(f"nvl(max({t}), 0) AS {t}" for t in LEDGER_TABLES)).first().asDict()
 
 
 def number_rows(
@@ -67,8 +69,9 @@ def number_rows(
             f"sum(output_count) OVER ({earlier}) - output_count AS output_offset",
         )
     )
-    sizes = materialize(_rows_per_height(blocks, transactions))
-    added = sizes.selectExpr(*(f"{table}_overall AS {table}" for table in LEDGER_TABLES)).first()
+    sizes, totals = materialize_measuring(
+        _rows_per_height(blocks, transactions), *(f"nvl(sum({t}), 0)" for t in LEDGER_TABLES)
+    )
     first_ids = sizes.selectExpr(
         "height", *(f"{last_ids[t] + 1} + {t}_before AS first_in_{t}" for t in LEDGER_TABLES)
     )
@@ -81,7 +84,7 @@ def number_rows(
             "first_in_inputs + input_offset AS first_input_id",
             "first_in_outputs + output_offset AS first_output_id",
         ),
-        added=added.asDict() if added else dict.fromkeys(LEDGER_TABLES, 0),
+        added=dict(zip(LEDGER_TABLES, totals)),
     )
 
 

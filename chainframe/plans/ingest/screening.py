@@ -24,9 +24,9 @@ def split_fetches(fetches: DataFrame, store: Store) -> Snapshot:
     """Write each fetch once: to ``quarantine`` with its reason, or else to ``valid_fetches``."""
     change = store.begin()
     with scratch_scope(store.spark):
-        judged = materialize(parse_fetches(fetches).selectExpr(*fetches.columns, "reason"))
-        valid = judged.where(IS_VALID).drop("reason").dropDuplicates(["fetch_id"])
-        change.replace_all({QUARANTINE: rejected(judged), VALID_FETCHES: valid})
+        checked = materialize(parse_fetches(fetches).selectExpr(*fetches.columns, "reason"))
+        valid = checked.where(IS_VALID).drop("reason").dropDuplicates(["fetch_id"])
+        change.replace_all({QUARANTINE: rejected(checked), VALID_FETCHES: valid})
     return change.commit()
 
 

@@ -30,7 +30,8 @@ WITH {FETCH_TERMS} SELECT *, script_pubkey ->> 'type' AS script_type FROM {outpu
 
 
 def _next_ids(table: str, order: str) -> str:
-    return f"(SELECT coalesce(max(id), 0) FROM chain_{table}) + row_number() OVER (ORDER BY {order})"
+    last_id = f"(SELECT coalesce(max(id), 0) FROM chain_{table})"
+    return f"{last_id} + row_number() OVER (ORDER BY {order})"
 
 
 ASSIGN_ROW_IDS = f"""
@@ -47,7 +48,7 @@ UNION ALL SELECT 'outputs', {_next_ids('outputs', 'id, item')}, id, height, posi
 """
 
 REJECT_INVALID_FETCHES = f"""
-WITH {FETCH_TERMS} SELECT fetch_id, height, reason FROM judged WHERE reason <> 'valid'
+WITH {FETCH_TERMS} SELECT fetch_id, height, reason FROM checked WHERE reason <> 'valid'
 """
 
 REPEATED_AND_RIVAL_BLOCKS = f"""
@@ -88,7 +89,8 @@ differences AS (
     FROM compared)
 SELECT height, hash, CASE
     WHEN d = [0, 0, 0, 0] THEN 'same' WHEN is_stored THEN 'differs'
-    WHEN height IN (SELECT height FROM chain_blocks) THEN 'replaced' ELSE 'not_stored' END AS status,
+    WHEN height IN (SELECT height FROM chain_blocks) THEN 'replaced'
+    ELSE 'not_stored' END AS status,
     d[1] AS tx_diff, d[2] AS input_diff, d[3] AS output_diff, d[4] AS value_diff
 FROM differences
 """
@@ -128,8 +130,8 @@ def block_contents(blocks: str, transactions: str) -> str:
 
 SYNC_HEIGHT_STATUS = f"""
 WITH {FETCH_TERMS}, {_PENDING}, {SYNC_TERMS}
-SELECT p.height, (SELECT count(*) FROM judged WHERE height = p.height) AS attempts,
-    coalesce(reason, IF(p.height IN (SELECT height FROM judged), 'failed', 'missing')) AS state,
+SELECT p.height, (SELECT count(*) FROM checked WHERE height = p.height) AS attempts,
+    coalesce(reason, IF(p.height IN (SELECT height FROM checked), 'failed', 'missing')) AS state,
     CASE WHEN p.height > (SELECT min(height) FROM unsettled) THEN 'wait'
          WHEN reason = 'valid' THEN 'store' WHEN reason = 'pruned' THEN 'skip'
          ELSE 'stop' END AS action
@@ -139,7 +141,7 @@ FROM pending p LEFT JOIN settled s ON s.height = p.height
 SYNC_LAG_BY_POLL = f"""
 WITH {FETCH_TERMS},
 done AS (
-    SELECT DISTINCT poll_id, height FROM node_polls JOIN judged ON fetched_at <= polled_at
+    SELECT DISTINCT poll_id, height FROM node_polls JOIN checked ON fetched_at <= polled_at
     WHERE reason IN ('valid', 'pruned') AND height >= {NEXT_HEIGHT}),
 runs AS (
     SELECT poll_id, height - row_number() OVER (PARTITION BY poll_id ORDER BY height)

@@ -7,7 +7,6 @@ distribution, and says which trait is to blame.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from chainframe.ledger import Ledger
 
@@ -36,11 +35,9 @@ def traits(ledger: Ledger) -> DataFrame:
 def learn(transactions: DataFrame) -> DataFrame:
     """The ``surprise`` of each ``trait``, ``shape`` and ``bin``, relative to the commonest bin."""
     bins = ", ".join(f"'{trait}', {value}" for trait, value in _BINS.items())
-    counts = (
-        transactions.selectExpr(f"{_SHAPE} AS shape", f"stack({len(_BINS)}, {bins}) AS (trait, bin)")
-        .groupBy("trait", "shape", "bin")
-        .count()
-    )
+    each_trait = f"stack({len(_BINS)}, {bins}) AS (trait, bin)"
+    binned = transactions.selectExpr(f"{_SHAPE} AS shape", each_trait)
+    counts = binned.groupBy("trait", "shape", "bin").count()
     commonest = "max(count) OVER (PARTITION BY trait, IF(trait = 'shape', NULL, shape))"
     return counts.selectExpr("trait", "shape", "bin", f"log2({commonest} / count) AS surprise")
 

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import array, expr
 
 from chainframe.ledger import Ledger
 from chainframe.plans.analytics.addresses import balances
@@ -31,7 +31,7 @@ def segment(ledger: Ledger, store: Store, segments: int = 8, seed: int = 0) -> D
     )
     points = _standardized(addresses)
     if count:
-        vectors = points.withColumn("features", array_to_vector(expr("array(reuse, size, holding)")))
+        vectors = points.withColumn("features", array_to_vector(array(*_COORDINATES)))
         k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005)
         assigned = k_means.fit(vectors).transform(vectors)
     else:

@@ -81,8 +81,8 @@ def generate_sql(
     if GENERATED_SQL in change:
         pending = pending.join(change.table(GENERATED_SQL), "question_id", "left_anti")
     # Questions are few bytes but slow to answer, so their size must not decide the parallelism.
-    spread = pending.repartition(tasks or store.spark.sparkContext.defaultParallelism, "question_id")
-    replies = with_prompts(spread).mapInArrow(
+    tasks = tasks or store.spark.sparkContext.defaultParallelism
+    replies = with_prompts(pending.repartition(tasks, "question_id")).mapInArrow(
         call_all, "question_id bigint, prompt string, reply string, error string"
     )
     cleaned = f"{without_fences('reply')} AS sql_query"

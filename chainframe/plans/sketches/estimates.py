@@ -78,7 +78,7 @@ def heavy_addresses(ledger: Ledger, share: float = 0.001) -> DataFrame:
     sketch is sized to be off by less than a quarter of ``share``, so a cut at three quarters
     meets both bounds.
     """
-    tracked = math.ceil(12 / share)
+    tracked, most = math.ceil(12 / share), math.ceil(2 / share)
     partial = (
         ledger.outputs.where("address IS NOT NULL")
         .selectExpr("address", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
@@ -93,7 +93,7 @@ def heavy_addresses(ledger: Ledger, share: float = 0.001) -> DataFrame:
         expr("sum(outputs) AS outputs"), expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return (
-        merged.selectExpr("outputs", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+        merged.selectExpr("outputs", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(f"count >= {0.75 * share}D * outputs")
         .selectExpr("item AS address", "count AS estimated_outputs")
     )
@@ -105,6 +105,6 @@ def write_txid_filter(ledger: Ledger, store: Store) -> Snapshot:
 
 
 def screen_txids(fetches: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Whether each txid of the valid fetches may be stored, judged by the written filter alone."""
+    """Whether each txid of the valid fetches may be stored, going by the written filter alone."""
     txids = parse_fetches(fetches, "transactions").selectExpr("explode(transactions.txid) AS txid")
     return probe_filter(txids.distinct(), "txid", snapshot.table(TXID_FILTER), "maybe_stored")

@@ -24,6 +24,6 @@ def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_txids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetched txid may be stored already, judged by a bloom filter."""
+    """Whether each fetched txid may be stored already, going by a bloom filter."""
     written = estimates.write_txid_filter(read_ledger(spark, data_dir), Store.scratch(spark))
     return estimates.screen_txids(read_feed(spark, data_dir, "block_fetches"), written)

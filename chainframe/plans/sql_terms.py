@@ -70,7 +70,7 @@ _WELL_TYPED = " AND ".join(
 )
 
 FETCH_TERMS = f"""
-judged AS MATERIALIZED (
+checked AS MATERIALIZED (
     SELECT fetch_id, fetched_at, height, doc, doc ->> 'hash' AS hash, CASE
         WHEN contains(error, 'Block not available (pruned data)') THEN 'pruned'
         WHEN error IS NOT NULL THEN 'fetch_error'
@@ -85,10 +85,10 @@ judged AS MATERIALIZED (
         ELSE 'valid' END AS reason
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
           FROM block_fetches)),
-valid AS (FROM judged WHERE reason = 'valid'),
+valid AS (FROM checked WHERE reason = 'valid'),
 chosen AS (FROM valid QUALIFY fetch_id = min(fetch_id) OVER (PARTITION BY height)),
 settled AS (
-    FROM judged WHERE reason IN ('valid', 'pruned')
+    FROM checked WHERE reason IN ('valid', 'pruned')
     QUALIFY fetch_id = min(fetch_id) OVER (PARTITION BY height)),
 sent AS MATERIALIZED (
     SELECT *, tx ->> 'txid' AS txid, coalesce({_satoshis("tx ->> 'fee'")}, 0) AS fee,

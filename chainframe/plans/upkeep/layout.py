@@ -26,13 +26,18 @@ BLOOM_FILTER_COLUMNS = {
     "outputs": "address",
 }
 
+# A table too small to give every core a full file is cut finer, but not finer than this.
+_SMALLEST_FILE_BYTES = 1 << 20
+
 
 def cluster(store: Store, file_bytes: int = 128 << 20) -> Snapshot:
     """Rewrite the four tables in key order to new folders, and switch readers over at once."""
     change = store.begin()
 
     def rewrite(table: str) -> None:
-        files = math.ceil(sum(change.tables[table].parts.values()) / file_bytes) or 1
+        size = sum(change.tables[table].parts.values())
+        busy_cores = min(store.spark.sparkContext.defaultParallelism, size // _SMALLEST_FILE_BYTES)
+        files = max(math.ceil(size / file_bytes), busy_cores, 1)
         # With the id as the second key, one huge block or transaction can span several files.
         order = [ACCESS_KEYS[table], "id"]
         rows = change.table(table).repartitionByRange(files, *order).sortWithinPartitions(*order)

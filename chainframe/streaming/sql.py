@@ -7,7 +7,7 @@ _FIRST_SENT = "QUALIFY row_number() OVER (PARTITION BY txid ORDER BY fetch_id, p
 
 STREAM_SYNC_BLOCKS = f"""
 WITH {FETCH_TERMS},
-pending AS (SELECT unnest(generate_series({NEXT_HEIGHT}, max(height))) AS height FROM judged),
+pending AS (SELECT unnest(generate_series({NEXT_HEIGHT}, max(height))) AS height FROM checked),
 {SYNC_TERMS} {block_contents('synced_blocks', 'synced')}
 """
 

@@ -59,7 +59,8 @@ class AddressReuse(StreamJob):
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         blocks = parse_fetches(fetches, "payments").where(IS_VALID)
-        return blocks.selectExpr("fetch_id", "height", "flatten(array_compact(payments)) AS payments")
+        all_payments = "flatten(array_compact(payments)) AS payments"
+        return blocks.selectExpr("fetch_id", "height", all_payments)
 
     def update(self, change: Change, batch: DataFrame) -> None:
         blocks = materialize(first_arrivals(change, self.counted, batch, "height", "fetch_id"))

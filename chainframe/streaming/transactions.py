@@ -104,8 +104,8 @@ class SpendMatches(StreamJob):
 
         matched = tried.where("value IS NOT NULL")
         if self.waiting in change:
-            late = lookup(change.table(self.waiting), self._outputs(arrived), self._outpoint, "inner")
-            matched = matched.unionByName(late)
+            waiting, made = change.table(self.waiting), self._outputs(arrived)
+            matched = matched.unionByName(lookup(waiting, made, self._outpoint, "inner"))
         matches = matched.selectExpr(
             "txid", "position", *self._outpoint, "value", "height - made_at AS blocks_held"
         )

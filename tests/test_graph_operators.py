@@ -58,7 +58,8 @@ def test_roots_depths_and_lineages_of_a_shuffled_forest(spark):
     rng = random.Random(0)
     order = rng.sample(range(-100, 100), 150)
     parents = {
-        node: rng.choice(order[max(n - 2, n - n % 70) : n] or [None]) for n, node in enumerate(order)
+        node: rng.choice(order[max(n - 2, n - n % 70) : n] or [None])
+        for n, node in enumerate(order)
     }
     forest = Forest(spark.createDataFrame(list(parents.items()), "node long, parent long"), bits=6)
     paths = {node: brute_force.lineage(node, parents) for node in sorted(parents)}
@@ -70,11 +71,11 @@ def test_roots_depths_and_lineages_of_a_shuffled_forest(spark):
 
 
 def test_pagerank_shares_the_score_of_dead_ends(spark):
-    links = [("a", "b"), ("a", "c"), ("b", "c"), ("d", "a"), ("b", "e")]
-    scores = dict.fromkeys("abcde", 0.2)
+    links = [(0, 1), (0, 2), (1, 2), (3, 0), (1, 4)]
+    scores = dict.fromkeys(range(5), 0.2)
     for _ in range(3):
-        even = (0.15 + 0.85 * (scores["c"] + scores["e"])) / 5
+        even = (0.15 + 0.85 * (scores[2] + scores[4])) / 5
         sent = {s: scores[s] / sum(s == other for other, _ in links) for s, _ in links}
         scores = {n: even + 0.85 * sum(sent[s] for s, r in links if r == n) for n in scores}
-    ranked = pagerank(spark.createDataFrame(links, "sender string, receiver string"), iterations=3)
+    ranked = pagerank(spark.createDataFrame(links, "source long, target long"), iterations=3)
     assert dict(rows_of(ranked)) == pytest.approx(scores, rel=1e-12)

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they were not trained on."""
+"""The models, measured on rows that they were not trained on."""
 
 from collections import Counter
 from datetime import date
@@ -34,9 +34,8 @@ def test_predicted_fees_beat_a_constant_rate(spark, large_dir):
 
 def test_a_prediction_uses_no_fee_from_its_own_height_or_above(spark, messy_dir, tmp_path):
     ledger, cutoff = read_ledger(spark, messy_dir), date(2024, 4, 5)
-    ((lowest,),) = (
-        duckdb_over(messy_dir).sql(f"{PAYING} SELECT min(height) FROM paying WHERE day >= '{cutoff}'")
-    ).fetchall()
+    first_later = f"{PAYING} SELECT min(height) FROM paying WHERE day >= '{cutoff}'"
+    ((lowest,),) = duckdb_over(messy_dir).sql(first_later).fetchall()
     placed = ledger.transactions_with_blocks()
     dearer = placed.withColumn("fee", expr(f"IF(height >= {lowest}, 50 * fee, fee)"))
     altered = Ledger.of(
@@ -74,7 +73,8 @@ def test_later_labels_do_not_reach_the_classifier(spark, messy_dir, tmp_path):
     classified = owners.classify(read_ledger(spark, messy_dir), labels, cutoff, str(tmp_path / "m"))
     statement = f"""
         SELECT address, coalesce(CASE kind WHEN 'early' THEN 'train' WHEN 'late' THEN 'test' END,
-                                 'unlabelled') AS role, kind AS known_kind, 'early' AS predicted_kind
+                                 'unlabelled') AS role,
+            kind AS known_kind, 'early' AS predicted_kind
         FROM (SELECT DISTINCT address FROM chain_outputs WHERE address IS NOT NULL)
         LEFT JOIN (SELECT address, IF(max(labelled_at) < '{cutoff}', 'early', 'late') AS kind
                    FROM address_labels GROUP BY address) USING (address)"""
@@ -117,7 +117,8 @@ def test_planted_oddities_get_the_highest_scores(spark):
 
 
 def test_every_transaction_is_scored(spark, messy_dir):
-    scored = queries.unusual_transactions(spark, messy_dir).selectExpr("txid", "score >= 0 AS scored")
+    scores = queries.unusual_transactions(spark, messy_dir)
+    scored = scores.selectExpr("txid", "score >= 0 AS scored")
     assert_matches_sql(scored, "SELECT txid, true AS scored FROM chain_transactions", messy_dir)
 
 

@@ -92,7 +92,8 @@ def test_each_question_is_put_to_the_model_once(spark, store, tmp_path):
     ]
     schema, _, rest = generated.where("question_id = 2").first().prompt.partition("Question: ")
     assert schema.startswith("Database Schema:") and rest.startswith("手数料\n")
-    assert all(name in schema for table in LEDGER_TABLES for name in [table, *ledger_columns(table)])
+    for table in LEDGER_TABLES:
+        assert all(name in schema for name in [table, *ledger_columns(table)])
     assert calls.read_text() == "..."
 
 
@@ -121,7 +122,8 @@ def test_answers_keep_results_and_errors_apart(spark, store, messy_dir):
     written = answers.answer(asked, read_ledger(spark, messy_dir), store)
 
     rows = written.table(answers.ANSWERS).orderBy("question_id").collect()
-    assert [(r.sql_query, (r.status, r.row_count, r.answer)) for r in rows] == list(outcomes.items())
+    found = [(row.sql_query, (row.status, row.row_count, row.answer)) for row in rows]
+    assert found == list(outcomes.items())
     assert all(bool(row.error) == (row.status == "failed") for row in rows)
     listed = written.table(answers.RESULT_ROWS).where(f"statement_id = '{rows[4].statement_id}'")
     in_order = [json.loads(row) for _, row in rows_of(listed, "place", "row")]
@@ -135,8 +137,8 @@ def test_recorded_replies_give_what_another_engine_gives(spark, request, data):
     for table in LEDGER_TABLES:
         connection.sql(f"CREATE VIEW {table} AS FROM chain_{table}")
     answered = answer_questions(spark, data_dir)
-    asked = connection.sql("SELECT DISTINCT question_id FROM chat_questions ORDER BY ALL").fetchall()
-    assert rows_of(answered, "question_id") == asked
+    asked = connection.sql("SELECT DISTINCT question_id FROM chat_questions ORDER BY ALL")
+    assert rows_of(answered, "question_id") == asked.fetchall()
     outcomes = rows_of(answered.where("status = 'answered'"), "sql_query", "row_count", "answer")
     for text, row_count, answer in set(outcomes):
         rows = connection.sql(text).fetchall()

@@ -53,7 +53,7 @@ def test_a_high_volume_block_without_addresses_takes_no_place(spark, chain):
 
 
 def ledger_of_totals(spark, totals):
-    """One block of transactions, each with three inputs and three outputs that add up to a total."""
+    """One block with a transaction of three inputs and three outputs for each total."""
     ids = range(len(totals))
     rows = {
         "blocks": [{"id": 0, "height": 0, "timestamp": 0}],

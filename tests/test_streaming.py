@@ -1,4 +1,4 @@
-"""What the streaming jobs do between batches. Their final results are compared with SQL elsewhere."""
+"""What the streaming jobs do between batches."""
 
 from itertools import count
 
@@ -42,7 +42,11 @@ def test_blocks_wait_behind_a_gap_across_restarts(store, deliver):
     assert rows_of(waiting, "height") == [(2,), (2,), (4,)]
 
     closed = deliver(LedgerSync(), block(1), block(0, hash="late rival"))
-    assert rows_of(closed.table("blocks"), "id", "hash") == [(n + 1, f"block-{n}") for n in range(3)]
+    assert rows_of(closed.table("blocks"), "id", "hash") == [
+        (1, "block-0"),
+        (2, "block-1"),
+        (3, "block-2"),
+    ]
     assert rows_of(closed.table(WAITING_FETCHES), "height") == [(4,)]
     assert rows_of(closed.table("quarantine"), "height", "reason") == [(1, "fetch_error")]
 
@@ -77,7 +81,8 @@ def test_a_spend_is_matched_when_its_output_arrives_later(deliver):
     ],
 )
 def test_a_batch_that_runs_again_after_its_commit_changes_nothing(spark, store, messy_dir, kind):
-    job = kind(read_feed(spark, messy_dir, "address_labels")) if kind is LabelledPayments else kind()
+    labels = read_feed(spark, messy_dir, "address_labels")
+    job = kind(labels) if kind is LabelledPayments else kind()
     batch = materialize(job.prepare(*(read_feed(spark, messy_dir, feed) for feed in job.feeds)))
     attach_ledger(store, messy_dir)
     results = []

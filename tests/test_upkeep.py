@@ -60,7 +60,10 @@ def test_an_unknown_table_is_not_dumped(spark, messy_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "repair, table, column",
-    [(repairs.fill_next_hash, "blocks", "next_hash"), (repairs.repair_addresses, "outputs", "address")],
+    [
+        (repairs.fill_next_hash, "blocks", "next_hash"),
+        (repairs.repair_addresses, "outputs", "address"),
+    ],
 )
 def test_a_repair_changes_one_column_once(store, messy_dir, repair, table, column):
     before = attach_ledger(store, messy_dir).table(table)
@@ -88,7 +91,10 @@ def test_removing_rivals_leaves_one_block_per_height_and_no_new_orphans(store, m
     "kind, expected",
     [
         (AddressTotals, [("A", 2, 4 * BTC, 3 * BTC), ("B", 1, 2 * BTC, 2 * BTC), ("a", 1, 0, 0)]),
-        (UnspentOutputs, [("early", 0, 3 * BTC, "A"), ("late", 1, 0, "a"), ("old", 1, 2 * BTC, "B")]),
+        (
+            UnspentOutputs,
+            [("early", 0, 3 * BTC, "A"), ("late", 1, 0, "a"), ("old", 1, 2 * BTC, "B")],
+        ),
     ],
 )
 @pytest.mark.parametrize("cuts", [["= 1", "= 2", "= 1"], ["= 2", "<= 2"]])
@@ -96,7 +102,8 @@ def test_summaries_do_not_depend_on_how_increments_come(spark, store, kind, expe
     old = transaction("old", [("late", 2)], [(1, "A"), (2, "B")])
     early = transaction("early", [("old", 0), ("late", 0)], [(3, "A")])
     late = transaction("late", [("old", 0)], [(9, None), (0, "a"), (9, None)])
-    rows = frame(spark, "block_fetches", fetches(block(0, old), block(1, early), block(2, late, old)))
+    blocks = [block(0, old), block(1, early), block(2, late, old)]
+    rows = frame(spark, "block_fetches", fetches(*blocks))
     sync(store, rows, tip_height=0)
     ledger, summary = stored_ledger(store.latest()), kind(store)
     summary.build(ledger)
