@@ -1,11 +1,12 @@
 """Exact arithmetic on amounts: keep whole satoshis, and turn to floating point last."""
 
 SATOSHIS_PER_BTC = 100_000_000
+BTC_TYPE = "DECIMAL(16, 8)"
 
 
 def to_satoshis(btc: str) -> str:
     """BTC as whole satoshis, or null if out of range. Through a double, 0.29 would lose one."""
-    return f"CAST(try_cast({btc} AS DECIMAL(16, 8)) * {SATOSHIS_PER_BTC} AS BIGINT)"
+    return f"CAST(try_cast({btc} AS {BTC_TYPE}) * {SATOSHIS_PER_BTC} AS BIGINT)"
 
 
 def to_btc(satoshis: str) -> str:

@@ -1,9 +1,6 @@
-"""Fields of the script objects that inputs and outputs keep as JSON text."""
+"""What can be read from the script that an output keeps as JSON text."""
 
-
-def script_field(script: str, name: str) -> str:
-    """A top-level field as text; null if it is absent or the script is not one JSON object."""
-    return f"try_variant_get({_parsed(script)}, '$[0].script.{name}', 'string')"
+from chainframe.functions.json_text import as_string, read_object
 
 
 def script_address(script: str) -> str:
@@ -11,15 +8,6 @@ def script_address(script: str) -> str:
 
     Older nodes send the list and newer ones the single string.
     """
-    candidates = (
-        "array(try_variant_get(parsed, '$[0].script.addresses[0]'),"
-        " try_variant_get(parsed, '$[0].script.address'))"
-    )
-    strings = f"filter({candidates}, candidate -> schema_of_variant(candidate) = 'STRING')"
-    # The one-element transform names the parsed script, so that it is parsed only once.
-    return f"transform(array({_parsed(script)}), parsed -> CAST(get({strings}, 0) AS STRING))[0]"
-
-
-def _parsed(script: str) -> str:
-    # Spark stops reading after the first JSON value. Inside brackets, text after it is an error.
-    return f"""try_parse_json(concat('[{{"script":', {script}, '}}]'))"""
+    first_listed = as_string("try_variant_get(parsed.addresses, '$[0]')")
+    address = f"coalesce({first_listed}, {as_string('parsed.address')})"
+    return read_object(script, "addresses: variant, address: variant", address)

@@ -1,6 +1,5 @@
 """Connected components by repeated contraction."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +10,9 @@ from pyspark.sql.functions import expr
 
 from chainframe.operators.joins import lookup
 from chainframe.scratch import materialize, materialize_counting
+from chainframe.session import task_count
+
+_FEWEST_EDGES_PER_TASK = 8_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
@@ -24,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     levels = []
     while True:
         edges, count = materialize_counting(edges.where("a <> b").distinct())
-        pieces = math.ceil(count / edges_per_task) or 1
+        pieces = task_count(edges.sparkSession, count, _FEWEST_EDGES_PER_TASK, edges_per_task)
         parts = materialize(_contract(edges, pieces, seed=len(levels)))
         if pieces == 1:
             break

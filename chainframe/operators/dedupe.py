@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chainframe.operators.joins import lookup, semi_join
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key, the row that comes first under the SQL ordering ``order``.
@@ -16,10 +18,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch``, a written table, whose key is not in ``history``.
+    """The rows of the written table ``batch`` whose key is not among those of ``history``.
 
     A plain anti join would shuffle the whole history for every batch. Narrowing the history to
     the batch's keys first lets Spark broadcast those when their size allows, and only scan it.
     """
-    repeats = history.select(key).join(batch.select(key).distinct(), key, "left_semi")
-    return batch.join(repeats, key, "left_anti")
+    return lookup(batch, semi_join(history.select(key), batch, key), [key], "left_anti")

@@ -21,6 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr(*copies, "*").join(entries, names, how).drop(*names)
 
 
+def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``. The key may be hot on either side."""
+    return lookup(rows, others.select(key).distinct(), [key], "left_semi")
+
+
 class Selection:
     """Some rows, written down, by whose whole-number ``key`` much larger tables are narrowed.
 
@@ -36,8 +41,7 @@ class Selection:
 
     def matching(self, large: DataFrame) -> DataFrame:
         """The rows of ``large`` whose key is selected."""
-        keys = self.rows.select(self._key).distinct()
-        return large.where(self._in_range).join(keys, self._key, "left_semi")
+        return semi_join(large.where(self._in_range), self.rows, self._key)
 
     def joined_to(self, large: DataFrame) -> DataFrame:
         """The inner join of ``large`` with the selected rows."""

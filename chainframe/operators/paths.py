@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainframe.operators.joins import semi_join
 from chainframe.operators.ordered import by_value
 from chainframe.scratch import materialize, materialize_counting
 
@@ -51,8 +52,7 @@ def _cheapest_paths(edges: DataFrame, starts: DataFrame | None, step: int, bits:
         offers, count = materialize_counting(_better_offers(crossing, improved, best, step))
         if not count:
             break
-        stirred = by_value(offers, "node", bits).select("stretch").distinct()
-        reached = spread(offers, inner.join(stirred, "stretch", "left_semi"))
+        reached = spread(offers, semi_join(inner, by_value(offers, "node", bits), "stretch"))
         best = materialize(_keep_cheaper(best, reached))
         improved = best.where("improved")
     return best

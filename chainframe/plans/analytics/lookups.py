@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 
 from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
-from chainframe.operators.joins import Selection
+from chainframe.operators.joins import Selection, semi_join
 
 
 def blocks(requests: DataFrame, ledger: Ledger) -> DataFrame:
@@ -28,8 +28,7 @@ def transactions(requests: DataFrame, ledger: Ledger) -> DataFrame:
     The lists are built once per distinct requested transaction, and for no others.
     """
     asked = _keys(requests, "txid", "lookup_key AS txid")
-    wanted = asked.select("txid").distinct()
-    found = ledger.of_transactions(ledger.transactions.join(wanted, "txid", "left_semi"))
+    found = ledger.of_transactions(semi_join(ledger.transactions, asked, "txid"))
     spend = "struct(id, concat(previous_txid, ':', previous_vout) AS outpoint)"
     spends = found.inputs.groupBy("transaction_id").agg(
         expr(f"sort_array(collect_list({spend})).outpoint AS spends")
@@ -56,9 +55,9 @@ def transactions(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
 def address_outputs(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each output that pays a requested address, once; txid and height are null if not stored."""
-    wanted = _keys(requests, "address", "lookup_key AS address").select("address").distinct()
+    wanted = _keys(requests, "address", "lookup_key AS address")
     outputs = ledger.outputs.selectExpr("id", "transaction_id", "address", "vout", "value")
-    paid = Selection(outputs.join(wanted, "address", "left_semi"), "transaction_id")
+    paid = Selection(semi_join(outputs, wanted, "address"), "transaction_id")
     payers = ledger.transactions_with_blocks("left").selectExpr("transaction_id", "txid", "height")
     return paid.rows.join(paid.matching(payers), "transaction_id", "left").selectExpr(
         "id AS output_id", "address", "txid", "vout", "value", "height"

@@ -103,13 +103,17 @@ def high_volume_blocks(
     height, and a height without any is left out. The average is per output, and the percentage
     is that of outputs whose address is paid more than once there.
     """
-    outputs = _outputs_at_large_heights(ledger, volume_above, limit)
+    if limit is None:
+        outputs = ledger.in_blocks(ledger.outputs)
+    else:
+        outputs = _outputs_at_large_heights(ledger, volume_above, limit)
     large = (
         outputs.groupBy("height", "timestamp")
         .agg(expr(f"{wide_sum('value')} AS block_volume"))
         .where(f"block_volume > {volume_above}")
     )
-    reported = lookup(large, address_reuse(outputs), ["height"], "inner")
+    reuse = address_reuse(outputs).where("addressed_count > 0")
+    reported = lookup(large, reuse, ["height"], "inner")
     return _latest(reported, limit, "height", "timestamp").selectExpr(
         "height",
         f"{utc_text('timestamp')} AS block_time",
@@ -165,7 +169,7 @@ def _outputs_at_large_heights(
         .agg(expr(f"max(volume) > {volume_above} AND sum(addressed) > 0 AS is_large"))
         .where("is_large")
     )
-    places = ledger.places().join(_latest(heights, limit, "height"), "height", "left_semi")
+    places = lookup(ledger.places(), _latest(heights, limit, "height"), ["height"], "left_semi")
     return Selection(places, "transaction_id").joined_to(ledger.outputs)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from chainframe.functions.scripts import script_field
+from chainframe.functions.json_text import read_field
 from chainframe.ledger import IS_COINBASE, Ledger
 from chainframe.plans.analytics.daily import DAY
 
@@ -16,7 +16,7 @@ TAG_HEX_DIGITS = 8
 
 def type_mix(ledger: Ledger) -> DataFrame:
     """Outputs, value and share of each script type per day; ``unknown`` where none is readable."""
-    script_type = f"coalesce({script_field('script_pubkey', 'type')}, 'unknown') AS script_type"
+    script_type = f"coalesce({read_field('script_pubkey', 'type')}, 'unknown') AS script_type"
     typed = ledger.outputs.selectExpr("transaction_id", "value", script_type)
     return (
         ledger.in_blocks(typed)
@@ -30,10 +30,10 @@ def data_carrier_tags(ledger: Ledger) -> DataFrame:
     """Outputs, transactions and payload bytes for each tag of the ``OP_RETURN`` outputs."""
     # Only a script that has the word, plainly or with escapes, needs to be parsed.
     may_carry_data = r"contains(script_pubkey, 'nulldata') OR contains(script_pubkey, '\\')"
-    payload = f"regexp_extract({script_field('script_pubkey', 'asm')}, '^OP_RETURN ([^ ]*)')"
+    payload = f"regexp_extract({read_field('script_pubkey', 'asm')}, '^OP_RETURN ([^ ]*)')"
     return (
         ledger.outputs.where(may_carry_data)
-        .where(f"{script_field('script_pubkey', 'type')} <=> 'nulldata'")
+        .where(f"{read_field('script_pubkey', 'type')} <=> 'nulldata'")
         .selectExpr("transaction_id", f"coalesce({payload}, '') AS payload")
         .groupBy(expr(f"lower(left(payload, {TAG_HEX_DIGITS})) AS tag"))
         .agg(
@@ -47,7 +47,7 @@ def data_carrier_tags(ledger: Ledger) -> DataFrame:
 def input_features(ledger: Ledger) -> DataFrame:
     """Per day, the spending transactions that are replaceable, and those signed by witness only."""
     # An empty string is always written as two quotes, which spares parsing the long scripts.
-    is_empty = f"""contains(script_sig, '""') AND {script_field('script_sig', 'hex')} <=> ''"""
+    is_empty = f"""contains(script_sig, '""') AND {read_field('script_sig', 'hex')} <=> ''"""
     spenders = (
         ledger.inputs.groupBy("transaction_id")
         .agg(

@@ -7,7 +7,8 @@ bad element rejects the whole document, so that half a block is never stored.
 
 from pyspark.sql import DataFrame
 
-from chainframe.functions.amounts import list_sum, to_satoshis
+from chainframe.functions.amounts import BTC_TYPE, list_sum, to_satoshis
+from chainframe.functions.json_text import read_object
 from chainframe.functions.scripts import script_address
 
 # What a node answers for a block that it has discarded.
@@ -21,7 +22,7 @@ SETTLES_HEIGHT = "(reason IS NULL OR reason = 'pruned')"
 # The JSON reader turns any value into a STRING and a quoted number into a DECIMAL. Fields of
 # those types are read as VARIANT, which remembers what they were. Scripts are read as STRING
 # for just that leniency: it keeps the whole object as text, unknown keys included.
-_DOCUMENT = """struct<
+_DOCUMENT_FIELDS = """
     hash: variant, merkleroot: variant, bits: variant,
     previousblockhash: variant, nextblockhash: variant,
     height: bigint, version: bigint, time: bigint, size: bigint, weight: bigint, nonce: bigint,
@@ -29,15 +30,7 @@ _DOCUMENT = """struct<
     tx: array<struct<
         txid: variant, version: bigint, size: bigint, weight: bigint, fee: variant,
         vin: array<struct<txid: variant, vout: bigint, sequence: bigint, scriptSig: string>>,
-        vout: array<struct<n: bigint, value: variant, scriptPubKey: string>>>>>"""
-
-# The reader also stops after the first JSON value. Inside an envelope, a body that is cut off or
-# followed by other text keeps it from reaching the closing mark.
-_READ_BODY = f"""from_json(
-    concat('{{"docs":[', body, '],"closed":true}}'),
-    'docs array<{_DOCUMENT}>, closed boolean, _corrupt_record string',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-        'columnNameOfCorruptRecord', '_corrupt_record'))"""
+        vout: array<struct<n: bigint, value: variant, scriptPubKey: string>>>>"""
 
 
 def _text(field: str) -> str:
@@ -51,7 +44,7 @@ def _not_text(*fields: str) -> str:
 def _not_amount(field: str) -> str:
     return f"""CASE schema_of_variant({field})
         WHEN 'VOID' THEN false WHEN 'STRING' THEN true WHEN 'BOOLEAN' THEN true
-        ELSE {field} IS NOT NULL AND {to_satoshis(field)} IS NULL END"""
+        ELSE {field} IS NOT NULL AND try_cast({field} AS {BTC_TYPE}) IS NULL END"""
 
 
 def _not_object(script: str) -> str:
@@ -150,11 +143,10 @@ def parse_fetches(fetches: DataFrame, *lists: str) -> DataFrame:
     ``payments``, which are those two without their scripts; and ``total_output``.
     """
     # Catalyst pushes a filter through a projection by copying the projected expression into it.
-    # It does not do so through ``inline``, so parsing and checking each happen once per row.
-    envelopes = fetches.selectExpr("*", f"inline(array({_READ_BODY}))")
-    is_one_value = "closed AND _corrupt_record IS NULL AND array_size(docs) = 1"
-    documents = envelopes.selectExpr("*", f"IF({is_one_value}, docs[0], NULL) AS doc")
-    checked = documents.selectExpr("*", f"inline(array(struct({_REASON} AS reason)))")
+    # It does not do so through ``explode``, so parsing and checking each happen once per row.
+    document = read_object("body", _DOCUMENT_FIELDS)
+    documents = fetches.selectExpr("*", f"explode(array({document})) AS doc")
+    checked = documents.selectExpr("*", f"explode(array({_REASON})) AS reason")
     return checked.selectExpr(
         *fetches.columns,
         "reason",

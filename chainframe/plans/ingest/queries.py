@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainframe.functions.scripts import script_field
+from chainframe.functions.json_text import read_field
 from chainframe.plans.analytics import reports
 from chainframe.plans.ingest import flatten, monitoring, numbering, screening
 from chainframe.plans.ingest.append import QUARANTINE, block_contents
@@ -38,7 +38,7 @@ def flatten_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous_vout",
         "sequence",
         "script_sig",
-        f"{script_field('script_sig', 'hex')} AS script_hex",
+        f"{read_field('script_sig', 'hex')} AS script_hex",
     )
 
 
@@ -53,7 +53,7 @@ def flatten_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "value",
         "address",
         "script_pubkey",
-        f"{script_field('script_pubkey', 'type')} AS script_type",
+        f"{read_field('script_pubkey', 'type')} AS script_type",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from chainframe.functions.amounts import list_sum
 from chainframe.ledger import Ledger
-from chainframe.operators.joins import lookup
+from chainframe.operators.joins import lookup, semi_join
 from chainframe.plans.ingest.append import QUARANTINE, block_contents
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches, rejected
 from chainframe.plans.ingest.flatten import (
@@ -76,10 +76,8 @@ def dropped_transactions(fetches: DataFrame, ledger: Ledger) -> DataFrame:
     firsts = kept_transactions(copies).selectExpr(
         "txid", "height AS kept_height", "position AS kept_position"
     )
-    stored = (
-        ledger.transactions_with_blocks("left")
-        .join(copies.select("txid").distinct(), "txid", "left_semi")
-        .selectExpr("txid", "true AS is_stored", "height AS stored_height")
+    stored = semi_join(ledger.transactions_with_blocks("left"), copies, "txid").selectExpr(
+        "txid", "true AS is_stored", "height AS stored_height"
     )
     return (
         lookup(copies, firsts.join(stored, "txid", "left"), ["txid"])
@@ -116,7 +114,7 @@ def reconcile(fetches: DataFrame, ledger: Ledger) -> DataFrame:
         f"{list_sum('total_output')} AS sent_value",
     )
     sent = materialize(chosen_blocks(summaries))
-    copies = ledger.of_blocks(ledger.blocks.join(sent, "hash", "left_semi"))
+    copies = ledger.of_blocks(semi_join(ledger.blocks, sent, "hash"))
     stored_heights = ledger.blocks.selectExpr("height", "true AS height_is_stored").distinct()
     differences = (
         sent.join(block_contents(copies).drop("height"), "hash", "left")

@@ -106,7 +106,7 @@ def advance(change: Change, staged: DataFrame, first: int) -> tuple[SyncRun, dic
         return run, {}
     in_run = settling.where(f"height >= {first} AND height < {run.stopped_at}")
     settled = first_per_key(in_run, ["height"], "fetch_id")
-    tables = ledger_rows(change, staged, settled.where(IS_VALID))
+    tables = ledger_rows(change, in_run, settled.where(IS_VALID))
     skipped = settled.where(f"NOT {IS_VALID}").selectExpr("height", "fetch_id")
     return run, {**tables, SKIPPED_HEIGHTS: skipped}
 

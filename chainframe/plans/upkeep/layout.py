@@ -4,13 +4,12 @@ Files that cover disjoint ranges of a table's access key let a lookup skip nearl
 their statistics. Hashes and addresses have no useful order, so they get bloom filters instead.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from chainframe.session import concurrently
+from chainframe.session import concurrently, task_count
 from chainframe.sources.store import Snapshot, Store
 
 ACCESS_KEYS = {
@@ -36,8 +35,7 @@ def cluster(store: Store, file_bytes: int = 128 << 20) -> Snapshot:
 
     def rewrite(table: str) -> None:
         size = sum(change.tables[table].parts.values())
-        busy_cores = min(store.spark.sparkContext.defaultParallelism, size // _SMALLEST_FILE_BYTES)
-        files = max(math.ceil(size / file_bytes), busy_cores, 1)
+        files = task_count(store.spark, size, _SMALLEST_FILE_BYTES, file_bytes)
         # With the id as the second key, one huge block or transaction can span several files.
         order = [ACCESS_KEYS[table], "id"]
         rows = change.table(table).repartitionByRange(files, *order).sortWithinPartitions(*order)

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 
-from chainframe.sources.filesystem import resolve
+from chainframe.sources.filesystem import resolve, write_parquet
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table and read it back, by default in their session."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""Session settings, and making use of all the cluster's cores."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -41,6 +42,12 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Enough tasks that none gets over ``most`` work, and one per core if each gets ``least``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // least)
+    return max(math.ceil(work / most), busy_cores, 1)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,9 +1,9 @@
-"""Small-file access on whatever file system a location names (HDFS, an object store, a disk)."""
+"""File access on whatever file system a location names (HDFS, an object store, a disk)."""
 
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -36,6 +36,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def write_parquet(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write rows to a folder that must not exist yet."""
+    # By default Parquet first checks its buffers after 100 rows, too late for rows of megabytes.
+    rows.write.option("parquet.page.size.row.check.min", 4).options(**options).parquet(folder)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

@@ -30,8 +30,10 @@ def read_fetch_files(spark: SparkSession, folder: str) -> DataFrame:
     so that it reaches the quarantine instead of vanishing.
     """
     schema = f"{FEED_SCHEMAS['block_fetches']}, _corrupt_record string"
+    # A body is a single JSON string, and that of a full block can exceed the parser's default.
+    options = f"map('maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', '_corrupt_record')"
     lines = spark.read.text(folder).selectExpr(
-        "value AS line", f"inline(array(from_json(value, '{schema}')))"
+        "value AS line", f"inline(array(from_json(value, '{schema}', {options})))"
     )
     readable = "_corrupt_record IS NULL AND fetch_id IS NOT NULL AND height IS NOT NULL"
     return lines.where("trim(line) <> ''").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from chainframe.ledger import IS_COINBASE
 from chainframe.operators.dedupe import first_per_key
-from chainframe.operators.joins import lookup
+from chainframe.operators.joins import lookup, semi_join
 from chainframe.plans.analytics.addresses import current_labels
 from chainframe.plans.analytics.reports import HIGH_VALUE
 from chainframe.plans.ingest.documents import parse_fetches
@@ -98,8 +98,8 @@ class SpendMatches(StreamJob):
         change.append(self.seen, arrived.selectExpr("txid", "height", "payments"))
 
         inputs = item_rows(arrived, "spends", "txid", "height").where(f"NOT {IS_COINBASE}")
-        named_txids = inputs.selectExpr("previous_txid AS txid").distinct()
-        named = change.table(self.seen).join(named_txids, "txid", "left_semi")
+        named_txids = inputs.selectExpr("previous_txid AS txid")
+        named = semi_join(change.table(self.seen), named_txids, "txid")
         tried = materialize(lookup(inputs, self._outputs(named), self._outpoint))
 
         matched = tried.where("value IS NOT NULL")

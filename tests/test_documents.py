@@ -4,8 +4,10 @@ import json
 
 from chainframe.plans.ingest import flatten, screening
 from chainframe.plans.ingest.documents import parse_fetches
-from tests.builders import PRUNED, TIMED_OUT, block, fetches, frame, transaction
-from tests.comparison import plan_of, rows_of
+from chainframe.plans.ingest.queries import reject_invalid_fetches
+from chainframe.plans.ingest.sql import REJECT_INVALID_FETCHES
+from tests.builders import PRUNED, TIMED_OUT, block, fetches, frame, transaction, write_data_folder
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 GOOD = json.dumps(block(1))
 
@@ -80,6 +82,27 @@ def test_each_body_gets_its_reason(spark):
     assert {row.body: row.reason for row in parsed.collect()} == expected
 
 
+def mutations(value):
+    """Every copy of a JSON value in which one part is left out or has another type."""
+    yield from (None, True, 1, 1.5, "", "1", [], [1], {})
+    if isinstance(value, list):
+        yield from ([*value, mutated] for mutated in mutations(value[0]))
+    elif isinstance(value, dict):
+        for key, part in value.items():
+            yield {other: value[other] for other in value if other != key}
+            yield from (value | {key: mutated} for mutated in mutations(part))
+
+
+def test_every_single_fault_is_classified_as_sql_does(spark, tmp_path):
+    whole = block(1, transaction("t", [("p", 0)], [(1, "A")], fee=0.1), nextblockhash="next")
+    whole["tx"][0]["vout"][0]["scriptPubKey"]["address"] = "A"
+    text = json.dumps(whole)
+    bodies = [*map(json.dumps, mutations(whole)), *(text[:end] for end in range(len(text)))]
+    rows = [{"fetch_id": n, "height": 1, "body": body} for n, body in enumerate(bodies)]
+    folder = write_data_folder(tmp_path, block_fetches=rows)
+    assert_matches_sql(reject_invalid_fetches(spark, folder), REJECT_INVALID_FETCHES, folder)
+
+
 def test_an_error_outranks_a_good_body(spark):
     errors = [PRUNED, PRUNED.lower(), TIMED_OUT, ""]
     rows = [{"fetch_id": n, "height": 1, "body": GOOD, "error": e} for n, e in enumerate(errors)]
@@ -99,7 +122,10 @@ def test_inputs_get_defaults_and_keep_whole_scripts(spark):
 
 def test_each_body_is_parsed_once_whatever_filters_follow(spark):
     rows = frame(spark, "block_fetches", fetches(block(1)))
-    assert plan_of(flatten.fetched_items(rows, "outputs")).count("from_json") == 1
+    plan = plan_of(flatten.fetched_items(rows, "outputs"))
+    assert plan.count('"objects":[, body') == 1
+    # The only other parse reads the address from each output's script.
+    assert plan.count("from_json") == 2
 
 
 def test_each_fetch_lands_in_exactly_one_table(spark, store):

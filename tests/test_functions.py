@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from chainframe.functions import amounts, hashes, scripts, text, times
+from chainframe.functions import amounts, hashes, json_text, scripts, text, times
 
 
 def evaluate(spark, expression, **arguments):
@@ -57,6 +57,24 @@ def test_script_address(spark, script, expected):
     assert evaluate(spark, scripts.script_address(":script"), script=script) == expected
 
 
+@pytest.mark.parametrize(
+    "json, expected",
+    [
+        (' {"asm": [1], "type": "a\\u0062"} ', "ab"),
+        ('{\n"type": "it\'s"\n}', "it's"),
+        ('{"type": ""}', ""),
+        ('{"type": null}', None),
+        ('{"type": "a", "cut', None),
+        ('{"type": "a"} {}', None),
+        ('{"type": "raw\tcontrol"}', None),
+        ("{'type': 'a'}", None),
+        ('[{"type": "a"}]', None),
+    ],
+)
+def test_read_field(spark, json, expected):
+    assert evaluate(spark, json_text.read_field(":json", "type"), json=json) == expected
+
+
 @pytest.mark.parametrize(
     "reply, expected",
     [

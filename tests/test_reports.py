@@ -46,10 +46,11 @@ def test_counting_outputs_once_per_input_changes_the_winner(spark, chain):
     assert rows_of(paired) == [("t2", 4000.0, 2, SECOND_TIME)]
 
 
-def test_a_high_volume_block_without_addresses_takes_no_place(spark, chain):
-    latest = reports.high_volume_blocks(chain, limit=1)
+@pytest.mark.parametrize("limit", [1, None])
+def test_a_high_volume_block_without_addresses_takes_no_place(spark, chain, limit):
+    latest = reports.high_volume_blocks(chain, limit=limit)
     assert rows_of(latest) == [(1, FIRST_TIME, 1050.29, 2, 350.0, 66.67)]
-    assert rows_of(reports.high_volume_blocks(chain, volume_above=105_029_000_000)) == []
+    assert rows_of(reports.high_volume_blocks(chain, 105_029_000_000, limit)) == []
 
 
 def ledger_of_totals(spark, totals):
