@@ -9,7 +9,7 @@ from chainframe.scratch import materialize_measuring
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that was aggregated to one row per key.
+    """Join ``rows`` to a ``table`` that has few rows per key, such as an aggregate by the key.
 
     Adaptive execution splits a hot key only if both sides of a join come straight out of a
     shuffle, and a table that was just grouped by the join key does not. Joining on a computed
@@ -48,6 +48,14 @@ class Selection:
         return large.where(self._in_range).join(self.rows, self._key)
 
 
+def side_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """For each key, its numbers of rows on the two sides: ``lefts`` and ``rights``."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    return sides.groupBy(key).agg(
+        expr("count_if(is_left) AS lefts"), expr("count_if(NOT is_left) AS rights")
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1_000) -> DataFrame:
     """An inner join on a key that repeats on both sides, with the work of a wide key spread out.
 
@@ -55,13 +63,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1_000) -
     execution cannot foresee. Such a key is cut into a grid of cells of about ``tile`` rows a
     side, and the cells are joined in different tasks. Both sides are read twice.
     """
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     grids = (
-        sides.groupBy(key)
-        .agg(
-            expr(f"ceil(count_if(is_left) / {tile}) AS _lefts"),
-            expr(f"ceil(count_if(NOT is_left) / {tile}) AS _rights"),
-        )
+        side_counts(left, right, key)
+        .selectExpr(key, f"ceil(lefts / {tile}) AS _lefts", f"ceil(rights / {tile}) AS _rights")
         .where("_lefts * _rights > 1")
     )
     # A fixed number of tasks, or the cells would be coalesced again by their small input size.

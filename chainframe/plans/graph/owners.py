@@ -5,9 +5,10 @@ from pyspark.sql.functions import expr
 
 from chainframe.ledger import Ledger
 from chainframe.operators.components import connected_components
-from chainframe.operators.diffusion import pagerank
-from chainframe.operators.joins import lookup, tiled_join
+from chainframe.operators.joins import lookup
+from chainframe.operators.pagerank import pagerank
 from chainframe.scratch import materialize
+from chainframe.session import concurrently
 
 
 def clusters(ledger: Ledger) -> DataFrame:
@@ -16,7 +17,7 @@ def clusters(ledger: Ledger) -> DataFrame:
     A cluster is named by its smallest address. Each spent address is linked only to the smallest
     one of its transaction, which connects the same sets as all pairs would.
     """
-    senders = _senders(ledger)
+    senders = materialize(_addresses_per_transaction(ledger.sources()))
     smallest = senders.groupBy("transaction_id").agg(expr("min(address) AS b"))
     links = lookup(senders, smallest, ["transaction_id"], "inner").selectExpr("address AS a", "b")
     linked = connected_components(links).selectExpr("node AS address", "component AS cluster")
@@ -29,21 +30,10 @@ def clusters(ledger: Ledger) -> DataFrame:
     )
 
 
-def payment_links(ledger: Ledger) -> DataFrame:
-    """Each address that funds a stored transaction (``source``) with each other that it pays."""
-    senders = _senders(ledger).join(ledger.txids(), "transaction_id", "left_semi")
-    receivers = _addresses_per_transaction(ledger.outputs)
-    pairs = tiled_join(
-        senders.withColumnRenamed("address", "source"),
-        receivers.withColumnRenamed("address", "target"),
-        "transaction_id",
-    )
-    return pairs.where("source <> target").select("source", "target").distinct()
-
-
 def importance(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every address in the graph of who pays whom.
 
+    An address that funds a stored transaction links to every other address that it pays.
     Addresses are swapped for numbers first, which makes every later shuffle several times smaller.
     """
     numbers = materialize(
@@ -55,7 +45,12 @@ def importance(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> D
         )
     )
     numbered = Ledger.of(transactions=ledger.transactions, inputs=ledger.inputs, outputs=outputs)
-    scores = pagerank(payment_links(numbered), iterations, damping)
+    senders = _addresses_per_transaction(numbered.sources()).join(
+        ledger.txids(), "transaction_id", "left_semi"
+    )
+    receivers = _addresses_per_transaction(outputs)
+    sides = [senders.toDF("event", "source"), receivers.toDF("event", "target")]
+    scores = pagerank(*concurrently(outputs.sparkSession, materialize, sides), iterations, damping)
     return numbers.join(scores, "node").drop("node")
 
 
@@ -63,9 +58,5 @@ def _addresses(ledger: Ledger) -> DataFrame:
     return ledger.outputs.where("address IS NOT NULL").select("address").distinct()
 
 
-def _senders(ledger: Ledger) -> DataFrame:
-    return materialize(_addresses_per_transaction(ledger.sources()))
-
-
 def _addresses_per_transaction(rows: DataFrame) -> DataFrame:
     return rows.where("address IS NOT NULL").select("transaction_id", "address").distinct()

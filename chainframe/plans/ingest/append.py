@@ -8,9 +8,7 @@ its narrow columns. Inputs and outputs then meet their ids in a single join each
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
-from chainframe.ledger import Ledger
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches, rejected
 from chainframe.plans.ingest.flatten import HEADER_COLUMNS, item_rows
 from chainframe.plans.ingest.numbering import Numbering, highest_ids, number_rows
@@ -77,20 +75,3 @@ def _numbered_items(staged: DataFrame, numbering: Numbering, kind: str) -> DataF
     owned = lists.join(ids, ["height", "copy", "position"])
     items = item_rows(owned, "items", "transaction_id", "first_id")
     return items.selectExpr("*", "first_id + position AS id")
-
-
-def block_contents(ledger: Ledger) -> DataFrame:
-    """What is stored of each block: its numbers of rows, its fees and its output value."""
-    contents = (
-        ledger.transaction_totals()
-        .groupBy(expr("block_id AS id"))
-        .agg(
-            expr("count(*) AS tx_count"),
-            expr("sum(input_count) AS input_count"),
-            expr("sum(output_count) AS output_count"),
-            expr("sum(fee) AS fee_sum"),
-            expr("sum(total_output) AS value_sum"),
-        )
-    )
-    blocks = ledger.blocks.selectExpr("id", "height", "hash")
-    return blocks.join(contents, "id", "left").drop("id").fillna(0)

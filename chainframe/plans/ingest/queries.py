@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chainframe.functions.json_text import read_field
 from chainframe.plans.analytics import reports
 from chainframe.plans.ingest import flatten, monitoring, numbering, screening
-from chainframe.plans.ingest.append import QUARANTINE, block_contents
+from chainframe.plans.ingest.append import QUARANTINE
 from chainframe.plans.ingest.documents import parse_fetches
 from chainframe.plans.ingest.sync import sync_from_folder
+from chainframe.plans.upkeep.inspection import block_contents_from
 from chainframe.scratch import materialize
-from chainframe.sources.ledger_store import added_since, scratch_ledger_store, stored_ledger
+from chainframe.sources.ledger_store import scratch_ledger_store, stored_ledger
 from chainframe.sources.store import Store
 from chainframe.sources.tables import read_feed, read_ledger
 
@@ -112,9 +113,8 @@ def sync_lag_by_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one sync and read back what it stored of each added block."""
     store = scratch_ledger_store(spark, data_dir)
-    before = store.latest()
-    sync_from_folder(store, data_dir)
-    return block_contents(added_since(before, store.latest()))
+    run = sync_from_folder(store, data_dir)
+    return block_contents_from(stored_ledger(store.latest()), run.first_height)
 
 
 def sync_then_report(spark: SparkSession, data_dir: str) -> DataFrame:

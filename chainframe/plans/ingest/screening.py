@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from chainframe.functions.amounts import list_sum
 from chainframe.ledger import Ledger
 from chainframe.operators.joins import lookup, semi_join
-from chainframe.plans.ingest.append import QUARANTINE, block_contents
+from chainframe.plans.ingest.append import QUARANTINE
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches, rejected
 from chainframe.plans.ingest.flatten import (
     above_ledger,
@@ -14,6 +14,7 @@ from chainframe.plans.ingest.flatten import (
     kept_transactions,
     transaction_rows,
 )
+from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.scratch import materialize, scratch_scope
 from chainframe.sources.store import Snapshot, Store
 

@@ -26,6 +26,9 @@ _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 # The plan node of ``TRANSFORM``, ``MAP`` or ``REDUCE ... USING``, which runs a shell command.
 _SHELL_CALL = re.compile(r"^[\s:+|-]*ScriptTransformation ", re.MULTILINE)
 
+# Spark replaces such marks by settings or environment variables, passwords included.
+_VARIABLE = re.compile(r"\$\{\S+?\}")
+
 
 class RefusedStatement(ValueError):
     """The text is not one valid, read-only query over the ledger. Nothing was run."""
@@ -50,6 +53,8 @@ class LedgerSql:
 
     def query(self, text: str) -> DataFrame:
         """The lazy result of a query; comments and a final semicolon are allowed."""
+        if _VARIABLE.search(text):
+            raise RefusedStatement("a query may not read variables")
         self._define_helpers(text)
         try:
             self._trial.sql(f"DESCRIBE QUERY {text}")

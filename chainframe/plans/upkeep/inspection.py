@@ -21,6 +21,28 @@ def status(ledger: Ledger) -> DataFrame:
     )
 
 
+def block_contents(ledger: Ledger) -> DataFrame:
+    """What is stored of each block: its numbers of rows, its fees and its output value."""
+    contents = (
+        ledger.transaction_totals()
+        .groupBy(expr("block_id AS id"))
+        .agg(
+            expr("count(*) AS tx_count"),
+            expr("sum(input_count) AS input_count"),
+            expr("sum(output_count) AS output_count"),
+            expr("sum(fee) AS fee_sum"),
+            expr("sum(total_output) AS value_sum"),
+        )
+    )
+    blocks = ledger.blocks.selectExpr("id", "height", "hash")
+    return blocks.join(contents, "id", "left").drop("id").fillna(0)
+
+
+def block_contents_from(ledger: Ledger, height: int) -> DataFrame:
+    """``block_contents`` from a height up. The files of older rows are skipped by their ids."""
+    return block_contents(ledger.of_blocks(ledger.blocks.where(f"height >= {height}")))
+
+
 def rows_added(earlier: Ledger, **later: Ledger) -> DataFrame:
     """For each table, how many more rows each later state of a ledger has, in a column each."""
     counts = (

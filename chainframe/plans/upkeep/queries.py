@@ -51,12 +51,12 @@ def cluster_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_next_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block's next hash after the missing ones were filled in."""
-    return repairs.fill_next_hash(scratch_ledger_store(spark, data_dir))
+    return repairs.fill_next_hash(scratch_ledger_store(spark, data_dir, ["blocks"]))
 
 
 def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every output's address after the missing ones were read from the scripts."""
-    return repairs.repair_addresses(scratch_ledger_store(spark, data_dir))
+    return repairs.repair_addresses(scratch_ledger_store(spark, data_dir, ["outputs"]))
 
 
 def remove_rival_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

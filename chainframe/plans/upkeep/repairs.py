@@ -10,7 +10,7 @@ from pyspark.sql.functions import expr
 from chainframe.functions.scripts import script_address
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.joins import lookup
-from chainframe.plans.ingest.append import block_contents
+from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.schema import ledger_columns
 from chainframe.scratch import materialize
 from chainframe.sources.ledger_store import stored_ledger

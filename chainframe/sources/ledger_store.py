@@ -1,5 +1,7 @@
 """Set up a store for the four ledger tables, and read them from it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from chainframe.ledger import Ledger
@@ -13,11 +15,6 @@ def stored_ledger(snapshot: Snapshot) -> Ledger:
     return Ledger(snapshot.table)
 
 
-def added_since(earlier: Snapshot, later: Snapshot) -> Ledger:
-    """The rows that were written between two versions of a store; only those files are read."""
-    return Ledger(lambda table: later.written_since(earlier, table))
-
-
 def create_ledger(store: Store) -> Snapshot:
     """Replace whatever the store holds, sync progress included, with four empty typed tables."""
     return import_ledger(store, Ledger.empty(store.spark))
@@ -38,20 +35,22 @@ def import_ledger(store: Store, ledger: Ledger) -> Snapshot:
     return change.commit()
 
 
-def attach_ledger(store: Store, data_dir: str) -> Snapshot:
+def attach_ledger(store: Store, data_dir: str, tables: Iterable[str] = LEDGER_TABLES) -> Snapshot:
     """Start the store from the ledger of a data folder, without copying it.
 
     The folder is only ever read. Later changes are written to the store's own location.
     """
-    change = store.begin_anew()
-    for table, locations in ledger_locations(store.spark, data_dir).items():
-        for location in locations:
+    change, locations = store.begin_anew(), ledger_locations(store.spark, data_dir)
+    for table in tables:
+        for location in locations[table]:
             change.attach(table, location, ledger_schema(table))
     return change.commit()
 
 
-def scratch_ledger_store(spark: SparkSession, data_dir: str) -> Store:
+def scratch_ledger_store(
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = LEDGER_TABLES
+) -> Store:
     """A scratch store that starts as a data folder's ledger, for jobs that change tables."""
     store = Store.scratch(spark)
-    attach_ledger(store, data_dir)
+    attach_ledger(store, data_dir, tables)
     return store

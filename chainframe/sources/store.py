@@ -62,11 +62,6 @@ class Snapshot:
             raise LookupError(f"there is no table {name!r} at {self.store.location}")
         return [self.store.path(part) for part in self.tables[name].parts]
 
-    def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
-        """The rows of a table that were appended or rewritten after an earlier version."""
-        table, old = self.tables[name], earlier.tables[name].parts
-        return self._read(table.schema, [part for part in table.parts if part not in old])
-
     def _read(self, schema: str, parts: list[str]) -> DataFrame:
         return self.store.spark.read.schema(schema).parquet(*map(self.store.path, parts))
 

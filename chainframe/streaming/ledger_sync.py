@@ -5,14 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainframe.plans.ingest.append import (
-    QUARANTINE,
-    block_contents,
-    parse_in_full,
-    quarantine_rows,
-)
+from chainframe.plans.ingest.append import QUARANTINE, parse_in_full, quarantine_rows
 from chainframe.plans.ingest.documents import SETTLES_HEIGHT
 from chainframe.plans.ingest.sync import advance, next_height, sync_from_node
+from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.scratch import scratch_folder
 from chainframe.sources.ledger_store import stored_ledger
 from chainframe.sources.node import Node, NodeError

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainframe.plans.ingest.append import block_contents
-from chainframe.sources.ledger_store import added_since, scratch_ledger_store
+from chainframe.plans.ingest.sync import next_height
+from chainframe.plans.upkeep.inspection import block_contents_from
+from chainframe.sources.ledger_store import scratch_ledger_store, stored_ledger
 from chainframe.sources.store import Store
 from chainframe.sources.tables import read_feed
 from chainframe.streaming.job import StreamJob
@@ -17,8 +18,8 @@ from chainframe.streaming.transactions import LabelledPayments, LargeTransferAle
 def stream_sync_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming sync stored of each block that it added to the ledger."""
     store = scratch_ledger_store(spark, data_dir)
-    before = store.latest()
-    return block_contents(added_since(before, replay(LedgerSync(), store, data_dir)))
+    first_height = next_height(store.latest())
+    return block_contents_from(stored_ledger(replay(LedgerSync(), store, data_dir)), first_height)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain single-machine versions of what the distributed operators compute."""
 
 import hashlib
+from collections import Counter
 
 
 def merkle_root(nodes):
@@ -35,3 +36,16 @@ def lineage(node, parents):
     while parents[path[-1]] is not None:
         path.append(parents[path[-1]])
     return path
+
+
+def pagerank(links, iterations):
+    nodes = {node for link in links for node in link}
+    degrees = Counter(source for source, _ in links)
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(scores[node] for node in nodes if not degrees[node])
+        updated = dict.fromkeys(nodes, (0.15 + 0.85 * stranded) / len(nodes))
+        for source, target in links:
+            updated[target] += 0.85 * scores[source] / degrees[source]
+        scores = updated
+    return scores

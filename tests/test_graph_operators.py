@@ -5,8 +5,8 @@ import random
 import pytest
 
 from chainframe.operators.components import connected_components
-from chainframe.operators.diffusion import pagerank
 from chainframe.operators.forests import Forest
+from chainframe.operators.pagerank import pagerank
 from chainframe.operators.paths import fewest_hops, most_hops
 from tests import brute_force
 from tests.comparison import rows_of
@@ -70,12 +70,29 @@ def test_roots_depths_and_lineages_of_a_shuffled_forest(spark):
     assert rows_of(forest.lineages(nodes_frame(spark, tips))) == expected
 
 
-def test_pagerank_shares_the_score_of_dead_ends(spark):
-    links = [(0, 1), (0, 2), (1, 2), (3, 0), (1, 4)]
-    scores = dict.fromkeys(range(5), 0.2)
-    for _ in range(3):
-        even = (0.15 + 0.85 * (scores[2] + scores[4])) / 5
-        sent = {s: scores[s] / sum(s == other for other, _ in links) for s, _ in links}
-        scores = {n: even + 0.85 * sum(sent[s] for s, r in links if r == n) for n in scores}
-    ranked = pagerank(spark.createDataFrame(links, "source long, target long"), iterations=3)
-    assert dict(rows_of(ranked)) == pytest.approx(scores, rel=1e-12)
+@pytest.mark.parametrize("wide_above", [0, 3, 99])
+def test_pagerank_is_the_same_with_and_without_relays(spark, wide_above):
+    rng = random.Random(0)
+
+    def side():
+        sizes = rng.choices([0, 1, 1, 2, 5, 9], k=25)
+        return [(e, node) for e, size in enumerate(sizes) for node in rng.sample(range(60), size)]
+
+    pays_only_itself = [(99, 99)]
+    senders, receivers = side() + pays_only_itself, side() + pays_only_itself
+    links = {(s, r) for event, s in senders for other, r in receivers if event == other and s != r}
+    scores = pagerank(
+        spark.createDataFrame(senders, "event long, source long"),
+        spark.createDataFrame(receivers, "event long, target long"),
+        iterations=4,
+        wide_above=wide_above,
+    )
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.pagerank(links, 4), rel=1e-12)
+
+
+def test_pagerank_builds_no_pairs_for_a_huge_event(spark):
+    side = 100_000
+    senders = spark.range(side).selectExpr("0L AS event", "id AS source")
+    receivers = spark.range(side, 2 * side).selectExpr("0L AS event", "id AS target")
+    received = pagerank(senders, receivers, iterations=1).where(f"node >= {side}")
+    assert received.selectExpr("sum(score)").first()[0] == pytest.approx(0.075 + 0.85 * 0.75)

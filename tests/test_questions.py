@@ -47,6 +47,7 @@ def test_anything_else_is_refused_before_it_runs(spark, sql, messy_dir, tmp_path
         "BEGIN DROP VIEW blocks; END",
         "SET spark.sql.ansi.enabled = false",
         "RESET",
+        "SELECT '${env:HOME}'",
         "SELECT * FROM private_view",
         f"SELECT * FROM parquet.`{messy_dir}/node_polls.parquet`",
         "SELECT reflect('java.lang.System', 'nanoTime')",

@@ -3,13 +3,14 @@ import json
 import pytest
 
 from chainframe.plans.audits.rows import orphans, repeated_ids
-from chainframe.plans.ingest.append import block_contents
+from chainframe.plans.ingest.queries import sync_new_blocks
 from chainframe.plans.ingest.sync import SyncRun, load_files, next_height, sync, sync_from_folder
+from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.schema import LEDGER_TABLES, ledger_columns
 from chainframe.sources.ledger_store import attach_ledger, scratch_ledger_store, stored_ledger
 from chainframe.sources.store import Change
 from chainframe.sources.tables import read_feed, read_ledger
-from tests.builders import PRUNED, TIMED_OUT, block, fetches, frame, transaction
+from tests.builders import PRUNED, TIMED_OUT, block, fetches, frame, transaction, write_data_folder
 from tests.comparison import ledger_rows, rows_of, stored_heights
 from tests.messy import TOP_HEIGHT
 
@@ -86,6 +87,14 @@ def test_several_runs_store_the_same_rows_as_one_and_adopt_no_orphans(spark, sto
     assert rows_of(repeated_ids(synced), "repeated_ids") == [(0,)] * 4
 
 
+def test_only_added_blocks_are_read_back_when_old_files_are_gathered(store, monkeypatch, tmp_path):
+    monkeypatch.setattr("chainframe.sources.store.MAX_SMALL_PARTS", 2)
+    run(store, [block(0)], tip=0)
+    feeds = {"block_fetches": fetches(block(1)), "node_polls": [{"tip_height": 1}]}
+    added = sync_new_blocks(store.spark, write_data_folder(tmp_path / "store", **feeds))
+    assert rows_of(added, "height", "tx_count") == [(1, 1)]
+
+
 def test_loading_files_passes_gaps_and_quarantines_unreadable_lines(store, tmp_path):
     shared = transaction("shared", pays=[(1, "A")], fee=0.5)
     rows = fetches(block(7, shared), block(2, shared), block(2, hash="rival"), block(3, bits=None))
