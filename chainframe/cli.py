@@ -14,6 +14,7 @@ from chainframe.plans.ingest import sync
 from chainframe.plans.questions import answers, generation
 from chainframe.plans.questions.adhoc import LedgerSql, RefusedStatement
 from chainframe.plans.upkeep import inspection, layout, repairs
+from chainframe.plans.upkeep.summaries import AddressTotals, UnspentOutputs
 from chainframe.schema import LEDGER_TABLES
 from chainframe.scratch import scratch_scope
 from chainframe.session import get_session
@@ -108,6 +109,13 @@ def _repair(store: Store, args: Namespace) -> None:
     _REPAIRS[args.what](store)
 
 
+def _summarize(store: Store, args: Namespace) -> None:
+    """Bring the address totals and the unspent outputs up to date with the ledger."""
+    ledger, summaries = read_ledger(store.spark, store.location), Store(store.spark, args.summaries)
+    for summary in (AddressTotals(summaries), UnspentOutputs(summaries)):
+        summary.catch_up(ledger)
+
+
 def _unused(store: Store, _args: Namespace) -> None:
     """List the folders that the latest version of the store does not need."""
     for folder in store.unused_folders():
@@ -159,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     dump.add_argument("folder")
     command(_cluster)
     command(_repair).add_argument("what", choices=_REPAIRS)
+    command(_summarize).add_argument("summaries", help="location of the store for the summaries")
     command(_unused)
     return parser
 

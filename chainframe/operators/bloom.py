@@ -16,10 +16,13 @@ KEYS_PER_ROW = 32
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of a column's values. Each of its rows also notes the filter's size."""
+    """The filter of a column of distinct values. Each of its rows also notes its size."""
     size = math.ceil(rows.count() / KEYS_PER_ROW) or 1
+    # Keys of one task rarely share a slot, and their hashes are far smaller than rows of words.
     return (
         _hashed(rows, key, size)
+        .select("slot", "_bits")
+        .repartition("slot")
         .groupBy("slot")
         .agg(expr(f"{size}L AS size"), *(expr(f"bit_or({_bit(w)}) AS word{w}") for w in _WORDS))
     )

@@ -7,6 +7,7 @@ an edge between stretches costs another pass. Any numbering gives the same, exac
 """
 
 import heapq
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from chainframe.scratch import materialize, materialize_counting
 
 NODE_STRETCH_BITS = 18
 
+_PASSES_PER_MERGE = 6
+
 
 def fewest_hops(edges: DataFrame, starts: DataFrame, bits: int = NODE_STRETCH_BITS) -> DataFrame:
     """``hops`` from the nearest start ``node`` for every node that the edges lead to.
@@ -46,33 +49,35 @@ def _cheapest_paths(edges: DataFrame, starts: DataFrame | None, step: int, bits:
         )
 
     starts = edges.selectExpr("source AS node") if starts is None else starts
-    reached = spread(starts.distinct().selectExpr("node", "0L AS cost"), inner)
-    best = improved = materialize(reached)
-    while crossings:
-        offers, count = materialize_counting(_better_offers(crossing, improved, best, step))
-        if not count:
+    improved = materialize(spread(starts.distinct().selectExpr("node", "0L AS cost"), inner))
+    if not crossings:
+        return improved
+
+    # A pass shuffles only the stretches that get an offer, and writes only what it improves.
+    found = improved
+    for passes in itertools.count(1):
+        onward = crossing.join(improved.withColumnRenamed("node", "source"), "source")
+        offers = _cheapest(onward.selectExpr("target AS node", f"cost + {step} AS cost"))
+        offers, any_offers = materialize_counting(offers)
+        if not any_offers:
             break
-        reached = spread(offers, semi_join(inner, by_value(offers, "node", bits), "stretch"))
-        best = materialize(_keep_cheaper(best, reached))
-        improved = best.where("improved")
-    return best
-
-
-def _better_offers(edges: DataFrame, improved: DataFrame, best: DataFrame, step: int) -> DataFrame:
-    return (
-        edges.join(improved.selectExpr("node AS source", "cost"), "source")
-        .groupBy(expr("target AS node"))
-        .agg(expr(f"min(cost) + {step} AS cost"))
-        .join(best.selectExpr("node", "cost AS known"), "node", "left")
-        .where("known IS NULL OR cost < known")
-        .drop("known")
-    )
+        stirred = by_value(offers, "node", bits)
+        known = _cheapest(semi_join(by_value(found, "node", bits), stirred, "stretch"))
+        reached = spread(_cheaper_than(offers, known), semi_join(inner, stirred, "stretch"))
+        improved = materialize(_cheaper_than(reached, known))
+        found = found.union(improved)
+        if passes % _PASSES_PER_MERGE == 0:
+            found = materialize(_cheapest(found))
+    return _cheapest(found)
 
 
-def _keep_cheaper(best: DataFrame, reached: DataFrame) -> DataFrame:
-    return reached.join(best.selectExpr("node", "cost AS known"), "node", "full").selectExpr(
-        "node", "least(cost, known) AS cost", "known IS NULL OR cost < known AS improved"
-    )
+def _cheapest(costs: DataFrame) -> DataFrame:
+    return costs.groupBy("node").agg(expr("min(cost) AS cost"))
+
+
+def _cheaper_than(costs: DataFrame, known: DataFrame) -> DataFrame:
+    compared = costs.join(known.withColumnRenamed("cost", "known"), "node", "left")
+    return compared.where("known IS NULL OR cost < known").drop("known")
 
 
 def _search(offers: pa.Table, edges: pa.Table, step: int) -> pa.Table:

@@ -1,11 +1,13 @@
 """Summary tables that are built once from the ledger and then kept current block by block.
 
-An *increment* is a frame of the new transactions of whole blocks, as ``new_transactions`` gives
-it. A summary remembers the heights that it has taken in, in the same commit as their effect.
-Increments may therefore come in any order, overlap or come again.
+New blocks come from a ledger that has been synced since, or straight from fetches as an
+*increment*: the new transactions of whole blocks, as ``new_transactions`` gives them. A summary
+remembers the heights that it has taken in, in the same commit as their effect. Blocks may
+therefore come in any order, and may come again.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -30,26 +32,35 @@ class Summary(ABC):
     def build(self, ledger: Ledger) -> None:
         """Write the summary of a whole ledger, in place of any earlier one."""
         change = self.store.begin()
-        change.drop(self.table.name, self._heights)
+        change.drop(self.table.name)
+        change.replace(self._heights, ledger.blocks.select("height").distinct())
         self.table.merge(change, self._ledger_rows(ledger))
         change.commit()
 
     def merge(self, increment: DataFrame) -> None:
         """Take in those blocks of an increment that have not been taken in before."""
-        change = self.store.begin()
-        heights = increment.select("height").distinct()
-        if self._heights in change:
-            heights = heights.join(change.table(self._heights), "height", "left_anti")
-        fresh = change.append(self._heights, heights)
-        if not fresh.isEmpty():
-            rows = self._increment_rows(increment.join(fresh, "height", "left_semi"))
-            self.table.merge(change, rows)
-            change.commit()
+        self._take_in(increment, self._increment_rows)
+
+    def catch_up(self, ledger: Ledger) -> None:
+        """Take in the heights that a ledger has gained, or build the summary if there is none."""
+        if self._heights in self.store.latest():
+            self._take_in(ledger.blocks, lambda new: self._ledger_rows(ledger.of_blocks(new)))
+        else:
+            self.build(ledger)
 
     def read(self) -> DataFrame:
         """The current summary."""
         return self.table.read(self.store.latest())
 
+    def _take_in(self, offered: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+        change = self.store.begin()
+        heights = offered.select("height").distinct()
+        unknown = heights.join(change.table(self._heights), "height", "left_anti")
+        if not unknown.isEmpty():
+            new_heights = change.append(self._heights, unknown)
+            self.table.merge(change, to_rows(offered.join(new_heights, "height", "left_semi")))
+            change.commit()
+
     @abstractmethod
     def _ledger_rows(self, ledger: Ledger) -> DataFrame:
         """What a whole ledger adds to the table, not yet combined."""

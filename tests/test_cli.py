@@ -2,8 +2,9 @@ import json
 
 import pytest
 
-from chainframe import cli
+from chainframe import Store, cli
 from chainframe.catalog import QUERIES
+from chainframe.plans.upkeep.summaries import AddressTotals
 from tests.builders import block, fetches, write_data_folder
 from tests.comparison import rows_of
 
@@ -43,7 +44,11 @@ def test_from_an_empty_store_to_answers(spark, chainframe, tmp_path):
     with pytest.raises(SystemExit, match="empty"):
         chainframe(*ask)
     chainframe("load", store, tmp_path / "first.json")
+    chainframe("summarize", store, tmp_path / "summaries")
     assert "synced 2 heights" in chainframe("sync", store, "--from", feeds)
+    chainframe("summarize", store, tmp_path / "summaries")
+    totals = AddressTotals(Store(spark, str(tmp_path / "summaries"))).read()
+    assert rows_of(totals, "address", "output_count") == [("miner", 3)]
     chainframe("repair", store, "next-hash")
     chainframe("cluster", store)
     assert "block-1" in chainframe("sql", store, "SELECT next_hash FROM blocks WHERE height = 0")

@@ -35,6 +35,12 @@ def test_fewest_hops_through_cycles_and_backward_edges(spark):
     assert rows_of(hops) == sorted(brute_force.hops_from(starts, edges).items())
 
 
+def test_fewest_hops_when_every_edge_leaves_its_stretch(spark):
+    ring = spark.range(9).selectExpr("id AS source", "(id + 1) % 9 AS target")
+    hops = fewest_hops(ring, nodes_frame(spark, [0]), bits=0)
+    assert rows_of(hops) == [(node, node) for node in range(9)]
+
+
 def test_most_hops_prefers_the_long_way(spark):
     rng = random.Random(0)
     edges = [(n, n + rng.choice([1, 2, 3, 40])) for n in rng.choices(range(-50, 50), k=200)]

@@ -97,7 +97,7 @@ def test_removing_rivals_leaves_one_block_per_height_and_no_new_orphans(store, m
         ),
     ],
 )
-@pytest.mark.parametrize("cuts", [["= 1", "= 2", "= 1"], ["= 2", "<= 2"]])
+@pytest.mark.parametrize("cuts", [["= 1", "= 2", "= 1"], ["= 2", "<= 2"], ["= 2"]])
 def test_summaries_do_not_depend_on_how_increments_come(spark, store, kind, expected, cuts):
     old = transaction("old", [("late", 2)], [(1, "A"), (2, "B")])
     early = transaction("early", [("old", 0), ("late", 0)], [(3, "A")])
@@ -110,6 +110,9 @@ def test_summaries_do_not_depend_on_how_increments_come(spark, store, kind, expe
     transactions = new_transactions(rows, ledger, *summary.lists)
     for cut in cuts:
         summary.merge(transactions.where(f"height {cut}"))
+    if len(cuts) == 1:
+        sync(store, rows, tip_height=2)
+        summary.catch_up(stored_ledger(store.latest()))
     assert rows_of(summary.read()) == expected
 
 
