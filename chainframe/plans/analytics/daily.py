@@ -46,7 +46,7 @@ def coin_days_destroyed(ledger: Ledger) -> DataFrame:
     created = ledger.transactions_with_blocks().selectExpr(
         "transaction_id AS source_transaction_id", "timestamp AS created"
     )
-    age_in_days = f"greatest(timestamp - created, 0) / {SECONDS_PER_DAY}"
+    satoshi_seconds = "sum(CAST(value AS DECIMAL(20, 0)) * greatest(timestamp - created, 0))"
     return (
         ledger.in_blocks(ledger.sources())
         .join(created, "source_transaction_id")
@@ -54,7 +54,7 @@ def coin_days_destroyed(ledger: Ledger) -> DataFrame:
         .agg(
             expr("count(*) AS input_count"),
             expr("sum(value) AS value_spent"),
-            expr(f"sum({to_btc('value')} * ({age_in_days})) AS coin_days"),
+            expr(f"{to_btc(satoshi_seconds)} / {SECONDS_PER_DAY} AS coin_days"),
         )
     )
 

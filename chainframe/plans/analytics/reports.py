@@ -1,7 +1,7 @@
 """The three headline reports: high-fee blocks, high-value transactions and high-volume blocks.
 
-Thresholds are in satoshis and must be exceeded, except where a name starts with ``min_``.
-Amounts are reported in BTC.
+A threshold named ``*_above`` must be exceeded, and one named ``min_*`` must be reached. Amounts
+are given in satoshis and reported in BTC.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from chainframe.plans.analytics.blocks import (
 )
 from chainframe.scratch import materialize_counting
 
+# What a transaction and a block must move to be reported, unless the caller says otherwise.
 HIGH_VALUE = 100 * SATOSHIS_PER_BTC
 HIGH_VOLUME = 1_000 * SATOSHIS_PER_BTC
 

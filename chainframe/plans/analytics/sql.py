@@ -245,7 +245,8 @@ LATERAL (SELECT count(*) AS output_count, coalesce(sum(value), 0)::BIGINT AS vol
 COIN_DAYS_DESTROYED = f"""
 WITH {LEDGER_TERMS}
 SELECT spender.day, count(*) AS input_count, sum(value)::BIGINT AS value_spent,
-    sum(value / 1e8 * greatest(spender.timestamp - maker.timestamp, 0) / 86400) AS coin_days
+    sum(value::HUGEINT * greatest(spender.timestamp - maker.timestamp, 0)) / 1e8 / 86400
+        AS coin_days
 FROM sources
 JOIN placed spender ON spender.id = transaction_id
 JOIN placed maker ON maker.id = source_transaction_id

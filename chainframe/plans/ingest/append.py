@@ -19,6 +19,9 @@ from chainframe.sources.store import Change
 
 QUARANTINE = "quarantine"
 
+# Five numbers per transaction: about 30 MB as a hash table.
+_MOST_IDS_TO_BROADCAST = 250_000
+
 
 def parse_in_full(fetches: DataFrame) -> DataFrame:
     """Parse all that is stored of a fetch. Written down, the result is a *staged* table.
@@ -72,6 +75,8 @@ def _numbered_items(staged: DataFrame, numbering: Numbering, kind: str) -> DataF
     ids = numbering.transactions.selectExpr(
         "height", "copy", "position", "transaction_id", f"first_{kind}_id AS first_id"
     )
-    owned = lists.join(ids, ["height", "copy", "position"])
+    # Spark's estimate of nested lists is far too low, and it would rather broadcast the scripts.
+    few = numbering.added["transactions"] <= _MOST_IDS_TO_BROADCAST
+    owned = lists.join(ids.hint("broadcast" if few else "merge"), ["height", "copy", "position"])
     items = item_rows(owned, "items", "transaction_id", "first_id")
     return items.selectExpr("*", "first_id + position AS id")

@@ -42,7 +42,8 @@ def highest_ids(ledger: Ledger, count_missing_parents: bool = False) -> dict[str
     def id_columns(table: str) -> DataFrame:
         columns = [f"id AS {table}"]
         if count_missing_parents and table in FOREIGN_KEYS:
-            columns.append("{} AS {}".format(*FOREIGN_KEYS[table]))
+            parent_id, parent = FOREIGN_KEYS[table]
+            columns.append(f"{parent_id} AS {parent}")
         return ledger.table(table).selectExpr(*columns)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)

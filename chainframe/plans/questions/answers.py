@@ -76,7 +76,8 @@ def _run_statements(statements: Iterator[Row], sql: LedgerSql, change: Change) -
             rows = _result_rows(sql.query(statement.sql_query), statement.statement_id)
             change.append(RESULT_ROWS, rows)
         except (RefusedStatement, PySparkException, Py4JJavaError) as failure:
-            message = str(failure).strip().partition("\n")[0]
+            cause = failure.java_exception if isinstance(failure, Py4JJavaError) else failure
+            message = str(cause).strip().partition("\n")[0]
             return {"statement_id": statement.statement_id, "error": message}
         return None
 

@@ -81,7 +81,7 @@ def profile(ledger: Ledger) -> DataFrame:
             '{field.name}' AS column_name, '{field.data_type}' AS data_type,
             {field.nullable} AS nullable, {default} AS default_value,
             {field.primary_key} AS primary_key,
-            count(*) AS row_count, count_if({field.name} IS NULL) AS null_count)"""
+            count(*) AS row_count, count(*) - count({field.name}) AS null_count)"""
 
     profiles = (
         _one_row_each(ledger.table(table), table, ", ".join(map(entry, fields)))

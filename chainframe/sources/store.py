@@ -72,7 +72,8 @@ class Change(Snapshot):
     def append(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Add rows to a table, whose first write fixes its schema. Returns the written rows."""
         part = f"data/{name}/{uuid.uuid4().hex}"
-        filesystem.write_parquet(rows, self.store.path(part), **parquet_options)
+        # Ledgers are mostly hex digits, which Spark's default codec hardly compresses.
+        filesystem.write_parquet(rows, self.store.path(part), compression="zstd", **parquet_options)
         schema = rows.schema.toDDL()
         self._add_part(name, part, schema)
         return self._read(schema, [part])

@@ -74,9 +74,13 @@ def test_a_crash_between_table_writes_is_invisible_and_harmless(store, monkeypat
     assert all([row[0] for row in rows] == [1, 2] for rows in ledger_rows(store).values())
 
 
-def test_several_runs_store_the_same_rows_as_one_and_adopt_no_orphans(spark, store, messy_dir):
+def test_small_runs_store_the_same_rows_as_a_large_one_and_adopt_no_orphans(
+    spark, store, messy_dir, monkeypatch
+):
     attach_ledger(store, messy_dir)
-    sync_from_folder(store, messy_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr("chainframe.plans.ingest.append._MOST_IDS_TO_BROADCAST", 0)
+        sync_from_folder(store, messy_dir)
     stepwise, recorded = scratch_ledger_store(spark, messy_dir), "block_fetches"
     for tip in (9, 28, 28):
         sync(stepwise, read_feed(spark, messy_dir, recorded), TOP_HEIGHT + tip, TOP_HEIGHT + 3)
