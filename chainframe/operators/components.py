@@ -47,9 +47,11 @@ def _contract(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
     # Ranges over the whole edge, not only its preferred end, let a hub span many pieces.
     preferred_end = expr(f"least(xxhash64(a, {seed}), xxhash64(b, {seed}))")
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.repartitionByRange(pieces, preferred_end, "a", "b").mapInArrow(
-        _components_of_piece, f"node {node_type}, component {node_type}"
-    )
+    if pieces == 1:
+        cut = edges.coalesce(1)
+    else:
+        cut = edges.repartitionByRange(pieces, preferred_end, "a", "b")
+    return cut.mapInArrow(_components_of_piece, f"node {node_type}, component {node_type}")
 
 
 def _components_of_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
