@@ -1,5 +1,10 @@
 """Strict reading of JSON text."""
 
+import secrets
+
+# A field name that no text can know.
+_MARK = f"m{secrets.token_hex(8)}"
+
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -11,14 +16,16 @@ def read_object(text: str, fields: str, result: str = "parsed") -> str:
     the text being parsed again.
 
     ``from_json`` alone stops after the first value and keeps whatever it could read. Here the
-    text is put in an envelope, whose closing mark is reached only if nothing is cut off or added.
+    text is the first of two elements in a list. The list and the second element have a name that
+    the text cannot forge, and are both read only if nothing is cut off or added.
     """
-    envelope = f"""concat('{{"objects":[', {text}, '],"closed":true}}')"""
-    schema = f"objects array<struct<{fields}>>, closed boolean, corrupt string"
-    is_one_object = "read.closed AND read.corrupt IS NULL AND array_size(read.objects) = 1"
+    envelope = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+    schema = f"{_MARK} array<struct<{fields}, {_MARK}: boolean>>, corrupt string"
+    objects = f"read.{_MARK}"
+    is_whole = f"read.corrupt IS NULL AND array_size({objects}) = 2 AND get({objects}, 1).{_MARK}"
     return f"""transform(
         array(from_json({envelope}, '{schema}', {_STRICT})),
-        read -> IF({is_one_object}, transform(read.objects, parsed -> {result})[0], NULL))[0]"""
+        read -> IF({is_whole}, transform(array({objects}[0]), parsed -> {result})[0], NULL))[0]"""
 
 
 def read_field(text: str, name: str) -> str:

@@ -42,9 +42,13 @@ def _not_text(*fields: str) -> str:
 
 
 def _not_amount(field: str) -> str:
+    amount = f"try_cast({field} AS {BTC_TYPE})"
+    # Only a double shows a number that is too small for the widest decimal.
+    whole_satoshis = f"""IF({amount} = 0, try_cast({field} AS DOUBLE) = 0,
+                            {amount} = try_cast({field} AS DECIMAL(38, 30)))"""
     return f"""CASE schema_of_variant({field})
         WHEN 'VOID' THEN false WHEN 'STRING' THEN true WHEN 'BOOLEAN' THEN true
-        ELSE {field} IS NOT NULL AND try_cast({field} AS {BTC_TYPE}) IS NULL END"""
+        ELSE {field} IS NOT NULL AND {whole_satoshis} IS NOT TRUE END"""
 
 
 def _not_object(script: str) -> str:
@@ -65,8 +69,17 @@ def _any_absent(*fields: str) -> str:
     return " OR ".join(f"{field} IS NULL" for field in fields)
 
 
-# A string that holds an object reads just like the object, so only the raw body gives it away.
-_QUOTED_SCRIPT = r"""(contains(body, '"{') AND body RLIKE r'"script(Sig|PubKey)"\s*:\s*"\{')"""
+# A string that holds an object reads just like the object. The rare body with any string that
+# could start with a brace is therefore read again, for the true types of its scripts.
+_HAS_TEXT_FOR_SCRIPT = read_object(
+    "body",
+    """tx: array<struct<
+        vin: array<struct<scriptSig: variant>>, vout: array<struct<scriptPubKey: variant>>>>""",
+    """exists(parsed.tx, t -> exists(t.vin, i -> schema_of_variant(i.scriptSig) = 'STRING')
+                           OR exists(t.vout, o -> schema_of_variant(o.scriptPubKey) = 'STRING'))""",
+)
+_QUOTED_SCRIPT = rf"""(
+    (contains(body, '"{{') OR contains(body, r'"\u007')) AND {_HAS_TEXT_FOR_SCRIPT})"""
 
 _MALFORMED = f"""
     doc IS NULL OR {_QUOTED_SCRIPT}
@@ -130,6 +143,12 @@ _LISTS = {
     "total_output": list_sum(f"transform(t.vout, o -> {to_satoshis('o.value')})"),
 }
 
+# The types of one transaction's elements of the lists that jobs keep in tables of their own.
+LIST_TYPES = {
+    "spends": "array<struct<previous_txid: string, previous_vout: bigint>>",
+    "payments": "array<struct<vout: bigint, value: bigint, address: string>>",
+}
+
 
 def parse_fetches(fetches: DataFrame, *lists: str) -> DataFrame:
     """Parse each fetch once, without a shuffle. Works on streams too.

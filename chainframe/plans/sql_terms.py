@@ -69,12 +69,19 @@ _WELL_TYPED = " AND ".join(
     for path in paths.split()
 )
 
+_WHOLE_SATOSHIS = """NOT coalesce(list_bool_or([
+    try_cast(x AS DECIMAL(16, 8)) IS NULL
+        OR try_cast(x AS DECIMAL(16, 8)) <> try_cast(x AS DECIMAL(38, 28))
+    FOR x IN (doc ->> '$.tx[*].fee') || (doc ->> '$.tx[*].vout[*].value')
+    IF x IS NOT NULL]), false)"""
+
 FETCH_TERMS = f"""
 checked AS MATERIALIZED (
     SELECT fetch_id, fetched_at, height, doc, doc ->> 'hash' AS hash, CASE
         WHEN contains(error, 'Block not available (pruned data)') THEN 'pruned'
         WHEN error IS NOT NULL THEN 'fetch_error'
         WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' OR NOT ({_WELL_TYPED}) THEN 'malformed'
+        WHEN NOT ({_WHOLE_SATOSHIS}) THEN 'malformed'
         WHEN {_absent('doc', 'hash height version time size weight')}
           OR {_absent('doc', 'merkleroot nonce bits difficulty')} THEN 'block_field'
         WHEN list_bool_or([{_absent('t', 'txid version size weight')}

@@ -1,6 +1,7 @@
 """Validation of block documents. The damaged bodies are made up for the test."""
 
 import json
+import re
 
 from chainframe.plans.ingest import flatten, screening
 from chainframe.plans.ingest.documents import parse_fetches
@@ -32,6 +33,11 @@ BODIES = {
         with_transaction(vin=None, vout=None, fee=None),
         with_transaction(vin=[{}, {"txid": None, "scriptSig": None}]),
         with_output(scriptPubKey={"addresses": None, "address": None, "x": {"address": 5}}),
+        with_header(note={"scriptSig": "{x"}),
+        with_output(scriptPubKey={"asm": {"scriptPubKey": "{}"}}),
+        with_output(value=1e-08),
+        with_output(value=20999999.99999999),
+        with_output(value=0.25).replace("0.25", "0.2500000000"),
     ],
     "malformed": [
         None,
@@ -45,6 +51,14 @@ BODIES = {
         f"{GOOD} {GOOD}",
         f"{GOOD},{GOOD}",
         f"[{GOOD}]",
+        GOOD + '],"x":[',
+        GOOD + ',{}],"x":[1',
+        GOOD + '],"closed":true} junk',
+        with_output(value=0.123456789),
+        with_output(value=4e-9),
+        with_output(value=1e-300),
+        with_transaction(fee=1.5e-8),
+        with_output(scriptPubKey="{}").replace('"{}"', r'"\u007b}"'),
         GOOD.replace('"', "'"),
         with_header(size="1000"),
         with_header(size=1.5),
@@ -123,9 +137,11 @@ def test_inputs_get_defaults_and_keep_whole_scripts(spark):
 def test_each_body_is_parsed_once_whatever_filters_follow(spark):
     rows = frame(spark, "block_fetches", fetches(block(1)))
     plan = plan_of(flatten.fetched_items(rows, "outputs"))
-    assert plan.count('"objects":[, body') == 1
+    # The second reading is guarded, and only a body with a quoted brace reaches it.
+    guarded = re.findall(r'\(Contains\(body#\d+, "\{\) OR .*? AND .*?":\[, body', plan)
+    assert (plan.count('":[, body'), len(guarded)) == (2, 1)
     # The only other parse reads the address from each output's script.
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json") == 2 + len(guarded)
 
 
 def test_each_fetch_lands_in_exactly_one_table(spark, store):
