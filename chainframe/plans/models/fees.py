@@ -6,6 +6,7 @@ the logarithm of the factor.
 """
 
 import calendar
+import logging
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,8 @@ from chainframe.ledger import Ledger
 from chainframe.operators.ordered import by_value, running_sums, trailing
 from chainframe.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _PAYS = "fee > 0 AND weight > 0"
 
 _SHAPES = [
@@ -36,23 +39,12 @@ _FEATURES = [
 ]
 
 
-def fee_examples(ledger: Ledger) -> DataFrame:
-    """The paying transactions in a block, with ``features`` that are known before it is mined."""
+def fee_examples(ledger: Ledger, totals: DataFrame) -> DataFrame:
+    """The paying ``transaction_totals`` in a block, with ``features`` known before it is mined."""
     blocks = ledger.blocks.selectExpr("id AS block_id", "height", "timestamp")
     features = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in _FEATURES)
-    return materialize(
-        ledger.transaction_totals()
-        .where(_PAYS)
-        .join(blocks.join(_rates_below(ledger), "height"), "block_id")
-        .selectExpr(
-            "txid",
-            "fee",
-            "weight",
-            "height",
-            "timestamp",
-            "going_rate",
-            f"array({features}) AS features",
-        )
+    return totals.join(blocks.join(_rates_below(ledger), "height"), "block_id").selectExpr(
+        "txid", "fee", "weight", "timestamp", "going_rate", f"array({features}) AS features"
     )
 
 
@@ -78,21 +70,11 @@ def _rates_below(ledger: Ledger) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, before: int, model_folder: str) -> None:
-    """Fit the model on the blocks dated before an epoch second, and save it.
-
-    Block times step back, so an early-dated block can lie above a later one. It is left out, or
-    the model would know fees from above a height that it predicts.
-    """
-    earlier = examples.where(f"timestamp < {before}")
-    (first_later,) = examples.where(f"timestamp >= {before}").selectExpr("min(height)").first()
-    if first_later is not None:
-        earlier = earlier.where(f"height < {first_later}")
-    # One neutral example makes a ledger without history predict the going rate.
-    neutral = examples.sparkSession.sql(f"SELECT array_repeat(0D, {len(_FEATURES)}), 0D")
-    labelled = earlier.selectExpr("features", "ln(fee / weight) - going_rate AS label")
+def train(examples: DataFrame, model_folder: str) -> None:
+    """Fit the model on all the examples, of which there must be some, and save it."""
+    labelled = examples.selectExpr("features", "ln(fee / weight) - going_rate AS label")
     regression = LinearRegression(solver="normal", regParam=0.001)
-    regression.fit(_with_vectors(labelled.union(neutral))).save(model_folder)
+    regression.fit(_with_vectors(labelled)).save(model_folder)
 
 
 def predict(examples: DataFrame, model_folder: str) -> DataFrame:
@@ -104,10 +86,22 @@ def predict(examples: DataFrame, model_folder: str) -> DataFrame:
 
 
 def backtest(ledger: Ledger, cutoff: date, model_folder: str) -> DataFrame:
-    """Train on the blocks before a UTC day, and predict the fees of all others."""
-    examples, before = fee_examples(ledger), calendar.timegm(cutoff.timetuple())
-    train(examples, before, model_folder)
-    return predict(examples.where(f"timestamp >= {before}"), model_folder)
+    """Train on all blocks dated before a UTC day, and predict the fees of all others.
+
+    Block times step back, so a training block can lie above a later-dated one. Its going rate is
+    read from training blocks alone, so that no fee that is to be predicted reaches the model.
+    """
+    before = calendar.timegm(cutoff.timetuple())
+    earlier = ledger.blocks.where(f"timestamp < {before}")
+    past = Ledger(lambda name: earlier if name == "blocks" else ledger.table(name))
+    totals = materialize(ledger.transaction_totals().where(_PAYS))
+    training = materialize(fee_examples(past, totals))
+    later = fee_examples(ledger, totals).where(f"timestamp >= {before}")
+    if training.isEmpty():
+        log.warning("no fee was paid before %s, so the going rate stands in for a model", cutoff)
+        return later.selectExpr("txid", "fee", "weight * exp(going_rate) AS predicted_fee")
+    train(training, model_folder)
+    return predict(later, model_folder)
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models, measured on rows that they were not trained on."""
 
+import calendar
 from collections import Counter
 from datetime import date
 
@@ -32,12 +33,12 @@ def test_predicted_fees_beat_a_constant_rate(spark, large_dir):
     assert mean_log_error(predicted) < 0.6 * mean_log_error(constant)
 
 
-def test_a_prediction_uses_no_fee_from_its_own_height_or_above(spark, messy_dir, tmp_path):
+def test_no_later_dated_fee_reaches_the_model_or_its_own_height(spark, messy_dir, tmp_path):
     ledger, cutoff = read_ledger(spark, messy_dir), date(2024, 4, 5)
     first_later = f"{PAYING} SELECT min(height) FROM paying WHERE day >= '{cutoff}'"
     ((lowest,),) = duckdb_over(messy_dir).sql(first_later).fetchall()
-    placed = ledger.transactions_with_blocks()
-    dearer = placed.withColumn("fee", expr(f"IF(height >= {lowest}, 50 * fee, fee)"))
+    placed, midnight = ledger.transactions_with_blocks(), calendar.timegm(cutoff.timetuple())
+    dearer = placed.withColumn("fee", expr(f"IF(timestamp >= {midnight}, 50 * fee, fee)"))
     altered = Ledger.of(
         blocks=ledger.blocks,
         transactions=dearer.drop("height", "timestamp").withColumnRenamed("transaction_id", "id"),
@@ -55,6 +56,24 @@ def test_a_prediction_uses_no_fee_from_its_own_height_or_above(spark, messy_dir,
     assert at_lowest_height(altered, "altered") == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_misdated_block_costs_no_other_training_row(spark, messy_dir, tmp_path, monkeypatch):
+    ledger, cutoff = read_ledger(spark, messy_dir), date(2024, 4, 5)
+    early = f"{PAYING} SELECT height, txid FROM paying WHERE day < '{cutoff}' ORDER BY ALL"
+    rows = duckdb_over(messy_dir).sql(early).fetchall()
+    lowest = rows[0][0]
+    blocks = ledger.blocks.withColumn("timestamp", expr(f"timestamp * IF(height = {lowest}, 2, 1)"))
+    misdated = Ledger(lambda name: blocks if name == "blocks" else ledger.table(name))
+    trained_on, train = [], fees.train
+
+    def recording(examples, folder):
+        trained_on.extend(rows_of(examples, "txid"))
+        train(examples, folder)
+
+    monkeypatch.setattr(fees, "train", recording)
+    fees.backtest(misdated, cutoff, str(tmp_path / "model"))
+    assert trained_on == sorted((txid,) for height, txid in rows if height > lowest) != []
+
+
 def test_owners_are_classified_far_better_than_by_the_commonest_kind(spark, large_dir):
     rows = queries.classify_address_owners(spark, large_dir).collect()
     kinds = Counter(row.known_kind for row in rows if row.role == "train")
