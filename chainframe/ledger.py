@@ -14,10 +14,12 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
-from chainframe.operators.joins import Selection, lookup
+from chainframe.operators.dedupe import first_per_key
+from chainframe.operators.joins import Selection, hot_hashes, lookup, narrowed
 from chainframe.schema import ledger_fields
+from chainframe.scratch import materialize
 
 IS_COINBASE = "previous_txid = ''"
 
@@ -25,6 +27,9 @@ IS_COINBASE = "previous_txid = ''"
 class Ledger:
     """Blocks, transactions, inputs and outputs. ``read`` opens a table when it is first used."""
 
+    # Changes whenever stored rows are changed or deleted. Only a store keeps track of that.
+    revision: list[int] | None = None
+
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = cache(read)
 
@@ -64,6 +69,10 @@ class Ledger:
     def outputs(self) -> DataFrame:
         return self.table("outputs")
 
+    def having(self, table: str, column: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table whose ``column`` occurs in ``keys``. Few keys skip most files."""
+        return narrowed(self.table(table), keys, column)
+
     def highest_height(self) -> int | None:
         """The height of the top block, or ``None`` without blocks. Runs a job."""
         return self.blocks.selectExpr("max(height)").first()[0]
@@ -141,28 +150,51 @@ class Ledger:
 
         Columns: ``input_id``, ``transaction_id``, ``source_transaction_id``, ``vout``.
         """
-        inputs = self.inputs.where(f"NOT {IS_COINBASE}").selectExpr(
-            "id AS input_id", "transaction_id", "previous_txid AS txid", "previous_vout AS vout"
-        )
-        named = self.transactions.selectExpr("txid", "id AS source_transaction_id")
-        return inputs.join(named, "txid").drop("txid")
+        return self._with_named_transaction(self._outpoints(), "inner").drop("txid")
 
     def spendable_outputs(self) -> DataFrame:
         """Each output once, by ``source_transaction_id`` and ``vout``: its row of lowest id."""
-        return (
-            self.outputs.withColumnRenamed("transaction_id", "source_transaction_id")
-            .groupBy("source_transaction_id", "vout")
-            .agg(
-                expr("min(id) AS output_id"),
-                expr("min_by(value, id) AS value"),
-                expr("min_by(address, id) AS address"),
-            )
+        outputs = self.outputs.selectExpr(
+            "transaction_id AS source_transaction_id", "vout", "id AS output_id", "value", "address"
         )
+        return first_per_key(outputs, ["source_transaction_id", "vout"], "output_id")
 
-    def sources(self) -> DataFrame:
-        """The ``spends`` that have a source, with its ``output_id``, ``value`` and ``address``."""
-        keys = ["source_transaction_id", "vout"]
-        return lookup(self.spends(), self.spendable_outputs(), keys, "inner")
+    def sources(self, how: str = "inner") -> DataFrame:
+        """The ``spends`` that have a source, with its ``output_id``, ``value`` and ``address``.
+
+        With ``how="left"`` all inputs but coinbase ones stay. The outputs are shuffled once, for
+        both choosing and joining them, so Spark cannot split a hot key there. A first job therefore
+        finds the few outpoints that very many inputs name, and those are broadcast to their inputs.
+        """
+        inputs, hashed = self._outpoints(), "xxhash64(txid, vout)"
+        hot = hot_hashes(inputs, hashed)
+        if not hot:
+            return self._with_source(inputs, how).drop("txid")
+        is_hot = f"{hashed} IN ({', '.join(map(str, hot))})"
+        named = materialize(inputs.where(is_hot).select("txid", "vout").distinct())
+        makers = self.of_transactions(self.having("transactions", "txid", named))
+        few = broadcast(makers._with_source(named, "inner"))
+        crowded = inputs.where(is_hot).join(few, ["txid", "vout"], how)
+        others = self._with_source(inputs.where(f"NOT {is_hot}"), how)
+        return others.unionByName(crowded).drop("txid")
+
+    def _outpoints(self) -> DataFrame:
+        return self.inputs.where(f"NOT {IS_COINBASE}").selectExpr(
+            "id AS input_id", "transaction_id", "previous_txid AS txid", "previous_vout AS vout"
+        )
+
+    def _with_named_transaction(self, outpoints: DataFrame, how: str) -> DataFrame:
+        named = self.transactions.selectExpr("txid", "id AS source_transaction_id")
+        return outpoints.join(named, "txid", how)
+
+    def _with_source(self, outpoints: DataFrame, how: str) -> DataFrame:
+        outputs = self.spendable_outputs().toDF("maker", "place", "output_id", "value", "address")
+        # In a pruned ledger many inputs name no stored transaction. They match nothing whatever
+        # their vout, so a hash takes its place and spreads them over the shuffle.
+        place = "nvl2(source_transaction_id, vout, xxhash64(txid, vout))"
+        matches = expr(f"source_transaction_id = maker AND {place} = place")
+        spends = self._with_named_transaction(outpoints, how)
+        return spends.join(outputs, matches, how).drop("maker", "place")
 
     def outputs_with_spent(self) -> DataFrame:
         """Every output row with a boolean ``is_spent``."""

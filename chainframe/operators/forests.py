@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from chainframe.operators.ordered import by_value
-from chainframe.operators.paths import NODE_STRETCH_BITS, fewest_hops
+from chainframe.operators.ordered import ROWS_PER_PIECE, in_pieces
+from chainframe.operators.paths import fewest_hops
 from chainframe.scratch import materialize_counting
 
 _POINTERS = "node long, ancestor long, depth long, at_root boolean"
@@ -15,16 +15,16 @@ _POINTERS = "node long, ancestor long, depth long, at_root boolean"
 class Forest:
     """Trees given as one row per whole-number ``node`` with its ``parent``, null for a root.
 
-    A task first moves each node's pointer as far up as its own stretch of numbers allows. Every
+    A task first moves each node's pointer as far up as its own piece of the nodes allows. Every
     later pass points it at its ancestor's ancestor, so passes grow with the logarithm of the
-    number of stretches that a path crosses.
+    number of pieces that a path crosses.
     """
 
-    def __init__(self, nodes: DataFrame, bits: int = NODE_STRETCH_BITS):
-        self._nodes = nodes
-        self._bits = bits
+    def __init__(self, nodes: DataFrame, nodes_per_task: int = ROWS_PER_PIECE):
+        self._nodes, _ = in_pieces(nodes, ["node"], nodes_per_task)
+        self._nodes_per_task = nodes_per_task
         self._jumps: list[DataFrame] = []
-        pointers = by_value(nodes, "node", bits).groupBy("stretch").applyInArrow(_climb, _POINTERS)
+        pointers = self._nodes.groupBy("piece").applyInArrow(_climb, _POINTERS)
         while True:
             self._pointers, unfinished = materialize_counting(pointers, "NOT at_root")
             if not unfinished:
@@ -38,15 +38,15 @@ class Forest:
 
     def lineages(self, tips: DataFrame) -> DataFrame:
         """The given nodes and all their ancestors, each ``node`` once."""
-        # The recorded jumps cross 1, 2, 4, ... stretches, so together they reach every point
-        # at which a lineage enters a stretch. What remains is a walk within each stretch.
+        # The recorded jumps cross 1, 2, 4, ... pieces, so together they reach every point
+        # at which a lineage enters a piece. What remains are short walks from those.
         entries = tips
         for jump in self._jumps:
             entries = entries.join(jump, "node", "left").selectExpr(
                 "explode(array_compact(array(node, ancestor))) AS node"
             )
         upward = self._nodes.where("parent IS NOT NULL").selectExpr("node source", "parent target")
-        return fewest_hops(upward, entries, self._bits).select("node")
+        return fewest_hops(upward, entries, self._nodes_per_task).select("node")
 
 
 def _jump(pointers: DataFrame) -> DataFrame:
@@ -57,10 +57,10 @@ def _jump(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _climb(stretch: pa.Table) -> pa.Table:
-    """Point each node at its root, or else at its first ancestor outside the stretch."""
-    nodes, parents = stretch["node"], stretch["parent"]
-    own = np.arange(len(stretch))
+def _climb(piece: pa.Table) -> pa.Table:
+    """Point each node at its root, or else at its first ancestor outside the piece."""
+    nodes, parents = piece["node"], piece["parent"]
+    own = np.arange(len(piece))
     up = pc.coalesce(pc.index_in(parents, nodes), pa.array(own)).to_numpy()
     depth = (up != own).astype(np.int64)
     while (up != up[up]).any():

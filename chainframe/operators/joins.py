@@ -7,6 +7,11 @@ from pyspark.sql.functions import expr
 
 from chainframe.scratch import materialize_measuring
 
+# Up to so many keys are named in a scan's filter, where Parquet tests them against bloom filters.
+MOST_PUSHED_KEYS = 10_000
+# Up to so many are compared one by one, which also lets Parquet skip pages by their ranges.
+_MOST_EQUALITIES = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, such as an aggregate by the key.
@@ -26,26 +31,79 @@ def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), [key], "left_semi")
 
 
+def lookup_nullable(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left ``lookup`` by a text key that is often null.
+
+    Those rows match nothing, so they are dealt out by ``spread_by`` and not all to one task.
+    """
+    stand_in = f"coalesce({key}, CAST({spread_by} AS STRING))"
+    entries = table.selectExpr(f"greatest({key}, {key}) AS _key", f"* EXCEPT ({key})")
+    matches = expr(f"{stand_in} = _key AND {key} IS NOT NULL")
+    return rows.join(entries, matches, "left").drop("_key")
+
+
+def narrowed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``semi_join`` by a text or whole-number key. Few keys become a filter that the scan gets."""
+    literal = f"concat({key}, 'L')"
+    if dict(others.dtypes)[key] == "string":
+        plain, coded = f"""concat("'", {key}, "'")""", f"""concat("string(X'", hex({key}), "')")"""
+        literal = rf"IF({key} RLIKE r'^\w*\z', {plain}, {coded})"
+    keys = others.where(f"{key} IS NOT NULL").selectExpr(literal).take(MOST_PUSHED_KEYS + 1)
+    if len(keys) > MOST_PUSHED_KEYS:
+        return semi_join(rows, others, key)
+    return rows.where(f"{key} IN ({', '.join({text for (text,) in keys}) or 'NULL'})")
+
+
+def hot_hashes(rows: DataFrame, hashed: str, least_rows: int = 10_000) -> list[int]:
+    """The values of a hash that at least a thousandth of the rows and ``least_rows`` have.
+
+    They are estimated from a sample with a sketch of fixed size, and are at most a thousand.
+    """
+    share = 0.05
+    sketch = f"approx_top_k({hashed}, 1000, 10000)"
+    count, top = rows.sample(share, seed=0).selectExpr("count(*)", sketch).first()
+    return [value for value, seen in top if seen >= max(count / 1000, least_rows * share)]
+
+
 class Selection:
     """Some rows, written down, by whose whole-number ``key`` much larger tables are narrowed.
 
     Spark cannot foresee that a filter or join leaves few rows, and would shuffle the large table
     before finding out. Once they are written it knows their size and broadcasts them if that
-    allows. The range of their keys also lets the scan skip the files that lie outside it.
+    allows. Their keys, or the range of those, also let the scan skip the files without any.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows, (low, high) = materialize_measuring(rows, f"min({key})", f"max({key})")
-        self._key = key
-        self._in_range = "false" if low is None else f"{key} BETWEEN {low} AND {high}"
+        measures = "count(*)", f"min({key})", f"max({key})"
+        self.rows, (self.count, *self._range) = materialize_measuring(rows, *measures)
+        self._key, self._few = key, None
+        if self.count <= _MOST_EQUALITIES:
+            self._few = {value for (value,) in self.rows.select(key).dropna().collect()}
+
+    def matching(self, large: DataFrame, key: str | None = None) -> DataFrame:
+        """The rows of ``large`` whose ``key``, by default of the same name, is selected."""
+        key = key or self._key
+        return semi_join(self._near(large, key), self._keys_as(key), key)
 
-    def matching(self, large: DataFrame) -> DataFrame:
-        """The rows of ``large`` whose key is selected."""
-        return semi_join(large.where(self._in_range), self.rows, self._key)
+    def others(self, large: DataFrame, key: str) -> DataFrame:
+        """The rows of ``large`` whose ``key`` is not selected."""
+        return lookup(large, self._keys_as(key).distinct(), [key], "left_anti")
 
     def joined_to(self, large: DataFrame) -> DataFrame:
         """The inner join of ``large`` with the selected rows."""
-        return large.where(self._in_range).join(self.rows, self._key)
+        return self._near(large, self._key).join(self.rows, self._key)
+
+    def _keys_as(self, name: str) -> DataFrame:
+        return self.rows.selectExpr(f"{self._key} AS {name}")
+
+    def _near(self, large: DataFrame, key: str) -> DataFrame:
+        low, high = self._range
+        if low is None:
+            return large.where("false")
+        in_range = large.where(f"{key} BETWEEN {low} AND {high}")
+        if not self._few:
+            return in_range
+        return in_range.where(" OR ".join(f"{key} = {value}" for value in sorted(self._few)))
 
 
 def side_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from chainframe.scratch import materialize
+from chainframe.scratch import materialize, materialize_counting
+from chainframe.session import task_count
 
 STRETCH_BITS = 16
+ROWS_PER_PIECE = 1_000_000
+
+_FEWEST_ROWS_PER_PIECE = 40_000
 
 
 def by_value(rows: DataFrame, number: str, bits: int = STRETCH_BITS) -> DataFrame:
@@ -29,6 +33,19 @@ def by_range(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(ranged.selectExpr("*", "spark_partition_id() AS stretch"))
 
 
+def in_pieces(
+    rows: DataFrame, order: Sequence[str], most: int = ROWS_PER_PIECE
+) -> tuple[DataFrame, int]:
+    """Write distinct rows down with a ``piece``: a range of the order with about ``most`` at most.
+
+    Also returns the number of pieces.
+    """
+    rows, count = materialize_counting(rows)
+    pieces = task_count(rows.sparkSession, count, _FEWEST_ROWS_PER_PIECE, most)
+    ranged = rows.repartitionByRange(pieces, *order) if pieces > 1 else rows.coalesce(1)
+    return materialize(ranged.selectExpr("*", "spark_partition_id() AS piece")), pieces
+
+
 def running_sums(
     rows: DataFrame, columns: Sequence[str], order: str, group: Sequence[str] = ()
 ) -> DataFrame:

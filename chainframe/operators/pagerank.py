@@ -1,13 +1,12 @@
 """PageRank of a graph that is given as events, each of which links its senders to its receivers.
 
 A *relay* is an extra node that stands for all links from its members to its targets. It holds
-what its members send along one link, and passes that on to each target. Relays serve twice:
+what its members send along one link, and passes that on to each target, so an event with m senders
+and n receivers costs m + n edges instead of m * n. Whatever flows to a member also flows straight
+to its relay, so relays add no step.
 
-- An event with m senders and n receivers costs m + n edges instead of m * n.
-- *Dead ends*, which have no outgoing link, share their score among all nodes. They are the
-  members of the *pool*, a relay to everyone, so no iteration has to wait for a global total.
-
-Whatever flows to a member also flows straight to its relay, so relays add no step.
+*Dead ends*, which have no outgoing link, share their score among all nodes. That is one number per
+iteration, which is measured while the scores are written and then added to every node.
 """
 
 from dataclasses import dataclass
@@ -15,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from chainframe.operators.diffusion import diffuse
 from chainframe.operators.joins import lookup, side_counts, tiled_join
-from chainframe.scratch import materialize, materialize_counting
+from chainframe.scratch import materialize, materialize_counting, materialize_measuring
+from chainframe.session import task_count
 
-# Nodes are numbered from 0 up, and relays from the pool down.
-_POOL = "-1L"
+# A source with more edges has them dealt into lanes, each of which gets a copy of its score.
+_EDGES_PER_LANE = 50_000
+_MOST_EDGES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -50,32 +50,58 @@ def pagerank(
     """
     graph = _graph(senders, receivers, wide_above)
     nodes, count = materialize_counting(_nodes(graph))
-    even = f"{1 / max(count, 1)}D"
-    nodes = nodes.selectExpr(
-        "* EXCEPT (relay)",
-        f"IF(degree = 0, {_POOL}, relay) AS relay",
-        f"{damping}D * IF(degree = 0, {even}, 1 / degree) AS per_link",
-    )
-    edges = materialize(_edges(graph, nodes))
-    to_relays = (
-        edges.where("relay IS NOT NULL")
-        .groupBy("source", "relay")
-        .agg(expr("sum(weight * per_link)"))
+    even = 1 / max(count, 1)
+    nodes = nodes.selectExpr("*", f"try_divide({damping}D, degree) AS per_link")
+    edges, edge_count = materialize_counting(_edges(graph, nodes))
+    holders = materialize(_holders(nodes, edges))
+
+    # The edges are dealt by source once. If an executor is lost, its share is read again.
+    tasks = task_count(nodes.sparkSession, edge_count, _EDGES_PER_LANE, _MOST_EDGES_PER_TASK)
+    hubs = holders.where("lanes > 1").selectExpr("node AS source", "lanes")
+    dealt = (
+        edges.join(hubs, "source", "left")
+        .selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(target), coalesce(lanes, 1)) AS lane")
+        .repartition(tasks, "source", "lane")
+        .sortWithinPartitions("source", "lane")
+        .persist()
     )
-    # Scores that no edge carries on are needed only in the last iteration.
-    onward = edges.where("carried_on").select("source", "target", "weight")
-    circulating = materialize(onward.union(to_relays))
-
-    teleport = senders.sparkSession.sql(f"SELECT {_POOL}, {1 - damping}D * {even}")
-    scores = (
-        nodes.selectExpr(f"stack(2, node, {even}, relay, {even} * per_link) AS (node, value)")
+    try:
+        scores, to_everyone = None, even
+        for iteration in range(iterations + 1):
+            inflows = holders.selectExpr("node", f"{to_everyone}D * share value", "lanes", "dead")
+            if scores is not None:
+                inflows = inflows.union(_flows(dealt, scores))
+            # The scores of dead ends are needed one by one only in the last iteration.
+            needed = inflows if iteration == iterations else inflows.where("NOT dead")
+            scores, (alive,) = materialize_measuring(
+                needed.groupBy("node").agg(expr("sum(value) value"), expr("max(lanes) lanes")),
+                "nvl(sum(IF(node >= 0, value, 0)), 0)",
+            )
+            to_everyone = (1 - damping * alive) * even
+    finally:
+        dealt.unpersist()
+    return scores.where("node >= 0").selectExpr("node", "value AS score")
+
+
+def _flows(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    copies = scores.selectExpr("node AS source", "value", "explode(sequence(0, lanes - 1)) AS lane")
+    carried = edges.join(copies, ["source", "lane"])
+    return carried.selectExpr("target", "weight * value", "NULL", "dead")
+
+
+def _holders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node and relay with its ``lanes``, and its ``share`` of what every node is given."""
+    return (
+        nodes.selectExpr("stack(2, node, 1D, relay, per_link) AS (node, share)", "degree", "0 AS n")
         .where("node IS NOT NULL")
-        .union(teleport)
+        .union(edges.selectExpr("source", "0D", "1", "1"))
         .groupBy("node")
-        .agg(expr("sum(value) AS value"))
+        .agg(
+            expr("sum(share) AS share"),
+            expr(f"sum(n) div {_EDGES_PER_LANE} + 1 AS lanes"),
+            expr("max(degree) = 0 AS dead"),
+        )
     )
-    scores = diffuse(edges, diffuse(circulating, scores, teleport, iterations - 1), teleport, 1)
-    return scores.where("node >= 0").withColumnRenamed("value", "score")
 
 
 def _graph(senders: DataFrame, receivers: DataFrame, wide_above: int) -> _Graph:
@@ -95,7 +121,8 @@ def _graph(senders: DataFrame, receivers: DataFrame, wide_above: int) -> _Graph:
     in_wide = senders.join(wide, "event", "left_semi")
     fingerprint = "struct(bit_xor(xxhash64(1, event)), bit_xor(xxhash64(2, event))) AS events"
     marked = in_wide.groupBy("source").agg(expr(fingerprint))
-    relays = marked.groupBy("events").agg(expr(f"{_POOL} - 1 - min(source) AS relay"))
+    # Nodes are numbered from 0 up, and relays from -1 down.
+    relays = marked.groupBy("events").agg(expr("-1 - min(source) AS relay"))
     members = materialize(lookup(marked, relays, ["events"]).drop("events"))
     relayed_events = in_wide.join(members, "source").select("event", "relay").distinct()
     fans = tiled_join(relayed_events, receivers, "event").select("relay", "target")
@@ -123,17 +150,17 @@ def _nodes(graph: _Graph) -> DataFrame:
 
 
 def _edges(graph: _Graph, nodes: DataFrame) -> DataFrame:
-    """The weighted edges into nodes, each with how its target passes its score on."""
+    """The weighted edges into nodes and relays, with whether their target is a ``dead`` end."""
     sources = nodes.selectExpr("node AS source", "per_link AS weight")
-    targets = nodes.selectExpr(
-        "node AS target", "relay", "per_link", "direct > 0 OR loops AS carried_on"
-    )
+    targets = nodes.selectExpr("node AS target", "relay", "per_link", "degree = 0 AS dead")
     # A member that is among its relay's targets would get its own share back.
     without_loops = nodes.where("loops").selectExpr("node", "node AS target", "-per_link")
+    also_to_relay = "stack(2, target, weight, relay, weight * per_link) AS (target, weight)"
     return (
         graph.links.join(sources, "source")
         .union(graph.fans.selectExpr("relay", "target", "1D"))
-        .union(nodes.selectExpr(_POOL, "node", "1D"))
         .union(without_loops)
         .join(targets, "target")
+        .selectExpr("source", also_to_relay, "dead")
+        .where("target IS NOT NULL")
     )

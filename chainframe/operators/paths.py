@@ -1,13 +1,14 @@
 """Shortest and longest paths of any length in a graph whose nodes are whole numbers.
 
 One Spark job per hop would make a chain of ten thousand edges take ten thousand jobs. But nodes
-are numbered in the order they arose, so most edges join close numbers. Nodes are cut into
-*stretches* of ``2 ** bits`` numbers, a task follows all paths inside a stretch at once, and only
-an edge between stretches costs another pass. Any numbering gives the same, exact result.
+are numbered in the order they arose, so most edges join nodes of close rank. The edges are sorted
+and cut into *pieces* of bounded size, a task advances whole frontiers through its piece, and only a
+step from one piece to another costs a further pass. Any numbering gives the same, exact result,
+and gaps between the numbers cost nothing.
 """
 
-import heapq
 import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,93 +16,131 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainframe.operators.joins import semi_join
-from chainframe.operators.ordered import by_value
+from chainframe.operators.ordered import ROWS_PER_PIECE, in_pieces
 from chainframe.scratch import materialize, materialize_counting
 
-NODE_STRETCH_BITS = 18
-
 _PASSES_PER_MERGE = 6
+_UNREACHED = 1 << 62
 
 
-def fewest_hops(edges: DataFrame, starts: DataFrame, bits: int = NODE_STRETCH_BITS) -> DataFrame:
+def fewest_hops(
+    edges: DataFrame, starts: DataFrame, edges_per_task: int = ROWS_PER_PIECE
+) -> DataFrame:
     """``hops`` from the nearest start ``node`` for every node that the edges lead to.
 
     Edges have a ``source`` and a ``target``, and may form cycles. A start is 0 hops away.
     """
-    return _cheapest_paths(edges, starts, 1, bits).selectExpr("node", "cost AS hops")
-
-
-def most_hops(edges: DataFrame, bits: int = NODE_STRETCH_BITS) -> DataFrame:
-    """``hops`` of the longest path that ends at each node; edges must go to higher numbers."""
-    return _cheapest_paths(edges, None, -1, bits).selectExpr("node", "-cost AS hops")
-
+    edges = edges.select("source", "target")
+    costs = _cheapest_paths(edges, starts, _Piece.breadth_first, edges_per_task)
+    return costs.selectExpr("node", "cost AS hops")
 
-def _cheapest_paths(edges: DataFrame, starts: DataFrame | None, step: int, bits: int) -> DataFrame:
-    """The least cost of a path from a start, or from anywhere, if each edge costs ``step``."""
-    crosses = f"stretch <> shiftright(target, {bits})"
-    edges, crossings = materialize_counting(by_value(edges.distinct(), "source", bits), crosses)
-    inner, crossing = edges.where(f"NOT {crosses}"), edges.where(crosses)
 
-    def spread(offers: DataFrame, along: DataFrame) -> DataFrame:
-        stretches = by_value(offers, "node", bits).groupBy("stretch")
-        return stretches.cogroup(along.groupBy("stretch")).applyInArrow(
-            lambda offered, links: _search(offered, links, step), "node long, cost long"
-        )
-
-    starts = edges.selectExpr("source AS node") if starts is None else starts
-    improved = materialize(spread(starts.distinct().selectExpr("node", "0L AS cost"), inner))
-    if not crossings:
-        return improved
+def most_hops(
+    edges: DataFrame, within: tuple[str, ...] = (), edges_per_task: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """``hops`` of the longest path that ends at each node; edges must go to higher numbers.
 
-    # A pass shuffles only the stretches that get an offer, and writes only what it improves.
-    found = improved
+    ``within`` names columns that no path leaves, so that pieces can be cut between their values.
+    """
+    edges = edges.select(*within, "source", "target")
+    costs = _cheapest_paths(edges, None, _Piece.deepest_last, edges_per_task)
+    return costs.selectExpr("node", "-cost AS hops")
+
+
+class _Piece:
+    """The edges of one piece as adjacency arrays, with a cost for each of their nodes."""
+
+    def __init__(self, offers: pa.Table, edges: pa.Table):
+        edges = edges.sort_by("source")
+        ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
+        self.nodes, numbers = np.unique(ends, return_inverse=True)
+        sources, self.targets = np.split(numbers, 2)
+        self.degrees = np.bincount(sources, minlength=len(self.nodes))
+        self.ends = np.cumsum(self.degrees)
+        self.costs = np.full(len(self.nodes), _UNREACHED)
+        self.costs[np.searchsorted(self.nodes, offers["node"].to_numpy())] = offers["cost"]
+
+    def breadth_first(self) -> None:
+        """Let each edge cost 1. An offered node joins the frontier when its cost comes up."""
+        offered = np.flatnonzero(self.costs < _UNREACHED)
+        offered = offered[np.argsort(self.costs[offered])]
+        levels, starts = np.unique(self.costs[offered], return_index=True)
+        frontier = offered[:0]
+        for level, until, joining in zip(
+            levels, [*levels[1:], _UNREACHED], np.split(offered, starts[1:])
+        ):
+            frontier = np.concatenate([frontier, joining[self.costs[joining] == level]])
+            while len(frontier) and level < until:
+                level += 1
+                reached = self._successors(frontier)
+                frontier = np.unique(reached[self.costs[reached] > level])
+                self.costs[frontier] = level
+
+    def deepest_last(self) -> None:
+        """Let each edge cost -1. A node joins the frontier once all edges into it are done."""
+        waiting = np.bincount(self.targets, minlength=len(self.nodes))
+        frontier = np.flatnonzero(waiting == 0)
+        while len(frontier):
+            reached = self._successors(frontier)
+            offers = np.repeat(self.costs[frontier] - 1, self.degrees[frontier])
+            np.minimum.at(self.costs, reached, offers)
+            np.subtract.at(waiting, reached, 1)
+            frontier = np.unique(reached[waiting[reached] == 0])
+
+    def _successors(self, frontier: np.ndarray) -> np.ndarray:
+        degrees = self.degrees[frontier]
+        shifts = (self.ends[frontier] - degrees.cumsum()).repeat(degrees)
+        return self.targets[shifts + np.arange(len(shifts))]
+
+
+def _cheapest_paths(
+    edges: DataFrame, starts: DataFrame | None, search: Callable[[_Piece], None], per_task: int
+) -> DataFrame:
+    """The least cost of a path from a start, or from anywhere, as ``search`` counts costs."""
+    edges, pieces = in_pieces(edges.distinct(), edges.columns, per_task)
+
+    def search_piece(offers: pa.Table, links: pa.Table) -> pa.Table:
+        piece = _Piece(offers, links)
+        search(piece)
+        reached = piece.costs < _UNREACHED // 2
+        finder = pa.repeat(links["piece"][0], reached.sum())
+        return pa.table({"node": piece.nodes[reached], "cost": piece.costs[reached], "by": finder})
+
+    # A node with very many edges has them in several pieces, and each gets its cost.
+    homes = edges.selectExpr("source AS node", "piece").distinct()
+    homes = materialize(homes) if pieces > 1 else homes
+    found = (homes if starts is None else starts).selectExpr("node", "0L AS cost").distinct()
+    offers = found.join(homes, "node")
+
+    # A pass shuffles only the pieces that get an offer, and writes only what it improves.
     for passes in itertools.count(1):
-        onward = crossing.join(improved.withColumnRenamed("node", "source"), "source")
-        offers = _cheapest(onward.selectExpr("target AS node", f"cost + {step} AS cost"))
-        offers, any_offers = materialize_counting(offers)
+        stirred = semi_join(edges, offers, "piece") if passes > 1 else edges
+        reached = (
+            offers.toDF(*offers.columns)
+            .groupBy("piece")
+            .cogroup(stirred.toDF(*stirred.columns).groupBy("piece"))
+            .applyInArrow(search_piece, "node long, cost long, by int")
+        )
+        if pieces == 1:
+            return _cheapest(found.union(reached.drop("by")))
+        contenders = reached.union(found.selectExpr("*", "NULL"))
+        improved = materialize(
+            contenders.groupBy("node")
+            .agg(
+                expr("min(cost) AS cost"),
+                expr("min_by(by, cost) AS by"),
+                expr("min(IF(by IS NULL, cost, NULL)) AS known"),
+            )
+            .where("known IS NULL OR cost < known")
+        )
+        found = found.union(improved.select("node", "cost"))
+        onward = improved.join(homes, "node").where("piece <> by").select("node", "cost", "piece")
+        offers, any_offers = materialize_counting(onward)
         if not any_offers:
-            break
-        stirred = by_value(offers, "node", bits)
-        known = _cheapest(semi_join(by_value(found, "node", bits), stirred, "stretch"))
-        reached = spread(_cheaper_than(offers, known), semi_join(inner, stirred, "stretch"))
-        improved = materialize(_cheaper_than(reached, known))
-        found = found.union(improved)
+            return _cheapest(found)
         if passes % _PASSES_PER_MERGE == 0:
             found = materialize(_cheapest(found))
-    return _cheapest(found)
 
 
 def _cheapest(costs: DataFrame) -> DataFrame:
     return costs.groupBy("node").agg(expr("min(cost) AS cost"))
-
-
-def _cheaper_than(costs: DataFrame, known: DataFrame) -> DataFrame:
-    compared = costs.join(known.withColumnRenamed("cost", "known"), "node", "left")
-    return compared.where("known IS NULL OR cost < known").drop("known")
-
-
-def _search(offers: pa.Table, edges: pa.Table, step: int) -> pa.Table:
-    """Follow the edges of one stretch from the offered nodes, expanding each node once.
-
-    A node's cost is final when it leaves the queue: by Dijkstra's argument if edges cost
-    something, and else because all edges into it come from lower numbers.
-    """
-    edges = edges.sort_by("source")
-    sources, begins = np.unique(edges["source"].to_numpy(), return_index=True)
-    targets = edges["target"].to_pylist()
-    spans = dict(zip(sources.tolist(), zip(begins.tolist(), [*begins[1:].tolist(), len(targets)])))
-
-    costs = dict(zip(offers["node"].to_pylist(), offers["cost"].to_pylist()))
-    queue = sorted((cost if step > 0 else node, node, cost) for node, cost in costs.items())
-    while queue:
-        _, node, cost = heapq.heappop(queue)
-        if cost > costs[node] or node not in spans:
-            continue
-        cost += step
-        for target in targets[slice(*spans[node])]:
-            if target not in costs or cost < costs[target]:
-                costs[target] = cost
-                heapq.heappush(queue, (cost if step > 0 else target, target, cost))
-    return pa.table(
-        {"node": pa.array(costs.keys(), pa.int64()), "cost": pa.array(costs.values(), pa.int64())}
-    )

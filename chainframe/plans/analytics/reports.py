@@ -11,12 +11,7 @@ from chainframe.functions.amounts import SATOSHIS_PER_BTC, mean_btc, percentage,
 from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
 from chainframe.operators.joins import Selection, lookup
-from chainframe.plans.analytics.blocks import (
-    address_counts,
-    address_reuse,
-    fees_per_block,
-    with_above_global_mean,
-)
+from chainframe.plans.analytics.blocks import address_counts, fees_per_block, with_above_global_mean
 from chainframe.scratch import materialize_counting
 
 # What a transaction and a block must move to be reported, unless the caller says otherwise.
@@ -103,18 +98,38 @@ def high_volume_blocks(
     The volume covers all outputs. The other figures cover the outputs with an address at that
     height, and a height without any is left out. The average is per output, and the percentage
     is that of outputs whose address is paid more than once there.
+
+    The outputs are read once and summed side by side per block time and per address.
     """
-    if limit is None:
-        outputs = ledger.in_blocks(ledger.outputs)
-    else:
-        outputs = _outputs_at_large_heights(ledger, volume_above, limit)
-    large = (
-        outputs.groupBy("height", "timestamp")
-        .agg(expr(f"{wide_sum('value')} AS block_volume"))
-        .where(f"block_volume > {volume_above}")
+    both_ways = "stack(2, timestamp, NULL, NULL, address) AS (timestamp, address)"
+    cells = (
+        ledger.in_blocks(ledger.outputs)
+        .selectExpr("height", "value", both_ways)
+        .where("timestamp IS NOT NULL OR address IS NOT NULL")
+        .groupBy("height", "timestamp", "address")
+        .agg(expr("count(*) AS outputs"), expr(f"{wide_sum('value')} AS value"))
+    )
+    # The one row of a height without a timestamp sums up its addresses, and the others share it.
+    of_addresses = "max(IF(timestamp IS NULL, {}, NULL)) OVER (PARTITION BY height) AS {}".format
+    reported = (
+        cells.groupBy("height", "timestamp")
+        .agg(
+            expr("sum(value) AS value"),
+            expr("count(*) AS cells"),
+            expr("sum(outputs) AS outputs"),
+            expr("sum(IF(outputs > 1, outputs, 0)) AS repeated"),
+        )
+        .selectExpr(
+            "height",
+            "timestamp",
+            "value AS block_volume",
+            of_addresses("cells", "unique_addresses"),
+            of_addresses("value", "addressed_value"),
+            of_addresses("outputs", "addressed_count"),
+            of_addresses("repeated", "repeated_count"),
+        )
+        .where(f"timestamp IS NOT NULL AND block_volume > {volume_above} AND addressed_count > 0")
     )
-    reuse = address_reuse(outputs).where("addressed_count > 0")
-    reported = lookup(large, reuse, ["height"], "inner")
     return _latest(reported, limit, "height", "timestamp").selectExpr(
         "height",
         f"{utc_text('timestamp')} AS block_time",
@@ -151,9 +166,7 @@ def outputs_in_large_blocks(ledger: Ledger, volume_above: int = HIGH_VOLUME) ->
     )
 
 
-def _outputs_at_large_heights(
-    ledger: Ledger, volume_above: int, limit: int | None = None
-) -> DataFrame:
+def _outputs_at_large_heights(ledger: Ledger, volume_above: int) -> DataFrame:
     """The outputs at the heights that have a high-volume block and an addressed output.
 
     Heights are picked from sums per transaction. Addresses, which are far more bytes, are thus
@@ -170,7 +183,7 @@ def _outputs_at_large_heights(
         .agg(expr(f"max(volume) > {volume_above} AND sum(addressed) > 0 AS is_large"))
         .where("is_large")
     )
-    places = lookup(ledger.places(), _latest(heights, limit, "height"), ["height"], "left_semi")
+    places = lookup(ledger.places(), heights, ["height"], "left_semi")
     return Selection(places, "transaction_id").joined_to(ledger.outputs)
 
 

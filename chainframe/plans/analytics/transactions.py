@@ -6,7 +6,6 @@ from pyspark.sql.functions import expr
 from chainframe.functions.amounts import to_btc
 from chainframe.functions.times import utc_text
 from chainframe.ledger import IS_COINBASE, Ledger
-from chainframe.operators.joins import lookup
 from chainframe.operators.ordered import by_range, running_sums
 
 
@@ -100,15 +99,7 @@ def resolved_inputs(ledger: Ledger) -> DataFrame:
     coinbase = inputs.where(IS_COINBASE).selectExpr(
         "input_id", "transaction_id", "'coinbase' AS status"
     )
-    named = ledger.transactions.selectExpr("txid AS previous_txid", "id AS source_transaction_id")
-    # In a pruned ledger many inputs name no stored transaction. They match nothing whatever
-    # their vout, so their own id takes its place and spreads them over the shuffle.
-    spends = (
-        inputs.where(f"NOT {IS_COINBASE}")
-        .join(named, "previous_txid", "left")
-        .selectExpr("*", "nvl2(source_transaction_id, previous_vout, input_id) AS vout")
-    )
-    others = lookup(spends, ledger.spendable_outputs(), ["source_transaction_id", "vout"])
+    others = ledger.sources("left")
     return others.selectExpr(
         "input_id",
         "transaction_id",

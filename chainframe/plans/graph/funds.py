@@ -7,7 +7,7 @@ from chainframe.functions.amounts import wide_sum
 from chainframe.ledger import Ledger
 from chainframe.operators.diffusion import diffuse
 from chainframe.operators.forests import Forest
-from chainframe.operators.joins import lookup
+from chainframe.operators.joins import lookup, lookup_nullable
 from chainframe.operators.paths import fewest_hops, most_hops
 from chainframe.scratch import materialize
 
@@ -71,11 +71,10 @@ def in_block_depths(ledger: Ledger) -> DataFrame:
         .where("source < target")
         .join(in_block("source"), "source")
         .join(in_block("target"), ["target", "block_id"])
-        .select("source", "target")
     )
     per_block = (
         in_block("node")
-        .join(most_hops(edges), "node", "left")
+        .join(most_hops(edges, within=("block_id",)), "node", "left")
         .fillna({"hops": 0})
         .groupBy("block_id")
         .agg(
@@ -131,7 +130,7 @@ def peel_chains(ledger: Ledger, min_run: int = 5) -> DataFrame:
 
 def _watched_sources(ledger: Ledger, labels: DataFrame, owner_kind: str) -> DataFrame:
     watched = labels.where(col("owner_kind") == owner_kind).selectExpr("address", "true AS watched")
-    return lookup(ledger.sources(), watched.distinct(), ["address"])
+    return lookup_nullable(ledger.sources(), watched.distinct(), "address", spread_by="input_id")
 
 
 def _with_txid(nodes: DataFrame, ledger: Ledger) -> DataFrame:

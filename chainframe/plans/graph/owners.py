@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from chainframe.ledger import Ledger
 from chainframe.operators.components import connected_components
-from chainframe.operators.joins import lookup
+from chainframe.operators.joins import lookup, lookup_nullable
 from chainframe.operators.pagerank import pagerank
 from chainframe.scratch import materialize
 from chainframe.session import concurrently
@@ -40,7 +40,7 @@ def importance(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> D
         _addresses(ledger).selectExpr("address", "monotonically_increasing_id() AS node")
     )
     outputs = materialize(
-        ledger.outputs.join(numbers, "address", "left").selectExpr(
+        lookup_nullable(ledger.outputs, numbers, "address", spread_by="id").selectExpr(
             "id", "transaction_id", "vout", "value", "node AS address"
         )
     )

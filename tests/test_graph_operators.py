@@ -1,4 +1,4 @@
-"""The graph operators against brute force. Pieces and stretches are tiny, to force many passes."""
+"""The graph operators against brute force. Pieces are tiny, to force many passes."""
 
 import random
 
@@ -6,6 +6,7 @@ import pytest
 
 from chainframe.operators.components import connected_components
 from chainframe.operators.forests import Forest
+from chainframe.operators.ordered import in_pieces
 from chainframe.operators.pagerank import pagerank
 from chainframe.operators.paths import fewest_hops, most_hops
 from tests import brute_force
@@ -31,13 +32,13 @@ def test_fewest_hops_through_cycles_and_backward_edges(spark):
     edges = [(n, n + rng.choice([-9, 0, 1, 1, 2, 3, 40])) for n in range(-60, 60) for _ in "ab"]
     starts = [-55, -55, 3, 999]
     frame = spark.createDataFrame(edges, "source long, target long")
-    hops = fewest_hops(frame, nodes_frame(spark, starts), bits=5)
+    hops = fewest_hops(frame, nodes_frame(spark, starts), edges_per_task=60)
     assert rows_of(hops) == sorted(brute_force.hops_from(starts, edges).items())
 
 
-def test_fewest_hops_when_every_edge_leaves_its_stretch(spark):
+def test_fewest_hops_when_every_edge_leaves_its_piece(spark):
     ring = spark.range(9).selectExpr("id AS source", "(id + 1) % 9 AS target")
-    hops = fewest_hops(ring, nodes_frame(spark, [0]), bits=0)
+    hops = fewest_hops(ring, nodes_frame(spark, [0]), edges_per_task=1)
     assert rows_of(hops) == [(node, node) for node in range(9)]
 
 
@@ -48,7 +49,28 @@ def test_most_hops_prefers_the_long_way(spark):
     for source, target in sorted(edges):
         longest[target] = max(longest[target], longest[source] + 1)
     frame = spark.createDataFrame(edges, "source long, target long")
-    assert rows_of(most_hops(frame, bits=5)) == sorted(longest.items())
+    assert rows_of(most_hops(frame, edges_per_task=60)) == sorted(longest.items())
+
+
+def test_sparse_numbers_take_as_few_jobs_as_dense_ones(spark):
+    def jobs(gap):
+        group = f"chain with gaps of {gap}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        edges = spark.range(20).selectExpr(f"id * {gap} AS source", f"(id + 1) * {gap} AS target")
+        hops = rows_of(fewest_hops(edges, nodes_frame(spark, [0])))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert hops == [(n * gap, n) for n in range(21)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(2**18) <= jobs(1) + 2
+
+
+def test_a_hub_is_spread_over_pieces(spark):
+    star = spark.range(1, 3_001).selectExpr("0L AS source", "id AS target")
+    pieces, _ = in_pieces(star, star.columns, most=500)
+    assert max(size for _, size in rows_of(pieces.groupBy("piece").count())) < 750
+    hops = fewest_hops(star, nodes_frame(spark, [0]), edges_per_task=500)
+    assert rows_of(hops.groupBy("hops").count()) == [(0, 1), (1, 3_000)]
 
 
 def test_a_very_long_chain_takes_few_passes(spark):
@@ -67,7 +89,8 @@ def test_roots_depths_and_lineages_of_a_shuffled_forest(spark):
         node: rng.choice(order[max(n - 2, n - n % 70) : n] or [None])
         for n, node in enumerate(order)
     }
-    forest = Forest(spark.createDataFrame(list(parents.items()), "node long, parent long"), bits=6)
+    nodes = spark.createDataFrame(list(parents.items()), "node long, parent long")
+    forest = Forest(nodes, nodes_per_task=40)
     paths = {node: brute_force.lineage(node, parents) for node in sorted(parents)}
     assert rows_of(forest.roots()) == [(n, path[-1], len(path) - 1) for n, path in paths.items()]
 
