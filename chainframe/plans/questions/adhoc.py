@@ -1,6 +1,7 @@
 """Run untrusted Spark SQL text over the four tables, allowing nothing but a single query."""
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,6 @@ _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 # The plan node of ``TRANSFORM``, ``MAP`` or ``REDUCE ... USING``, which runs a shell command.
 _SHELL_CALL = re.compile(r"^[\s:+|-]*ScriptTransformation ", re.MULTILINE)
 
-# Spark replaces such marks by settings or environment variables, passwords included.
-_VARIABLE = re.compile(r"\$\{\S+?\}")
-
 
 class RefusedStatement(ValueError):
     """The text is not one valid, read-only query over the ledger. Nothing was run."""
@@ -37,59 +35,69 @@ class RefusedStatement(ValueError):
 class LedgerSql:
     """Offers a ledger to SQL as ``blocks``, ``transactions``, ``inputs`` and ``outputs``.
 
-    ``spark.sql`` executes a command as soon as it has parsed it, so each text is first tried in
-    a separate session as ``DESCRIBE QUERY <text>``. Spark's own grammar allows only one query
-    there, and describing it runs nothing. That session has four empty tables, reads no file by
-    its path and cannot call into the JVM.
+    Each object has a session of its own, with the caller's settings, so it disturbs no other
+    views. That session reads no file by its path, cannot call into the JVM, and leaves ``${...}``
+    as it stands instead of filling in settings or environment variables.
+
+    ``spark.sql`` executes a command as soon as it has parsed it, so each text is first tried as
+    ``DESCRIBE QUERY <text>``. Spark's own grammar allows only one query there, and describing it
+    runs nothing.
 
     With ``helpers``, queries may also call ``btc(satoshis)`` and ``datetime(t, 'unixepoch')``.
     """
 
     def __init__(self, spark: SparkSession, ledger: Ledger, helpers: bool = True):
-        self._spark = spark
         self._undefined_helpers = dict(_HELPERS) if helpers else {}
-        self._trial = _trial_session(spark)
-        _register_views(ledger)
+        self._session = _confined_session(spark)
+        for table in LEDGER_TABLES:
+            _lend(ledger.table(table), self._session, table)
 
     def query(self, text: str) -> DataFrame:
         """The lazy result of a query; comments and a final semicolon are allowed."""
-        if _VARIABLE.search(text):
-            raise RefusedStatement("a query may not read variables")
         self._define_helpers(text)
         try:
-            self._trial.sql(f"DESCRIBE QUERY {text}")
+            self._session.sql(f"DESCRIBE QUERY {text}")
         except ParseException as error:
             raise RefusedStatement(f"not a single read-only query: {error.getMessage()}") from error
         except AnalysisException as error:
             raise RefusedStatement(f"not a valid query: {error.getMessage()}") from error
         if self._runs_a_command(text):
             raise RefusedStatement("a query may not run external commands")
-        return self._spark.sql(text)
+        return self._session.sql(text)
 
     def _define_helpers(self, text: str) -> None:
         for name in [name for name in self._undefined_helpers if name in text.lower()]:
             signature, body = self._undefined_helpers.pop(name)
             definition = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURN {body}"
-            self._trial.sql(definition)
-            self._spark.sql(definition)
+            self._session.sql(definition)
 
     def _runs_a_command(self, text: str) -> bool:
-        (plan,) = self._trial.sql(f"EXPLAIN EXTENDED {text}").first()
+        (plan,) = self._session.sql(f"EXPLAIN EXTENDED {text}").first()
         return _SHELL_CALL.search(plan) is not None
 
 
-def _trial_session(spark: SparkSession) -> SparkSession:
-    trial = spark.newSession()
-    trial.conf.set("spark.sql.runSQLOnFiles", "false")
+def _confined_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    session.conf.set("spark.sql.variable.substitute", "false")
     # SQL cannot drop a built-in function, but each session has a registry of its own.
-    functions = trial._jsparkSession.sessionState().functionRegistry()
-    identifier = getattr(trial._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    identifier = getattr(session._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")
     for name in _JVM_CALLS:
         functions.dropFunction(identifier(name))
-    _register_views(Ledger.empty(trial))
-    return trial
-
-
-def _register_views(ledger: Ledger) -> None:
-    for table in LEDGER_TABLES:
-        ledger.table(table).createOrReplaceTempView(table)
+    return session
+
+
+def _lend(rows: DataFrame, session: SparkSession, name: str) -> None:
+    """Make a frame a view of another session, by way of a short-lived global view."""
+    bridge = f"lent_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(bridge)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        session.table(f"{database}.{bridge}").createTempView(name)
+    finally:
+        # The public way to drop a view would also uncache the frame.
+        session._jsparkSession.sessionState().catalog().dropGlobalTempView(bridge)

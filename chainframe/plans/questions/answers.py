@@ -10,7 +10,7 @@ from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import expr
 from pyspark.sql.types import IntegralType
@@ -32,6 +32,11 @@ _FAILURES = "failed_statements"
 
 _STATEMENTS_PER_PAGE = 256
 
+# The SQLSTATE classes that blame a statement: unsupported feature, cardinality, bad data, syntax or
+# types, a limit of the language, and an error that it raised itself. Two states are about paths.
+_STATEMENT_FAULTS = ("0A", "21", "22", "42", "54", "P0")
+_PATH_FAULTS = ("42K03", "42K04")
+
 
 def with_sql(questions: DataFrame, statements: DataFrame) -> DataFrame:
     """Each question once, with its ``sql_query`` from a table that has at most one for it."""
@@ -55,34 +60,64 @@ def answer(questions: DataFrame, ledger: Ledger, store: Store) -> Snapshot:
     Writes ``answers``, one row per question, with the status ``answered``, ``failed`` or
     ``no_reply``, the ``row_count``, the ``answer`` if the result is one whole number, and the
     ``error``. The full results go to ``result_rows`` as JSON, under the same ``statement_id``.
+
+    A question that the store has as answered or failed stays as it is. A failure of storage or of
+    the cluster is no answer: it is raised, and nothing is committed.
     """
     change = store.begin()
     change.progress["ledger"] = status(ledger).first().asDict()
     if not change.progress["ledger"]["has_data"]:
         log.warning("the ledger has no blocks or transactions, so the answers will say little")
     with scratch_scope(store.spark):
-        asked = materialize(questions.selectExpr("*", "sha2(sql_query, 256) AS statement_id"))
+        # The ledger may have grown since an earlier run, so that run's results are not reused.
+        statement_id = f"sha2(concat('{change.version}:', sql_query), 256) AS statement_id"
+        asked = materialize(_still_open(questions, change).selectExpr("*", statement_id))
         statements = asked.select("statement_id", "sql_query").dropna().distinct()
         plain_sql = LedgerSql(store.spark, ledger, helpers=False)
         _run_statements(statements.toLocalIterator(), plain_sql, change)
-        change.replace(ANSWERS, _answers(asked, change))
+        answers = _answers(asked, change)
+        if ANSWERS in change:
+            answers = answers.union(change.table(ANSWERS).join(asked, "question_id", "left_anti"))
+        change.replace(ANSWERS, answers)
     change.drop(_FAILURES)
     return change.commit()
 
 
+def _still_open(questions: DataFrame, snapshot: Snapshot) -> DataFrame:
+    if ANSWERS not in snapshot:
+        return questions
+    final = snapshot.table(ANSWERS).where("status <> 'no_reply'")
+    return questions.join(final, "question_id", "left_anti")
+
+
+def _statement_fault(failure: Exception) -> str | None:
+    """The message of the cause that blames the statement itself, if the failure has one."""
+    if isinstance(failure, RefusedStatement):
+        return str(failure)
+    cause = failure.java_exception if isinstance(failure, Py4JJavaError) else failure._origin
+    while cause is not None:
+        state = cause.getSqlState() if "getSqlState" in dir(cause) else None
+        if state and state.startswith(_STATEMENT_FAULTS) and state not in _PATH_FAULTS:
+            return cause.getMessage()
+        cause = cause.getCause()
+    return None
+
+
 def _run_statements(statements: Iterator[Row], sql: LedgerSql, change: Change) -> None:
     def run(statement: Row) -> dict[str, str] | None:
         try:
             rows = _result_rows(sql.query(statement.sql_query), statement.statement_id)
             change.append(RESULT_ROWS, rows)
-        except (RefusedStatement, PySparkException, Py4JJavaError) as failure:
-            cause = failure.java_exception if isinstance(failure, Py4JJavaError) else failure
-            message = str(cause).strip().partition("\n")[0]
+        except (RefusedStatement, CapturedException, Py4JJavaError) as failure:
+            if not (fault := _statement_fault(failure)):
+                raise
+            message = fault.strip().partition("\n")[0]
             return {"statement_id": statement.statement_id, "error": message}
         return None
 
     spark = change.store.spark
-    change.create(RESULT_ROWS, "statement_id string, place bigint, row string, number bigint")
+    if RESULT_ROWS not in change:
+        change.create(RESULT_ROWS, "statement_id string, place bigint, row string, number bigint")
     change.create(_FAILURES, "statement_id string, error string")
     while page := list(islice(statements, _STATEMENTS_PER_PAGE)):
         if failures := list(filter(None, concurrently(spark, run, page))):

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import concat, expr, lit
 
 from chainframe.functions.text import without_fences
+from chainframe.operators.dedupe import first_per_key
 from chainframe.schema import LEDGER_TABLES, Field
-from chainframe.sources.store import Store
+from chainframe.sources.store import Snapshot, Store
 
 GENERATED_SQL = "generated_sql"
 
+_CALL = "question_id bigint, attempt bigint, prompt string"
+
+
+class Prompt(str):
+    """A prompt's text. It also says which call this is, for a model's logs or idempotency keys."""
+
+    question_id: int
+    attempt: int
+
+
 # Takes the system text and the prompt, returns the reply, and raises on failure.
-Model = Callable[[str, str], str]
+Model = Callable[[str, Prompt], str]
 
 SYSTEM_TEXT = (
     "You translate questions about a Bitcoin ledger into Spark SQL. Write one read-only query"
@@ -38,13 +49,13 @@ def schema_description() -> str:
 
 
 def with_prompts(questions: DataFrame) -> DataFrame:
-    """``question_id`` and the ``prompt`` that puts the schema, the question and the request."""
+    """Replace each ``question`` by a ``prompt`` of the schema, the question and the request."""
     prompt = concat(
         lit(f"Database Schema:\n{schema_description()}\n\nQuestion: "),
         expr("coalesce(question, '')"),
         lit(f"\n\n{_REQUEST}"),
     )
-    return questions.select("question_id", prompt.alias("prompt"))
+    return questions.withColumn("prompt", prompt).drop("question")
 
 
 def generate_sql(
@@ -56,21 +67,25 @@ def generate_sql(
 ) -> DataFrame:
     """Ask the model each question that the store has no reply for, and write what comes back.
 
-    Returns all stored rows: ``question_id``, ``prompt``, and ``sql_query`` or ``error``. Calls
-    cost money and are not repeatable, so reading that result calls no model. At most ``tasks``
-    times ``calls_per_task`` calls are under way at once.
+    A question whose calls have all failed is asked again. Returns the last call of every stored
+    question: ``question_id``, ``prompt``, and ``sql_query`` or ``error``. Calls cost money and are
+    not repeatable, so reading that result calls no model. At most ``tasks`` times
+    ``calls_per_task`` calls are under way at once.
     """
 
-    def call(prompt: str) -> dict[str, str | None]:
+    def call(row: dict) -> dict[str, str | None]:
+        prompt = Prompt(row["prompt"])
+        prompt.question_id, prompt.attempt = row["question_id"], row["attempt"]
         try:
-            return {"reply": model(SYSTEM_TEXT, prompt), "error": None}
+            reply = model(SYSTEM_TEXT, prompt)
+            return {"reply": reply, "error": "the model sent no reply" if reply is None else None}
         except Exception as failure:
             return {"reply": None, "error": str(failure) or type(failure).__name__}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                outcomes = list(pool.map(call, batch["prompt"].to_pylist()))
+                outcomes = list(pool.map(call, batch.to_pylist()))
                 for name in ("reply", "error"):
                     values = pa.array([outcome[name] for outcome in outcomes], pa.string())
                     batch = batch.append_column(name, values)
@@ -78,16 +93,27 @@ def generate_sql(
 
     change = store.begin()
     pending = questions.select("question_id", "question").distinct()
-    if GENERATED_SQL in change:
-        pending = pending.join(change.table(GENERATED_SQL), "question_id", "left_anti")
+    if GENERATED_SQL not in change:
+        change.create(GENERATED_SQL, f"{_CALL}, sql_query string, error string")
+    replied = change.table(GENERATED_SQL).where("error IS NULL")
+    pending = (
+        pending.join(replied, "question_id", "left_anti")
+        .join(model_calls(change), "question_id", "left")
+        .selectExpr("question_id", "coalesce(calls, 0) + 1 AS attempt", "question")
+    )
     # Questions are few bytes but slow to answer, so their size must not decide the parallelism.
     tasks = tasks or store.spark.sparkContext.defaultParallelism
-    replies = with_prompts(pending.repartition(tasks, "question_id")).mapInArrow(
-        call_all, "question_id bigint, prompt string, reply string, error string"
-    )
+    dealt = pending.repartitionByRange(tasks, "question_id").sortWithinPartitions("question_id")
+    replies = with_prompts(dealt).mapInArrow(call_all, f"{_CALL}, reply string, error string")
     cleaned = f"{without_fences('reply')} AS sql_query"
-    change.append(GENERATED_SQL, replies.selectExpr("question_id", "prompt", cleaned, "error"))
-    return change.commit().table(GENERATED_SQL)
+    change.append(GENERATED_SQL, replies.selectExpr("* EXCEPT (reply, error)", cleaned, "error"))
+    calls = change.commit().table(GENERATED_SQL)
+    return first_per_key(calls, ["question_id"], "attempt DESC").drop("attempt")
+
+
+def model_calls(snapshot: Snapshot) -> DataFrame:
+    """How many ``calls`` each ``question_id`` of a store has cost so far."""
+    return snapshot.table(GENERATED_SQL).groupBy("question_id").agg(expr("count(*) AS calls"))
 
 
 def clean_replies(replies: DataFrame) -> DataFrame:

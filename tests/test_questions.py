@@ -2,14 +2,16 @@
 
 import json
 
+import duckdb
 import pytest
 
 from chainframe.plans.questions import answers, generation
 from chainframe.plans.questions.adhoc import LedgerSql, RefusedStatement
+from chainframe.plans.questions.asking import EmptyLedger, ask
 from chainframe.plans.questions.queries import answer_questions
 from chainframe.schema import LEDGER_TABLES, ledger_columns
 from chainframe.sources.tables import read_ledger
-from tests.builders import frame
+from tests.builders import frame, write_data_folder
 from tests.comparison import duckdb_over, rows_of
 
 
@@ -26,6 +28,8 @@ def test_queries_may_have_comments_semicolons_and_alarming_literals(sql):
         "SELECT count(*) + 1 FROM outputs WHERE address = 'drop table; -- reflect('",
         "SELECT transform(array(0), x -> x + 1)[0]",
         "SELECT length('{')",
+        "SELECT 1 -- costs ${x}",
+        "SELECT count(*) + 1 FROM outputs WHERE address = '${a}'",
     ]
     assert [rows_of(sql.query(text)) for text in accepted] == [[(1,)]] * len(accepted)
 
@@ -47,7 +51,7 @@ def test_anything_else_is_refused_before_it_runs(spark, sql, messy_dir, tmp_path
         "BEGIN DROP VIEW blocks; END",
         "SET spark.sql.ansi.enabled = false",
         "RESET",
-        "SELECT '${env:HOME}'",
+        "SELECT ${spark.sql.shuffle.partitions}",
         "SELECT * FROM private_view",
         f"SELECT * FROM parquet.`{messy_dir}/node_polls.parquet`",
         "SELECT reflect('java.lang.System', 'nanoTime')",
@@ -64,6 +68,17 @@ def test_anything_else_is_refused_before_it_runs(spark, sql, messy_dir, tmp_path
     assert sql.query("SELECT * FROM blocks").columns == ledger_columns("blocks")
 
 
+def test_variables_are_not_filled_in(sql):
+    assert rows_of(sql.query("SELECT '${env:HOME}'")) == [("${env:HOME}",)]
+
+
+def test_two_ledgers_are_queried_side_by_side(spark, sql, empty_dir):
+    other, count = LedgerSql(spark, read_ledger(spark, empty_dir)), "SELECT count(*) FROM blocks"
+    assert rows_of(sql.query(count)) > rows_of(other.query(count)) == [(0,)]
+    assert not spark.catalog.tableExists("blocks")
+    assert rows_of(sql.query("SELECT current_timezone()")) == [("America/New_York",)]
+
+
 def test_helper_functions(sql):
     result = sql.query("SELECT datetime(1710037800, 'unixepoch'), btc(29000000)")
     assert rows_of(result) == [("2024-03-10 02:30:00", 0.29)]
@@ -74,7 +89,7 @@ def questions_frame(spark, *texts):
     return frame(spark, "chat_questions", rows * 2)
 
 
-def test_each_question_is_put_to_the_model_once(spark, store, tmp_path):
+def test_each_question_is_put_to_the_model_until_it_replies(spark, store, tmp_path):
     calls = tmp_path / "calls"
 
     def model(system_text, prompt):
@@ -95,7 +110,7 @@ def test_each_question_is_put_to_the_model_once(spark, store, tmp_path):
     assert schema.startswith("Database Schema:") and rest.startswith("手数料\n")
     for table in LEDGER_TABLES:
         assert all(name in schema for name in [table, *ledger_columns(table)])
-    assert calls.read_text() == "..."
+    assert calls.read_text() == "...."
 
 
 def test_answers_keep_results_and_errors_apart(spark, store, messy_dir):
@@ -131,6 +146,34 @@ def test_answers_keep_results_and_errors_apart(spark, store, messy_dir):
     assert in_order == [{"id": number, "n": None} for number in (2, 1, 0)]
 
 
+def test_asking_again_repeats_only_the_failed_calls(spark, store, messy_dir, empty_dir):
+    def model(_system_text, prompt):
+        script = {0: ["SELECT 5"], 1: [None, "SELECT 5"], 2: ["SELECT nonsense"], 3: []}
+        return script[prompt.question_id][prompt.attempt - 1]
+
+    questions = questions_frame(spark, "a", "b", "c", None)
+    with pytest.raises(EmptyLedger):
+        ask(questions, model, read_ledger(spark, empty_dir), store)
+    for _ in range(2):
+        result = ask(questions, model, read_ledger(spark, messy_dir), store)
+    assert rows_of(result, "question_id", "calls", "status", "answer", "error IS NULL") == [
+        (0, 1, "answered", 5, True),
+        (1, 2, "answered", 5, True),
+        (2, 1, "failed", None, False),
+        (3, 2, "no_reply", None, False),
+    ]
+
+
+def test_a_storage_failure_ends_the_job_and_is_no_answer(spark, store, tmp_path):
+    ledger = read_ledger(spark, write_data_folder(tmp_path / "data"))
+    # Deliberately corrupted, made up for this test.
+    (tmp_path / "data" / "chain_outputs.parquet").write_text("not a Parquet file")
+    asked = spark.sql("SELECT 1L question_id, 'Sum?' question, 'SELECT id FROM outputs' sql_query")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        answers.answer(asked, ledger, store)
+    assert answers.ANSWERS not in store.latest()
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
 def test_recorded_replies_give_what_another_engine_gives(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -140,8 +183,17 @@ def test_recorded_replies_give_what_another_engine_gives(spark, request, data):
     answered = answer_questions(spark, data_dir)
     asked = connection.sql("SELECT DISTINCT question_id FROM chat_questions ORDER BY ALL")
     assert rows_of(answered, "question_id") == asked.fetchall()
-    outcomes = rows_of(answered.where("status = 'answered'"), "sql_query", "row_count", "answer")
-    for text, row_count, answer in set(outcomes):
-        rows = connection.sql(text).fetchall()
-        assert row_count == len(rows)
-        assert answer == (rows[0][0] if [len(row) for row in rows] == [1] else None)
+
+    def outcome(text):
+        try:
+            (statement,) = connection.extract_statements(text)
+            if statement.type != duckdb.StatementType.SELECT:
+                return "failed", None, None
+            rows = connection.sql(text).fetchall()
+        except (ValueError, duckdb.Error):
+            return "failed", None, None
+        return "answered", len(rows), rows[0][0] if [len(row) for row in rows] == [1] else None
+
+    replied = answered.where("status <> 'no_reply'")
+    for text, *found in set(rows_of(replied, "sql_query", "status", "row_count", "answer")):
+        assert (text, *found) == (text, *outcome(text))
