@@ -10,14 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from chainframe.catalog import QUERIES
-from chainframe.plans.ingest import sync
-from chainframe.plans.questions import answers, generation
+from chainframe.plans.analytics import lookups
+from chainframe.plans.ingest import reorg, sync
 from chainframe.plans.questions.adhoc import LedgerSql, RefusedStatement
+from chainframe.plans.questions.asking import EmptyLedger, ask
 from chainframe.plans.upkeep import inspection, layout, repairs
 from chainframe.plans.upkeep.summaries import AddressTotals, UnspentOutputs
 from chainframe.schema import LEDGER_TABLES
 from chainframe.scratch import scratch_scope
 from chainframe.session import get_session
+from chainframe.sources.key_index import KEY_KINDS, make_searchable
 from chainframe.sources.ledger_store import create_ledger, ensure_ledger, import_ledger
 from chainframe.sources.node import RpcNode
 from chainframe.sources.store import Store
@@ -84,14 +86,28 @@ def _sql(store: Store, args: Namespace) -> None:
 
 def _ask(store: Store, args: Namespace) -> None:
     """Have a model write SQL for a data folder's chat_questions, and run it."""
-    spark, written = store.spark, Store(store.spark, args.answers)
-    ledger = read_ledger(spark, store.location)
-    if not inspection.status(ledger).first().has_data:
-        raise SystemExit("the ledger is empty; sync it before asking about it")
+    spark, model = store.spark, pkgutil.resolve_name(args.model)
     questions = read_feed(spark, args.questions, "chat_questions")
-    generated = generation.generate_sql(questions, pkgutil.resolve_name(args.model), written)
-    asked = answers.with_sql(questions, generated)
-    _deliver(answers.answer(asked, ledger, written).table(answers.ANSWERS), args)
+    ledger = read_ledger(spark, store.location)
+    try:
+        _deliver(ask(questions, model, ledger, Store(spark, args.answers)), args)
+    except EmptyLedger as refusal:
+        raise SystemExit(str(refusal)) from None
+
+
+def _recover(store: Store, args: Namespace) -> None:
+    """Switch to the branch in a data folder's reorg_fetches, and report the transactions' fates."""
+    _deliver(reorg.recover(store, read_feed(store.spark, args.folder, "reorg_fetches")), args)
+
+
+def _index(store: Store, _args: Namespace) -> None:
+    """Make the store searchable by block hash, height, txid and address, from now on."""
+    make_searchable(store)
+
+
+def _find(store: Store, args: Namespace) -> None:
+    """Show the stored rows that have one key."""
+    _deliver(lookups.find(read_ledger(store.spark, store.location), args.kind, args.key), args)
 
 
 def _dump(store: Store, args: Namespace) -> None:
@@ -158,10 +174,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_follow, source="the folder in which files arrive")
     command(_run, rows=True).add_argument("query", choices=QUERIES, metavar="query")
     command(_sql, rows=True).add_argument("text")
-    ask = command(_ask, rows=True)
-    ask.add_argument("questions", help="a data folder")
-    ask.add_argument("answers", help="location of the store for SQL, answers and result rows")
-    ask.add_argument("--model", required=True, help="module:function of (system text, prompt)")
+    asking = command(_ask, rows=True)
+    asking.add_argument("questions", help="a data folder")
+    asking.add_argument("answers", help="location of the store for SQL, answers and result rows")
+    asking.add_argument("--model", required=True, help="module:function of (system text, prompt)")
+    command(_recover, rows=True).add_argument("folder", help="a data folder")
+    command(_index)
+    find = command(_find, rows=True)
+    find.add_argument("kind", choices=KEY_KINDS)
+    find.add_argument("key")
     dump = command(_dump)
     dump.add_argument("table", choices=LEDGER_TABLES)
     dump.add_argument("folder")

@@ -1,22 +1,60 @@
-"""Answer a whole table of lookup requests at once.
+"""Look up one key, or answer a whole table of lookup requests at once.
 
 A request has a ``key_kind`` (``block_hash``, ``height``, ``txid`` or ``address``) and a
 ``lookup_key`` as typed. Keys match exactly; one that is null or ill-formed matches nothing.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from chainframe.functions.times import utc_text
 from chainframe.ledger import Ledger
-from chainframe.operators.joins import Selection, semi_join
+from chainframe.operators.joins import Selection, lookup
+from chainframe.sources.key_index import KEY_KINDS, SEARCH_KEYS, UNIQUE_KEYS
+from chainframe.sources.store import Snapshot
+
+_AS_HEIGHT = r"IF(lookup_key RLIKE r'^[0-9]{1,18}\z', try_cast(lookup_key AS BIGINT), NULL)"
+
+
+def find(ledger: Ledger, kind: str, key: str | int) -> DataFrame:
+    """The stored rows with one key: blocks, a transaction, or the outputs that pay an address.
+
+    A searchable store finds them through its index. Otherwise the key is pushed into the scan.
+    """
+    table, column, _ = KEY_KINDS[kind]
+    request = ledger.table(table).sparkSession.range(1, numPartitions=1).toDF("request_id")
+    request = request.withColumns({"key_kind": lit(kind), "lookup_key": lit(str(key))})
+    return ledger.having(table, column, _keys(request, kind))
+
+
+def find_all(requests: DataFrame, ledger: Ledger, kind: str) -> DataFrame:
+    """The stored rows that the requests of one kind name, once per ``request_id``."""
+    table, column, _ = KEY_KINDS[kind]
+    asked = _keys(requests, kind)
+    return asked.join(ledger.having(table, column, asked), column)
+
+
+def match_counts(requests: DataFrame, searchable: Snapshot) -> DataFrame:
+    """For each request, its number of ``matches`` and their heights, from the indexes alone."""
+    if SEARCH_KEYS.name not in searchable:
+        raise LookupError(f"{searchable.store.location} has not been made searchable")
+    value = f"IF(key_kind = 'height', CAST({_AS_HEIGHT} AS STRING), lookup_key)"
+    known_kind = f"key_kind IN {tuple(KEY_KINDS)}"
+    # A request without a usable key gets one of its own, which matches nothing.
+    key = f"coalesce(IF({known_kind}, concat(key_kind, ':', {value}), NULL), string(request_id))"
+    asked = requests.selectExpr("request_id", f"{key} AS key")
+    entries = UNIQUE_KEYS.matching(searchable, asked).union(SEARCH_KEYS.matching(searchable, asked))
+    found = entries.groupBy("key").agg(
+        expr("count(*) AS matches"),
+        expr("min(height) AS first_height"),
+        expr("max(height) AS last_height"),
+    )
+    return lookup(asked, found, ["key"]).drop("key").fillna({"matches": 0})
 
 
 def blocks(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """One row per request and matching block, so a height with rival blocks gives several."""
-    as_number = r"IF(lookup_key RLIKE r'^[0-9]{1,18}\z', try_cast(lookup_key AS BIGINT), NULL)"
-    by_hash = _keys(requests, "block_hash", "lookup_key AS hash").join(ledger.blocks, "hash")
-    by_height = _keys(requests, "height", f"{as_number} AS height").join(ledger.blocks, "height")
+    by_hash, by_height = (find_all(requests, ledger, kind) for kind in ("block_hash", "height"))
     return by_hash.unionByName(by_height).selectExpr(
         "request_id", "hash", "height", f"{utc_text('timestamp')} AS block_time"
     )
@@ -27,8 +65,8 @@ def transactions(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
     The lists are built once per distinct requested transaction, and for no others.
     """
-    asked = _keys(requests, "txid", "lookup_key AS txid")
-    found = ledger.of_transactions(semi_join(ledger.transactions, asked, "txid"))
+    asked = _keys(requests, "txid")
+    found = ledger.of_transactions(ledger.having("transactions", "txid", asked))
     spend = "struct(id, concat(previous_txid, ':', previous_vout) AS outpoint)"
     spends = found.inputs.groupBy("transaction_id").agg(
         expr(f"sort_array(collect_list({spend})).outpoint AS spends")
@@ -55,14 +93,14 @@ def transactions(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
 def address_outputs(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each output that pays a requested address, once; txid and height are null if not stored."""
-    wanted = _keys(requests, "address", "lookup_key AS address")
-    outputs = ledger.outputs.selectExpr("id", "transaction_id", "address", "vout", "value")
-    paid = Selection(semi_join(outputs, wanted, "address"), "transaction_id")
+    outputs = ledger.having("outputs", "address", _keys(requests, "address"))
+    paid = Selection(outputs.drop("script_pubkey", "created_at"), "transaction_id")
     payers = ledger.transactions_with_blocks("left").selectExpr("transaction_id", "txid", "height")
     return paid.rows.join(paid.matching(payers), "transaction_id", "left").selectExpr(
         "id AS output_id", "address", "txid", "vout", "value", "height"
     )
 
 
-def _keys(requests: DataFrame, kind: str, key: str) -> DataFrame:
+def _keys(requests: DataFrame, kind: str) -> DataFrame:
+    key = f"{_AS_HEIGHT if kind == 'height' else 'lookup_key'} AS {KEY_KINDS[kind].column}"
     return requests.where(f"key_kind = '{kind}'").selectExpr("request_id", key)

@@ -8,13 +8,17 @@ its narrow columns. Inputs and outputs then meet their ids in a single join each
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
+from chainframe.ledger import Ledger
+from chainframe.operators.joins import lookup
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches, rejected
 from chainframe.plans.ingest.flatten import HEADER_COLUMNS, item_rows
-from chainframe.plans.ingest.numbering import Numbering, highest_ids, number_rows
+from chainframe.plans.ingest.numbering import Numbering, number_rows, reserved_ids
 from chainframe.schema import ledger_columns
 from chainframe.scratch import materialize
-from chainframe.sources.ledger_store import stored_ledger
+from chainframe.session import side_by_side
+from chainframe.sources.key_index import UNIQUE_KEYS, ensure_index, index_rows, key_of, values_of
 from chainframe.sources.store import Change
 
 QUARANTINE = "quarantine"
@@ -45,29 +49,75 @@ def quarantine_rows(change: Change, staged: DataFrame) -> DataFrame:
     return rows.selectExpr("*", identity).join(known, "identity", "left_anti").drop("identity")
 
 
-def ledger_rows(change: Change, staged: DataFrame, chosen: DataFrame) -> dict[str, DataFrame]:
-    """The rows that the ``chosen`` rows of ``staged``, one per height, add to each table.
+class Candidates:
+    """Staged blocks, one per height, held against the hashes and txids that a store has.
 
-    Their ids are reserved in the change's progress. A transaction whose txid is stored, or came
-    earlier in the batch, is left out together with its inputs and outputs.
+    Those are looked up in the store's index, so the cost follows the batch and not the history.
+    ``first_repeat`` is the lowest height whose hash is stored or came lower, if there is one.
     """
-    ledger = stored_ledger(change)
-    last_ids = change.progress.get("last_ids") or highest_ids(ledger, count_missing_parents=True)
-    blocks = materialize(chosen.selectExpr("copy", "transactions", *HEADER_COLUMNS))
-    numbering = number_rows(blocks, ledger, last_ids, keep=("copy",))
-    change.progress["last_ids"] = {t: last + numbering.added[t] for t, last in last_ids.items()}
-
-    tables = {
-        "blocks": blocks.join(numbering.blocks, "height").withColumnRenamed("block_id", "id"),
-        "transactions": numbering.transactions.withColumnRenamed("transaction_id", "id"),
-        "inputs": _numbered_items(staged, numbering, "input"),
-        "outputs": _numbered_items(staged, numbering, "output"),
-    }
-    load_time = f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS created_at"
-    return {
-        name: rows.selectExpr("*", load_time).selectExpr(*ledger_columns(name))
-        for name, rows in tables.items()
-    }
+
+    def __init__(self, change: Change, chosen: DataFrame):
+        self._change, spark = change, change.store.spark
+        self.blocks, *_ = side_by_side(
+            spark,
+            lambda: materialize(chosen.selectExpr("copy", "transactions", *HEADER_COLUMNS)),
+            lambda: ensure_index(change, UNIQUE_KEYS),
+            lambda: reserved_ids(change),
+        )
+        txids = self.blocks.selectExpr("explode(transactions.txid) AS txid")
+        self._stored_txids, self.first_repeat = side_by_side(
+            spark,
+            lambda: materialize(self._stored(txids, "txid")),
+            lambda: self._repeats().selectExpr("min(height)").first()[0],
+        )
+
+    def without_repeats(self) -> DataFrame:
+        """The blocks whose hash is new."""
+        if self.first_repeat is None:
+            return self.blocks
+        return materialize(self.blocks.join(self._repeats(), "height", "left_anti"))
+
+    def ledger_rows(self, staged: DataFrame, blocks: DataFrame) -> dict[str, DataFrame]:
+        """The rows that some of the blocks add to each table; ``staged`` has their scripts.
+
+        Their ids are reserved in the change's progress. A transaction whose txid is stored, or
+        came earlier in the batch, is left out together with its inputs and outputs.
+        """
+        last_ids = reserved_ids(self._change)
+        numbering = number_rows(blocks, self._stored_txids, last_ids, keep=("copy",))
+        for table, added in numbering.added.items():
+            last_ids[table] += added
+
+        tables = {
+            "blocks": blocks.join(numbering.blocks, "height").withColumnRenamed("block_id", "id"),
+            "transactions": numbering.transactions.withColumnRenamed("transaction_id", "id"),
+            "inputs": _numbered_items(staged, numbering, "input"),
+            "outputs": _numbered_items(staged, numbering, "output"),
+        }
+        now = f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS created_at"
+        return {
+            name: rows.selectExpr("*", now).selectExpr(*ledger_columns(name))
+            for name, rows in tables.items()
+        }
+
+    def _stored(self, rows: DataFrame, kind: str) -> DataFrame:
+        return values_of(UNIQUE_KEYS.matching(self._change, rows.selectExpr(key_of(kind))), kind)
+
+    def _repeats(self) -> DataFrame:
+        offered = self.blocks.select("hash", "height")
+        stored = self._stored(offered, "block_hash").selectExpr("hash", "NULL")
+        claims = offered.union(stored).groupBy("hash")
+        firsts = claims.agg(expr("IF(count(height) = count(*), min(height), NULL) AS first"))
+        return lookup(offered, firsts, ["hash"]).where("NOT height <=> first").select("height")
+
+
+def write_tables(change: Change, tables: dict[str, DataFrame]) -> None:
+    """Append to tables side by side. New ledger rows among them are indexed too."""
+    side_by_side(
+        change.store.spark,
+        lambda: change.append_all(tables),
+        lambda: "blocks" in tables and index_rows(change, Ledger.of(**tables)),
+    )
 
 
 def _numbered_items(staged: DataFrame, numbering: Numbering, kind: str) -> DataFrame:

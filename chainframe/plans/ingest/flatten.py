@@ -54,6 +54,12 @@ def above_ledger(fetches: DataFrame, ledger: Ledger) -> DataFrame:
     return fetches if top is None else fetches.where(f"height > {top}")
 
 
+def halves_by_height(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fetches up to about their median height, and the rest."""
+    (middle,) = fetches.selectExpr("nvl(percentile_approx(height, 0.5), 0)").first()
+    return fetches.where(f"height <= {middle}"), fetches.where(f"height > {middle}")
+
+
 def block_headers(fetches: DataFrame) -> DataFrame:
     """The twelve header fields of each chosen block, under their stored names."""
     return chosen_blocks(parse_fetches(fetches)).selectExpr(*HEADER_COLUMNS)

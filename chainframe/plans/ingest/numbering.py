@@ -16,6 +16,7 @@ from chainframe.operators.ordered import by_value, running_sums
 from chainframe.plans.ingest.flatten import kept_transactions, transaction_rows
 from chainframe.schema import FOREIGN_KEYS, LEDGER_TABLES
 from chainframe.scratch import materialize, materialize_measuring
+from chainframe.sources.store import Change
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,22 @@ class Numbering:
     added: dict[str, int]
 
 
-def highest_ids(ledger: Ledger, count_missing_parents: bool = False) -> dict[str, int]:
-    """The highest id of each table, 0 for an empty one.
+def reserved_ids(change: Change) -> dict[str, int]:
+    """The last id that each table of a store has handed out, which its progress keeps."""
+    if "last_ids" not in change.progress:
+        change.progress["last_ids"] = highest_ids(Ledger(change.table))
+    return change.progress["last_ids"]
 
-    With ``count_missing_parents``, an id that only an orphan still points to counts as used, so
-    that a new row cannot become the orphan's parent by accident.
+
+def highest_ids(ledger: Ledger) -> dict[str, int]:
+    """The highest id in use for each table, 0 if there is none.
+
+    An id that only an orphan still points to is in use, so that no new row adopts the orphan.
     """
 
     def id_columns(table: str) -> DataFrame:
         columns = [f"id AS {table}"]
-        if count_missing_parents and table in FOREIGN_KEYS:
+        if table in FOREIGN_KEYS:
             parent_id, parent = FOREIGN_KEYS[table]
             columns.append(f"{parent_id} AS {parent}")
         return ledger.table(table).selectExpr(*columns)
@@ -52,14 +59,15 @@ def highest_ids(ledger: Ledger, count_missing_parents: bool = False) -> dict[str
 
 
 def number_rows(
-    blocks: DataFrame, ledger: Ledger, last_ids: dict[str, int], keep: tuple[str, ...] = ()
+    blocks: DataFrame, stored: DataFrame, last_ids: dict[str, int], keep: tuple[str, ...] = ()
 ) -> Numbering:
-    """Number the rows that ``blocks`` add to ``ledger``; dropped transactions use no ids.
+    """Number the rows that ``blocks`` add to a ledger; dropped transactions use no ids.
 
     ``blocks`` is a written table of parsed blocks with ``transactions``, one per height.
+    ``stored`` has at least those of their txids that the ledger holds.
     """
     candidates = transaction_rows(blocks, keep=keep)
-    kept = kept_transactions(unseen(candidates, ledger.transactions, "txid"))
+    kept = kept_transactions(unseen(candidates, stored, "txid"))
     # A block arrived as one row, so its transactions are known to fit one task.
     earlier = "PARTITION BY height ORDER BY position ROWS UNBOUNDED PRECEDING"
     transactions = materialize(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainframe.functions.json_text import read_field
-from chainframe.plans.analytics import reports
-from chainframe.plans.ingest import flatten, monitoring, numbering, screening
+from chainframe.plans.analytics import lookups, reports
+from chainframe.plans.ingest import flatten, monitoring, numbering, reorg, screening
 from chainframe.plans.ingest.append import QUARANTINE
 from chainframe.plans.ingest.documents import parse_fetches
-from chainframe.plans.ingest.sync import sync_from_folder
+from chainframe.plans.ingest.sync import load, sync_from_folder
 from chainframe.plans.upkeep.inspection import block_contents_from
 from chainframe.scratch import materialize
+from chainframe.sources.key_index import make_searchable
 from chainframe.sources.ledger_store import scratch_ledger_store, stored_ledger
 from chainframe.sources.store import Store
 from chainframe.sources.tables import read_feed, read_ledger
@@ -64,7 +65,8 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = flatten.above_ledger(read_feed(spark, data_dir, "block_fetches"), ledger)
     chosen = flatten.chosen_blocks(parse_fetches(fetches, "transactions"))
     blocks = materialize(chosen.selectExpr("height", "transactions"))
-    return numbering.row_ids(numbering.number_rows(blocks, ledger, numbering.highest_ids(ledger)))
+    last_ids = numbering.highest_ids(ledger)
+    return numbering.row_ids(numbering.number_rows(blocks, ledger.transactions, last_ids))
 
 
 def reject_invalid_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +124,25 @@ def sync_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_ledger_store(spark, data_dir)
     sync_from_folder(store, data_dir)
     return reports.high_volume_blocks(stored_ledger(store.latest()), limit=None)
+
+
+def maintain_key_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the ledger, append the new blocks in two steps, and count each request's matches."""
+    store = scratch_ledger_store(spark, data_dir)
+    ledger = stored_ledger(make_searchable(store))
+    fetches = flatten.above_ledger(read_feed(spark, data_dir, "block_fetches"), ledger)
+    for increment in flatten.halves_by_height(fetches):
+        load(store, increment)
+    return lookups.match_counts(read_feed(spark, data_dir, "lookup_requests"), store.latest())
+
+
+def rewind_to_fork(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the blocks above the last one that the node still agrees with, and list them."""
+    fetches = read_feed(spark, data_dir, "reorg_fetches")
+    return reorg.rewind(scratch_ledger_store(spark, data_dir), fetches)
+
+
+def recover_from_reorg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the ledger over to the node's new branch, and say what became of each transaction."""
+    fetches = read_feed(spark, data_dir, "reorg_fetches")
+    return reorg.recover(scratch_ledger_store(spark, data_dir), fetches)

@@ -2,6 +2,7 @@
 
 from chainframe.plans.analytics.sql import VOLUME_REPORT
 from chainframe.plans.sql_terms import FETCH_TERMS, LEDGER_TERMS, NEW_TERMS, inputs_of, outputs_of
+from chainframe.schema import FOREIGN_KEYS
 
 FLATTEN_BLOCK_HEADERS = f"""
 WITH {FETCH_TERMS}
@@ -30,7 +31,9 @@ WITH {FETCH_TERMS} SELECT *, script_pubkey ->> 'type' AS script_type FROM {outpu
 
 
 def _next_ids(table: str, order: str) -> str:
-    last_id = f"(SELECT coalesce(max(id), 0) FROM chain_{table})"
+    links = [(column, child) for child, (column, parent) in FOREIGN_KEYS.items() if parent == table]
+    used = (f"SELECT {column} AS id FROM chain_{name}" for column, name in [("id", table), *links])
+    last_id = f"(SELECT coalesce(max(id), 0) FROM ({' UNION ALL '.join(used)}))"
     return f"{last_id} + row_number() OVER (ORDER BY {order})"
 
 
@@ -107,9 +110,13 @@ pending AS (
 # What a sync over the heights in ``pending`` adds.
 SYNC_TERMS = """
 unsettled AS (FROM pending ANTI JOIN settled USING (height)),
+offered AS (FROM settled SEMI JOIN pending USING (height) WHERE reason = 'valid'),
+repeated AS (
+    FROM offered o WHERE hash IN (SELECT hash FROM chain_blocks)
+        OR EXISTS (FROM offered WHERE hash = o.hash AND height < o.height)),
 synced_blocks AS (
-    FROM settled SEMI JOIN pending USING (height)
-    WHERE reason = 'valid' AND height < ALL (SELECT height FROM unsettled)),
+    FROM offered WHERE height < ALL (SELECT height FROM unsettled)
+        AND height < ALL (SELECT height FROM repeated)),
 synced AS (
     FROM sent SEMI JOIN synced_blocks USING (fetch_id)
     WHERE txid NOT IN (SELECT txid FROM chain_transactions)
@@ -167,3 +174,68 @@ paid AS (
     JOIN (SELECT height, (doc ->> 'time')::BIGINT AS timestamp FROM synced_blocks) USING (height))
 {VOLUME_REPORT}
 """
+
+MAINTAIN_KEY_INDEXES = f"""
+WITH {FETCH_TERMS}, {LEDGER_TERMS}, {NEW_TERMS},
+all_blocks AS (SELECT hash, height FROM chain_blocks UNION ALL SELECT hash, height FROM new_blocks),
+keyed AS (
+    SELECT 'block_hash' AS kind, hash AS key, height FROM all_blocks
+    UNION ALL SELECT 'height', height::VARCHAR, height FROM all_blocks
+    UNION ALL SELECT 'txid', t.txid, height FROM chain_transactions t LEFT JOIN placed USING (id)
+    UNION ALL SELECT 'txid', txid, height FROM new_transactions
+    UNION ALL SELECT 'address', address, height
+        FROM chain_outputs LEFT JOIN placed p ON p.id = transaction_id
+    UNION ALL SELECT 'address', address, height FROM {outputs_of('new_transactions')}),
+asked AS (
+    SELECT request_id, key_kind AS kind, CASE WHEN key_kind <> 'height' THEN lookup_key
+        WHEN regexp_full_match(lookup_key, '[0-9]{{1,18}}') THEN lookup_key::BIGINT::VARCHAR
+        END AS key
+    FROM lookup_requests)
+SELECT request_id, count(keyed.key) AS matches, min(height) AS first_height,
+    max(height) AS last_height
+FROM asked LEFT JOIN keyed USING (kind, key) GROUP BY request_id
+"""
+
+_REWIND_TERMS = f"""
+{FETCH_TERMS.replace('block_fetches', 'reorg_fetches')}, {LEDGER_TERMS},
+latest AS MATERIALIZED (FROM valid QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY height)),
+fork AS (
+    SELECT max(height) FILTER (b.hash = l.hash) AS fork_height, max(height) AS answered
+    FROM chain_blocks b JOIN latest l USING (height)),
+gone_blocks AS MATERIALIZED (
+    FROM chain_blocks, fork WHERE height > fork_height AND answered > fork_height),
+gone AS MATERIALIZED (SELECT t.*, height FROM totals t JOIN gone_blocks b ON b.id = t.block_id)
+"""
+
+REWIND_TO_FORK = f"""
+WITH {_REWIND_TERMS}
+SELECT b.hash, b.height, fork_height, l.hash AS node_hash, count(txid) AS deleted_transactions,
+    coalesce(sum(input_count), 0)::BIGINT AS deleted_inputs,
+    coalesce(sum(output_count), 0)::BIGINT AS deleted_outputs
+FROM gone_blocks b LEFT JOIN latest l ON l.height = b.height LEFT JOIN gone ON block_id = b.id
+GROUP BY ALL
+"""
+
+RECOVER_FROM_REORG = f"""
+WITH {_REWIND_TERMS},
+remaining AS (FROM chain_blocks ANTI JOIN gone_blocks USING (id)),
+start AS (SELECT coalesce(max(height) + 1, 0) AS height FROM remaining),
+offered AS (FROM latest WHERE height >= (FROM start)),
+ends AS (
+    FROM (FROM start UNION SELECT height + 1 FROM settled WHERE height >= (FROM start))
+    WHERE height NOT IN (SELECT height FROM settled)
+    UNION SELECT height FROM offered o WHERE hash IN (SELECT hash FROM remaining)
+        OR EXISTS (FROM offered WHERE hash = o.hash AND height < o.height)),
+added AS MATERIALIZED (
+    FROM sent SEMI JOIN offered USING (fetch_id)
+    WHERE height < (SELECT min(height) FROM ends)
+        AND txid NOT IN (SELECT txid FROM chain_transactions EXCEPT SELECT txid FROM gone)
+    QUALIFY row_number() OVER (PARTITION BY txid ORDER BY height, position) = 1),
+conflicts AS (
+    SELECT transaction_id FROM chain_inputs
+    SEMI JOIN {inputs_of('added')} USING (previous_txid, previous_vout) WHERE previous_txid <> '')
+SELECT txid, CASE WHEN a.height IS NOT NULL THEN IF(g.height IS NULL, 'new', 'reconfirmed')
+        WHEN g.id IN (FROM conflicts) THEN 'conflicted' ELSE 'dropped' END AS fate,
+    g.height AS old_height, a.height AS new_height, coalesce(a.total, g.total)::BIGINT AS value_sum
+FROM gone g FULL JOIN added a USING (txid)
+"""

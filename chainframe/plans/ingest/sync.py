@@ -5,16 +5,23 @@ crash a run simply starts again, and repeating a finished run adds nothing.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.ordered import first_missing
-from chainframe.plans.ingest.append import QUARANTINE, ledger_rows, parse_in_full, quarantine_rows
+from chainframe.plans.ingest.append import (
+    QUARANTINE,
+    Candidates,
+    parse_in_full,
+    quarantine_rows,
+    write_tables,
+)
 from chainframe.plans.ingest.documents import IS_VALID, SETTLES_HEIGHT
 from chainframe.plans.ingest.flatten import chosen_blocks
-from chainframe.scratch import materialize, scratch_scope
+from chainframe.scratch import materialize, materialize_measuring, scratch_scope
+from chainframe.session import task_count
 from chainframe.sources.ledger_store import ensure_ledger, stored_ledger
 from chainframe.sources.node import Node, fetch_blocks
 from chainframe.sources.store import Change, Snapshot, Store
@@ -24,14 +31,26 @@ from chainframe.sources.text_files import read_fetch_files
 log = logging.getLogger(__name__)
 
 SKIPPED_HEIGHTS = "skipped_heights"
+SYNC_RUNS = "sync_runs"
+WAITING_FETCHES = "waiting_fetches"
+# In a store's progress: the height above the highest one that is stored or skipped.
+NEXT_HEIGHT = "next_height"
+
+_FEWEST_BODY_BYTES_PER_TASK = 1 << 20
+_MOST_BODY_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
 class SyncRun:
-    """A run stored or skipped every height from ``first_height`` to below ``stopped_at``."""
+    """A run stored or skipped every height from ``first_height`` to below ``stopped_at``.
+
+    The ``reason`` is ``caught_up``, or that the height there is ``unsettled`` or has a
+    ``repeated_hash``.
+    """
 
     first_height: int
     stopped_at: int
+    reason: str = field(default="caught_up", compare=False)
 
     @property
     def advanced(self) -> bool:
@@ -45,27 +64,33 @@ def node_bounds(polls: DataFrame) -> tuple[int | None, int]:
 
 
 def next_height(snapshot: Snapshot) -> int:
-    """Where the next sync starts: where the last one stopped, else above the top block."""
-    if "last_sync" in snapshot.progress:
-        return snapshot.progress["last_sync"]["stopped_at"]
+    """Where the next sync starts: above the highest height that is stored or skipped."""
+    if NEXT_HEIGHT in snapshot.progress:
+        return snapshot.progress[NEXT_HEIGHT]
     return stored_ledger(snapshot).next_height()
 
 
 def load_files(store: Store, folder: str) -> None:
-    """Store the chosen block of every height in a folder of JSON fetch files.
+    """``load`` a folder of JSON fetch files."""
+    load(store, read_fetch_files(store.spark, folder))
+
 
-    This is for bulk loads, so gaps do not stop it. Heights that are stored already are left
-    alone, and a later sync continues above the top block.
+def load(store: Store, fetches: DataFrame) -> None:
+    """Store the chosen block of every height among the fetches.
+
+    This is for bulk loads, so gaps do not stop it. A block whose height or hash is stored already,
+    or whose hash came at a lower height, is left out. A later sync continues above the top block.
     """
     ensure_ledger(store)
     change = store.begin()
     with scratch_scope(store.spark):
-        staged = materialize(parse_in_full(read_fetch_files(store.spark, folder)))
+        staged = materialize(parse_in_full(fetches))
         stored_heights = change.table("blocks").select("height").distinct()
         chosen = chosen_blocks(staged).join(stored_heights, "height", "left_anti")
-        tables = ledger_rows(change, staged, chosen)
-        change.append_all({**tables, QUARANTINE: quarantine_rows(change, staged)})
-    change.progress.pop("last_sync", None)
+        candidates = Candidates(change, chosen)
+        tables = candidates.ledger_rows(staged, candidates.without_repeats())
+        write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, staged)})
+    change.progress.pop(NEXT_HEIGHT, None)
     change.commit()
 
 
@@ -75,8 +100,9 @@ def sync(
     """Append the blocks from the store's next height up to the node's tip, in height order.
 
     Heights below ``prune_height`` and heights that the node reports as pruned are skipped. The
-    run stops at the first height with neither a valid nor a pruned fetch; higher ones wait for
-    the next run, so the store never gets a hole that a retry could have filled.
+    run stops at the first height with neither a valid nor a pruned fetch, or whose block has a
+    hash that is stored by then. Higher ones wait for the next run, so the store never gets a hole
+    that a retry could have filled.
     """
     ensure_ledger(store)
     change = store.begin()
@@ -86,29 +112,67 @@ def sync(
     with scratch_scope(store.spark):
         pending = fetches.where(f"height BETWEEN {first} AND {tip_height}")
         staged = materialize(parse_in_full(pending))
-        run, tables = advance(change, staged, first)
-        change.append_all({**tables, QUARANTINE: quarantine_rows(change, staged)})
+        run, tables = advance(change, staged, first, tip_height)
+        write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, staged)})
     change.commit()
     return run
 
 
-def advance(change: Change, staged: DataFrame, first: int) -> tuple[SyncRun, dict[str, DataFrame]]:
+def advance(
+    change: Change,
+    staged: DataFrame,
+    first: int,
+    last: int | None = None,
+    preference: str = "fetch_id",
+) -> tuple[SyncRun, dict[str, DataFrame]]:
     """Move the change's progress over the unbroken run of settled heights from ``first`` on.
 
-    Returns the run and the rows to append for it. A height is settled by its valid or pruned
-    fetch with the lowest ``fetch_id``.
+    Returns the run and the rows to append for it. A height is settled by the valid or pruned fetch
+    that comes first in the SQL ordering ``preference``. A run that settles nothing moves nothing.
+    """
+    settling = staged.where(f"{SETTLES_HEIGHT} AND height >= {first}")
+    run = SyncRun(first, first_missing(settling, "height", first), "unsettled")
+    if last is not None and run.stopped_at > last:
+        run = SyncRun(first, last + 1)
+    tables = {}
+    if run.advanced:
+        in_run = settling.where(f"height < {run.stopped_at}")
+        settled = first_per_key(in_run, ["height"], preference)
+        candidates = Candidates(change, settled.where(IS_VALID))
+        if candidates.first_repeat is not None:
+            run = SyncRun(first, candidates.first_repeat, "repeated_hash")
+        reached = f"height < {run.stopped_at}"
+        tables = candidates.ledger_rows(in_run, candidates.blocks.where(reached))
+        skipped = settled.where(f"NOT {IS_VALID} AND {reached}")
+        tables[SKIPPED_HEIGHTS] = skipped.selectExpr("height", "fetch_id")
+    if run.advanced:
+        change.progress[NEXT_HEIGHT] = run.stopped_at
+    log.info("sync from height %d stops at %d: %s", first, run.stopped_at, run.reason)
+    tables[SYNC_RUNS] = change.store.spark.sql(
+        f"SELECT {change.version + 1}L AS version, {first}L AS first_height,"
+        f" {run.stopped_at}L AS stopped_at, '{run.reason}' AS reason"
+    )
+    return run, tables
+
+
+def take_in(change: Change, batch: DataFrame, first: int, last: int | None = None) -> SyncRun:
+    """Sync from staged fetches that are delivered only once.
+
+    Those above an unsettled height are kept, already parsed, in ``waiting_fetches`` until the gap
+    closes.
     """
-    settling = staged.where(SETTLES_HEIGHT)
-    run = SyncRun(first, first_missing(settling, "height", first))
-    change.progress["last_sync"] = asdict(run)
-    log.info("sync covers %d heights and stops at %d", run.stopped_at - first, run.stopped_at)
-    if not run.advanced:
-        return run, {}
-    in_run = settling.where(f"height >= {first} AND height < {run.stopped_at}")
-    settled = first_per_key(in_run, ["height"], "fetch_id")
-    tables = ledger_rows(change, in_run, settled.where(IS_VALID))
-    skipped = settled.where(f"NOT {IS_VALID}").selectExpr("height", "fetch_id")
-    return run, {**tables, SKIPPED_HEIGHTS: skipped}
+    known = batch
+    if WAITING_FETCHES in change:
+        known = batch.unionByName(change.table(WAITING_FETCHES))
+    run, tables = advance(change, known, first, last)
+    # While a gap stays open the backlog only grows, and is not rewritten.
+    rewritten = run.advanced or run.reason == "repeated_hash"
+    if rewritten:
+        change.drop(WAITING_FETCHES)
+    must_wait = f"{SETTLES_HEIGHT} AND height >= {run.stopped_at + (run.reason != 'caught_up')}"
+    tables[WAITING_FETCHES] = (known if rewritten else batch).where(must_wait)
+    write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, batch)})
+    return run
 
 
 def sync_from_folder(store: Store, data_dir: str) -> SyncRun:
@@ -122,14 +186,40 @@ def sync_from_node(
 ) -> SyncRun:
     """Ask a live node for its tip, then fetch and store everything up to it.
 
-    A long catch-up commits every ``heights_per_commit`` heights, so a failure loses little.
+    A long catch-up commits every ``heights_per_commit`` heights, so a failure loses little, and
+    good blocks above a failed height are not asked for again. A prune height that cannot be read
+    counts as 0.
     """
-    tip, prune_height = node.tip_height(), node.prune_height()
-    start = first = max(next_height(ensure_ledger(store)), prune_height)
-    while first <= tip:
+    tip = node.tip_height()
+    start = max(next_height(ensure_ledger(store)), _prune_height(node))
+    run = SyncRun(start, start)
+    while tip is not None and run.stopped_at <= tip and run.reason == "caught_up":
+        first, change = run.stopped_at, store.begin()
         last = min(first + heights_per_commit - 1, tip)
-        fetches = fetch_blocks(store.spark, node.block_document, first, last, connections)
-        first = sync(store, fetches, last, prune_height).stopped_at
-        if first <= last:
-            break
-    return SyncRun(start, first)
+        with scratch_scope(store.spark):
+            staged = _fetch_and_parse(change, node, first, last, connections)
+            run = take_in(change, staged, first, last)
+        change.commit()
+    return replace(run, first_height=start)
+
+
+def _prune_height(node: Node) -> int:
+    try:
+        return node.prune_height() or 0
+    except Exception as failure:
+        log.warning("the node's prune height is unknown and counts as 0: %s", failure)
+        return 0
+
+
+def _fetch_and_parse(
+    snapshot: Snapshot, node: Node, first: int, last: int, connections: int
+) -> DataFrame:
+    """Land the bodies through a few connections, then parse them on as many cores as they fill."""
+    spark, held = snapshot.store.spark, set()
+    if WAITING_FETCHES in snapshot:
+        waiting = snapshot.table(WAITING_FETCHES).where(f"height BETWEEN {first} AND {last}")
+        held = {height for (height,) in waiting.select("height").distinct().collect()}
+    fetches = fetch_blocks(spark, node.block_document, first, last, connections, leave_out=held)
+    landed, (size,) = materialize_measuring(fetches, "nvl(sum(octet_length(body)), 0)")
+    tasks = task_count(spark, size, _FEWEST_BODY_BYTES_PER_TASK, _MOST_BODY_BYTES_PER_TASK)
+    return materialize(parse_in_full(landed.repartition(tasks, "height")))

@@ -1,60 +1,73 @@
-"""Updates and deletes. Each is one commit, and running it again changes nothing.
+"""Updates and deletes. Each is one commit that rewrites only the files with affected rows.
 
-The updates write a flag beside the table's own columns. Readers of the table do not see it,
-and the job reads it back to report on each row without joining the old table to the new.
+Running one again finds no such file, and writes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainframe.functions.scripts import script_address
+from chainframe.ledger import Ledger
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.joins import lookup
-from chainframe.plans.upkeep.inspection import block_contents
+from chainframe.plans.upkeep.deletion import delete_blocks, deletion_report
 from chainframe.schema import ledger_columns
-from chainframe.scratch import materialize
-from chainframe.sources.ledger_store import stored_ledger
-from chainframe.sources.store import Store
+from chainframe.sources.key_index import index_rows
+from chainframe.sources.ledger_store import count_rewrite
+from chainframe.sources.store import Change, Store
 
 
 def fill_next_hash(store: Store) -> DataFrame:
     """Give blocks that were loaded as the tip the hash of their successor of lowest id."""
     change = store.begin()
-    blocks = change.table("blocks")
-    successors = blocks.groupBy(expr("previous_hash AS hash"), expr("height - 1 AS height")).agg(
-        expr("min_by(hash, id) AS successor")
+    successors = (
+        change.table("blocks")
+        .groupBy(expr("previous_hash AS hash"), expr("height - 1 AS height"))
+        .agg(expr("min_by(hash, id) AS found"))
     )
-    updated = (
-        blocks.join(successors, ["hash", "height"], "left")
-        .withColumns(
-            {
-                "next_hash": expr("coalesce(next_hash, successor)"),
-                "changed": expr("next_hash IS NULL AND successor IS NOT NULL"),
-            }
-        )
-        .selectExpr(*ledger_columns("blocks"), "changed")
+    link = ["hash", "height"]
+    blocks, filled = _fill_nulls(
+        change, "blocks", "next_hash", lambda rows: rows.join(successors, link, "left")
     )
-    written = change.replace("blocks", updated)
-    change.commit()
-    return written.selectExpr("id", "hash", "next_hash", "changed")
+    if filled is not None:
+        change.commit()
+    return blocks.selectExpr("id", "hash", "next_hash", "filled AS changed")
 
 
 def repair_addresses(store: Store) -> DataFrame:
-    """Fill null output addresses from the script, where it has one. Needs no shuffle."""
+    """Fill null output addresses from the script, where it has one. No output is shuffled."""
     change = store.begin()
-    updated = (
-        change.table("outputs")
-        .withColumns(
-            {
-                "address": expr(f"coalesce(address, {script_address('script_pubkey')})"),
-                "was_null": expr("address IS NULL"),
-            }
-        )
-        .selectExpr(*ledger_columns("outputs"), "was_null AND address IS NOT NULL AS repaired")
+    found = expr(f"IF(address IS NULL, {script_address('script_pubkey')}, NULL)")
+    outputs, filled = _fill_nulls(
+        change, "outputs", "address", lambda rows: rows.withColumn("found", found)
     )
-    written = change.replace("outputs", updated)
-    change.commit()
-    return written.selectExpr("id", "address", "repaired")
+    if filled is not None:
+        repaired = Ledger(lambda name: filled if name == "outputs" else change.table(name))
+        index_rows(change, repaired, ["address"])
+        count_rewrite(change)
+        change.commit()
+    return outputs.selectExpr("id", "address", "filled AS repaired")
+
+
+def _fill_nulls(
+    change: Change, table: str, column: str, with_found: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Set a column's nulls to what is ``found``. Returns all rows and, if any, the ``filled`` ones.
+
+    That flag is written beside the table's own columns, where its readers do not see it, so that
+    the report needs no join of the old table with the new.
+    """
+    fillable = f"{column} IS NULL AND found IS NOT NULL"
+    taken = change.take_out_files(table, lambda rows: with_found(rows).where(fillable))
+    untouched = change.table(table).selectExpr("*", "false AS filled")
+    if taken is None:
+        return untouched, None
+    updates = {"filled": expr(fillable), column: expr(f"coalesce({column}, found)")}
+    updated = with_found(taken).withColumns(updates).select(*ledger_columns(table), "filled")
+    written = change.append(table, updated)
+    return untouched.union(written), written.where("filled")
 
 
 def losing_blocks(blocks: DataFrame) -> DataFrame:
@@ -67,33 +80,14 @@ def losing_blocks(blocks: DataFrame) -> DataFrame:
     winners = first_per_key(ranked, ["height"], "built_on NULLS LAST, id").selectExpr(
         "height", "id AS kept_id", "hash AS kept_hash"
     )
-    contested = lookup(blocks.selectExpr("id", "hash", "height"), winners, ["height"], "inner")
+    contested = lookup(blocks, winners, ["height"], "inner")
     return contested.where("id <> kept_id").drop("kept_id")
 
 
 def remove_rival_blocks(store: Store) -> DataFrame:
     """Delete the losing blocks with their transactions, inputs and outputs, and list them."""
     change = store.begin()
-    ledger = stored_ledger(change)
-    losers = materialize(losing_blocks(ledger.blocks))
-    lost = ledger.of_blocks(losers)
-    lost_ids = lost.transactions.selectExpr("id AS transaction_id")
-    deleted = block_contents(lost).join(losers, ["hash", "height"])
-    remaining = {
-        "blocks": ledger.blocks.join(losers, "id", "left_anti"),
-        "transactions": ledger.transactions.join(lost.transactions, "id", "left_anti"),
-        "inputs": ledger.inputs.join(lost_ids, "transaction_id", "left_anti"),
-        "outputs": ledger.outputs.join(lost_ids, "transaction_id", "left_anti"),
-    }
-    change.replace_all(
-        {name: rows.selectExpr(*ledger_columns(name)) for name, rows in remaining.items()}
-    )
-    change.commit()
-    return deleted.selectExpr(
-        "hash",
-        "height",
-        "kept_hash",
-        "tx_count AS deleted_transactions",
-        "input_count AS deleted_inputs",
-        "output_count AS deleted_outputs",
-    )
+    deleted = delete_blocks(change, losing_blocks(change.table("blocks")))
+    if not deleted.blocks.isEmpty():
+        change.commit()
+    return deletion_report(deleted, "kept_hash")

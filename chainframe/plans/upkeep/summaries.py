@@ -1,21 +1,37 @@
 """Summary tables that are built once from the ledger and then kept current block by block.
 
 New blocks come from a ledger that has been synced since, or straight from fetches as an
-*increment*: the new transactions of whole blocks, as ``new_transactions`` gives them. A summary
-remembers the heights that it has taken in, in the same commit as their effect. Blocks may
-therefore come in any order, and may come again.
+*increment*. A summary remembers the heights and txids that it has taken in, in the same commit as
+their effect, so increments may be cut anywhere, come in any order and come again.
+
+What stored and what fetched transactions add is kept apart. A fetched copy of a txid yields to a
+lower or a stored one that comes later; only the fetched part is then computed anew.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainframe.ledger import IS_COINBASE, Ledger
-from chainframe.plans.ingest.flatten import item_rows
+from chainframe.plans.ingest.documents import LIST_TYPES, parse_fetches
+from chainframe.plans.ingest.flatten import (
+    chosen_blocks,
+    item_rows,
+    kept_transactions,
+    transaction_rows,
+)
+from chainframe.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    scratch_scope,
+)
+from chainframe.session import side_by_side
+from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.merged_table import MergedTable
-from chainframe.sources.store import Store
+from chainframe.sources.store import Change, Store
 
 
 class Summary(ABC):
@@ -27,39 +43,103 @@ class Summary(ABC):
 
     def __init__(self, store: Store):
         self.store = store
-        self._heights = f"{self.table.name}_heights"
+        name = self.table.name
+        lists = ", ".join(f"{items} {LIST_TYPES[items]}" for items in self.lists)
+        self._heights = f"{name}_heights"
+        self._stored_txids = KeyedTable(f"{name}_txids", "txid", "txid string")
+        self._fetched_part = replace(self.table, name=f"{name}_fetched")
+        self._fetched = KeyedTable(
+            f"{name}_transactions", "txid", f"txid string, height bigint, {lists}"
+        )
 
     def build(self, ledger: Ledger) -> None:
         """Write the summary of a whole ledger, in place of any earlier one."""
         change = self.store.begin()
-        change.drop(self.table.name)
-        change.replace(self._heights, ledger.blocks.select("height").distinct())
-        self.table.merge(change, self._ledger_rows(ledger))
+        own = (self.table, self._stored_txids, self._fetched_part, self._fetched)
+        change.drop(self._heights, *(table.name for table in own))
+        self._add_stored(change, ledger, ledger.revision)
         change.commit()
 
-    def merge(self, increment: DataFrame) -> None:
-        """Take in those blocks of an increment that have not been taken in before."""
-        self._take_in(increment, self._increment_rows)
-
     def catch_up(self, ledger: Ledger) -> None:
-        """Take in the heights that a ledger has gained, or build the summary if there is none."""
-        if self._heights in self.store.latest():
-            self._take_in(ledger.blocks, lambda new: self._ledger_rows(ledger.of_blocks(new)))
-        else:
+        """Take in the blocks that a ledger has gained.
+
+        The summary is built anew if there is none, or if stored rows were changed or deleted since.
+        """
+        change = self.store.begin()
+        reached = change.progress.get(self.table.name)
+        if not reached or reached["revision"] != ledger.revision or reached["block_id"] is None:
             self.build(ledger)
+            return
+        blocks = ledger.blocks.where(f"id > {reached['block_id']}")
+        if blocks.isEmpty():
+            return
+        with scratch_scope(self.store.spark):
+            gained = ledger.of_blocks(blocks)
+            self._add_stored(change, gained, ledger.revision)
+            overtaken = self._fetched.matching(change, gained.transactions)
+            overtaken, count = materialize_counting(overtaken)
+            if count:
+                self._fetched.remove(change, overtaken, count)
+                self._recompute_fetched_part(change)
+        change.commit()
+
+    def merge_fetches(self, fetches: DataFrame) -> None:
+        """Take in the chosen blocks of some fetches, as far as they lie above the ledger."""
+        top = self.store.latest().progress[self.table.name]["height"]
+        above = fetches if top is None else fetches.where(f"height > {top}")
+        blocks = chosen_blocks(parse_fetches(above, "transactions", *self.lists))
+        self.merge(transaction_rows(blocks, *self.lists))
+
+    def merge(self, increment: DataFrame) -> None:
+        """Take in the transaction rows of whole blocks, but for heights that came before."""
+        change = self.store.begin()
+        with scratch_scope(self.store.spark):
+            offered = increment.join(change.table(self._heights), "height", "left_anti")
+            offered, count = materialize_counting(offered)
+            if not count:
+                return
+            unstored = materialize(kept_transactions(self._stored_txids.unseen(change, offered)))
+            earlier = self._fetched.matching(change, unstored).selectExpr("txid", "struct(*) old")
+            differs = " OR ".join(f"NOT {items} <=> old.{items}" for items in self.lists)
+            winners, (count, displaced, changed) = materialize_measuring(
+                unstored.join(earlier, "txid", "left").where("old IS NULL OR height < old.height"),
+                "count(*)",
+                "count(old)",
+                f"count_if(old IS NOT NULL AND ({differs}))",
+            )
+            losers = winners.where("old IS NOT NULL").select("old.*")
+            self._fetched.remove(change, losers, displaced)
+            self._fetched.add(change, winners, count)
+            change.append(self._heights, offered.select("height").distinct())
+            if changed:
+                self._recompute_fetched_part(change)
+            else:
+                self._fetched_part.merge(change, self._increment_rows(winners.where("old IS NULL")))
+        change.commit()
 
     def read(self) -> DataFrame:
         """The current summary."""
-        return self.table.read(self.store.latest())
+        latest = self.store.latest()
+        if self._fetched_part.name not in latest:
+            return self.table.read(latest)
+        stored, fetched = latest.table(self.table.name), latest.table(self._fetched_part.name)
+        return self.table.combine(stored.unionByName(fetched))
+
+    def _add_stored(self, change: Change, rows: Ledger, revision: list[int] | None) -> None:
+        block_id, height = rows.blocks.selectExpr("max(id)", "max(height)").first()
+        if self._heights in change:
+            height = max(height, change.progress[self.table.name]["height"])
+        change.progress[self.table.name] = dict(revision=revision, block_id=block_id, height=height)
+        side_by_side(
+            self.store.spark,
+            lambda: self.table.merge(change, self._ledger_rows(rows)),
+            lambda: self._stored_txids.add(change, rows.transactions),
+            lambda: change.append(self._heights, rows.blocks.select("height").distinct()),
+        )
 
-    def _take_in(self, offered: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
-        change = self.store.begin()
-        heights = offered.select("height").distinct()
-        unknown = heights.join(change.table(self._heights), "height", "left_anti")
-        if not unknown.isEmpty():
-            new_heights = change.append(self._heights, unknown)
-            self.table.merge(change, to_rows(offered.join(new_heights, "height", "left_semi")))
-            change.commit()
+    def _recompute_fetched_part(self, change: Change) -> None:
+        change.drop(self._fetched_part.name)
+        self._fetched_part.merge(change, self._increment_rows(self._fetched.read(change)))
 
     @abstractmethod
     def _ledger_rows(self, ledger: Ledger) -> DataFrame:
@@ -92,7 +172,10 @@ class AddressTotals(Summary):
 
 
 def _combine_outpoints(rows: DataFrame) -> DataFrame:
-    """An output and its spend delete each other. A spend that comes first waits for its output."""
+    """An output and its spend delete each other. A spend that comes first waits for its output.
+
+    Forgetting both is safe because a txid is taken in once, so the output cannot come again.
+    """
     return (
         rows.groupBy("txid", "vout")
         .agg(

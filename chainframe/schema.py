@@ -83,11 +83,12 @@ FOREIGN_KEYS = {
     "outputs": ("transaction_id", "transactions"),
 }
 
+_FETCH = "fetch_id bigint, fetched_at timestamp_ntz, height bigint, body string, error string"
+
 # The tables that feed the ledger or ask about it.
 FEED_SCHEMAS = {
-    "block_fetches": (
-        "fetch_id bigint, fetched_at timestamp_ntz, height bigint, body string, error string"
-    ),
+    "block_fetches": _FETCH,
+    "reorg_fetches": _FETCH,
     "node_polls": "poll_id bigint, polled_at timestamp_ntz, tip_height bigint, prune_height bigint",
     "chat_questions": (
         "question_id bigint, session_id bigint, asked_at timestamp_ntz, question string"

@@ -62,3 +62,8 @@ def concurrently(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for jobs of different kinds."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -6,13 +6,19 @@ from pyspark.sql import SparkSession
 
 from chainframe.ledger import Ledger
 from chainframe.schema import LEDGER_TABLES, ledger_columns, ledger_schema
-from chainframe.sources.store import Snapshot, Store
+from chainframe.sources.key_index import StoredLedger
+from chainframe.sources.store import Change, Snapshot, Store
 from chainframe.sources.tables import ledger_locations
 
 
 def stored_ledger(snapshot: Snapshot) -> Ledger:
     """The ledger as of one version of a store."""
-    return Ledger(snapshot.table)
+    return StoredLedger(snapshot)
+
+
+def count_rewrite(change: Change) -> None:
+    """Note that stored rows were changed or deleted, so that derived tables know they are stale."""
+    change.progress["rewrites"] = change.progress.get("rewrites", 0) + 1
 
 
 def create_ledger(store: Store) -> Snapshot:

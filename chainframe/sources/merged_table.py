@@ -16,15 +16,13 @@ class MergedTable:
     ``combine`` groups rows by the key and aggregates them into rows of the same columns. It
     must give the same result however rows are grouped into calls, as sums and maxima do.
 
-    A small table is rewritten by every merge. Rewriting a large one for each new block would
-    cost far more than the block, so its changes are kept beside it and applied on reading,
-    until they reach ``pending_share`` of its size. The bytes written thus stay proportional
-    to the changes.
+    Rewriting the table for each new block would cost far more than the block, so its changes are
+    kept beside it and applied on reading, until they reach ``pending_share`` of its size. The
+    bytes written thus stay proportional to the changes.
     """
 
     name: str
     combine: Callable[[DataFrame], DataFrame]
-    always_rewrite_bytes: int = 64 << 20
     pending_share: float = 0.25
 
     @classmethod
@@ -50,4 +48,4 @@ class MergedTable:
 
     def _rewrite_is_due(self, snapshot: Snapshot) -> bool:
         settled, *pending = snapshot.tables[self.name].parts.values()
-        return settled < self.always_rewrite_bytes or sum(pending) >= settled * self.pending_share
+        return sum(pending) >= settled * self.pending_share

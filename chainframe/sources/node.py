@@ -5,7 +5,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any, Protocol
@@ -19,8 +19,8 @@ from chainframe.schema import FEED_SCHEMAS
 class Node(Protocol):
     """What the sync needs from a node. ``block_document`` is sent to the executors."""
 
-    def tip_height(self) -> int:
-        """The height of the node's newest block."""
+    def tip_height(self) -> int | None:
+        """The height of the node's newest block, if it has any."""
 
     def prune_height(self) -> int:
         """The lowest height that the node still has."""
@@ -82,13 +82,14 @@ def fetch_blocks(
     connections: int = 8,
     attempts: int = 3,
     pause_seconds: float = 0.5,
+    leave_out: Container[int] = (),
 ) -> DataFrame:
     """Call ``fetch`` for each height from ``first`` to ``last``, giving ``block_fetches`` rows.
 
     Each of ``connections`` tasks walks its own run of heights, which bounds the load on the
     node. Network failures (``OSError``) get ``attempts`` tries with doubling pauses; whatever
     still fails becomes that row's ``error``. Every action on the result calls the node again,
-    so write it down once.
+    so write it down once. The heights in ``leave_out`` are not asked for.
     """
     # Counting up from the clock in microseconds keeps fetch ids rising from run to run.
     id_offset = time.time_ns() // 1_000 - first
@@ -106,6 +107,8 @@ def fetch_blocks(
         # A body can be megabytes, so each is handed on at once.
         for batch in batches:
             for height in batch["id"].to_pylist():
+                if height in leave_out:
+                    continue
                 body, error = outcome(height)
                 yield pa.record_batch(
                     {

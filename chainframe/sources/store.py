@@ -14,7 +14,9 @@ A store has one writer at a time; one that was overtaken fails at its commit.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,16 @@ class Table:
 
     schema: str
     parts: dict[str, int] = field(default_factory=dict)
+    # By folder, the files in it that no longer count.
+    dropped_files: dict[str, list[str]] = field(default_factory=dict)
+    # By folder, its layout if this is a ``KeyedTable``.
+    runs: dict[str, dict] = field(default_factory=dict)
+
+    def forget(self, *parts: str) -> None:
+        """Leave folders out of the table."""
+        for part in parts:
+            for listing in (self.parts, self.dropped_files, self.runs):
+                listing.pop(part, None)
 
 
 @dataclass
@@ -57,10 +69,24 @@ class Snapshot:
         return self._read(self.tables[name].schema, locations)
 
     def locations(self, name: str) -> list[str]:
-        """The folders that make up a table."""
+        """The folders, and single files, that make up a table."""
         if name not in self:
             raise LookupError(f"there is no table {name!r} at {self.store.location}")
-        return [self.store.path(part) for part in self.tables[name].parts]
+        return self._locations(self.tables[name], self.tables[name].parts)
+
+    def _locations(self, table: Table, parts: Iterable[str]) -> list[str]:
+        locations = []
+        for part in parts:
+            folder = self.store.path(part)
+            if dropped := {folder + file for file in table.dropped_files.get(part, ())}:
+                files = self._plain(self._read(table.schema, [part]).inputFiles())
+                locations += sorted(set(files) - dropped)
+            else:
+                locations.append(folder)
+        return locations
+
+    def _plain(self, urls: Iterable[str]) -> list[str]:
+        return [filesystem.qualified(self.store.spark, unquote(url)) for url in urls]
 
     def _read(self, schema: str, parts: list[str]) -> DataFrame:
         return self.store.spark.read.schema(schema).parquet(*map(self.store.path, parts))
@@ -71,17 +97,17 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Add rows to a table, whose first write fixes its schema. Returns the written rows."""
-        part = f"data/{name}/{uuid.uuid4().hex}"
+        part = self.new_part(name)
         # Ledgers are mostly hex digits, which Spark's default codec hardly compresses.
         filesystem.write_parquet(rows, self.store.path(part), compression="zstd", **parquet_options)
         schema = rows.schema.toDDL()
-        self._add_part(name, part, schema)
+        self.add_part(name, part, schema)
         return self._read(schema, [part])
 
     def replace(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Make ``rows``, which may read the table, its whole content. Returns the written rows."""
         if name in self:
-            self.tables[name].parts.clear()
+            self.tables[name] = Table(self.tables[name].schema)
         return self.append(name, rows, **parquet_options)
 
     def append_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -93,6 +119,27 @@ class Change(Snapshot):
         """Replace several tables side by side."""
         concurrently(self.store.spark, lambda item: self.replace(*item), tables.items())
 
+    def take_out_files(
+        self, name: str, affected: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame | None:
+        """Drop the files that hold rows which ``affected`` selects, to append them in a new form.
+
+        Returns all rows of those files, or ``None`` if there are none. Other files stay in place.
+        """
+        table = self.tables[name]
+        located = self.table(name).selectExpr("*", "_metadata.file_path AS _file")
+        holders = affected(located).select("_file").distinct().collect()
+        files = self._plain(file for (file,) in holders)
+        for part in list(table.parts):
+            folder = self.store.path(part)
+            if folder in files:
+                table.forget(part)
+            elif inside := [file[len(folder) :] for file in files if file.startswith(f"{folder}/")]:
+                table.dropped_files.setdefault(part, []).extend(inside)
+                if not self._locations(table, [part]):
+                    table.forget(part)
+        return self._read(table.schema, files) if files else None
+
     def create(self, name: str, schema: str) -> None:
         """Start a table without rows, in place of any of that name."""
         self.tables[name] = Table(schema)
@@ -104,7 +151,7 @@ class Change(Snapshot):
 
     def attach(self, name: str, location: str, schema: str) -> None:
         """Add Parquet data that lies elsewhere to a table, without copying or ever changing it."""
-        self._add_part(name, filesystem.qualified(self.store.spark, location), schema)
+        self.add_part(name, filesystem.qualified(self.store.spark, location), schema)
 
     def commit(self) -> Snapshot:
         """Publish all writes and the progress at once."""
@@ -119,7 +166,12 @@ class Change(Snapshot):
             raise ConcurrentChange(f"{self.store.location} changed during this job") from error
         return Snapshot(self.store, version, self.tables, self.progress)
 
-    def _add_part(self, name: str, part: str, schema: str) -> None:
+    def new_part(self, name: str) -> str:
+        """A fresh folder for a table, relative to the store."""
+        return f"data/{name}/{uuid.uuid4().hex}"
+
+    def add_part(self, name: str, part: str, schema: str) -> None:
+        """Count a written folder among a table's."""
         size = filesystem.size_in_bytes(self.store.spark, self.store.path(part))
         self.tables.setdefault(name, Table(schema)).parts[part] = size
 
@@ -127,9 +179,11 @@ class Change(Snapshot):
         # The first folder is the table as last rewritten, in an order that is worth keeping.
         table = self.tables[name]
         small = [part for part in list(table.parts)[1:] if table.parts[part] < SMALL_PART_BYTES]
-        if len(small) >= MAX_SMALL_PARTS:
-            files = 1 + sum(table.parts.pop(part) for part in small) // SMALL_PART_BYTES
-            self.append(name, self._read(table.schema, small).coalesce(files))
+        if len(small) >= MAX_SMALL_PARTS and not table.runs:
+            files = 1 + sum(table.parts[part] for part in small) // SMALL_PART_BYTES
+            rows = self._read(table.schema, self._locations(table, small))
+            table.forget(*small)
+            self.append(name, rows.coalesce(files))
 
 
 class Store:
@@ -174,13 +228,21 @@ class Store:
         return change.commit()
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the latest version does not use: replaced or never committed.
+        """The folders that the latest version does not use.
 
+        They are replaced or uncommitted data, and the stream checkpoints of earlier generations.
         An operator may delete them once no job that started earlier is still running.
         """
         latest = self.latest()
-        used = {location for name in latest.tables for location in latest.locations(name)}
-        return sorted(set(filesystem.glob(self.spark, self.path("data/*/*"))) - used)
+        used = {self.path(part) for table in latest.tables.values() for part in table.parts}
+        used.add(self.checkpoint_folder(latest))
+        patterns = (self.path(pattern) for pattern in ("data/*/*", "checkpoints/*"))
+        present = {folder for glob in patterns for folder in filesystem.glob(self.spark, glob)}
+        return sorted(present - used)
+
+    def checkpoint_folder(self, snapshot: Snapshot) -> str:
+        """Where the streams that write to this generation of the store keep their checkpoints."""
+        return self.path(f"checkpoints/{snapshot.progress.get('generation', 0)}")
 
     def path(self, part: str) -> str:
         """The full location of a folder; the store's own are kept relative so that it can move."""

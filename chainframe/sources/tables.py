@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainframe.ledger import Ledger
 from chainframe.schema import FEED_SCHEMAS, LEDGER_TABLES, ledger_schema
 from chainframe.session import allow_hot_key_splits
+from chainframe.sources.key_index import StoredLedger
 from chainframe.sources.store import Store
 
 
@@ -28,10 +29,16 @@ def ledger_locations(spark: SparkSession, data_dir: str) -> dict[str, list[str]]
     stored = Store(spark, data_dir).latest()
     if stored.version:
         return {table: stored.locations(table) for table in LEDGER_TABLES}
-    return {table: [f"{data_dir}/chain_{table}.parquet"] for table in LEDGER_TABLES}
+    return {table: [_location(data_dir, table)] for table in LEDGER_TABLES}
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """The four ledger tables of a data folder."""
-    locations = ledger_locations(spark, data_dir)
-    return Ledger(lambda table: spark.read.schema(ledger_schema(table)).parquet(*locations[table]))
+    stored = Store(spark, data_dir).latest()
+    if stored.version:
+        return StoredLedger(stored)
+    return Ledger(lambda t: spark.read.schema(ledger_schema(t)).parquet(_location(data_dir, t)))
+
+
+def _location(data_dir: str, table: str) -> str:
+    return f"{data_dir}/chain_{table}.parquet"

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainframe.operators.dedupe import first_per_key, unseen
-from chainframe.scratch import materialize, scratch_scope
+from chainframe.operators.dedupe import first_per_key
+from chainframe.scratch import materialize, materialize_counting, scratch_scope
+from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.store import Change, Snapshot, Store
 
 EVERY_FIVE_MINUTES = {"processingTime": "5 minutes"}
@@ -20,7 +21,6 @@ class StreamJob(ABC):
     name: str
     # The feeds that ``prepare`` takes, in order.
     feeds: tuple[str, ...] = ("block_fetches",)
-    output_mode = "append"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,18 +45,21 @@ class StreamJob(ABC):
                 self.update(change, materialize(batch, store.spark))
             change.commit()
 
-        generation = store.latest().progress.get("generation", 0)
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", store.path(f"checkpoints/{generation}/{self.name}"))
-            .trigger(**(trigger or EVERY_FIVE_MINUTES))
+            .writeStream.trigger(**(trigger or EVERY_FIVE_MINUTES))
+            .option("checkpointLocation", f"{store.checkpoint_folder(store.latest())}/{self.name}")
             .foreachBatch(commit_batch)
             .start()
         )
 
 
-def first_arrivals(change: Change, seen: str, batch: DataFrame, key: str, order: str) -> DataFrame:
-    """The first row under ``order`` of each key in the batch that the table ``seen`` lacks."""
-    fresh = unseen(batch, change.table(seen), key) if seen in change else batch
-    return first_per_key(fresh, [key], order)
+def first_arrivals(change: Change, seen: KeyedTable, batch: DataFrame, order: str) -> DataFrame:
+    """The first row under ``order`` of each key that ``seen`` lacks, written down and added to it.
+
+    Only the batch's own keys are looked up, so a batch costs about the same after any history.
+    """
+    firsts = first_per_key(seen.unseen(change, batch), [seen.key], order)
+    arrived, count = materialize_counting(firsts)
+    seen.add(change, arrived, count)
+    return arrived

@@ -5,9 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainframe.plans.ingest.append import QUARANTINE, parse_in_full, quarantine_rows
-from chainframe.plans.ingest.documents import SETTLES_HEIGHT
-from chainframe.plans.ingest.sync import advance, next_height, sync_from_node
+from chainframe.plans.ingest.append import parse_in_full
+from chainframe.plans.ingest.sync import next_height, sync_from_node, take_in
 from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.scratch import scratch_folder
 from chainframe.sources.ledger_store import stored_ledger
@@ -17,8 +16,6 @@ from chainframe.streaming.job import EVERY_FIVE_MINUTES, StreamJob
 
 log = logging.getLogger(__name__)
 
-WAITING_FETCHES = "waiting_fetches"
-
 
 class LedgerSync(StreamJob):
     """Appends blocks to an existing ledger store in height order, as the batch sync does.
@@ -36,17 +33,7 @@ class LedgerSync(StreamJob):
         return parse_in_full(fetches)
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        known = batch
-        if WAITING_FETCHES in change:
-            known = batch.unionByName(change.table(WAITING_FETCHES))
-        run, tables = advance(change, known, max(next_height(change), self.prune_height))
-        must_wait = f"{SETTLES_HEIGHT} AND height > {run.stopped_at}"
-        # While a gap stays open the backlog only grows, and is not rewritten.
-        if run.advanced:
-            change.drop(WAITING_FETCHES)
-        tables[WAITING_FETCHES] = (known if run.advanced else batch).where(must_wait)
-        tables[QUARANTINE] = quarantine_rows(change, batch)
-        change.append_all(tables)
+        take_in(change, batch, max(next_height(change), self.prune_height))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return block_contents(stored_ledger(snapshot))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from chainframe.functions.times import microseconds_between
+from chainframe.scratch import materialize_counting
+from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.merged_table import MergedTable
 from chainframe.sources.store import Change, Snapshot
 from chainframe.streaming.job import StreamJob, first_arrivals
@@ -17,8 +19,15 @@ class QuestionReplies(StreamJob):
 
     name = "question_replies"
     feeds = ("chat_questions", "model_replies")
-    questions = "question_replies_questions"
-    replies = "question_replies_replies"
+    questions = KeyedTable(
+        "question_replies_questions", "question_id", "question_id bigint, asked_at timestamp_ntz"
+    )
+    # The replies whose question has not arrived yet.
+    waiting = KeyedTable(
+        "question_replies_waiting",
+        "question_id",
+        "question_id bigint, reply_id bigint, replied_at timestamp_ntz, outcome string",
+    )
     outcomes = MergedTable.of_aggregates(name, "question_id", earliest="min")
 
     def __init__(self, within_minutes: int = 10):
@@ -32,18 +41,23 @@ class QuestionReplies(StreamJob):
 
     def update(self, change: Change, batch: DataFrame) -> None:
         asked = batch.where("reply_id IS NULL").select("question_id", "asked_at")
-        asked = first_arrivals(change, self.questions, asked, "question_id", "asked_at")
-        replied = batch.where("reply_id IS NOT NULL").drop("asked_at").distinct()
-        new = change.append_all({self.questions: asked, self.replies: replied})
+        asked = first_arrivals(change, self.questions, asked, "asked_at")
+        replied = batch.where("reply_id IS NOT NULL").drop("asked_at")
+        known = self.questions.matching(change, replied).selectExpr("*", "true AS is_asked")
+        replied, early = materialize_counting(
+            replied.distinct().join(known, "question_id", "left"), "is_asked IS NULL"
+        )
+        awaited, count = materialize_counting(self.waiting.matching(change, asked))
+        self.waiting.remove(change, awaited, count)
+        self.waiting.add(change, replied.where("is_asked IS NULL"), early)
 
-        pairs = new[self.questions].join(change.table(self.replies), "question_id")
-        pairs = pairs.union(change.table(self.questions).join(new[self.replies], "question_id"))
+        pairs = awaited.join(asked, "question_id").union(replied.where("is_asked").drop("is_asked"))
         in_time = (
             pairs.selectExpr("*", f"{microseconds_between('asked_at', 'replied_at')} AS latency_us")
             .where(f"latency_us BETWEEN 0 AND {self.within_us}")
             .selectExpr("question_id", "struct(latency_us, reply_id, outcome) AS earliest")
         )
-        unanswered = new[self.questions].selectExpr("question_id", "NULL")
+        unanswered = asked.selectExpr("question_id", "NULL")
         self.outcomes.merge(change, in_time.union(unanswered))
 
     def result(self, snapshot: Snapshot) -> DataFrame:

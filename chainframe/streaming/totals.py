@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr, window
 from chainframe.functions.amounts import list_sum
 from chainframe.functions.times import hour_start, timestamp_text, utc_text
 from chainframe.plans.ingest.documents import IS_PRUNED_ERROR, IS_VALID, parse_fetches
-from chainframe.scratch import materialize
+from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.merged_table import MergedTable
 from chainframe.sources.store import Change, Snapshot
 from chainframe.streaming.job import StreamJob, first_arrivals
@@ -16,7 +16,7 @@ class HourlyVolume(StreamJob):
     """Blocks, transactions, fees and volume per hour of block time; each height counts once."""
 
     name = "hourly_volume"
-    counted = "hourly_volume_blocks"
+    counted = KeyedTable("hourly_volume_heights", "height", "height bigint")
     hours = MergedTable.of_aggregates(
         name, "hour_start", block_count="sum", tx_count="sum", fee_sum="sum", value_sum="sum"
     )
@@ -34,8 +34,8 @@ class HourlyVolume(StreamJob):
         )
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        blocks = first_arrivals(change, self.counted, batch, "height", "fetch_id")
-        self.hours.merge(change, change.append(self.counted, blocks).drop("fetch_id", "height"))
+        blocks = first_arrivals(change, self.counted, batch, "fetch_id")
+        self.hours.merge(change, blocks.drop("fetch_id", "height"))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return self.hours.read(snapshot)
@@ -45,7 +45,7 @@ class AddressReuse(StreamJob):
     """The addresses that are paid at more than one height; each height counts once."""
 
     name = "address_reuse"
-    counted = "address_reuse_heights"
+    counted = KeyedTable("address_reuse_heights", "height", "height bigint")
     # A height is taken in whole and only once, so counts of distinct heights simply add up.
     addresses = MergedTable.of_aggregates(
         name,
@@ -63,8 +63,7 @@ class AddressReuse(StreamJob):
         return blocks.selectExpr("fetch_id", "height", all_payments)
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        blocks = materialize(first_arrivals(change, self.counted, batch, "height", "fetch_id"))
-        change.append(self.counted, blocks.select("height"))
+        blocks = first_arrivals(change, self.counted, batch, "fetch_id")
         paid = (
             blocks.selectExpr("height", "inline(payments)")
             .where("address IS NOT NULL")
@@ -84,17 +83,12 @@ class AddressReuse(StreamJob):
 
 
 class FetchHealth(StreamJob):
-    """Attempts, pruned answers and failures in a sliding window over the time of fetching.
-
-    There is about one fetch per block, so unlike the other jobs this one can afford to remember
-    everything in Spark's own state store.
-    """
+    """Attempts, pruned answers and failures in a sliding window over the time of fetching."""
 
     name = "fetch_health"
-    output_mode = "update"
-    # Each batch brings the new totals of the windows it touched, and totals only ever grow.
+    counted = KeyedTable("fetch_health_ids", "fetch_id", "fetch_id bigint")
     windows = MergedTable.of_aggregates(
-        name, "window_start", attempts="max", pruned="max", failed="max", highest_height="max"
+        name, "window_start", attempts="sum", pruned="sum", failed="sum", highest_height="max"
     )
 
     def __init__(self, length: str = "1 hour", slide: str = "15 minutes"):
@@ -102,9 +96,11 @@ class FetchHealth(StreamJob):
         self.slide = slide
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        return (
-            fetches.drop("body")
-            .dropDuplicates(["fetch_id"])
+        return fetches.drop("body")
+
+    def update(self, change: Change, batch: DataFrame) -> None:
+        counts = (
+            first_arrivals(change, self.counted, batch, "fetched_at")
             .groupBy(window("fetched_at", self.length, self.slide))
             .agg(
                 expr("count(*) AS attempts"),
@@ -114,9 +110,7 @@ class FetchHealth(StreamJob):
             )
             .selectExpr(f"{timestamp_text('window.start')} AS window_start", "* EXCEPT (window)")
         )
-
-    def update(self, change: Change, batch: DataFrame) -> None:
-        self.windows.merge(change, batch)
+        self.windows.merge(change, counts)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return self.windows.read(snapshot)

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from chainframe.ledger import IS_COINBASE
 from chainframe.operators.dedupe import first_per_key
-from chainframe.operators.joins import lookup, semi_join
+from chainframe.operators.joins import lookup
 from chainframe.plans.analytics.addresses import current_labels
 from chainframe.plans.analytics.reports import HIGH_VALUE
-from chainframe.plans.ingest.documents import parse_fetches
+from chainframe.plans.ingest.documents import LIST_TYPES, parse_fetches
 from chainframe.plans.ingest.flatten import item_rows, transaction_rows
-from chainframe.scratch import materialize
+from chainframe.scratch import materialize, materialize_counting
+from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.store import Change, Snapshot
 from chainframe.streaming.job import StreamJob, first_arrivals
 
@@ -22,14 +23,15 @@ def _arriving_transactions(fetches: DataFrame, *lists: str) -> DataFrame:
     return transaction_rows(parsed, *lists, keep=("fetch_id",))
 
 
-def _new_transactions(change: Change, seen: str, batch: DataFrame) -> DataFrame:
-    return first_arrivals(change, seen, batch, "txid", "fetch_id, position").drop("position")
+def _new_transactions(change: Change, seen: KeyedTable, batch: DataFrame) -> DataFrame:
+    return first_arrivals(change, seen, batch, "fetch_id, position").drop("position")
 
 
 class LargeTransferAlerts(StreamJob):
     """One alert for each transaction that has many inputs and outputs and moves a high value."""
 
     name = "large_transfer_alerts"
+    seen = KeyedTable("large_transfer_alerts_txids", "txid", "txid string")
 
     def __init__(self, min_inputs: int = 3, min_outputs: int = 3, total_above: int = HIGH_VALUE):
         self.is_large = (
@@ -44,7 +46,7 @@ class LargeTransferAlerts(StreamJob):
         )
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        change.append(self.name, _new_transactions(change, self.name, batch))
+        change.append(self.name, _new_transactions(change, self.seen, batch))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.table(self.name)
@@ -54,7 +56,7 @@ class LabelledPayments(StreamJob):
     """Each arriving output that pays an address whose owner a static table of labels names."""
 
     name = "labelled_payments"
-    seen = "labelled_payments_txids"
+    seen = KeyedTable("labelled_payments_txids", "txid", "txid string")
 
     def __init__(self, labels: DataFrame):
         self.owners = materialize(current_labels(labels).select("address", "owner_kind"))
@@ -64,13 +66,13 @@ class LabelledPayments(StreamJob):
         return transactions.selectExpr("txid", "fetch_id", "position", "height", "payments")
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        transactions = materialize(_new_transactions(change, self.seen, batch))
+        transactions = _new_transactions(change, self.seen, batch)
         payments = (
             item_rows(transactions, "payments", "txid", "height")
             .join(self.owners, "address")
             .selectExpr("txid", "position", "height", "address", "owner_kind", "value")
         )
-        change.append_all({self.seen: transactions.select("txid"), self.name: payments})
+        change.append(self.name, payments)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.table(self.name)
@@ -79,13 +81,21 @@ class LabelledPayments(StreamJob):
 class SpendMatches(StreamJob):
     """Each input with the output that it spends, reported when the later of the two arrives.
 
-    The job remembers the outputs of all transactions, and the inputs that found none on arrival.
-    A txid arrives only once, so a waiting input cannot match twice.
+    The job remembers the outputs of all transactions. An input waits only until the transaction
+    that it names arrives, which happens once, so it cannot match twice.
     """
 
     name = "spend_matches"
-    seen = "spend_matches_transactions"
-    waiting = "spend_matches_waiting"
+    seen = KeyedTable(
+        "spend_matches_transactions",
+        "txid",
+        f"txid string, height bigint, payments {LIST_TYPES['payments']}",
+    )
+    waiting = KeyedTable(
+        "spend_matches_waiting",
+        "previous_txid",
+        "txid string, height bigint, position bigint, previous_txid string, previous_vout bigint",
+    )
     _outpoint = ["previous_txid", "previous_vout"]
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
@@ -94,23 +104,21 @@ class SpendMatches(StreamJob):
         )
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        arrived = materialize(_new_transactions(change, self.seen, batch))
-        change.append(self.seen, arrived.selectExpr("txid", "height", "payments"))
-
+        arrived = _new_transactions(change, self.seen, batch)
         inputs = item_rows(arrived, "spends", "txid", "height").where(f"NOT {IS_COINBASE}")
-        named_txids = inputs.selectExpr("previous_txid AS txid")
-        named = semi_join(change.table(self.seen), named_txids, "txid")
-        tried = materialize(lookup(inputs, self._outputs(named), self._outpoint))
-
-        matched = tried.where("value IS NOT NULL")
-        if self.waiting in change:
-            waiting, made = change.table(self.waiting), self._outputs(arrived)
-            matched = matched.unionByName(lookup(waiting, made, self._outpoint, "inner"))
-        matches = matched.selectExpr(
+        named = materialize(self.seen.matching(change, inputs.selectExpr("previous_txid AS txid")))
+        woken = self.waiting.matching(change, arrived.selectExpr("txid AS previous_txid"))
+        woken, count = materialize_counting(woken)
+
+        at_once = lookup(inputs, self._outputs(named), self._outpoint, "inner")
+        at_last = lookup(woken, self._outputs(arrived), self._outpoint, "inner")
+        matches = at_once.unionByName(at_last).selectExpr(
             "txid", "position", *self._outpoint, "value", "height - made_at AS blocks_held"
         )
-        unmatched = tried.where("value IS NULL").selectExpr(*inputs.columns)
-        change.append_all({self.name: matches, self.waiting: unmatched})
+        change.append(self.name, matches)
+        self.waiting.remove(change, woken, count)
+        known = named.selectExpr("txid AS previous_txid")
+        self.waiting.add(change, lookup(inputs, known, ["previous_txid"], "left_anti"))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.table(self.name)

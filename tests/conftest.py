@@ -53,15 +53,21 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+def _data_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough rows for sketches to overflow and for accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

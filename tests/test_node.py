@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from chainframe.plans.ingest import sync
 from chainframe.plans.ingest.documents import PRUNED_MESSAGE
 from chainframe.plans.ingest.sync import SyncRun, sync_from_node
 from chainframe.sources.node import NodeError, RpcNode, fetch_blocks
@@ -63,6 +64,36 @@ def test_a_sync_from_a_node_commits_in_steps_and_resumes(store):
     assert stored_heights(store) == [0, 2, 3, 4]
 
 
+def test_a_good_block_above_a_failure_is_not_fetched_again(store):
+    sync_from_node(store, node_with(block(0), TIMED_OUT, block(2), PRUNED, block(4)))
+    assert sync_from_node(store, node_with(TIMED_OUT, block(1), TIMED_OUT)) == SyncRun(1, 3)
+    assert sync_from_node(store, node_with(*[TIMED_OUT] * 5)) == SyncRun(3, 5)
+    assert stored_heights(store) == [0, 1, 2, 4]
+    assert rows_of(store.latest().table("quarantine"), "height") == [(1,), (3,)]
+
+
+def test_an_unreadable_prune_height_counts_as_zero(store):
+    def failing():
+        raise NodeError("no such method")
+
+    node = node_with(block(0))
+    node.prune_height = failing
+    assert sync_from_node(store, node) == SyncRun(0, 1)
+
+
+def test_parsing_is_not_limited_to_the_connections(store, monkeypatch):
+    widths, parse = [], sync.parse_in_full
+
+    def measuring(fetches):
+        widths.append(fetches.rdd.getNumPartitions())
+        return parse(fetches)
+
+    monkeypatch.setattr(sync, "parse_in_full", measuring)
+    monkeypatch.setattr(sync, "_MOST_BODY_BYTES_PER_TASK", 1_000)
+    sync_from_node(store, node_with(*map(block, range(12))), connections=1)
+    assert widths[0] > 3 and stored_heights(store) == list(range(12))
+
+
 def test_following_outlives_an_unreachable_node(store, caplog):
     def unreachable():
         raise ConnectionRefusedError("refused")

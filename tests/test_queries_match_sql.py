@@ -3,6 +3,7 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chainframe.catalog import QUERIES
 from tests.comparison import assert_matches_sql, plan_of
@@ -30,11 +31,25 @@ def statement_for(name):
     return getattr(module, "SPENDING_BY_HEIGHT" if name == "adhoc_sql" else name.upper())
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
+    earlier_plans = request.getfixturevalue("written_plans") if data == "messy_dir" else []
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
+    plan = "".join([*earlier_plans, plan_of(result)])
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, statement_for(name), data_dir, JSON_COLUMNS.get(name))

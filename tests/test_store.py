@@ -1,5 +1,4 @@
 import shutil
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -61,6 +60,19 @@ def test_small_appends_are_gathered(spark, store, monkeypatch):
     assert ids(store.latest()) == list(range(7))
 
 
+def test_taking_out_a_file_leaves_its_neighbours_in_place(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a store"))
+    before = store.write("numbers", spark.range(9, numPartitions=3)).table("numbers").inputFiles()
+    change = store.begin()
+    assert change.take_out_files("numbers", lambda rows: rows.where("id > 99")) is None
+    taken = change.take_out_files("numbers", lambda rows: rows.where("id = 4"))
+    change.append("numbers", taken.where("id <> 4"))
+    change.commit()
+    assert ids(store.latest()) == [0, 1, 2, 3, 5, 6, 7, 8]
+    assert len(set(before) & set(store.latest().table("numbers").inputFiles())) == 2
+    assert store.unused_folders() == []
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     store.write("numbers", spark.range(2))
     copy = Store(spark, shutil.copytree(tmp_path / "store", tmp_path / "a copy")).latest()
@@ -72,20 +84,19 @@ def test_creating_anew_drops_tables_and_progress_but_spares_attached_data(spark,
     attach_ledger(store, messy_dir)
     change = store.begin()
     change.append("quarantine", spark.range(1))
-    change.progress["last_sync"] = {"stopped_at": 9}
+    change.progress["next_height"] = 9
     change.commit()
     assert read_ledger(spark, store.location).blocks.count() > 0
 
     created = create_ledger(store)
     assert sorted(created.tables) == ["blocks", "inputs", "outputs", "transactions"]
-    assert "last_sync" not in created.progress
+    assert "next_height" not in created.progress
     assert read_ledger(spark, store.location).blocks.count() == 0
     assert read_ledger(spark, messy_dir).blocks.count() > 0
 
 
-def test_a_large_merged_table_is_rewritten_only_when_enough_has_changed(spark, store):
-    sums = MergedTable.of_aggregates("sums", "id", total="sum")
-    table = replace(sums, always_rewrite_bytes=0)
+def test_a_merged_table_is_rewritten_only_when_enough_has_changed(spark, store):
+    table = MergedTable.of_aggregates("sums", "id", total="sum")
     folders = []
     for keys in (20_000, 1, 2, 20_000, 1):
         change = store.begin()

@@ -5,11 +5,12 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from chainframe.plans.ingest.sync import WAITING_FETCHES
 from chainframe.scratch import materialize
 from chainframe.sources.ledger_store import attach_ledger, create_ledger
 from chainframe.sources.tables import read_feed, stream_feed
 from chainframe.streaming.job import UNTIL_CAUGHT_UP
-from chainframe.streaming.ledger_sync import WAITING_FETCHES, LedgerSync
+from chainframe.streaming.ledger_sync import LedgerSync
 from chainframe.streaming.replies import QuestionReplies
 from chainframe.streaming.totals import AddressReuse, FetchHealth, HourlyVolume
 from chainframe.streaming.transactions import LabelledPayments, LargeTransferAlerts, SpendMatches
@@ -57,14 +58,17 @@ def test_a_store_created_anew_reads_its_stream_from_the_start(store, deliver):
     create_ledger(store)
     deliver(LedgerSync(), block(1))
     assert stored_heights(store) == [0, 1]
+    assert sum("/checkpoints/" in folder for folder in store.unused_folders()) == 1
 
 
 def test_a_spend_is_matched_when_its_output_arrives_later(deliver):
     job = SpendMatches()
     early = deliver(job, block(9, transaction("spender", [("maker", 1)])))
     assert rows_of(job.result(early)) == []
+    assert rows_of(job.waiting.read(early), "txid") == [("spender",)]
     late = deliver(job, block(4, transaction("maker", pays=[(1, "A"), (2, "B")])))
     assert rows_of(job.result(late)) == [("spender", 0, "maker", 1, 200_000_000, 5)]
+    assert job.waiting.read(late).isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,14 @@ import pytest
 
 from chainframe.plans.audits.rows import orphans, repeated_ids
 from chainframe.plans.ingest.queries import sync_new_blocks
-from chainframe.plans.ingest.sync import SyncRun, load_files, next_height, sync, sync_from_folder
+from chainframe.plans.ingest.sync import (
+    SyncRun,
+    load,
+    load_files,
+    next_height,
+    sync,
+    sync_from_folder,
+)
 from chainframe.plans.upkeep.inspection import block_contents
 from chainframe.schema import LEDGER_TABLES, ledger_columns
 from chainframe.sources.ledger_store import attach_ledger, scratch_ledger_store, stored_ledger
@@ -48,6 +55,38 @@ def test_pruned_heights_are_skipped_and_a_failure_holds_back_the_rest(store):
     assert rows_of(quarantine, "height", "reason") == [(2, "pruned"), (4, "fetch_error")]
 
 
+def test_a_run_that_settles_nothing_leaves_the_progress_alone(store):
+    run(store, [block(0), block(1)], tip=1)
+    assert not run(store, [(100, TIMED_OUT)], tip=100, prune=100, first_id=10).advanced
+    assert run(store, [block(2), block(3)], tip=3, first_id=20) == SyncRun(2, 4)
+    assert rows_of(store.latest().table("sync_runs").drop("version")) == [
+        (0, 2, "caught_up"),
+        (2, 4, "caught_up"),
+        (100, 100, "unsettled"),
+    ]
+
+
+def test_a_repeated_hash_ends_a_sync_and_is_left_out_of_a_load(store):
+    twin = block(1, hash="block-0")
+    for first_height in (0, 1):
+        stopped = run(store, [block(0), twin, block(2)], tip=2)
+        assert (stopped, stopped.reason) == (SyncRun(first_height, 1), "repeated_hash")
+    assert [len(rows) for rows in ledger_rows(store).values()] == [1, 1, 1, 1]
+
+    rows = fetches(twin, block(2), block(3, hash="block-2"))
+    load(store, frame(store.spark, "block_fetches", rows))
+    assert stored_heights(store) == [0, 2]
+
+
+def test_a_later_run_does_not_read_the_stored_rows(store, monkeypatch):
+    run(store, [block(0, transaction("old"))], tip=0)
+    opened, table = [], Change.table
+    monkeypatch.setattr(Change, "table", lambda own, name: opened.append(name) or table(own, name))
+    run(store, [block(1, transaction("old"), transaction("new"))], tip=1)
+    assert not set(opened) & set(LEDGER_TABLES)
+    assert rows_of(store.latest().table("transactions"), "txid") == [("new",), ("old",)]
+
+
 def test_without_a_tip_nothing_happens(store):
     assert not run(store, [block(0)], tip=None).advanced
     assert stored_heights(store) == []

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import duckdb
 import pytest
 
+from chainframe import Store
 from chainframe.plans.audits.queries import merkle_root_check
 from chainframe.plans.audits.rows import orphans
 from chainframe.plans.ingest.flatten import new_transactions
@@ -11,15 +12,22 @@ from chainframe.plans.ingest.sync import sync
 from chainframe.plans.upkeep import inspection, layout, repairs
 from chainframe.plans.upkeep.queries import cluster_store
 from chainframe.plans.upkeep.summaries import AddressTotals, UnspentOutputs
-from chainframe.sources.ledger_store import attach_ledger, stored_ledger
+from chainframe.sources import filesystem
+from chainframe.sources.key_index import SEARCH_KEYS, UNIQUE_KEYS, make_searchable
+from chainframe.sources.ledger_store import attach_ledger, scratch_ledger_store, stored_ledger
 from chainframe.sources.tables import read_ledger
 from tests.brute_force import merkle_root
 from tests.builders import block, fetches, frame, transaction, write_data_folder
 from tests.comparison import duckdb_over, ledger_rows, rows_of, stored_heights
+from tests.messy import TOP_HEIGHT
 
 BTC = 100_000_000
 
 
+def folders(store):
+    return filesystem.glob(store.spark, store.path("data/*/*"))
+
+
 def test_clustering_keeps_every_row_in_files_that_do_not_overlap(store, messy_dir):
     attach_ledger(store, messy_dir)
     before = ledger_rows(store)
@@ -71,7 +79,9 @@ def test_a_repair_changes_one_column_once(store, messy_dir, repair, table, colum
     after = store.latest().table(table)
     assert after.columns == before.columns
     assert rows_of(after.drop(column)) == rows_of(before.drop(column))
+    written = folders(store)
     assert not any(row[-1] for row in repair(store).collect())
+    assert folders(store) == written
 
 
 def test_removing_rivals_leaves_one_block_per_height_and_no_new_orphans(store, messy_dir):
@@ -84,7 +94,30 @@ def test_removing_rivals_leaves_one_block_per_height_and_no_new_orphans(store, m
     for table in ("transactions", "inputs", "outputs"):
         gone = before.table(table).count() - after.table(table).count()
         assert gone == sum(row[f"deleted_{table}"] for row in deleted) > 0
+    written = folders(store)
     assert repairs.remove_rival_blocks(store).isEmpty()
+    assert folders(store) == written
+
+
+def test_repairs_spare_sound_files_and_keep_indexes_and_summaries_right(spark, store, messy_dir):
+    attach_ledger(store, messy_dir)
+    make_searchable(store)
+    sync(store, frame(spark, "block_fetches", fetches(block(TOP_HEIGHT + 1))), TOP_HEIGHT + 1)
+    synced_outputs = store.latest().locations("outputs")[-1]
+    totals = AddressTotals(Store.scratch(spark))
+    totals.catch_up(read_ledger(spark, store.location))
+    for repair in (repairs.repair_addresses, repairs.remove_rival_blocks):
+        stale = rows_of(totals.read())
+        repair(store)
+        rebuilt = AddressTotals(Store.scratch(spark))
+        for summary in (totals, rebuilt):
+            summary.catch_up(read_ledger(spark, store.location))
+        assert rows_of(totals.read()) == rows_of(rebuilt.read()) != stale
+    assert synced_outputs in store.latest().locations("outputs")
+
+    reindexed = make_searchable(scratch_ledger_store(spark, store.location))
+    for index in (UNIQUE_KEYS, SEARCH_KEYS):
+        assert rows_of(index.read(store.latest())) == rows_of(index.read(reindexed))
 
 
 @pytest.mark.parametrize(
@@ -116,6 +149,33 @@ def test_summaries_do_not_depend_on_how_increments_come(spark, store, kind, expe
     assert rows_of(summary.read()) == expected
 
 
+@pytest.mark.parametrize(
+    "kind, expected",
+    [
+        (AddressTotals, [("A", 1, BTC, BTC), ("B", 1, 2 * BTC, 2 * BTC)]),
+        (UnspentOutputs, [("spend", 0, 2 * BTC, "B")]),
+    ],
+)
+@pytest.mark.parametrize("order", [(1, 2, 3, 1), (3, 2, 1), (2, 3, "synced")])
+def test_a_txid_counts_once_over_separate_increments(spark, store, kind, expected, order):
+    blocks = [
+        block(0, tx=[]),
+        block(1, transaction("twice", pays=[(1, "A")])),
+        block(2, transaction("spend", [("twice", 0)], [(2, "B")])),
+        block(3, transaction("twice", [("spend", 0)], [(7, "A"), (1, "C")])),
+    ]
+    rows, summary = frame(spark, "block_fetches", fetches(*blocks)), kind(Store.scratch(spark))
+    sync(store, rows, tip_height=0)
+    summary.build(read_ledger(spark, store.location))
+    for step in order:
+        if step == "synced":
+            sync(store, rows, tip_height=1)
+            summary.catch_up(read_ledger(spark, store.location))
+        else:
+            summary.merge_fetches(rows.where(f"height = {step}"))
+    assert rows_of(summary.read()) == expected
+
+
 def test_merkle_roots_match_a_plain_computation(spark, sample_dir):
     ledger, leaves = read_ledger(spark, sample_dir), defaultdict(list)
     for _, block_id, txid in rows_of(ledger.transactions, "id", "block_id", "txid"):
