@@ -25,6 +25,7 @@ from chainframe.llm.words import ALPHANUMERIC, Words, gram_hashes, portions
 # The filter has one 64-bit cell per seed, and between 2^10 and 2^22 cells.
 _FEWEST_CELL_BITS, _MOST_CELL_BITS = 10, 22
 _PROBE_SHIFTS = (0, 6, 12, 18)
+_SEEDS_PER_BATCH = 20_000
 
 
 @dataclass(frozen=True)
@@ -119,37 +120,42 @@ def decontaminate(
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
     """Each seed with its text's ids, its position and the hashes of the words around it."""
     ids = [name for name in texts.columns if name != "text"]
-    around = np.arange(-seeds.window, seeds.window)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
             words = Words(rows["text"], ALPHANUMERIC)
             hashes = words.hashes()
-            # Zero is kept for the places before and after a text.
-            short_hashes = hashes.astype(np.uint32) | np.uint32(1)
             for number, mask in enumerate(seeds.masks):
                 hashed = gram_hashes(hashes, _offsets(mask), seed=number)
-                first = _passing(hashed, wanted.value) if wanted else np.arange(len(hashed))
-                text = np.searchsorted(words.bounds, first, side="right") - 1
-                fits = first + len(mask) <= words.bounds[text + 1]
-                first, text = first[fits], text[fits]
-                places = first[:, None] + around
-                start, end = words.bounds[text, None], words.bounds[text + 1, None]
-                context = short_hashes.take(places, mode="clip")
-                context[(places < start) | (places >= end)] = 0
-                yield pa.record_batch(
-                    {
-                        **{name: rows[name].take(text) for name in ids},
-                        "seed": hashed[first].view(np.int64),
-                        "position": first - words.bounds[text],
-                        "context": pack(context.ravel(), np.full(len(first), len(around))),
-                    }
-                )
+                found = _passing(hashed, wanted.value) if wanted else np.arange(len(hashed))
+                for first in np.array_split(found, len(found) // _SEEDS_PER_BATCH + 1):
+                    text = np.searchsorted(words.bounds, first, side="right") - 1
+                    fits = first + len(mask) <= words.bounds[text + 1]
+                    first, text = first[fits], text[fits]
+                    start, end = words.bounds[text], words.bounds[text + 1]
+                    yield pa.record_batch(
+                        {
+                            **{name: rows[name].take(text) for name in ids},
+                            "seed": hashed[first].view(np.int64),
+                            "position": first - start,
+                            "context": _contexts(hashes, first, start, end, seeds.window),
+                        }
+                    )
 
     columns = [f"{name} long" for name in [*ids, "seed", "position"]]
     return texts.mapInArrow(emit, ", ".join([*columns, "context binary"]))
 
 
+def _contexts(
+    hashes: np.ndarray, middle: np.ndarray, start: np.ndarray, end: np.ndarray, reach: int
+) -> pa.Array:
+    """Short hashes of the words around each ``middle``, with zeros outside ``start`` to ``end``."""
+    places = middle[:, None] + np.arange(-reach, reach)
+    context = hashes.take(places, mode="clip").astype(np.uint32) | np.uint32(1)
+    context[(places < start[:, None]) | (places >= end[:, None])] = 0
+    return pack(context.ravel(), np.full(len(middle), 2 * reach))
+
+
 def _bit_filter(seed_rows: DataFrame, count: int) -> Broadcast:
     """A Bloom filter in which a seed's high bits pick a cell and its low bits four of its bits."""
     cell_bits = min(max(count.bit_length(), _FEWEST_CELL_BITS), _MOST_CELL_BITS)

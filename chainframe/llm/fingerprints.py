@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # A sample is kept as four hexadecimal digits, so two different ones agree once in 65,536 times.
 _DIGITS = 4
 _DRAWS = 1 << 16
+# The columns of a term's row besides its keys and samples.
+_FURTHER_FIELDS = 4
 
 
 def fingerprints(
@@ -28,8 +30,14 @@ def fingerprints(
     Texts with the same words in any order have the same fingerprint. All null and blank texts
     share one, which resembles no other. Null keys are kept, and other columns are ignored. Only
     the samples are shuffled, and not even they if the rows are partitioned by a key.
+
+    Spark generates code for about ninety samples at most. For more, concatenate the fingerprints of
+    several seeds.
     """
     spark = documents.sparkSession
+    most = int(spark.conf.get("spark.sql.codegen.maxFields")) - len(keys) - _FURTHER_FIELDS
+    if not 0 < samples <= most:
+        raise ValueError(f"samples must lie between 1 and {most}")
     own = [f"key{number}" for number in range(len(keys))]
     split = r"array_remove(split(lower(coalesce(text, '')), '\\s+'), '')"
     # Counting runs in each text's sorted hashes spares an aggregation by text and word.

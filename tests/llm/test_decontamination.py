@@ -89,3 +89,9 @@ def test_odd_rows(spark):
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("1111111",))
+
+
+def test_a_long_text_that_repeats_an_item_gives_every_overlap(spark):
+    item = " ".join(ITEM)
+    found = benchmark_overlaps(frame(spark, [(1, f"{item} " * 2_000)]), benchmark(spark, item))
+    assert rows_of(found, "first_word", "n_words") == [(30 * n, 30) for n in range(2_000)]

@@ -48,3 +48,9 @@ def test_odd_rows(spark):
     by_id = dict(result)
     assert by_id[1] == by_id[2] == by_id[3] != by_id[5] == by_id[6]
     assert by_id[7] == by_id[8] and by_id[22] != by_id[23]
+
+
+def test_too_many_samples_for_generated_code_are_refused(spark):
+    with pytest.raises(ValueError, match="samples"):
+        fingerprints(frame(spark, []), samples=128)
+    assert fingerprints(frame(spark, []), samples=8).isEmpty()
