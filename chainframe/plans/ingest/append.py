@@ -5,13 +5,12 @@ into a staged table. Which block and which transaction stays, and under what id,
 its narrow columns. Inputs and outputs then meet their ids in a single join each.
 """
 
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from chainframe.ledger import Ledger
-from chainframe.operators.joins import lookup
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches, rejected
 from chainframe.plans.ingest.flatten import HEADER_COLUMNS, item_rows
 from chainframe.plans.ingest.numbering import Numbering, number_rows, reserved_ids
@@ -49,6 +48,23 @@ def quarantine_rows(change: Change, staged: DataFrame) -> DataFrame:
     return rows.selectExpr("*", identity).join(known, "identity", "left_anti").drop("identity")
 
 
+@dataclass
+class Additions:
+    """Rows to append, by table, and how many of them each ledger table gets."""
+
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+
+    def write(self, change: Change, staged: DataFrame) -> None:
+        """Append the rows, index them and quarantine the invalid fetches, all side by side."""
+        tables = {**self.tables, QUARANTINE: quarantine_rows(change, staged)}
+        side_by_side(
+            change.store.spark,
+            lambda: change.append_all(tables),
+            lambda: index_rows(change, Ledger.of(**tables), self.sizes),
+        )
+
+
 class Candidates:
     """Staged blocks, one per height, held against the hashes and txids that a store has.
 
@@ -68,16 +84,16 @@ class Candidates:
         self._stored_txids, self.first_repeat = side_by_side(
             spark,
             lambda: materialize(self._stored(txids, "txid")),
-            lambda: self._repeats().selectExpr("min(height)").first()[0],
+            lambda: self._claims_to_a_hash(place=2).selectExpr("min(height)").first()[0],
         )
 
     def without_repeats(self) -> DataFrame:
         """The blocks whose hash is new."""
         if self.first_repeat is None:
             return self.blocks
-        return materialize(self.blocks.join(self._repeats(), "height", "left_anti"))
+        return materialize(self.blocks.join(self._claims_to_a_hash(place=1), "height", "left_semi"))
 
-    def ledger_rows(self, staged: DataFrame, blocks: DataFrame) -> dict[str, DataFrame]:
+    def additions(self, staged: DataFrame, blocks: DataFrame) -> Additions:
         """The rows that some of the blocks add to each table; ``staged`` has their scripts.
 
         Their ids are reserved in the change's progress. A transaction whose txid is stored, or
@@ -95,29 +111,21 @@ class Candidates:
             "outputs": _numbered_items(staged, numbering, "output"),
         }
         now = f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS created_at"
-        return {
+        stamped = {
             name: rows.selectExpr("*", now).selectExpr(*ledger_columns(name))
             for name, rows in tables.items()
         }
+        return Additions(stamped, numbering.added)
 
     def _stored(self, rows: DataFrame, kind: str) -> DataFrame:
         return values_of(UNIQUE_KEYS.matching(self._change, rows.selectExpr(key_of(kind))), kind)
 
-    def _repeats(self) -> DataFrame:
+    def _claims_to_a_hash(self, place: int) -> DataFrame:
+        """The heights that are first, or second, to have their hash. The store precedes them."""
         offered = self.blocks.select("hash", "height")
-        stored = self._stored(offered, "block_hash").selectExpr("hash", "NULL")
-        claims = offered.union(stored).groupBy("hash")
-        firsts = claims.agg(expr("IF(count(height) = count(*), min(height), NULL) AS first"))
-        return lookup(offered, firsts, ["hash"]).where("NOT height <=> first").select("height")
-
-
-def write_tables(change: Change, tables: dict[str, DataFrame]) -> None:
-    """Append to tables side by side. New ledger rows among them are indexed too."""
-    side_by_side(
-        change.store.spark,
-        lambda: change.append_all(tables),
-        lambda: "blocks" in tables and index_rows(change, Ledger.of(**tables)),
-    )
+        claims = offered.union(self._stored(offered, "block_hash").selectExpr("hash", "NULL"))
+        ranking = "row_number() OVER (PARTITION BY hash ORDER BY height NULLS FIRST) AS place"
+        return claims.selectExpr("height", ranking).where(f"place = {place}")
 
 
 def _numbered_items(staged: DataFrame, numbering: Numbering, kind: str) -> DataFrame:

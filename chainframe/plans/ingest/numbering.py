@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainframe.ledger import Ledger
-from chainframe.operators.dedupe import unseen
+from chainframe.operators.joins import lookup
 from chainframe.operators.ordered import by_value, running_sums
 from chainframe.plans.ingest.flatten import kept_transactions, transaction_rows
 from chainframe.schema import FOREIGN_KEYS, LEDGER_TABLES
@@ -64,10 +64,10 @@ def number_rows(
     """Number the rows that ``blocks`` add to a ledger; dropped transactions use no ids.
 
     ``blocks`` is a written table of parsed blocks with ``transactions``, one per height.
-    ``stored`` has at least those of their txids that the ledger holds.
+    ``stored`` has those of their txids that the ledger holds.
     """
     candidates = transaction_rows(blocks, keep=keep)
-    kept = kept_transactions(unseen(candidates, stored, "txid"))
+    kept = kept_transactions(lookup(candidates, stored, ["txid"], "left_anti"))
     # A block arrived as one row, so its transactions are known to fit one task.
     earlier = "PARTITION BY height ORDER BY position ROWS UNBOUNDED PRECEDING"
     transactions = materialize(

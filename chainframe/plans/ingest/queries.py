@@ -65,8 +65,8 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = flatten.above_ledger(read_feed(spark, data_dir, "block_fetches"), ledger)
     chosen = flatten.chosen_blocks(parse_fetches(fetches, "transactions"))
     blocks = materialize(chosen.selectExpr("height", "transactions"))
-    last_ids = numbering.highest_ids(ledger)
-    return numbering.row_ids(numbering.number_rows(blocks, ledger.transactions, last_ids))
+    stored = ledger.having("transactions", "txid", flatten.transaction_rows(blocks))
+    return numbering.row_ids(numbering.number_rows(blocks, stored, numbering.highest_ids(ledger)))
 
 
 def reject_invalid_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

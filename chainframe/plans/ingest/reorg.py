@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from chainframe.ledger import IS_COINBASE, Ledger
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.joins import lookup
-from chainframe.plans.ingest.append import QUARANTINE, parse_in_full, quarantine_rows, write_tables
+from chainframe.plans.ingest.append import parse_in_full
 from chainframe.plans.ingest.documents import IS_VALID, parse_fetches
 from chainframe.plans.ingest.sync import NEXT_HEIGHT, WAITING_FETCHES, advance, next_height
 from chainframe.plans.upkeep.deletion import delete_blocks, deletion_report
@@ -19,6 +19,8 @@ from chainframe.sources.store import Change, Store
 
 TRANSACTION_FATES = "transaction_fates"
 
+_CURRENT_BLOCK_FIRST = "reason NULLS FIRST, fetch_id DESC"
+
 
 def rewind(store: Store, fetches: DataFrame) -> DataFrame:
     """Delete the stored blocks above the fork, so that the next sync loads the new branch.
@@ -44,8 +46,8 @@ def recover(store: Store, fetches: DataFrame) -> DataFrame:
         staged = materialize(parse_in_full(fetches))
         deleted = _rewind(change, staged)
         first = next_height(change)
-        _, tables = advance(change, staged, first, preference="reason NULLS FIRST, fetch_id DESC")
-        write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, staged)})
+        _, additions = advance(change, staged, first, preference=_CURRENT_BLOCK_FIRST)
+        additions.write(change, staged)
         ledger = stored_ledger(change)
         added = ledger.of_blocks(ledger.blocks.where(f"height >= {first}"))
         report = change.append(TRANSACTION_FATES, _fates(deleted, added))

@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame
 
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.ordered import first_missing
-from chainframe.plans.ingest.append import (
-    QUARANTINE,
-    Candidates,
-    parse_in_full,
-    quarantine_rows,
-    write_tables,
-)
+from chainframe.plans.ingest.append import Additions, Candidates, parse_in_full
 from chainframe.plans.ingest.documents import IS_VALID, SETTLES_HEIGHT
 from chainframe.plans.ingest.flatten import chosen_blocks
 from chainframe.scratch import materialize, materialize_measuring, scratch_scope
@@ -88,8 +82,7 @@ def load(store: Store, fetches: DataFrame) -> None:
         stored_heights = change.table("blocks").select("height").distinct()
         chosen = chosen_blocks(staged).join(stored_heights, "height", "left_anti")
         candidates = Candidates(change, chosen)
-        tables = candidates.ledger_rows(staged, candidates.without_repeats())
-        write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, staged)})
+        candidates.additions(staged, candidates.without_repeats()).write(change, staged)
     change.progress.pop(NEXT_HEIGHT, None)
     change.commit()
 
@@ -112,8 +105,8 @@ def sync(
     with scratch_scope(store.spark):
         pending = fetches.where(f"height BETWEEN {first} AND {tip_height}")
         staged = materialize(parse_in_full(pending))
-        run, tables = advance(change, staged, first, tip_height)
-        write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, staged)})
+        run, additions = advance(change, staged, first, tip_height)
+        additions.write(change, staged)
     change.commit()
     return run
 
@@ -124,7 +117,7 @@ def advance(
     first: int,
     last: int | None = None,
     preference: str = "fetch_id",
-) -> tuple[SyncRun, dict[str, DataFrame]]:
+) -> tuple[SyncRun, Additions]:
     """Move the change's progress over the unbroken run of settled heights from ``first`` on.
 
     Returns the run and the rows to append for it. A height is settled by the valid or pruned fetch
@@ -134,7 +127,7 @@ def advance(
     run = SyncRun(first, first_missing(settling, "height", first), "unsettled")
     if last is not None and run.stopped_at > last:
         run = SyncRun(first, last + 1)
-    tables = {}
+    additions = Additions()
     if run.advanced:
         in_run = settling.where(f"height < {run.stopped_at}")
         settled = first_per_key(in_run, ["height"], preference)
@@ -142,17 +135,17 @@ def advance(
         if candidates.first_repeat is not None:
             run = SyncRun(first, candidates.first_repeat, "repeated_hash")
         reached = f"height < {run.stopped_at}"
-        tables = candidates.ledger_rows(in_run, candidates.blocks.where(reached))
+        additions = candidates.additions(in_run, candidates.blocks.where(reached))
         skipped = settled.where(f"NOT {IS_VALID} AND {reached}")
-        tables[SKIPPED_HEIGHTS] = skipped.selectExpr("height", "fetch_id")
+        additions.tables[SKIPPED_HEIGHTS] = skipped.selectExpr("height", "fetch_id")
     if run.advanced:
         change.progress[NEXT_HEIGHT] = run.stopped_at
     log.info("sync from height %d stops at %d: %s", first, run.stopped_at, run.reason)
-    tables[SYNC_RUNS] = change.store.spark.sql(
+    additions.tables[SYNC_RUNS] = change.store.spark.sql(
         f"SELECT {change.version + 1}L AS version, {first}L AS first_height,"
         f" {run.stopped_at}L AS stopped_at, '{run.reason}' AS reason"
     )
-    return run, tables
+    return run, additions
 
 
 def take_in(change: Change, batch: DataFrame, first: int, last: int | None = None) -> SyncRun:
@@ -164,14 +157,14 @@ def take_in(change: Change, batch: DataFrame, first: int, last: int | None = Non
     known = batch
     if WAITING_FETCHES in change:
         known = batch.unionByName(change.table(WAITING_FETCHES))
-    run, tables = advance(change, known, first, last)
+    run, additions = advance(change, known, first, last)
     # While a gap stays open the backlog only grows, and is not rewritten.
     rewritten = run.advanced or run.reason == "repeated_hash"
     if rewritten:
         change.drop(WAITING_FETCHES)
     must_wait = f"{SETTLES_HEIGHT} AND height >= {run.stopped_at + (run.reason != 'caught_up')}"
-    tables[WAITING_FETCHES] = (known if rewritten else batch).where(must_wait)
-    write_tables(change, {**tables, QUARANTINE: quarantine_rows(change, batch)})
+    additions.tables[WAITING_FETCHES] = (known if rewritten else batch).where(must_wait)
+    additions.write(change, batch)
     return run
 
 

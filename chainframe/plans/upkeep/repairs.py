@@ -45,7 +45,7 @@ def repair_addresses(store: Store) -> DataFrame:
     )
     if filled is not None:
         repaired = Ledger(lambda name: filled if name == "outputs" else change.table(name))
-        index_rows(change, repaired, ["address"])
+        index_rows(change, repaired, {"outputs": filled.count()})
         count_rewrite(change)
         change.commit()
     return outputs.selectExpr("id", "address", "filled AS repaired")

@@ -5,7 +5,7 @@ it is in a block. Entries are committed together with their rows. Hashes and txi
 indexed, since every sync asks for them; heights and addresses after ``make_searchable``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Container, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from chainframe.ledger import Ledger
 from chainframe.operators.joins import Selection
+from chainframe.schema import LEDGER_TABLES
 from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.store import Change, Snapshot, Store
 
@@ -59,21 +60,21 @@ def make_searchable(store: Store) -> Snapshot:
 def ensure_index(change: Change, index: KeyedTable) -> None:
     """Build an index from the whole ledger, unless the store has it."""
     if index.name not in change:
-        index.add(change, *_entries(Ledger(change.table), _kinds_in(index, KEY_KINDS)))
+        index.add(change, *_entries(Ledger(change.table), index, None))
 
 
-def index_rows(change: Change, added: Ledger, kinds: Iterable[str] = tuple(KEY_KINDS)) -> None:
-    """List new rows in those indexes that the store has."""
+def index_rows(change: Change, added: Ledger, sizes: Mapping[str, int]) -> None:
+    """List new rows in the indexes that the store has. ``sizes`` counts them for each table."""
     for index in (UNIQUE_KEYS, SEARCH_KEYS):
-        if index.name in change and (own := _kinds_in(index, kinds)):
-            index.add(change, *_entries(added, own))
+        if index.name in change and _kinds_in(index, sizes):
+            index.add(change, *_entries(added, index, sizes))
 
 
 def unindex_rows(change: Change, deleted: Ledger) -> None:
-    """Take deleted rows out of those indexes that the store has."""
+    """Take deleted rows out of the indexes that the store has."""
     for index in (UNIQUE_KEYS, SEARCH_KEYS):
         if index.name in change:
-            index.remove(change, *_entries(deleted, _kinds_in(index, KEY_KINDS)))
+            index.remove(change, *_entries(deleted, index, None))
 
 
 class StoredLedger(Ledger):
@@ -92,24 +93,29 @@ class StoredLedger(Ledger):
         return super().having(table, column, keys)
 
 
-def _kinds_in(index: KeyedTable, kinds: Iterable[str]) -> list[str]:
-    return [kind for kind in kinds if KEY_KINDS[kind].index == index]
-
-
-def _entries(ledger: Ledger, kinds: list[str]) -> tuple[DataFrame, int]:
-    """The entries of these kinds, and their number, which is found without any join."""
-
-    def with_height(table: str) -> DataFrame:
-        if table == "blocks":
-            return ledger.blocks
-        placed = ledger.transactions_with_blocks("left")
-        if table == "transactions":
-            return placed.withColumnRenamed("transaction_id", "id")
-        heights = placed.select("transaction_id", "height")
-        return ledger.outputs.join(heights, "transaction_id", "left")
-
-    def listed(rows_of, *columns: str) -> DataFrame:
-        parts = (rows_of(KEY_KINDS[k].table).selectExpr(key_of(k), *columns) for k in kinds)
-        return reduce(DataFrame.union, parts).where("key IS NOT NULL")
-
-    return listed(with_height, "id", "height"), listed(ledger.table).count()
+def _kinds_in(index: KeyedTable, tables: Container[str]) -> dict[str, str]:
+    """The kinds of keys that an index lists for some tables, each with its table."""
+    places = KEY_KINDS.items()
+    return {kind: table for kind, (table, _, own) in places if own == index and table in tables}
+
+
+def _entries(
+    ledger: Ledger, index: KeyedTable, sizes: Mapping[str, int] | None
+) -> tuple[DataFrame, int]:
+    """A ledger's entries, for the tables in ``sizes`` or else all, and a bound of their number."""
+    kinds = _kinds_in(index, sizes or LEDGER_TABLES)
+    parts = (
+        _with_height(ledger, table).selectExpr(key_of(kind), "id", "height")
+        for kind, table in kinds.items()
+    )
+    count = sum(sizes[table] if sizes else ledger.table(table).count() for table in kinds.values())
+    return reduce(DataFrame.union, parts).where("key IS NOT NULL"), count
+
+
+def _with_height(ledger: Ledger, table: str) -> DataFrame:
+    if table == "blocks":
+        return ledger.blocks
+    placed = ledger.transactions_with_blocks("left")
+    if table == "transactions":
+        return placed.withColumnRenamed("transaction_id", "id")
+    return ledger.outputs.join(placed.select("transaction_id", "height"), "transaction_id", "left")

@@ -10,7 +10,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from chainframe.operators.joins import MOST_PUSHED_KEYS, lookup, semi_join
 from chainframe.sources import filesystem
@@ -29,7 +29,7 @@ class KeyedTable:
     schema: str
 
     def add(self, change: Change, rows: DataFrame, count: int | None = None) -> None:
-        """Add rows, creating the table if need be. They are counted unless ``count`` is given."""
+        """Add rows. Unless ``count`` bounds them, they are counted."""
         self._add_run(change, rows, 1, count)
 
     def remove(self, change: Change, rows: DataFrame, count: int | None = None) -> None:
@@ -45,14 +45,19 @@ class KeyedTable:
 
         Very many keys would touch every folder, so they are joined with a scan instead.
         """
+        if not self._runs(snapshot):
+            return self.read(snapshot).limit(0)
         hashes = [value for (value,) in keys.selectExpr(self._hash).take(MOST_PUSHED_KEYS + 1)]
         if len(hashes) > MOST_PUSHED_KEYS:
-            records = self._scan(snapshot, self._folders(snapshot))
+            records = semi_join(self._scan(snapshot, self._folders(snapshot)), keys, self.key)
         else:
             listed = ", ".join(f"{value}L" for value in set(hashes)) or "NULL"
-            records = self._scan(snapshot, self._folders(snapshot, hashes))
-            records = records.where(f"key_hash IN ({listed})")
-        return self._live(snapshot, semi_join(records, keys, self.key))
+            records = (
+                self._scan(snapshot, self._folders(snapshot, hashes))
+                .where(f"key_hash IN ({listed})")
+                .join(broadcast(keys.select(self.key)), self.key, "left_semi")
+            )
+        return self._live(snapshot, records)
 
     def unseen(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         """The rows of the written table ``batch`` whose key this table lacks."""
