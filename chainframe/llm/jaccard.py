@@ -7,6 +7,7 @@ Words lie between ASCII white space, with A-Z lower-cased. A text with fewer wor
 has them all as its one shingle. A null or blank text has an empty set and is linked with nothing.
 """
 
+import itertools
 from fractions import Fraction
 
 import numpy as np
@@ -28,8 +29,12 @@ from chainframe.llm.shingles import SUFFIX_PARTS, RareFirstPrefixes
 from chainframe.operators.components import connected_components
 from chainframe.operators.joins import lookup
 
-# Hubs are tried until the full join would compare at most so many pairs per prefix shingle.
+# Further hubs are tried while more pairs than this per posting lie in different components.
 _PAIRS_PER_POSTING = 16
+# In the full join, one row meets at most about so many others.
+_LANE = 1_000
+
+_POSTING = 16
 # A task of the full join compares at most about so many sets with as many others.
 _TILE = 1_000
 
@@ -97,25 +102,18 @@ class JaccardJoin:
         with one hub among them, which merges a crowd of near copies with one comparison a copy.
         The full join then covers all pairs that still lie in different components.
         """
-        postings, count, pairs = _contested(self._postings())
-        verdicts = None
-        attempt, shrinking = 0, True
-        while True:
-            try_hubs = shrinking and pairs > _PAIRS_PER_POSTING * count
-            if try_hubs:
-                candidates = self._hub_pairs(postings, attempt)
-            else:
-                candidates = self._remaining_pairs(postings)
-            if verdicts is None:
-                verdicts = settle(self._verify(candidates))
-            else:
-                fresh = candidates.join(verdicts, ["a", "b"], "left_anti")
-                verdicts = verdicts.union(settle(self._verify(fresh)))
-            labels = connected_components(verdicts.where("linked").select("a", "b"))
-            if not try_hubs:
-                return labels
-            postings, count, left = _contested(_relabel(postings, labels))
-            attempt, shrinking, pairs = attempt + 1, left < 0.9 * pairs or not attempt, left
+        postings, _, pairs = _contested(self._postings())
+        compared = settle(self._verify(self._hub_pairs(postings, attempt=0)))
+        for attempt in itertools.count(1):
+            postings, count, left = _contested(_relabel(postings, _labels(compared)))
+            if left <= _PAIRS_PER_POSTING * count or (attempt > 1 and left > 0.9 * pairs):
+                return _labels(self._with_verified(compared, self._remaining_pairs(postings)))
+            compared = self._with_verified(compared, self._hub_pairs(postings, attempt))
+            pairs = left
+
+    def _with_verified(self, compared: DataFrame, candidates: DataFrame) -> DataFrame:
+        fresh = candidates.join(compared, ["a", "b"], "left_anti")
+        return compared.union(settle(self._verify(fresh)))
 
     def _postings(self) -> DataFrame:
         return self._sets.selectExpr("set_id", "set_id AS component", "size", "inline(prefix)")
@@ -136,25 +134,23 @@ class JaccardJoin:
         )
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
-        """All candidates in different components, with a long posting list cut into tiles.
+        """All candidates in different components.
 
-        One of any two such sets lies outside the shingle's largest component.
+        One of any two such sets lies outside the shingle's largest component. It is sent only to
+        the cells (a shingle's postings of one size and position) that the filters let it meet.
         """
-        rows, columns = f"ceil(outsiders / {_TILE})", f"ceil(sets / {_TILE})"
-        outsiders = postings.where("component <> largest").selectExpr(
-            "shingle",
-            f"pmod(xxhash64(set_id), {rows}) AS tile_row",
-            f"explode(sequence(0, {columns} - 1)) AS tile_column",
-            f"{_POSTING} AS x",
+        cell = ["shingle", "size", "position"]
+        cells = postings.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {_LANE}) AS lanes"))
+        outsiders = postings.where("component <> largest").selectExpr("shingle", f"{_POSTING} AS x")
+        probes = (
+            lookup(outsiders, cells, ["shingle"], "inner")
+            .where(self._may_overlap("size", "position"))
+            .selectExpr(*cell, "explode(sequence(0, lanes - 1)) AS lane", "x")
         )
-        everyone = postings.selectExpr(
-            "shingle",
-            f"explode(sequence(0, {rows} - 1)) AS tile_row",
-            f"pmod(xxhash64(set_id), {columns}) AS tile_column",
-            f"{_POSTING} AS y",
-            "largest",
+        members = lookup(postings, cells.where("lanes > 1"), cell).selectExpr(
+            *cell, "pmod(xxhash64(set_id), nvl(lanes, 1)) AS lane", f"{_POSTING} AS y", "largest"
         )
-        joined = outsiders.join(everyone, ["shingle", "tile_row", "tile_column"])
+        joined = probes.join(members, [*cell, "lane"])
         once = joined.where("y.component = largest OR x.set_id < y.set_id")
         return _distinct_pairs(self._promising(once).select("x.set_id", "y.set_id"))
 
@@ -164,16 +160,20 @@ class JaccardJoin:
         The bounds take that shingle for the pair's first common one. A linked pair meets at its
         true first one too, and passes there.
         """
-        top, bottom = self._threshold.as_integer_ratio()
-        by_length = f"{bottom} * least(x.size, y.size) >= {top} * greatest(x.size, y.size)"
-        by_position = "least(x.size - x.position, y.size - y.position)"
         parts = (f"least(x.suffix[{part}], y.suffix[{part}])" for part in range(SUFFIX_PARTS))
         return (
-            meetings.where(f"x.component <> y.component AND {by_length}")
-            .where(self._enough(by_position, "x.size + y.size"))
+            meetings.where("x.component <> y.component")
+            .where(self._may_overlap("y.size", "y.position"))
             .where(self._enough(" + ".join(["1L", *parts]), "x.size + y.size"))
         )
 
+    def _may_overlap(self, size: str, position: str) -> str:
+        """The length and the positional filter, between the posting ``x`` and another."""
+        top, bottom = self._threshold.as_integer_ratio()
+        by_length = f"{bottom} * least(x.size, {size}) >= {top} * greatest(x.size, {size})"
+        rest = f"least(x.size - x.position, {size} - {position})"
+        return f"{by_length} AND {self._enough(rest, f'x.size + {size}')}"
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             sets = self._sets.selectExpr(
@@ -197,15 +197,14 @@ class JaccardJoin:
 def _contested(postings: DataFrame) -> tuple[DataFrame, int, float]:
     """The postings of shingles that span components, their count, and the pairs left to compare.
 
-    Each gets its shingle's number of ``sets``, ``largest`` component and ``outsiders`` to that.
+    Each gets its shingle's ``largest`` component, and the number of ``outsiders`` to that.
     """
-    postings = postings.drop("sets", "largest", "outsiders")
+    postings = postings.drop("largest", "outsiders")
     shingles = (
         postings.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
         .agg(
-            F.expr("sum(count) AS sets"),
             F.expr("max(struct(count, component)).component AS largest"),
             F.expr("sum(count) - max(count) AS outsiders"),
         )
@@ -217,6 +216,10 @@ def _contested(postings: DataFrame) -> tuple[DataFrame, int, float]:
     return table, count, pairs
 
 
+def _labels(compared: DataFrame) -> DataFrame:
+    return connected_components(compared.where("linked").select("a", "b"))
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 

@@ -61,8 +61,8 @@ def test_components_equal_brute_force(spark, size, threshold):
     assert Counter(actual) == Counter(brute_force_components(rows, size, threshold))
 
 
-def test_the_filters_and_tiles_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE", 16)
+def test_the_filters_and_lanes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_LANE", 4)
     rows = families()
     join = JaccardJoin(frame(spark, rows), 3, 0.8)
     set_ids = [bytes(set_id) for _, set_id in rows_of(join.members(), "doc_id", "set_id")]
