@@ -46,9 +46,7 @@ class QualityClassifier:
         labels are ignored, and of conflicting ones the lower holds. With none, every score is 0.5.
         """
         sample = _sample(documents, labels, training)
-        texts = sample["text"].combine_chunks()
-        bags = [bag for part in portions(texts) for bag in _bags(texts[part])]
-        return cls(*_descend(bags, sample["quality"].to_numpy(), training))
+        return cls(*_descend(_bags(sample["text"]), sample["quality"].to_numpy(), training))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, 1 from 0.5 on.
@@ -127,13 +125,22 @@ def _mean_over_features(values: np.ndarray, texts: pa.Array) -> np.ndarray:
     return sums / np.maximum(totals, 1)
 
 
-def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _bags(texts: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets and their shares of its features."""
-    kinds, bags = _features(texts), []
-    for text in range(len(texts)):
-        own = [buckets[starts[text] :][: counts[text]] for buckets, starts, counts in kinds]
-        distinct, counts = np.unique(np.concatenate(own).astype(np.int32), return_counts=True)
-        bags.append((distinct, (counts / max(counts.sum(), 1)).astype(np.float32)))
+    # Unlike thousands of small arrays, two large ones go back to the system after the fit. Their
+    # unused ends are never touched and take no memory.
+    most = (len(_GRAM_BYTES) + 1) * (texts.nbytes + len(texts))
+    free_buckets, free_shares = np.empty(most, np.int32), np.empty(most, np.float32)
+    bags = []
+    for part in portions(texts, 1 << 16):
+        kinds = _features(texts[part])
+        for text in range(part.stop - part.start):
+            own = [buckets[starts[text] :][: counts[text]] for buckets, starts, counts in kinds]
+            distinct, counts = np.unique(np.concatenate(own).astype(np.int32), return_counts=True)
+            buckets, free_buckets = np.split(free_buckets, [len(distinct)])
+            shares, free_shares = np.split(free_shares, [len(distinct)])
+            buckets[:], shares[:] = distinct, counts / max(counts.sum(), 1)
+            bags.append((buckets, shares))
     return bags
 
 
