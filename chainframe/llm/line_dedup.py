@@ -21,6 +21,9 @@ from chainframe.scratch import scratch_folder
 from chainframe.session import task_count
 from chainframe.sources.filesystem import glob, publish_text, read_text
 
+# Batches need only be about even, and every task reports a sketch that grows with this.
+_BORDER_ACCURACY = 20
+
 _HASH = ("high", "low")
 _ENTRY = "high bigint, low bigint, documents bigint, keeper bigint"
 _LINES = r"split(coalesce(text, ''), '\n')"
@@ -42,7 +45,7 @@ def dedup_lines(
         line_hashes(documents, min_chars),
         "count(*)",
         "min(doc_id)",
-        f"percentile_approx(doc_id, array({shares}))",
+        f"percentile_approx(doc_id, array({shares}), {_BORDER_ACCURACY})",
     )
     buckets = task_count(spark, count, least=20_000, most=4_000_000)
     index = LineIndex(spark, scratch_folder(spark, "lines"), min_documents, buckets)
