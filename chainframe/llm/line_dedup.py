@@ -126,7 +126,7 @@ class LineIndex:
             .agg(F.expr("count(DISTINCT doc_id) AS documents"), F.expr("max(doc_id) AS keeper"))
             .alias("batch")
         )
-        # On computed keys, the batch is dealt into the runs' buckets and not the other way round.
+        # On computed keys, the batch is dealt into the runs' buckets and the runs stay in place.
         same_line = " AND ".join(f"greatest(batch.{k}, batch.{k}) = run.{k}" for k in _HASH)
         settled = F.expr(f"{same_line} AND batch.keeper < run.keeper")
         for run in self._state["runs"]:
@@ -163,8 +163,14 @@ class LineIndex:
     def _merge(self, runs: list[dict]) -> DataFrame:
         if not runs:
             raise ValueError("the index holds no batch yet")
+        if len(runs) == 1:
+            return self._read(runs[0])
+        # Spark 4.1 plans a union of bucketed Parquet scans as bucketed but does not run it so, and
+        # would merge nothing. Computed keys keep it from relying on that.
         return (
             reduce(DataFrame.union, map(self._read, runs))
+            .withColumns({key: F.greatest(key, key) for key in _HASH})
+            .repartition(self._state["buckets"], *_HASH)
             .groupBy(*_HASH)
             .agg(F.expr("sum(documents) AS documents"), F.expr("max(keeper) AS keeper"))
         )
