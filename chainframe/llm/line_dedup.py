@@ -126,6 +126,8 @@ class LineIndex:
             .agg(F.expr("count(DISTINCT doc_id) AS documents"), F.expr("max(doc_id) AS keeper"))
             .alias("batch")
         )
+        if not self._state["runs"]:
+            return entries.repartition(self._state["buckets"], *_HASH)
         # On computed keys, the batch is dealt into the runs' buckets and the runs stay in place.
         same_line = " AND ".join(f"greatest(batch.{k}, batch.{k}) = run.{k}" for k in _HASH)
         settled = F.expr(f"{same_line} AND batch.keeper < run.keeper")

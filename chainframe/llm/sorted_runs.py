@@ -14,9 +14,9 @@ from chainframe.sources.filesystem import qualified
 
 
 def write_run(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
-    """Write one sorted file per bucket to a folder that must not hold files yet."""
+    """Write sorted files to a new folder: one per bucket, if the rows are partitioned alike."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, format="parquet", path=qualified(spark, folder))
 

@@ -51,13 +51,17 @@ def test_keys_fold_only_ascii_and_count_code_points(spark):
     assert_clashes_survive(result)
 
 
-def test_an_index_is_reopened_compacted_and_fed_in_any_order(spark, tmp_path):
+def test_an_index_is_reopened_compacted_and_fed_in_any_order(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = random_documents(60)
     documents = frame(spark, rows)
     for batch in (1, 2, 2, 0):
         index = LineIndex(spark, str(tmp_path), buckets=2, runs_per_level=2)
         index.add(line_hashes(documents.where(f"doc_id % 3 = {batch}")), str(batch))
     assert index.levels == [1, 0]
+    assert [len(list(run.glob("*.parquet"))) for run in tmp_path.glob("level*")] == [2] * 4
+    compacted = spark.read.parquet(str(tmp_path / "level1-*")).select("high", "low")
+    assert compacted.count() == compacted.distinct().count()
     assert_equal(index.clean(documents, line_hashes(documents)), brute_force(rows))
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
