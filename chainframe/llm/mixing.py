@@ -113,7 +113,7 @@ def prose_share(text: Column | str) -> Column:
 
 
 def _targets(drawn: DataFrame, weights: DataFrame, total: float, max_epochs: int) -> DataFrame:
-    """Each source's target, without the rounds of sharing the excess.
+    """Each source's target, without sharing the excess again and again.
 
     Sources reach their cap in the order of cap / weight. If exactly the first i are capped, the
     others get (total - those caps) / (their weights) per unit of weight. No wrong i gives more

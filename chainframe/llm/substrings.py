@@ -8,8 +8,8 @@ quadratic. Each window of words is therefore sent to a single shard:
 2. That document's passages around such anchors go into a reference shard, which is indexed by a
    suffix automaton. The later documents' passages stream through it, and their matching statistics
    give the spans to remove.
-3. A window that its anchor's first document lacks may still occur in another. Such leftovers go
-   round again, now anchored by all their words, until none is left. So nothing is missed.
+3. A window that its anchor's first document lacks may still occur in another. Such leftovers are
+   sent again, now anchored by all their words, until none is left. So nothing is missed.
 
 The automata that most text streams through are broadcast, up to a fixed number of words. The other
 shards meet their passages in a shuffle, and a busy one is copied to as many tasks as it needs.
