@@ -22,7 +22,10 @@ RUNS_PER_LEVEL = 8
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows of the DDL ``schema``, any number of them per ``key``. An absent table is empty."""
+    """Rows of the DDL ``schema``, any number of them per ``key``. An absent table is empty.
+
+    Once rows have been removed, one that was added several times is read only once.
+    """
 
     name: str
     key: str
