@@ -6,6 +6,7 @@ grouped by digest, and a payload that a third of the pages share is no burden to
 """
 
 import gzip
+import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -65,12 +66,11 @@ def write_archives(
     ``about:blank``, and other columns are ignored. Spark commits the files, so a task that is lost
     and run again leaves no partial or second archive.
     """
-    digest = F.arrow_udf(_digests, "string")("payload")
     named = (
         captures.select(*CAPTURE_COLUMNS)
         .withColumn("payload", F.expr("coalesce(payload, X'')"))
-        .withColumn("payload_digest", digest)
-        .withColumn("record_id", F.md5(F.to_json(F.struct(*CAPTURE_COLUMNS[:4], "payload_digest"))))
+        .withColumn("sha1", F.sha1("payload"))
+        .withColumn("record_id", F.md5(F.to_json(F.struct(*CAPTURE_COLUMNS[:4], "sha1"))))
     )
     headers = settle(
         named.where(f"length(payload) >= {min_bytes}")
@@ -78,13 +78,11 @@ def write_archives(
         .withColumn("row", F.monotonically_increasing_id())
     )
     originals = (
-        headers.groupBy("payload_digest")
+        headers.groupBy("sha1")
         .agg(F.expr(f"min(struct({_EARLIEST}, row)) AS original"), F.count("*").alias("captures"))
         .where("captures > 1")
     )
-    revisits = settle(
-        lookup(headers, originals, ["payload_digest"], "inner").where("row <> original.row")
-    )
+    revisits = settle(lookup(headers, originals, ["sha1"], "inner").where("row <> original.row"))
 
     by_id = {"record_id": "record_id"}
     replaced = revisits.where("record_id <> original.record_id").select(*by_id).distinct()
@@ -157,10 +155,6 @@ def _write_records(records: DataFrame, folder: str, records_per_file: int) -> No
     concurrently(spark, give_suffix, glob(spark, f"{folder}/part-*.txt"))
 
 
-def _digests(payloads: pa.Array) -> pa.Array:
-    return pa.array([warc_format.payload_digest(item.as_py()) for item in payloads], pa.string())
-
-
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["payload"], _BATCH_BYTES):
@@ -174,7 +168,7 @@ def _member(record: dict) -> bytes:
         "WARC-Record-ID": _urn(record["record_id"]),
         "WARC-Date": record["date"],
         "WARC-Target-URI": record["url"] or "about:blank",
-        "WARC-Payload-Digest": f"sha1:{record['payload_digest']}",
+        "WARC-Payload-Digest": f"sha1:{warc_format.base32(bytes.fromhex(record['sha1']))}",
         "Page-ID": record["page_id"],
         "Content-Type": "application/http; msgtype=response" if head else None,
     }
@@ -220,7 +214,7 @@ def _row(fields: dict[str, str], block: bytes, payloads: bool) -> dict:
         return {**row, "payload_digest": stated or None}
     return {
         **row,
-        "payload_digest": warc_format.payload_digest(payload),
+        "payload_digest": warc_format.base32(hashlib.sha1(payload).digest()),
         "payload_bytes": len(payload),
         "payload": payload if payloads else None,
     }

@@ -2,7 +2,6 @@
 
 import base64
 import gzip
-import hashlib
 import io
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -10,9 +9,9 @@ from typing import BinaryIO
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def payload_digest(payload: bytes) -> str:
-    """SHA-1 in upper-case base32, without a label."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def base32(digest: bytes) -> str:
+    """A digest as archives spell it."""
+    return base64.b32encode(digest).decode()
 
 
 def encode_record(fields: dict[str, object], block: bytes) -> bytes:
