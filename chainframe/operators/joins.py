@@ -8,7 +8,7 @@ from pyspark.sql.functions import expr
 from chainframe.scratch import materialize_measuring
 
 # Up to so many keys are named in a scan's filter, where Parquet tests them against bloom filters.
-MOST_PUSHED_KEYS = 10_000
+_MOST_PUSHED_KEYS = 500
 # Up to so many are compared one by one, which also lets Parquet skip pages by their ranges.
 _MOST_EQUALITIES = 100
 
@@ -48,8 +48,8 @@ def narrowed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     if dict(others.dtypes)[key] == "string":
         plain, coded = f"""concat("'", {key}, "'")""", f"""concat("string(X'", hex({key}), "')")"""
         literal = rf"IF({key} RLIKE r'^\w*\z', {plain}, {coded})"
-    keys = others.where(f"{key} IS NOT NULL").selectExpr(literal).take(MOST_PUSHED_KEYS + 1)
-    if len(keys) > MOST_PUSHED_KEYS:
+    keys = others.where(f"{key} IS NOT NULL").selectExpr(literal).take(_MOST_PUSHED_KEYS + 1)
+    if len(keys) > _MOST_PUSHED_KEYS:
         return semi_join(rows, others, key)
     return rows.where(f"{key} IN ({', '.join({text for (text,) in keys}) or 'NULL'})")
 

@@ -12,13 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
-from chainframe.operators.joins import MOST_PUSHED_KEYS, lookup, semi_join
+from chainframe.operators.joins import lookup, semi_join
 from chainframe.sources import filesystem
 from chainframe.sources.store import Change, Snapshot
 
 ROWS_PER_FOLDER = 250_000
 RUNS_PER_LEVEL = 8
 
+_MOST_NAMED_KEYS = 10_000
+_ROWS_PER_NAMED_KEY = 500
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -46,12 +49,15 @@ class KeyedTable:
     def matching(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``keys``, which is read twice.
 
-        Very many keys would touch every folder, so they are joined with a scan instead.
+        Keys are named in the scan only if they are few beside the table's rows. Many would touch
+        every folder anyway, and take longer to plan than the scan takes to run.
         """
-        if not self._runs(snapshot):
+        rows = sum(run["rows"] for run in self._runs(snapshot).values())
+        if not rows:
             return self.read(snapshot).limit(0)
-        hashes = [value for (value,) in keys.selectExpr(self._hash).take(MOST_PUSHED_KEYS + 1)]
-        if len(hashes) > MOST_PUSHED_KEYS:
+        most = min(rows // _ROWS_PER_NAMED_KEY, _MOST_NAMED_KEYS)
+        hashes = [value for (value,) in keys.selectExpr(self._hash).take(most + 1)]
+        if len(hashes) > most:
             records = semi_join(self._scan(snapshot, self._folders(snapshot)), keys, self.key)
         else:
             listed = ", ".join(f"{value}L" for value in set(hashes)) or "NULL"

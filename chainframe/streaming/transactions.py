@@ -13,6 +13,7 @@ from chainframe.plans.analytics.reports import HIGH_VALUE
 from chainframe.plans.ingest.documents import LIST_TYPES, parse_fetches
 from chainframe.plans.ingest.flatten import item_rows, transaction_rows
 from chainframe.scratch import materialize, materialize_counting
+from chainframe.session import side_by_side
 from chainframe.sources.keyed_table import KeyedTable
 from chainframe.sources.store import Change, Snapshot
 from chainframe.streaming.job import StreamJob, first_arrivals
@@ -106,19 +107,26 @@ class SpendMatches(StreamJob):
     def update(self, change: Change, batch: DataFrame) -> None:
         arrived = _new_transactions(change, self.seen, batch)
         inputs = item_rows(arrived, "spends", "txid", "height").where(f"NOT {IS_COINBASE}")
-        named = materialize(self.seen.matching(change, inputs.selectExpr("previous_txid AS txid")))
-        woken = self.waiting.matching(change, arrived.selectExpr("txid AS previous_txid"))
-        woken, count = materialize_counting(woken)
+        wanted = inputs.selectExpr("previous_txid AS txid")
+        offered = arrived.selectExpr("txid AS previous_txid")
+        named, (woken, count) = side_by_side(
+            change.store.spark,
+            lambda: materialize(self.seen.matching(change, wanted)),
+            lambda: materialize_counting(self.waiting.matching(change, offered)),
+        )
 
         at_once = lookup(inputs, self._outputs(named), self._outpoint, "inner")
         at_last = lookup(woken, self._outputs(arrived), self._outpoint, "inner")
         matches = at_once.unionByName(at_last).selectExpr(
             "txid", "position", *self._outpoint, "value", "height - made_at AS blocks_held"
         )
-        change.append(self.name, matches)
-        self.waiting.remove(change, woken, count)
-        known = named.selectExpr("txid AS previous_txid")
-        self.waiting.add(change, lookup(inputs, known, ["previous_txid"], "left_anti"))
+
+        def update_waiting() -> None:
+            self.waiting.remove(change, woken, count)
+            known = named.selectExpr("txid AS previous_txid")
+            self.waiting.add(change, lookup(inputs, known, ["previous_txid"], "left_anti"))
+
+        side_by_side(change.store.spark, lambda: change.append(self.name, matches), update_waiting)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.table(self.name)

@@ -36,7 +36,8 @@ def test_the_bytes_opened_for_a_few_keys_do_not_follow_the_history(spark, monkey
 @pytest.mark.parametrize("keys", [0, 600, 30_000])
 def test_any_number_of_keys_finds_the_same_rows(spark, monkeypatch, keys):
     monkeypatch.setattr(keyed_table, "ROWS_PER_FOLDER", 100)
-    unseen = NUMBERS.unseen(holding(spark, 500), spark.range(keys))
+    monkeypatch.setattr(keyed_table, "_ROWS_PER_NAMED_KEY", 1)
+    unseen = NUMBERS.unseen(holding(spark, 500), spark.range(400, keys))
     assert rows_of(unseen) == [(number,) for number in range(500, keys)]
 
 
