@@ -34,10 +34,6 @@ _PAIRS_PER_POSTING = 16
 # In the full join, one row meets at most about so many others.
 _LANE = 1_000
 
-_POSTING = 16
-# A task of the full join compares at most about so many sets with as many others.
-_TILE = 1_000
-
 _POSTING = "struct(set_id, component, size, position, suffix)"
 
 
