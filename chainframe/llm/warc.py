@@ -32,12 +32,15 @@ _RECORD = pa.schema(
         "url": pa.string(),
         "date": pa.string(),
         "payload_digest": pa.string(),
+        "other_digest": pa.string(),
         "payload_bytes": pa.int64(),
         "http_head": pa.binary(),
         "payload": pa.binary(),
     }
 )
 _BATCH_BYTES = 4 << 20
+# Stand-ins for fields that every record must have.
+_NO_URL, _NO_DATE = "about:blank", "1970-01-01T00:00:00Z"
 _EARLIEST = "page_id IS NULL AS last, page_id, date, url, record_id"
 
 
@@ -63,8 +66,9 @@ def write_archives(
     Of the captures with equal payloads of at least ``min_bytes``, that with the smallest
     ``page_id`` (null last, then by date and URL) is a response, and the others are revisits that
     name it. So is the second of two equal rows. A null payload is empty, a null URL becomes
-    ``about:blank``, and other columns are ignored. Spark commits the files, so a task that is lost
-    and run again leaves no partial or second archive.
+    ``about:blank``, a null date the start of 1970, and without an HTTP head the payload is stored
+    bare. Other columns are ignored. Spark commits the files, so a task that is lost and run again
+    leaves no partial or second archive.
     """
     named = (
         captures.select(*CAPTURE_COLUMNS)
@@ -99,7 +103,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     Returns the columns of a capture with ``record_id``, ``record_type``, ``payload_bytes`` and
-    ``payload_digest``, which is computed anew for a response. Without ``payloads`` that column is
+    ``payload_digest``. For a response that is the SHA-1 computed anew, and a different digest in
+    its header, such as a SHA-256, is its ``other_digest``. Without ``payloads`` that column is
     null. A task holds one file at a time, and a damaged file is an error.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
@@ -112,19 +117,28 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload`` and ``payload_bytes`` of the response with its digest.
 
     Adds ``refers_to``, that response's ``page_id``, which is null for a response. A revisit whose
-    response is not among the records keeps nulls in all three.
+    response is not among the records keeps nulls in all three. One that gives the response's
+    ``other_digest`` gets its ``payload_digest`` too, but a computed digest is trusted first.
     """
     records = settle(records)
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload", "payload_bytes")
-    by_digest = {"payload_digest": "payload_digest"}
+    revisits = revisits.withColumnRenamed("payload_digest", "digest")
+    digests = "explode(array_compact(array(payload_digest, other_digest))) AS digest"
+    offered, wanted = responses.selectExpr("*", digests), revisits.select("digest").distinct()
+    content = ["payload_digest", "payload_bytes", "payload"]
+    best = f"min(struct(digest <> payload_digest AS unproven, {_EARLIEST}, {', '.join(content)}))"
     originals = (
-        attach(responses, revisits.select(*by_digest).distinct(), by_digest, "left_semi", "64")
-        .groupBy(*by_digest)
-        .agg(F.expr(f"min(struct({_EARLIEST}, payload_bytes, payload)) AS o"))
-        .selectExpr(*by_digest, "o.page_id AS refers_to", "o.payload_bytes", "o.payload")
+        attach(offered, wanted, {"digest": "digest"}, "left_semi", "2 * length(digest)")
+        .groupBy("digest")
+        .agg(F.expr(f"{best} AS o"))
+        .selectExpr("digest", "o.page_id AS refers_to", *(f"o.{name}" for name in content))
+    )
+    resolved = (
+        lookup(revisits, originals, ["digest"])
+        .withColumn("payload_digest", F.coalesce("payload_digest", "digest"))
+        .drop("digest")
     )
-    resolved = lookup(revisits, originals, [*by_digest])
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -166,8 +180,8 @@ def _member(record: dict) -> bytes:
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _urn(record["record_id"]),
-        "WARC-Date": record["date"],
-        "WARC-Target-URI": record["url"] or "about:blank",
+        "WARC-Date": record["date"] or _NO_DATE,
+        "WARC-Target-URI": record["url"] or _NO_URL,
         "WARC-Payload-Digest": f"sha1:{warc_format.base32(bytes.fromhex(record['sha1']))}",
         "Page-ID": record["page_id"],
         "Content-Type": "application/http; msgtype=response" if head else None,
@@ -175,8 +189,8 @@ def _member(record: dict) -> bytes:
     if original:
         fields["WARC-Profile"] = warc_format.REVISIT_PROFILE
         fields["WARC-Refers-To"] = _urn(original["record_id"])
-        fields["WARC-Refers-To-Target-URI"] = original["url"] or "about:blank"
-        fields["WARC-Refers-To-Date"] = original["date"]
+        fields["WARC-Refers-To-Target-URI"] = original["url"] or _NO_URL
+        fields["WARC-Refers-To-Date"] = original["date"] or _NO_DATE
     member = warc_format.encode_record(fields, head + record["payload"])
     # The last byte is the highest of the record's size. From 16 MiB on, an empty member follows.
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
@@ -209,12 +223,14 @@ def _row(fields: dict[str, str], block: bytes, payloads: bool) -> dict:
         "date": fields.get("warc-date"),
         "http_head": head,
     }
+    stated = warc_format.stated_digest(fields)
     if row["record_type"] == "revisit":
-        stated = fields.get("warc-payload-digest", "").rpartition(":")[2].upper()
-        return {**row, "payload_digest": stated or None}
+        return {**row, "payload_digest": stated}
+    computed = warc_format.base32(hashlib.sha1(payload).digest())
     return {
         **row,
-        "payload_digest": warc_format.base32(hashlib.sha1(payload).digest()),
+        "payload_digest": computed,
+        "other_digest": None if stated == computed else stated,
         "payload_bytes": len(payload),
         "payload": payload if payloads else None,
     }

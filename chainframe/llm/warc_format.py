@@ -3,17 +3,31 @@
 import base64
 import gzip
 import io
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# A SHA-1, SHA-256 or SHA-512 digest in hexadecimal.
+_HEXADECIMAL = re.compile("[0-9A-F]{40}|[0-9A-F]{64}|[0-9A-F]{128}")
+# Some servers end their lines without a carriage return.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+
 
 def base32(digest: bytes) -> str:
     """A digest as archives spell it."""
     return base64.b32encode(digest).decode()
 
 
+def stated_digest(fields: dict[str, str]) -> str | None:
+    """The payload digest that a record gives, by whatever algorithm, as bare unpadded base32."""
+    digest = fields.get("warc-payload-digest", "").rpartition(":")[2].upper()
+    if _HEXADECIMAL.fullmatch(digest):
+        digest = base32(bytes.fromhex(digest))
+    return digest.rstrip("=") or None
+
+
 def encode_record(fields: dict[str, object], block: bytes) -> bytes:
     """A compressed record. Null fields are left out, and line breaks in values are escaped."""
     lines = ["WARC/1.1"]
@@ -46,8 +60,9 @@ def split_block(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
     """A block's HTTP head, with the blank line that ends it, and its payload."""
     if not fields.get("content-type", "").startswith("application/http"):
         return b"", block
-    head, blank_line, payload = block.partition(b"\r\n\r\n")
-    return head + blank_line, payload
+    blank_line = _BLANK_LINE.search(block)
+    end = blank_line.end() if blank_line else len(block)
+    return block[:end], block[end:]
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:

@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import zlib
 from datetime import datetime, timezone
 
@@ -79,6 +81,37 @@ def test_a_foreign_archive_with_an_unresolved_revisit(spark, tmp_path):
         warc.deduplicate_archives(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+def test_foreign_revisits_resolve_however_their_digests_are_spelled(spark, tmp_path):
+    # Records made up for this test. The first is cut short but claims the whole payload's digest.
+    sha1, sha256 = hashlib.sha1(b"hello"), hashlib.sha256(b"hello")
+    head = "HTTP/1.0 200 OK\nServer: old\n\n"
+    records = [
+        ("response", f"sha1:{sha1.hexdigest()}", f"{head}hel"),
+        ("response", f"sha256:{sha256.hexdigest()}", f"{head}hello"),
+        ("revisit", f"sha1:{sha1.hexdigest()}", head),
+        ("revisit", f"sha256:{sha256.hexdigest()}", head),
+        ("revisit", f"SHA-256:{base64.b32encode(sha256.digest()).decode().lower()}", head),
+    ]
+    archived = "".join(
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nPage-ID: {page_id}\r\nWARC-Payload-Digest: {digest}\r\n"
+        f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        for page_id, (kind, digest, block) in enumerate(records)
+    )
+    (tmp_path / "crawl.warc").write_bytes(archived.encode())
+    result = warc.resolve_revisits(warc.read_records(spark, str(tmp_path))).where("page_id > 1")
+    expected = (1, "VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N", b"hello")
+    assert rows_of(result, "refers_to", "payload_digest", "payload") == [expected] * 3
+
+
+def test_a_capture_of_nulls_still_has_every_mandatory_field(spark, tmp_path):
+    kinds = zip(warc.CAPTURE_COLUMNS, ["BIGINT", "STRING", "STRING", "BINARY", "BINARY"])
+    nulls = spark.range(2).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds))
+    warc.write_archives(nulls, str(tmp_path / "out"))
+    response, revisit = sorted(member.decode() for member in members(tmp_path / "out"))
+    assert "WARC-Date: 1970-01-01T00:00:00Z\r\nWARC-Target-URI: about:blank\r\n" in response
+    assert "WARC-Refers-To-Date: 1970-01-01T00:00:00Z\r\n" in revisit
+
+
 @pytest.mark.parametrize("damaged", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"junk\r\n"])
 def test_a_damaged_archive_is_an_error(damaged):
     with pytest.raises(ValueError):
