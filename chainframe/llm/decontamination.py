@@ -6,6 +6,9 @@ benchmark and of the documents are joined, and the words around each hit decide
 
 A bit filter of the benchmark's seeds, of at most 32 MB, keeps nearly all of the corpus's seeds out
 of the join. A benchmark that overfills it lets more through and gives the same result.
+
+Items often share text, as when many questions follow one passage. A seed with the words around it,
+a *site*, is therefore joined and verified once, however many items hold it.
 """
 
 import itertools
@@ -27,6 +30,8 @@ _FEWEST_CELL_BITS, _MOST_CELL_BITS = 10, 22
 _PROBE_SHIFTS = (0, 6, 12, 18)
 _SEEDS_PER_BATCH = 20_000
 
+_SITE = "xxhash64(seed, context) AS site"
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -66,18 +71,11 @@ def benchmark_overlaps(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The
     overlap spans ``n_words`` from the document's ``first_word`` and the item's ``item_word``.
     """
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").distinct()
-    tested, (count,) = settle_measuring(_seed_rows(items, seeds), "count(*)")
-    texts = documents.selectExpr(*key_columns(), "text")
-    hits = _seed_rows(texts, seeds, _bit_filter(tested, count)).join(
-        tested.withColumnsRenamed({"position": "item_position", "context": "item_context"}), "seed"
-    )
-    verified = hits.mapInArrow(
-        lambda batches: (_verify(batch, seeds) for batch in batches),
-        "doc_id long, variant long, item_id long, shift long, first_word long, end_word long",
-    )
+    tested, wanted = _benchmark_seeds(benchmark, seeds)
     return (
-        verified.groupBy(*DOCUMENT_KEY, "item_id", "shift")
+        _verified_hits(documents, tested, wanted, seeds)
+        .join(tested.selectExpr(_SITE, "item_id", "position AS item_position"), "site")
+        .groupBy(*DOCUMENT_KEY, "item_id", F.expr("position - item_position AS shift"))
         .agg(F.expr("min(first_word) AS first_word"), F.expr("max(end_word) AS end_word"))
         .selectExpr(
             *DOCUMENT_KEY,
@@ -112,9 +110,28 @@ def flag_contamination(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows, unchanged, that overlap no benchmark item."""
-    leaks = benchmark_overlaps(documents, benchmark, seeds).select(*DOCUMENT_KEY).distinct()
-    return attach(documents, leaks, how="left_anti")
+    """The rows, unchanged, that overlap no benchmark item. No document is paired with an item."""
+    hits = _verified_hits(documents, *_benchmark_seeds(benchmark, seeds), seeds)
+    return attach(documents, hits.select(*DOCUMENT_KEY).distinct(), how="left_anti")
+
+
+def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, Broadcast]:
+    """The seed rows of a benchmark, and their bit filter."""
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").distinct()
+    tested, (count,) = settle_measuring(_seed_rows(items, seeds), "count(*)")
+    return tested, _bit_filter(tested, count)
+
+
+def _verified_hits(
+    documents: DataFrame, tested: DataFrame, wanted: Broadcast, seeds: SpacedSeeds
+) -> DataFrame:
+    """Each ``position`` at which a document overlaps a ``site``, and the overlap's extent."""
+    sites = tested.selectExpr("seed", "context AS item_context", _SITE).distinct()
+    hits = _seed_rows(documents.selectExpr(*key_columns(), "text"), seeds, wanted)
+    return hits.join(sites, "seed").mapInArrow(
+        lambda batches: (_verify(batch, seeds) for batch in batches),
+        "doc_id long, variant long, site long, position long, first_word long, end_word long",
+    )
 
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
@@ -201,8 +218,7 @@ def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds) -> pa.RecordBatch:
 
     position = hits["position"].to_numpy()
     verified = {
-        **{name: hits[name] for name in (*DOCUMENT_KEY, "item_id")},
-        "shift": position - hits["item_position"].to_numpy(),
+        **{name: hits[name] for name in (*DOCUMENT_KEY, "site", "position")},
         "first_word": position - seeds.window + overlap.argmax(axis=1),
         "end_word": position + seeds.window - overlap[:, ::-1].argmax(axis=1),
     }

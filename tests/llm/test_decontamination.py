@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from chainframe.llm import decontamination
 from chainframe.llm.decontamination import (
     SpacedSeeds,
     benchmark_overlaps,
@@ -95,3 +96,18 @@ def test_a_long_text_that_repeats_an_item_gives_every_overlap(spark):
     item = " ".join(ITEM)
     found = benchmark_overlaps(frame(spark, [(1, f"{item} " * 2_000)]), benchmark(spark, item))
     assert rows_of(found, "first_word", "n_words") == [(30 * n, 30) for n in range(2_000)]
+
+
+def test_a_passage_that_many_items_share_is_verified_once(spark):
+    passage = prose("passage", 80)
+    documents = frame(spark, [(1, " ".join(passage.split()[30:50]))])
+    items = [f"{prose(n, n % 7)} {passage} {prose(-n, 10)}" for n in range(200)]
+
+    def verified(*texts):
+        seeds = SpacedSeeds()
+        tested, wanted = decontamination._benchmark_seeds(benchmark(spark, *texts), seeds)
+        return decontamination._verified_hits(documents, tested, wanted, seeds).count()
+
+    assert verified(*items) == verified(passage) > 0
+    flagged = flag_contamination(documents, benchmark(spark, *items))
+    assert rows_of(flagged, "n_items", "longest_overlap") == [(200, 20)]
