@@ -43,7 +43,8 @@ class QualityClassifier:
         """Learn from ``labels`` (``doc_id``, ``quality`` of 0 or 1) by stochastic gradient descent.
 
         The sample is whole documents in a seeded order, up to the bounds of ``training``. Other
-        labels are ignored, and of conflicting ones the lower holds. With none, every score is 0.5.
+        labels are ignored, and of conflicting ones the lower holds. With none, any text with words
+        scores 0.5.
         """
         sample = _sample(documents, labels, training)
         return cls(*_descend(_bags(sample["text"]), sample["quality"].to_numpy(), training))
@@ -51,7 +52,7 @@ class QualityClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, 1 from 0.5 on.
 
-        Only the text counts. A null or empty one has no features and scores 0.5.
+        Only the text counts. A null or blank one is of no use for training and scores 0.
         """
         scored = documents.withColumn("score", self._probability("text"))
         return scored.withColumn("predicted", F.expr("if(score >= 0.5, 1, 0)"))
@@ -65,8 +66,12 @@ class QualityClassifier:
         log_odds = self.embeddings @ (self.output[1] - self.output[0])
 
         def probability(texts: pa.Array) -> pa.Array:
-            means = [_mean_over_features(log_odds, texts[part]) for part in portions(texts)]
-            return pa.array((1 + np.tanh(np.concatenate(means) / 2)) / 2)
+            scores = []
+            for part in portions(texts):
+                words = Words(texts[part])
+                means = _mean_over_features(log_odds, words)
+                scores.append(np.where(words.counts > 0, (1 + np.tanh(means / 2)) / 2, 0))
+            return pa.array(np.concatenate(scores))
 
         return F.arrow_udf(probability, "double")(text)
 
@@ -94,9 +99,8 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
     return labelled.where(wanted).distinct().toArrow().sort_by("draw")
 
 
-def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: the buckets, and each text's first one and number of them."""
-    words = Words(texts)
     hashes = words.hashes()
     # Neighbours are hashed by their difference, so all immediate repeats share one vector.
     pairs = mix(np.diff(hashes, append=np.uint64(0)) + GOLDEN)
@@ -115,9 +119,9 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]
     return kinds
 
 
-def _mean_over_features(values: np.ndarray, texts: pa.Array) -> np.ndarray:
-    sums, totals = np.zeros((2, len(texts)))
-    for buckets, starts, counts in _features(texts):
+def _mean_over_features(values: np.ndarray, words: Words) -> np.ndarray:
+    sums, totals = np.zeros((2, len(words.counts)))
+    for buckets, starts, counts in _features(words):
         edges = np.column_stack([starts, starts + counts]).ravel()
         looked_up = np.append(values.take(buckets), np.float32(0))
         sums += np.add.reduceat(looked_up, edges)[::2] * (counts > 0)
@@ -133,7 +137,7 @@ def _bags(texts: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarra
     free_buckets, free_shares = np.empty(most, np.int32), np.empty(most, np.float32)
     bags = []
     for part in portions(texts, 1 << 16):
-        kinds = _features(texts[part])
+        kinds = _features(Words(texts[part]))
         for text in range(part.stop - part.start):
             own = [buckets[starts[text] :][: counts[text]] for buckets, starts, counts in kinds]
             distinct, counts = np.unique(np.concatenate(own).astype(np.int32), return_counts=True)

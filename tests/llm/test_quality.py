@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     odd_documents,
     prose,
     with_clashes,
+    words_of,
 )
 
 
@@ -41,20 +42,20 @@ def test_scores_equal_the_softmax_of_the_mean_embedding(spark, examples):
     bags = quality._bags(pa.array([text for _, text in rows]))
     odds = [np.exp(model.output @ (shares @ model.embeddings[buckets])) for buckets, shares in bags]
     scores = [score for _, score in rows_of(model.score(frame(spark, rows)), "doc_id", "score")]
-    assert scores == pytest.approx([pair[1] / pair.sum() for pair in odds], abs=1e-3)
+    expected = [pair[1] / pair.sum() if words_of(row[1]) else 0 for row, pair in zip(rows, odds)]
+    assert scores == pytest.approx(expected, abs=1e-3)
 
 
-def test_whole_texts_are_scored_and_empty_ones_are_undecided(spark, examples):
+def test_whole_texts_are_scored_and_blank_ones_are_rejected(spark, examples):
     model = QualityClassifier.fit(*examples)
     good = prose("good", 3_000)
     rows = [(1, good), (2, f"{good} {spam(prose('tail', 20_000))}"), (3, ""), (None, None)]
-    documents = with_clashes(frame(spark, rows), "score")
+    documents = with_clashes(frame(spark, [*rows, (4, " \n\t")]), "score")
     scored = model.score(documents)
-    assert rows_of(scored, "doc_id", "predicted") == [(None, 1), (1, 1), (2, 0), (3, 1)]
-    assert rows_of(scored.where("score = 0.5"), "doc_id") == [(None,), (3,)]
+    assert rows_of(scored, "doc_id", "predicted") == [(None, 0), (1, 1), (2, 0), (3, 0), (4, 0)]
+    assert rows_of(scored.where("nvl(doc_id, 3) >= 3"), "score") == [(0,)] * 3
     assert_clashes_survive(scored)
-    accepted = rows_of(model.accepted(documents), "doc_id", "score")
-    assert accepted == [(None, "mine"), (1, "mine"), (3, "mine")]
+    assert rows_of(model.accepted(documents), "doc_id", "score") == [(1, "mine")]
 
 
 def test_the_fit_does_not_depend_on_partitions_or_repeated_rows(examples):
