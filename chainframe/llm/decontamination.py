@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainframe.llm.arrays import pack, unpack
+from chainframe.llm.arrays import bounds_of, pack, unpack
 from chainframe.llm.frames import DOCUMENT_KEY, attach, key_columns, settle_measuring
 from chainframe.llm.words import ALPHANUMERIC, Words, gram_hashes, portions
 
@@ -38,7 +38,9 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find every one.
 
     An overlap is ``window`` aligned words of which at most ``substitutions`` differ. A shorter item
-    must occur whole and unchanged, and one under ``shortest_item`` words is too common to count.
+    is compared over its own length, and the same share of its words, rounded down, may differ. One
+    under ``shortest_item`` words is too common inside a sentence: it counts where it equals whole
+    lines or a whole text.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
@@ -47,8 +49,6 @@ class SpacedSeeds:
     shortest_item: int = 8
 
     def __post_init__(self):
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("no mask fits into the shortest item")
         placed = [
             {shift + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -58,6 +58,42 @@ class SpacedSeeds:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"the masks miss substitutions at {changed}")
 
+    def allowance(self, words: int | np.ndarray) -> int | np.ndarray:
+        """How many words may differ in an item that is shorter than the window."""
+        return (words >= self.shortest_item) * (words * self.substitutions // self.window)
+
+
+@dataclass(frozen=True)
+class _Pattern:
+    """A mask for the items of ``fewest`` to ``most`` words."""
+
+    mask: str
+    fewest: int
+    most: float
+    whole_lines: bool = False
+
+
+def _patterns(seeds: SpacedSeeds) -> list[_Pattern]:
+    """Masks that miss no overlap, for items of every length."""
+    patterns = [_Pattern(mask, seeds.window, np.inf) for mask in seeds.masks]
+    short = range(seeds.shortest_item, seeds.window)
+    for allowed, alike in itertools.groupby(short, seeds.allowance):
+        lengths = list(alike)
+        masks = _block_masks(lengths[0], allowed)
+        patterns += [_Pattern(mask, lengths[0], lengths[-1]) for mask in masks]
+    tiny = range(1, min(seeds.shortest_item, seeds.window))
+    return patterns + [_Pattern("1" * words, words, words, whole_lines=True) for words in tiny]
+
+
+def _block_masks(words: int, allowed: int) -> list[str]:
+    """Cut words into three blocks more than may differ, and give a mask for every three blocks."""
+    count = min(allowed + 3, words)
+    masks = (
+        "".join("1" if word * count // words in kept else "0" for word in range(words))
+        for kept in itertools.combinations(range(count), count - allowed)
+    )
+    return sorted({mask.strip("0") for mask in masks})
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
@@ -116,10 +152,13 @@ def decontaminate(
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, Broadcast]:
-    """The seed rows of a benchmark, and their bit filter."""
+    """The seed rows of a benchmark, and a broadcast of their patterns and their bit filter."""
     items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").distinct()
-    tested, (count,) = settle_measuring(_seed_rows(items, seeds), "count(*)")
-    return tested, _bit_filter(tested, count)
+    tested, (count, used) = settle_measuring(
+        _seed_rows(items, seeds), "count(*)", "collect_set(pattern)"
+    )
+    wanted = sorted(used or []), _bit_filter(tested, count)
+    return tested, benchmark.sparkSession.sparkContext.broadcast(wanted)
 
 
 def _verified_hits(
@@ -135,34 +174,59 @@ def _verified_hits(
 
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
-    """Each seed with its text's ids, its position and the hashes of the words around it."""
-    ids = [name for name in texts.columns if name != "text"]
+    """Each seed with its text's ids, its position and the hashes of the words around it.
+
+    An item gets the patterns for its length, and a document those that are ``wanted``.
+    """
+    ids, patterns = [name for name in texts.columns if name != "text"], _patterns(seeds)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, cells = wanted.value if wanted else (range(len(patterns)), None)
+        by_lines = any(patterns[number].whole_lines for number in used)
         for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
             words = Words(rows["text"], ALPHANUMERIC)
             hashes = words.hashes()
-            for number, mask in enumerate(seeds.masks):
-                hashed = gram_hashes(hashes, _offsets(mask), seed=number)
-                found = _passing(hashed, wanted.value) if wanted else np.arange(len(hashed))
+            breaks = _line_breaks(rows["text"], words) if by_lines else None
+            for number in used:
+                pattern = patterns[number]
+                hashed = gram_hashes(hashes, _offsets(pattern.mask), seed=number)
+                found = _passing(hashed, cells) if wanted else np.arange(len(hashed))
                 for first in np.array_split(found, len(found) // _SEEDS_PER_BATCH + 1):
                     text = np.searchsorted(words.bounds, first, side="right") - 1
-                    fits = first + len(mask) <= words.bounds[text + 1]
+                    after = first + len(pattern.mask)
+                    fits = after <= words.bounds[text + 1]
+                    if pattern.whole_lines:
+                        fits &= breaks[first] & breaks.take(after, mode="clip")
+                    if not wanted:
+                        length = words.counts[text]
+                        fits &= (pattern.fewest <= length) & (length <= pattern.most)
                     first, text = first[fits], text[fits]
                     start, end = words.bounds[text], words.bounds[text + 1]
                     yield pa.record_batch(
                         {
                             **{name: rows[name].take(text) for name in ids},
+                            "pattern": np.full(len(first), number, np.int64),
                             "seed": hashed[first].view(np.int64),
                             "position": first - start,
                             "context": _contexts(hashes, first, start, end, seeds.window),
                         }
                     )
 
-    columns = [f"{name} long" for name in [*ids, "seed", "position"]]
+    columns = [f"{name} long" for name in [*ids, "pattern", "seed", "position"]]
     return texts.mapInArrow(emit, ", ".join([*columns, "context binary"]))
 
 
+def _line_breaks(texts: pa.Array, words: Words) -> np.ndarray:
+    """Whether a line or a text ends before each word, and after the last one."""
+    raw, sizes = unpack(texts.fill_null(""), np.uint8)
+    ends, bounds = np.flatnonzero((raw == ord("\n")) | (raw == ord("\r"))), bounds_of(sizes)
+    text = np.searchsorted(bounds, ends, side="right") - 1
+    breaks = np.zeros(len(words.starts) + 1, bool)
+    breaks[words.bounds] = True
+    breaks[np.searchsorted(words.starts, ends - bounds[text] + words.byte_bounds[text])] = True
+    return breaks
+
+
 def _contexts(
     hashes: np.ndarray, middle: np.ndarray, start: np.ndarray, end: np.ndarray, reach: int
 ) -> pa.Array:
@@ -173,7 +237,7 @@ def _contexts(
     return pack(context.ravel(), np.full(len(middle), 2 * reach))
 
 
-def _bit_filter(seed_rows: DataFrame, count: int) -> Broadcast:
+def _bit_filter(seed_rows: DataFrame, count: int) -> np.ndarray:
     """A Bloom filter in which a seed's high bits pick a cell and its low bits four of its bits."""
     cell_bits = min(max(count.bit_length(), _FEWEST_CELL_BITS), _MOST_CELL_BITS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in _PROBE_SHIFTS)
@@ -184,7 +248,7 @@ def _bit_filter(seed_rows: DataFrame, count: int) -> Broadcast:
     )
     cells = np.zeros(1 << cell_bits, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return seed_rows.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+    return cells.view(np.uint64)
 
 
 def _passing(hashed: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -213,7 +277,9 @@ def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds) -> pa.RecordBatch:
     close &= per_window(in_both) == seeds.window
     covered = per_window(np.pad(close, [(0, 0), (seeds.window - 1,) * 2])) > 0
     # A context shows fewer words than a window only if that is the whole item.
-    whole = (equal == in_item).all(axis=1) & (in_item.sum(axis=1) >= seeds.shortest_item)
+    length = in_item.sum(axis=1)
+    whole = (length < seeds.window) & (in_both.sum(axis=1) == length)
+    whole &= equal.sum(axis=1) >= length - seeds.allowance(length)
     overlap = equal & (covered | whole[:, None])
 
     position = hits["position"].to_numpy()

@@ -56,7 +56,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds 13 words of a benchmark item, up to two of them replaced."""
+    """Whether each document holds 13 words of a benchmark item, up to two of them replaced.
+
+    An item of 8 to 12 words counts with up to one replaced, and a shorter one as whole lines.
+    """
     benchmark = read_table(spark, data_dir, "benchmark")
     flagged = flag_contamination(read_table(spark, data_dir, "documents"), benchmark)
     return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap")

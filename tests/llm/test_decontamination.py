@@ -62,11 +62,44 @@ def test_an_overlap_is_located_despite_case_and_punctuation(spark):
     assert rows_of(found, "first_word", "item_word", "n_words") == [(20_000, 4, 20)]
 
 
-def test_short_items_must_occur_whole_and_tiny_ones_do_not_count(spark):
+def test_short_items_must_occur_at_full_length_and_tiny_ones_on_their_own(spark):
     short, tiny = prose("short", 9), prose("tiny", 7)
     rows = [(1, f"a {short} b"), (2, short.rpartition(" ")[0]), (3, tiny), (4, short)]
+    rows += [(5, f"a {tiny} b"), (6, None), (7, "")]
     kept = decontaminate(frame(spark, rows), benchmark(spark, short, tiny))
-    assert rows_of(kept, "doc_id") == [(2,), (3,)]
+    assert rows_of(kept, "doc_id") == [(2,), (5,), (6,), (7,)]
+
+
+def test_short_items_tolerate_every_single_substitution_and_no_two(spark):
+    items = [prose(f"short{length}", length).split() for length in range(8, 13)]
+    cases = [
+        (item, places)
+        for item, count in itertools.product(items, range(3))
+        for places in itertools.combinations(range(len(item)), count)
+    ]
+    rows = [
+        (n, f"{prose(n, n % 5)} {replaced(*case)} {prose(-1, n % 3)}")
+        for n, case in enumerate(cases)
+    ]
+    flagged = flag_contamination(frame(spark, rows), benchmark(spark, *map(" ".join, items)))
+    assert [flag for _, flag in rows_of(flagged, "doc_id", "contaminated")] == [
+        len(places) < 2 for _, places in cases
+    ]
+
+
+def test_tiny_items_are_found_where_they_equal_whole_lines(spark):
+    items = [prose(f"tiny{length}", length) for length in range(1, 8)]
+    rows, expected = [], []
+    for item_id, item in enumerate(items):
+        wrapped = item.replace(" ", "\n")
+        leaks = [(item, 0), (f"é b\r\n {item.upper()}?\r\nc", 2), (f"a\n{wrapped}", 1)]
+        for text, first_word in leaks:
+            expected.append((len(rows), item_id, first_word, item_id + 1))
+            rows.append((len(rows), text))
+        for text in (f"a {item}\nb", f"a\n{item} b", replaced(item.split(), [0]), None, "\n"):
+            rows.append((len(rows), text))
+    found = benchmark_overlaps(frame(spark, rows), benchmark(spark, *items, "?", None))
+    assert rows_of(found, "doc_id", "item_id", "first_word", "n_words") == expected
 
 
 def test_odd_rows(spark):
