@@ -1,10 +1,14 @@
 """Deal rows into shards of even size that keep linked rows together: balanced label propagation.
 
-A group of rows is one *unit*, which is placed and moved whole; any other row is a unit of its own.
-Large groups are packed first, and the other units fill the shards to equal size in a random order.
-In each pass a linked unit asks to move to the shard with most of its neighbours, and the moves with
-the largest gain are granted as far as quotas keep every shard within its capacity. Rows without
-group or links are poured in last and level the shards.
+Rows start in shards of equal size, in a random order. In each pass a row asks to move to the shard
+with most of its neighbours, and the moves with the largest gain are granted as far as quotas keep
+every shard within its capacity.
+
+This runs first over single rows, whose neighbours are the others of their group. A group stays
+where it meets, unless that shard is too full; one that the quotas left cut is then put whole into a
+shard with room. From there on a whole group is one *unit*, and any other row a unit of its own. If
+there are links, the passes run again over units. Rows without neighbours are poured in last and
+level the shards.
 
 Quotas are a table with a row per pair of shards that has movers. Outside Spark there are only a
 shard's load and its large groups, 50 at the default slack, so there may be tens of thousands of
@@ -12,6 +16,8 @@ shards.
 """
 
 import heapq
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +51,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless place in its shard's random order.
 
-    Rows with equal values of ``group`` share a shard. Those whose ``doc_id`` are a pair (``a``,
-    ``b``) in ``links`` are drawn together in at most ``passes``. A shard's total ``size`` exceeds
-    the mean by at most ``slack`` and one row per shard, so a group is cut if it is larger than a
+    Rows with equal values of ``group`` are drawn together, and then those whose ``doc_id`` are a
+    pair (``a``, ``b``) in ``links``, each in at most ``passes``. A shard's total ``size`` exceeds
+    the mean by at most ``slack`` and one row per shard. A group is cut only if it is larger than a
     shard or if no shard has room left for it.
 
     Every row is placed, also a repeated one or one without an id. A null group links nothing, a
@@ -67,7 +73,9 @@ def assign_shards(
     )
     drawn = table.drop("row").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "kin", "size"))
     nodes = by_range(drawn, *_ORDER)
-    members = settle(_members(nodes, shards, total / shards, slack))
+    capacity = (1 + slack) * total / shards
+    groups = _gather(nodes, shards, capacity, passes)
+    members = settle(_members(nodes, groups, shards, total / shards, slack))
     units = by_range(_units(members), *_POURING_ORDER)
 
     packed = units.where("home IS NOT NULL").selectExpr("* EXCEPT (stretch)", "home AS shard")
@@ -80,7 +88,7 @@ def assign_shards(
         degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
         linked = lookup(start, degrees, ["node"]).where("grouped OR degree > 0")
         linked = settle(linked.select(*_ORDER, "size", "bulky", "degree", "shard"))
-        linked = _propagate(linked, edges, (1 + slack) * total / shards, passes)
+        linked = _propagate(linked, partial(_linked_movers, edges), capacity, passes)
 
     unlinked = lookup(units, linked.select("node"), ["node"], "left_anti")
     placed = _pour(unlinked, _loads(linked, shards), total).select("node", "shard")
@@ -98,43 +106,74 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     ordered.write.parquet(folder, partitionBy="shard")
 
 
-def _members(nodes: DataFrame, shards: int, mean: float, slack: float) -> DataFrame:
-    """Add each row's ``unit``, and its group's ``turn`` to be poured or ``home`` if it is packed.
-
-    A group within the slack can be poured whole. A larger one without a home is poured row by row.
-    """
+def _gather(nodes: DataFrame, shards: int, capacity: float, passes: int) -> DataFrame:
+    """Propagate labels within groups. Gives each group, with the ``shard`` where it met, if any."""
     kindred = nodes.where("kin IS NOT NULL")
-    groups = settle(
-        kindred.groupBy("kin")
+    shared = kindred.groupBy("kin").count().where("count > 1")
+    rows, (total,) = settle_measuring(lookup(kindred, shared, ["kin"], "left_semi"), "sum(size)")
+    start = _pour(rows.withColumn("turn", F.col("draw")), np.zeros(shards), total)
+    state = settle(start.selectExpr(*_ORDER, "kin", "size", "false AS bulky", "shard"))
+    return settle(
+        _propagate(state, _kindred_movers, capacity, passes)
+        .groupBy("kin")
         .agg(
             F.expr("min(node) AS head"),
             # The least of many draws is small, and would send all large groups to the first shard.
             F.expr("xxhash64(min(draw)) AS turn"),
-            F.expr("sum(size) AS weight"),
-            F.expr("count(*) AS rows"),
+            F.expr("sum(size) AS size"),
+            F.expr("if(min(shard) = max(shard), min(shard), NULL) AS shard"),
         )
-        .where("rows > 1")
     )
-    large = groups.where(F.col("weight") > max(slack, _LEAST_PACKED_SHARE) * mean)
-    large = large.select("head", "weight", "turn").toArrow()
-    large = large.sort_by([("weight", "descending"), ("turn", "ascending")])
-    homes = _homes(large["weight"].to_numpy(), shards, mean, (1 + slack) * mean)
-    plan = {
-        "head": large["head"].to_numpy(),
-        "home": pa.array(homes, pa.int32(), mask=homes < 0),
-        "early_turn": _FIRST_TURN + np.arange(len(large)),
-    }
-    groups = lookup(groups, nodes.sparkSession.createDataFrame(pa.table(plan)), ["head"])
-    grouped = lookup(kindred.select("kin", "node"), groups, ["kin"], "inner").selectExpr(
+
+
+def _members(
+    nodes: DataFrame, groups: DataFrame, shards: int, mean: float, slack: float
+) -> DataFrame:
+    """Add each row's ``unit``, and its group's ``home`` or else its ``turn`` to be poured.
+
+    A group within the slack can be poured whole. A larger one without a home is poured row by row.
+    """
+    is_large = F.col("size") > max(slack, _LEAST_PACKED_SHARE) * mean
+    large = _house_large(groups.where(is_large), shards, mean, slack)
+    small = _house_small(groups.where(~is_large), large, shards, mean)
+    kindred = nodes.where("kin IS NOT NULL").select("kin", "node")
+    grouped = lookup(kindred, large.unionByName(small), ["kin"], "inner").selectExpr(
         "node",
-        f"if(home IS NOT NULL OR weight <= {slack * mean}D, head, node) AS unit",
-        "coalesce(early_turn, turn) AS turn",
-        "home",
+        f"if(shard IS NOT NULL OR size <= {slack * mean}D, head, node) AS unit",
+        "turn",
+        "shard AS home",
     )
     members = nodes.drop("kin").join(grouped, "node", "left")
     return members.withColumn("unit", F.coalesce("unit", "node"))
 
 
+def _house_large(groups: DataFrame, shards: int, mean: float, slack: float) -> DataFrame:
+    """Find a ``shard`` for the large groups that did not meet. The others may have to make room."""
+    large = groups.selectExpr("head", "size", "turn", "coalesce(shard, -1) AS shard").toArrow()
+    large = large.sort_by([("size", "descending"), ("turn", "ascending")])
+    sizes, met = large["size"].to_numpy(), large["shard"].to_numpy()
+    homes = _homes(sizes, met, shards, mean, (1 + slack) * mean)
+    plan = {
+        "head": large["head"].to_numpy(),
+        "shard": pa.array(homes, pa.int32(), mask=homes < 0),
+        "turn": _FIRST_TURN + np.arange(len(large)),
+    }
+    planned = groups.sparkSession.createDataFrame(pa.table(plan))
+    return lookup(groups.drop("shard", "turn"), planned, ["head"])
+
+
+def _house_small(groups: DataFrame, large: DataFrame, shards: int, mean: float) -> DataFrame:
+    """Take the ``shard`` from those small groups that would lift it above the mean."""
+    met, large = groups.where("shard IS NOT NULL"), large.where("shard IS NOT NULL")
+    if _loads(met.unionByName(large), shards).max() <= mean:
+        return groups
+    summed = running_sums(by_range(met, "turn", "head"), ["size"], "turn, head", ["shard"])
+    taken = large.groupBy("shard").agg(F.expr("sum(size) AS taken"))
+    staying = F.expr(f"if(coalesce(taken, 0) + size_before + size <= {mean}D, shard, NULL)")
+    housed = lookup(summed, taken, ["shard"]).withColumn("shard", staying)
+    return groups.where("shard IS NULL").union(housed.select(*groups.columns))
+
+
 def _units(members: DataFrame) -> DataFrame:
     """One ``node`` per unit, which is ``bulky`` if it has several rows."""
     return members.groupBy(F.col("unit").alias("node")).agg(
@@ -147,25 +186,32 @@ def _units(members: DataFrame) -> DataFrame:
     )
 
 
-def _homes(sizes: np.ndarray, shards: int, mean: float, capacity: float) -> np.ndarray:
+def _homes(
+    sizes: np.ndarray, met: np.ndarray, shards: int, mean: float, capacity: float
+) -> np.ndarray:
     """The shard of each group of these falling ``sizes``, or -1 for one that is cut.
 
-    Groups larger than a shard get the first shards to themselves, unless that cuts other groups.
+    Groups start from the shard where they ``met``, unless fewer are cut when all start afresh. In
+    that case groups larger than a shard get the first shards to themselves, if that cuts no others.
     """
     homes, fits = np.full(len(sizes), -1), sizes <= capacity
     if fits.any():
         reserved = int((sizes[~fits] // mean).sum())
-        tries = (_pack(sizes[fits], range(first, shards), capacity) for first in (reserved, 0))
+        starts = [(met[fits], 0), (homes[fits], reserved), (homes[fits], 0)]
+        tries = (_pack(sizes[fits], at, range(first, shards), capacity) for at, first in starts)
         homes[fits] = min(tries, key=lambda found: (found < 0).sum())
     return homes
 
 
-def _pack(sizes: np.ndarray, shards: range, capacity: float) -> np.ndarray:
-    """Give each group the emptiest shard, then relieve overfull ones by exchanges or evictions."""
-    held, emptiest = [[] for _ in shards], [(0, shard) for shard in range(len(shards))]
-    for group, size in enumerate(sizes.tolist()):
+def _pack(sizes: np.ndarray, start: np.ndarray, shards: range, capacity: float) -> np.ndarray:
+    """Give each group without a ``start`` the emptiest shard, then relieve overfull ones."""
+    held = [[] for _ in shards]
+    for group in np.flatnonzero(start >= 0).tolist():
+        held[start[group] - shards.start].append(group)
+    emptiest = sorted((sizes[groups].sum(), shard) for shard, groups in enumerate(held))
+    for group in np.flatnonzero(start < 0).tolist():
         load, shard = emptiest[0]
-        heapq.heapreplace(emptiest, (load + size, shard))
+        heapq.heapreplace(emptiest, (load + sizes[group], shard))
         held[shard].append(group)
 
     loads, evicted = np.array([sizes[groups].sum() for groups in held]), []
@@ -212,13 +258,15 @@ def _edges(members: DataFrame, links: DataFrame) -> DataFrame:
     return edges.where("node <> neighbour").select("node", "neighbour")
 
 
-def _propagate(state: DataFrame, edges: DataFrame, capacity: float, passes: int) -> DataFrame:
+def _propagate(
+    state: DataFrame, ask: Callable[[DataFrame, int], DataFrame], capacity: float, passes: int
+) -> DataFrame:
+    """In each pass, grant under quotas the moves that ``ask`` finds from the state and pass."""
     idle = 0
     for number in range(passes):
-        wishes, (count,) = settle_measuring(_wishes(state, edges), "count(*)")
+        movers, (count,) = settle_measuring(ask(state, number), "count(*)")
         if not count:
             break
-        movers = settle(_right_of_way(wishes, edges, number))
         granted = _within_quotas(movers, _quotas(movers, state, capacity))
         moved = lookup(state, granted.select("node", "target"), ["node"])
         state, (count,) = settle_measuring(
@@ -230,6 +278,27 @@ def _propagate(state: DataFrame, edges: DataFrame, capacity: float, passes: int)
     return state
 
 
+def _kindred_movers(state: DataFrame, number: int) -> DataFrame:
+    """The rows that have more of their group in a ``target`` shard, and how many (``gain``).
+
+    Neighbours are counted per group and shard, so no pairs are built. All rows of a group break
+    ties alike and cannot pass each other. They do so anew in each pass, in case there was no room.
+    """
+    best = f"max_by(shard, struct(count, xxhash64(kin, shard, {number})))"
+    votes = state.groupBy("kin", "shard").count()
+    wishes = votes.selectExpr(
+        "kin",
+        "shard",
+        f"{best} OVER (PARTITION BY kin) AS target",
+        "max(count) OVER (PARTITION BY kin) - (count - 1) AS gain",
+    )
+    return lookup(state, wishes.where("target <> shard"), ["kin", "shard"], "inner")
+
+
+def _linked_movers(edges: DataFrame, state: DataFrame, number: int) -> DataFrame:
+    return _right_of_way(settle(_wishes(state, edges)), edges, number)
+
+
 def _wishes(state: DataFrame, edges: DataFrame) -> DataFrame:
     """The units that would have more neighbours in a ``target`` shard, and how many (``gain``)."""
     votes = (

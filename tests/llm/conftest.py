@@ -1,5 +1,6 @@
 import pytest
 
+from chainframe.llm import sharding
 from tests.llm.corpus import odd_documents, prose, write_folder
 
 
@@ -19,3 +20,17 @@ def odd_corpus_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty_corpus"))
+
+
+@pytest.fixture
+def granted_moves(monkeypatch):
+    """The moves that label propagation grants during the test, in the order of its passes."""
+    moves, grant = [], sharding._within_quotas
+
+    def recording(movers, quotas):
+        granted = grant(movers, quotas)
+        moves.extend(granted.collect())
+        return granted
+
+    monkeypatch.setattr(sharding, "_within_quotas", recording)
+    return moves

@@ -1,14 +1,23 @@
 import random
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chainframe.llm.queries import balanced_shards
 from chainframe.llm.sharding import assign_shards, write_shards
 from tests.comparison import rows_of
-from tests.llm.corpus import assert_clashes_survive, frame, odd_documents, prose, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_survive,
+    frame,
+    odd_documents,
+    prose,
+    with_clashes,
+    write_folder,
+)
 
 LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
@@ -46,6 +55,16 @@ def test_groups_meet_in_level_shards_however_the_input_is_partitioned(spark):
     assert sorted(by_text(documents.repartition(5)).collect()) == sorted(placed)
 
 
+def test_equal_texts_stay_where_label_propagation_gathers_them(spark, tmp_path, granted_moves):
+    texts = [f"text {n % 30 if n < 240 else n:04}" for n in range(1_200)]
+    data_dir = write_folder(tmp_path, documents=[(n, text, "a") for n, text in enumerate(texts)])
+    placed = balanced_shards(spark, data_dir).where("doc_id < 240").collect()
+    homes = {(md5(texts[row.doc_id].encode()).digest(), row.shard) for row in placed}
+    assert len(homes) == 30
+    assert {(bytes(move.kin), move.target) for move in granted_moves} == homes
+    assert all(move.gain > 0 for move in granted_moves)
+
+
 def test_a_group_larger_than_a_shard_is_cut(spark):
     rows = [(n, prose(n if n % 2 else 0, 5)) for n in range(1_200)]
     placed = by_text(frame(spark, rows)).collect()
