@@ -48,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row a ``shard`` of eight and a ``slot``; a document's repeats share a shard."""
+    """Give each row a ``shard`` of eight and a ``slot``; label propagation unites equal texts."""
     digest = F.expr("unhex(md5(coalesce(text, '')))")
     return assign_shards(docs, 8, size=F.expr(STORED_BYTES), group=digest)
 

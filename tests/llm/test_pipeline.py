@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import md5
 
 import pytest
 
@@ -6,7 +7,7 @@ import corpus_pipeline
 from chainframe.llm.frames import settle
 from chainframe.llm.tables import read_table
 from tests.comparison import rows_of
-from tests.llm.corpus import edited, prose, write_folder
+from tests.llm.corpus import edited, frame, prose, write_folder
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
@@ -37,6 +38,15 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert {shard for (shard,) in rows_of(docs, "shard")} == set(range(8))
 
 
+def test_the_sharding_stage_gathers_copies_by_label_propagation(spark, tmp_path, granted_moves):
+    rows = [(n, f"text {n % 20 if n < 160 else n:04}") for n in [*range(1_000), *range(40)]]
+    placed = corpus_pipeline.deal_into_shards(spark, frame(spark, rows), str(tmp_path)).collect()
+    homes = {(md5(row.text.encode()).digest(), row.shard) for row in placed if row.doc_id < 160}
+    assert len(homes) == 20
+    assert {(bytes(move.kin), move.target) for move in granted_moves} == homes
+    assert Counter(row.shard for row in placed) == dict.fromkeys(range(8), 130)
+
+
 @pytest.mark.parametrize("data, has_rows", [("odd_corpus_dir", True), ("empty_corpus_dir", False)])
 def test_the_whole_run_takes_odd_and_empty_tables(spark, request, data, has_rows):
     result = corpus_pipeline.run(spark, request.getfixturevalue(data))
