@@ -16,6 +16,22 @@ def hash_text(data: str) -> str:
     return f"lower(hex({_reversed(data)}))"
 
 
+def packed_id(text: str) -> str:
+    """Any text as bytes that no other text has; only 32 for a hash in lower-case hex.
+
+    The codec of shuffles hardly compresses hex digits, so this halves what such a key costs.
+    """
+    return rf"""CASE WHEN {text} RLIKE r'^[0-9a-f]{{64}}\z' THEN unhex({text})
+        WHEN octet_length({text}) < 32 THEN CAST({text} AS BINARY)
+        ELSE concat(X'00', CAST({text} AS BINARY)) END"""
+
+
+def unpacked_id(data: str) -> str:
+    """The text that ``packed_id`` was given."""
+    return f"""CASE WHEN length({data}) = 32 THEN lower(hex({data}))
+        ELSE CAST(substring({data}, IF(length({data}) < 32, 1, 2)) AS STRING) END"""
+
+
 def _reversed(data: str) -> str:
     # ``reverse`` works on characters, and this encoding has exactly one for each byte.
     return f"encode(reverse(decode({data}, 'ISO-8859-1')), 'ISO-8859-1')"

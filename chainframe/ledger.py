@@ -16,6 +16,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast, expr
 
+from chainframe.functions.hashes import packed_id
 from chainframe.operators.dedupe import first_per_key
 from chainframe.operators.joins import Selection, hot_hashes, lookup, narrowed
 from chainframe.schema import ledger_fields
@@ -150,7 +151,7 @@ class Ledger:
 
         Columns: ``input_id``, ``transaction_id``, ``source_transaction_id``, ``vout``.
         """
-        return self._with_named_transaction(self._outpoints(), "inner").drop("txid")
+        return self._with_named_transaction(self._outpoints(), "inner").drop("txid", "packed")
 
     def spendable_outputs(self) -> DataFrame:
         """Each output once, by ``source_transaction_id`` and ``vout``: its row of lowest id."""
@@ -184,17 +185,19 @@ class Ledger:
         )
 
     def _with_named_transaction(self, outpoints: DataFrame, how: str) -> DataFrame:
-        named = self.transactions.selectExpr("txid", "id AS source_transaction_id")
-        return outpoints.join(named, "txid", how)
+        # Catalyst would copy a projected key into the null check that it adds for the join.
+        key = f"explode(array({packed_id('txid')})) AS packed"
+        named = self.transactions.selectExpr(key, "id AS source_transaction_id")
+        return outpoints.selectExpr("*", key).join(named, "packed", how)
 
     def _with_source(self, outpoints: DataFrame, how: str) -> DataFrame:
         outputs = self.spendable_outputs().toDF("maker", "place", "output_id", "value", "address")
         # In a pruned ledger many inputs name no stored transaction. They match nothing whatever
         # their vout, so a hash takes its place and spreads them over the shuffle.
-        place = "nvl2(source_transaction_id, vout, xxhash64(txid, vout))"
-        matches = expr(f"source_transaction_id = maker AND {place} = place")
-        spends = self._with_named_transaction(outpoints, how)
-        return spends.join(outputs, matches, how).drop("maker", "place")
+        place = "nvl2(source_transaction_id, vout, xxhash64(packed, vout)) AS named_place"
+        matches = expr("source_transaction_id = maker AND named_place = place")
+        spends = self._with_named_transaction(outpoints, how).selectExpr("* EXCEPT (packed)", place)
+        return spends.join(outputs, matches, how).drop("maker", "place", "named_place")
 
     def outputs_with_spent(self) -> DataFrame:
         """Every output row with a boolean ``is_spent``."""

@@ -6,33 +6,67 @@ and n receivers costs m + n edges instead of m * n. Whatever flows to a member a
 to its relay, so relays add no step.
 
 *Dead ends*, which have no outgoing link, share their score among all nodes. That is one number per
-iteration, which is measured while the scores are written and then added to every node.
+iteration, whose parts the blocks of the graph add to their messages. An iteration is therefore one
+shuffle of those messages, and neither edges nor node numbers move.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainframe.operators.graph_blocks import Block, cut_into_blocks
 from chainframe.operators.joins import lookup, side_counts, tiled_join
 from chainframe.scratch import materialize, materialize_counting, materialize_measuring
 from chainframe.session import task_count
 
-# A source with more edges has them dealt into lanes, each of which gets a copy of its score.
-_EDGES_PER_LANE = 50_000
+_FEWEST_EDGES_PER_TASK = 50_000
 _MOST_EDGES_PER_TASK = 4_000_000
+_ITERATIONS_PER_PLAN = 7
+
+_MESSAGE = "block int, peer int, alive double, channels binary"
 
 
 @dataclass(frozen=True)
-class _Graph:
-    """Links, each either direct or relayed.
+class _Iteration:
+    """What a block does with its messages, in a graph of ``count`` nodes."""
+
+    count: int
+    damping: float
+
+    def pass_on(self, held: pa.Table, inbox: pa.Table) -> pa.Table:
+        """The next messages, each with the total score of the block's nodes that have links."""
+        if not len(held):
+            return inbox.slice(0, 0)
+        block, scores = self._scores(held, inbox)
+        alive = (block.nodes >= 0) & (block.tallies > 0)
+        per_link = self.damping / np.maximum(block.tallies, 1)
+        sent = block.send(np.where(alive, scores * per_link, scores))
+        return pa.table(
+            {
+                "block": np.arange(len(sent), dtype=np.int32),
+                "peer": pa.repeat(held["block"][0], len(sent)),
+                "alive": np.full(len(sent), scores[alive].sum()),
+                "channels": sent,
+            }
+        )
 
-    The columns are: ``links`` source, target; ``members`` source, relay; ``fans`` relay, target.
-    """
+    def report(self, held: pa.Table, inbox: pa.Table) -> pa.Table:
+        """The ``score`` of each ``node`` of the block."""
+        if not len(held):
+            return pa.table({"node": np.empty(0, np.int64), "score": np.empty(0)})
+        block, scores = self._scores(held, inbox)
+        return pa.table({"node": block.nodes, "score": scores}).filter(block.nodes >= 0)
 
-    links: DataFrame
-    members: DataFrame
-    fans: DataFrame
+    def _scores(self, held: pa.Table, inbox: pa.Table) -> tuple[Block, np.ndarray]:
+        block, inbox = Block(held["arrays"][0].as_py()), inbox.sort_by("peer")
+        to_everyone = (1 - self.damping * sum(inbox["alive"].to_pylist())) / self.count
+        scores = to_everyone * np.where(block.nodes >= 0, 1, block.tallies)
+        if len(inbox):
+            scores += block.receive(inbox["channels"].to_pylist())
+        return block, scores
 
 
 def pagerank(
@@ -48,75 +82,56 @@ def pagerank(
     tables of distinct rows. A link counts once however many events make it, and no node links to
     itself. An event is relayed if both its sides exceed ``wide_above``, which changes no score.
     """
-    graph = _graph(senders, receivers, wide_above)
-    nodes, count = materialize_counting(_nodes(graph))
-    even = 1 / max(count, 1)
-    nodes = nodes.selectExpr("*", f"try_divide({damping}D, degree) AS per_link")
-    edges, edge_count = materialize_counting(_edges(graph, nodes))
-    holders = materialize(_holders(nodes, edges))
-
-    # The edges are dealt by source once. If an executor is lost, its share is read again.
-    tasks = task_count(nodes.sparkSession, edge_count, _EDGES_PER_LANE, _MOST_EDGES_PER_TASK)
-    hubs = holders.where("lanes > 1").selectExpr("node AS source", "lanes")
-    dealt = (
-        edges.join(hubs, "source", "left")
-        .selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(target), coalesce(lanes, 1)) AS lane")
-        .repartition(tasks, "source", "lane")
-        .sortWithinPartitions("source", "lane")
-        .persist()
-    )
+    spark = senders.sparkSession
+    edges, most_links = _edges(senders, receivers, damping, wide_above)
+    # Spark would deal a single partition out again for every iteration.
+    tasks = max(task_count(spark, most_links, _FEWEST_EDGES_PER_TASK, _MOST_EDGES_PER_TASK), 2)
+    blocks, count = cut_into_blocks(edges, tasks)
+    iteration = _Iteration(count, damping)
+
+    # The blocks are dealt once. If an executor is lost, its share is read again.
+    dealt = blocks.repartition(tasks, "block").persist()
+
+    def deliver(messages: DataFrame):
+        return dealt.groupBy("block").cogroup(messages.repartition(tasks, "block").groupBy("block"))
+
     try:
-        scores, to_everyone = None, even
-        for iteration in range(iterations + 1):
-            inflows = holders.selectExpr("node", f"{to_everyone}D * share value", "lanes", "dead")
-            if scores is not None:
-                inflows = inflows.union(_flows(dealt, scores))
-            # The scores of dead ends are needed one by one only in the last iteration.
-            needed = inflows if iteration == iterations else inflows.where("NOT dead")
-            scores, (alive,) = materialize_measuring(
-                needed.groupBy("node").agg(expr("sum(value) value"), expr("max(lanes) lanes")),
-                "nvl(sum(IF(node >= 0, value, 0)), 0)",
+        # Only a filled cache tells Spark how it is partitioned.
+        dealt.count()
+        messages = spark.createDataFrame([], _MESSAGE).limit(0)
+        for number in range(1, iterations + 1):
+            messages = deliver(messages).applyInArrow(
+                lambda held, inbox: iteration.pass_on(held, inbox), _MESSAGE
             )
-            to_everyone = (1 - damping * alive) * even
+            if number % _ITERATIONS_PER_PLAN == 0 and number < iterations:
+                messages = materialize(messages)
+        scores = deliver(messages).applyInArrow(
+            lambda held, inbox: iteration.report(held, inbox), "node long, score double"
+        )
+        return materialize(scores)
     finally:
         dealt.unpersist()
-    return scores.where("node >= 0").selectExpr("node", "value AS score")
-
-
-def _flows(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    copies = scores.selectExpr("node AS source", "value", "explode(sequence(0, lanes - 1)) AS lane")
-    carried = edges.join(copies, ["source", "lane"])
-    return carried.selectExpr("target", "weight * value", "NULL", "dead")
-
-
-def _holders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node and relay with its ``lanes``, and its ``share`` of what every node is given."""
-    return (
-        nodes.selectExpr("stack(2, node, 1D, relay, per_link) AS (node, share)", "degree", "0 AS n")
-        .where("node IS NOT NULL")
-        .union(edges.selectExpr("source", "0D", "1", "1"))
-        .groupBy("node")
-        .agg(
-            expr("sum(share) AS share"),
-            expr(f"sum(n) div {_EDGES_PER_LANE} + 1 AS lanes"),
-            expr("max(degree) = 0 AS dead"),
-        )
-    )
 
 
-def _graph(senders: DataFrame, receivers: DataFrame, wide_above: int) -> _Graph:
+def _edges(
+    senders: DataFrame, receivers: DataFrame, damping: float, wide_above: int
+) -> tuple[DataFrame, int]:
+    """The edges into nodes and relays, and a bound on the direct links and relays' targets.
+
+    A node's tally is its degree. That of a relay is its share of what every node is given.
+    """
     # With two receivers or more, every sender and receiver of an event is on some link.
-    sides = side_counts(senders, receivers, "event").where("rights > 1")
-    wide, any_wide = materialize_counting(sides.where(f"least(lefts, rights) > {wide_above}"))
-    # In the other events, one side is short enough to be looked up from the other.
-    pairs = lookup(senders.join(wide, "event", "left_anti"), receivers, ["event"], "inner")
-    links = pairs.where("source <> target").select("source", "target").distinct()
+    is_wide = f"rights > 1 AND least(lefts, rights) > {wide_above}"
+    sides, (any_wide, pair_count) = materialize_measuring(
+        side_counts(senders, receivers, "event"),
+        f"count_if({is_wide})",
+        f"nvl(sum(IF({is_wide}, 0, lefts * rights)), 0)",
+    )
     if not any_wide:
-        nothing = links.limit(0)
-        return _Graph(
-            materialize(links), nothing.toDF("source", "relay"), nothing.toDF("relay", "target")
-        )
+        return _as_edges(_links(senders, receivers)), pair_count
 
+    wide = materialize(sides.where(is_wide))
+    links = _links(senders.join(wide, "event", "left_anti"), receivers)
     # Senders of the same wide events reach the same receivers, and so can share one relay.
     in_wide = senders.join(wide, "event", "left_semi")
     fingerprint = "struct(bit_xor(xxhash64(1, event)), bit_xor(xxhash64(2, event))) AS events"
@@ -126,41 +141,45 @@ def _graph(senders: DataFrame, receivers: DataFrame, wide_above: int) -> _Graph:
     members = materialize(lookup(marked, relays, ["events"]).drop("events"))
     relayed_events = in_wide.join(members, "source").select("event", "relay").distinct()
     fans = tiled_join(relayed_events, receivers, "event").select("relay", "target")
-    fans = materialize(fans.distinct())
+    fans, fan_count = materialize_counting(fans.distinct())
     direct = links.join(members, "source", "left").join(fans, ["relay", "target"], "left_anti")
-    return _Graph(materialize(direct.select("source", "target")), members, fans)
+    direct = materialize(direct.select("source", "target"))
+    return _with_relays(direct, members, fans, damping), pair_count + fan_count
 
 
-def _nodes(graph: _Graph) -> DataFrame:
-    """Each node's ``degree``, its ``relay``, and whether that relay ``loops`` back to it."""
-    fan_sizes = graph.fans.groupBy("relay").agg(expr("count(*) AS fan_size"))
-    own_targets = graph.fans.selectExpr("relay", "target AS source", "true AS loops")
-    members = lookup(graph.members, fan_sizes, ["relay"]).join(
-        own_targets, ["relay", "source"], "left"
-    )
-    return (
-        graph.links.selectExpr("stack(2, source, 1, target, 0) AS (node, direct)")
-        .union(graph.fans.selectExpr("target", "0"))
-        .groupBy("node")
-        .agg(expr("sum(direct) AS direct"))
-        .join(members.withColumnRenamed("source", "node"), "node", "full")
-        .fillna({"direct": 0, "fan_size": 0, "loops": False})
-        .selectExpr("node", "relay", "direct", "loops", "direct + fan_size - int(loops) AS degree")
-    )
+def _links(senders: DataFrame, receivers: DataFrame) -> DataFrame:
+    """The links of events in which one side is short enough to be looked up from the other."""
+    pairs = lookup(senders, receivers, ["event"], "inner")
+    return pairs.where("source <> target").select("source", "target").distinct()
+
+
+def _as_edges(links: DataFrame) -> DataFrame:
+    return links.selectExpr("source", "target", "1D AS factor", "1D AS tally")
 
 
-def _edges(graph: _Graph, nodes: DataFrame) -> DataFrame:
-    """The weighted edges into nodes and relays, with whether their target is a ``dead`` end."""
-    sources = nodes.selectExpr("node AS source", "per_link AS weight")
-    targets = nodes.selectExpr("node AS target", "relay", "per_link", "degree = 0 AS dead")
-    # A member that is among its relay's targets would get its own share back.
-    without_loops = nodes.where("loops").selectExpr("node", "node AS target", "-per_link")
-    also_to_relay = "stack(2, target, weight, relay, weight * per_link) AS (target, weight)"
-    return (
-        graph.links.join(sources, "source")
-        .union(graph.fans.selectExpr("relay", "target", "1D"))
-        .union(without_loops)
-        .join(targets, "target")
-        .selectExpr("source", also_to_relay, "dead")
-        .where("target IS NOT NULL")
+def _with_relays(
+    direct: DataFrame, members: DataFrame, fans: DataFrame, damping: float
+) -> DataFrame:
+    """All edges, given ``members`` (source, relay) and ``fans`` (relay, target)."""
+    fan_sizes = fans.groupBy("relay").agg(expr("count(*) AS fan_size"))
+    own_targets = fans.selectExpr("relay", "target AS source", "1 AS loops")
+    own_links = direct.join(members, "source", "left_semi").groupBy("source").count()
+    members = materialize(
+        lookup(members, fan_sizes, ["relay"])
+        .join(own_targets, ["relay", "source"], "left")
+        .join(own_links, "source", "left")
+        .fillna({"loops": 0, "count": 0})
+        .selectExpr("*", f"{damping}D / (count + fan_size - loops) AS per_link")
+    )
+    # A member that is among its relay's targets would get its own share back. The edge that
+    # cancels this also adds the relayed links to the member's degree.
+    to_itself = members.selectExpr("source", "source AS target", "-loops", "fan_size - loops")
+    edges = _as_edges(direct).union(fans.selectExpr("relay", "target", "1D", "0D")).union(to_itself)
+    relayed = members.selectExpr("source AS target", "relay", "per_link")
+    return edges.union(
+        lookup(edges, relayed, ["target"], "inner")
+        .selectExpr("source", "relay", "factor * per_link AS factor", "0D AS tally")
+        .union(members.selectExpr("relay AS source", "relay", "0D", "per_link"))
+        .groupBy("source", "relay")
+        .sum("factor", "tally")
     )

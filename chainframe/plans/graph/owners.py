@@ -35,15 +35,16 @@ def importance(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> D
 
     An address that funds a stored transaction links to every other address that it pays.
     Addresses are swapped for numbers first, which makes every later shuffle several times smaller.
+    Amounts play no part and are left behind.
     """
     numbers = materialize(
         _addresses(ledger).selectExpr("address", "monotonically_increasing_id() AS node")
     )
     outputs = materialize(
         lookup_nullable(ledger.outputs, numbers, "address", spread_by="id").selectExpr(
-            "id", "transaction_id", "vout", "value", "node AS address"
+            "id", "transaction_id", "vout", "node AS address"
         )
-    )
+    ).withColumn("value", expr("CAST(NULL AS BIGINT)"))
     numbered = Ledger.of(transactions=ledger.transactions, inputs=ledger.inputs, outputs=outputs)
     senders = _addresses_per_transaction(numbered.sources()).join(
         ledger.txids(), "transaction_id", "left_semi"

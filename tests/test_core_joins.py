@@ -5,6 +5,7 @@ import re
 from pyspark.sql.functions import expr
 
 from chainframe import Ledger
+from chainframe.functions.hashes import packed_id, unpacked_id
 from chainframe.operators.joins import lookup_nullable
 from chainframe.plans.analytics.reports import high_volume_blocks
 from chainframe.plans.analytics.transactions import resolved_inputs
@@ -29,6 +30,15 @@ def test_inputs_are_resolved_with_one_shuffle_of_the_outputs(spark, settings, me
     assert len(re.findall("Exchange hashpartitioning", plan)) == 4
 
 
+def test_packed_ids_halve_hashes_and_keep_all_texts_apart(spark):
+    # Ids that are made up for this test. The first is the hex form of the second.
+    texts = ["6a" * 32, "j" * 32, "6A" * 32, "6a" * 32 + "\n", "j" * 31, "\0" + "j" * 31, "é", ""]
+    ids = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
+    packed = ids.selectExpr("text", f"{packed_id('text')} AS packed")
+    assert rows_of(packed, "text", unpacked_id("packed")) == rows_of(ids, "text", "text")
+    assert rows_of(packed.where("length(packed) = 32"), "text") == [(texts[0],)]
+
+
 def test_a_hot_outpoint_is_spread_over_the_tasks(spark, settings):
     settings(SHUFFLE_EVERYTHING)
     # A literal vout would be folded out of the join's key.

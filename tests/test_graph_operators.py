@@ -125,3 +125,36 @@ def test_pagerank_builds_no_pairs_for_a_huge_event(spark):
     receivers = spark.range(side, 2 * side).selectExpr("0L AS event", "id AS target")
     received = pagerank(senders, receivers, iterations=1).where(f"node >= {side}")
     assert received.selectExpr("sum(score)").first()[0] == pytest.approx(0.075 + 0.85 * 0.75)
+
+
+@pytest.mark.parametrize("wide_above", [2, 99])
+def test_pagerank_over_many_blocks_with_hubs(spark, monkeypatch, wide_above):
+    monkeypatch.setattr("chainframe.operators.pagerank._MOST_EDGES_PER_TASK", 60)
+    rng = random.Random(0)
+    events = [([0], range(1, 80)), (range(20, 100), [1])]
+    events += [(rng.sample(range(70), 3), rng.sample(range(120), 4)) for _ in range(20)]
+    senders = [(e, node) for e, (nodes, _) in enumerate(events) for node in nodes]
+    receivers = [(e, node) for e, (_, nodes) in enumerate(events) for node in nodes]
+    links = {(s, r) for sources, targets in events for s in sources for r in targets if s != r}
+    scores = pagerank(
+        spark.createDataFrame(senders, "event long, source long"),
+        spark.createDataFrame(receivers, "event long, target long"),
+        iterations=8,
+        wide_above=wide_above,
+    )
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.pagerank(links, 8), rel=1e-12)
+
+
+def test_a_pagerank_iteration_costs_one_shuffle(spark):
+    senders = spark.range(50).selectExpr("id AS event", "id AS source")
+    receivers = spark.range(50).selectExpr("id AS event", "(id + 1) % 50 AS target")
+
+    def jobs(iterations):
+        group = f"pagerank of {iterations} iterations"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        scores = rows_of(pagerank(senders, receivers, iterations))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert dict(scores) == pytest.approx(dict.fromkeys(range(50), 0.02))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(7) - jobs(1) <= 6 + 2
