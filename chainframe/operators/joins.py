@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
-from chainframe.scratch import materialize_measuring
+from chainframe.scratch import materialize_counting, materialize_measuring
 
 # Up to so many keys are named in a scan's filter, where Parquet tests them against bloom filters.
 _MOST_PUSHED_KEYS = 500
 # Up to so many are compared one by one, which also lets Parquet skip pages by their ranges.
 _MOST_EQUALITIES = 100
+# Up to so many counted keys are broadcast, whatever Spark takes their size for.
+_MOST_BROADCAST_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,6 +33,12 @@ def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), [key], "left_semi")
 
 
+def written_keys(keys: DataFrame) -> DataFrame:
+    """Write short keys down. If they prove few, the rows that are joined to them do not move."""
+    table, count = materialize_counting(keys)
+    return broadcast(table) if count <= _MOST_BROADCAST_KEYS else table
+
+
 def lookup_nullable(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A left ``lookup`` by a text key that is often null.
 

@@ -14,7 +14,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainframe.functions.hashes import packed_id, unpacked_id
 from chainframe.ledger import IS_COINBASE, Ledger
+from chainframe.operators.joins import written_keys
 from chainframe.plans.ingest.documents import LIST_TYPES, parse_fetches
 from chainframe.plans.ingest.flatten import (
     chosen_blocks,
@@ -57,7 +59,8 @@ class Summary(ABC):
         change = self.store.begin()
         own = (self.table, self._stored_txids, self._fetched_part, self._fetched)
         change.drop(self._heights, *(table.name for table in own))
-        self._add_stored(change, ledger, ledger.revision)
+        with scratch_scope(self.store.spark):
+            self._add_stored(change, ledger, ledger.revision)
         change.commit()
 
     def catch_up(self, ledger: Ledger) -> None:
@@ -91,23 +94,36 @@ class Summary(ABC):
         self.merge(transaction_rows(blocks, *self.lists))
 
     def merge(self, increment: DataFrame) -> None:
-        """Take in the transaction rows of whole blocks, but for heights that came before."""
+        """Take in the transaction rows of whole blocks, but for heights that came before.
+
+        Only the rows whose txid is repeated or known are shuffled to choose between their copies.
+        """
         change = self.store.begin()
         with scratch_scope(self.store.spark):
             offered = increment.join(change.table(self._heights), "height", "left_anti")
             offered, count = materialize_counting(offered)
             if not count:
                 return
-            unstored = materialize(kept_transactions(self._stored_txids.unseen(change, offered)))
-            earlier = self._fetched.matching(change, unstored).selectExpr("txid", "struct(*) old")
+            stored, earlier, repeated = side_by_side(
+                self.store.spark,
+                lambda: self._stored_txids.rare_matches(change, offered, count),
+                lambda: self._fetched.rare_matches(change, offered, count),
+                lambda: materialize(offered.groupBy("txid").count().where("count > 1")),
+            )
+            known = stored.union(earlier.select("txid"))
+            contested = written_keys(known.union(repeated.select("txid")))
+            rivals = offered.join(contested, "txid", "left_semi")
+            unstored = kept_transactions(rivals).join(stored, "txid", "left_anti")
+            earlier = earlier.selectExpr("txid", "struct(*) old")
             differs = " OR ".join(f"NOT {items} <=> old.{items}" for items in self.lists)
-            winners, (count, displaced, changed) = materialize_measuring(
+            winners, (displaced, changed) = materialize_measuring(
                 unstored.join(earlier, "txid", "left").where("old IS NULL OR height < old.height"),
-                "count(*)",
                 "count(old)",
                 f"count_if(old IS NOT NULL AND ({differs}))",
             )
             losers = winners.where("old IS NOT NULL").select("old.*")
+            unopposed = offered.join(contested, "txid", "left_anti")
+            winners = winners.unionByName(unopposed, allowMissingColumns=True)
             self._fetched.remove(change, losers, displaced)
             self._fetched.add(change, winners, count)
             change.append(self._heights, offered.select("height").distinct())
@@ -172,12 +188,24 @@ class AddressTotals(Summary):
 
 
 def _combine_outpoints(rows: DataFrame) -> DataFrame:
+    return _unpacked(_cancel_spent(_packed(rows), "txid"))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("txid", expr(packed_id("txid")))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("txid", expr(unpacked_id("txid")))
+
+
+def _cancel_spent(rows: DataFrame, transaction: str) -> DataFrame:
     """An output and its spend delete each other. A spend that comes first waits for its output.
 
     Forgetting both is safe because a txid is taken in once, so the output cannot come again.
     """
     return (
-        rows.groupBy("txid", "vout")
+        rows.groupBy(transaction, "vout")
         .agg(
             expr("min(copy) AS copy"),
             expr("min_by(value, copy) AS value"),
@@ -198,17 +226,35 @@ class UnspentOutputs(Summary):
         return super().read().where("NOT is_spend").selectExpr("txid", "vout", "value", "address")
 
     def _ledger_rows(self, ledger: Ledger) -> DataFrame:
-        outputs = ledger.outputs.join(ledger.txids(), "transaction_id")
-        return self._rows(outputs.withColumnRenamed("id", "copy"), ledger.inputs)
+        """Spends meet their outputs by transaction id. Only what is left gets its long txid."""
+        txids = _packed(ledger.txids())
+        spends = materialize(
+            _packed(self._spends(ledger.inputs))
+            .join(txids, "txid", "left")
+            .distinct()
+            .withColumn("txid", expr("IF(transaction_id IS NULL, txid, NULL)"))
+        )
+        made = self._made(ledger.outputs, "transaction_id", "id")
+        named = spends.where("transaction_id IS NOT NULL").drop("txid")
+        # One shuffle serves both the grouping and the join.
+        rows = made.unionByName(named, allowMissingColumns=True).repartition("transaction_id")
+        left = _cancel_spent(rows, "transaction_id").join(txids, "transaction_id")
+        waiting = spends.where("transaction_id IS NULL")
+        return _unpacked(left.unionByName(waiting, allowMissingColumns=True).drop("transaction_id"))
 
     def _increment_rows(self, increment: DataFrame) -> DataFrame:
-        outputs = item_rows(increment, "payments", "txid").withColumnRenamed("position", "copy")
-        return self._rows(outputs, item_rows(increment, "spends"))
+        made = self._made(item_rows(increment, "payments", "txid"), "txid", "position")
+        spends = self._spends(item_rows(increment, "spends"))
+        return made.unionByName(spends, allowMissingColumns=True)
 
     @staticmethod
-    def _rows(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
-        made = outputs.selectExpr("txid", "vout", "copy", "value", "address", "false AS is_spend")
-        spends = inputs.where(f"NOT {IS_COINBASE}").selectExpr(
+    def _made(outputs: DataFrame, transaction: str, copy: str) -> DataFrame:
+        return outputs.selectExpr(
+            transaction, "vout", f"{copy} AS copy", "value", "address", "false AS is_spend"
+        )
+
+    @staticmethod
+    def _spends(inputs: DataFrame) -> DataFrame:
+        return inputs.where(f"NOT {IS_COINBASE}").selectExpr(
             "previous_txid AS txid", "previous_vout AS vout", "true AS is_spend"
         )
-        return made.unionByName(spends, allowMissingColumns=True)

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
-from chainframe.operators.joins import lookup, semi_join
+from chainframe.operators.joins import lookup, semi_join, written_keys
+from chainframe.scratch import materialize
 from chainframe.sources import filesystem
 from chainframe.sources.store import Change, Snapshot
 
@@ -52,10 +53,9 @@ class KeyedTable:
         Keys are named in the scan only if they are few beside the table's rows. Many would touch
         every folder anyway, and take longer to plan than the scan takes to run.
         """
-        rows = sum(run["rows"] for run in self._runs(snapshot).values())
-        if not rows:
+        if not self._runs(snapshot):
             return self.read(snapshot).limit(0)
-        most = min(rows // _ROWS_PER_NAMED_KEY, _MOST_NAMED_KEYS)
+        most = self._most_named_keys(snapshot)
         hashes = [value for (value,) in keys.selectExpr(self._hash).take(most + 1)]
         if len(hashes) > most:
             records = semi_join(self._scan(snapshot, self._folders(snapshot)), keys, self.key)
@@ -68,6 +68,22 @@ class KeyedTable:
             )
         return self._live(snapshot, records)
 
+    def rare_matches(self, snapshot: Snapshot, keys: DataFrame, count: int) -> DataFrame:
+        """``matching`` as a written table, for ``count`` keys of which most are absent.
+
+        Many keys are first screened by their hashes, so that the table's rows are not shuffled.
+        """
+        if not self._runs(snapshot):
+            return self.matching(snapshot, keys)
+        if count <= self._most_named_keys(snapshot):
+            return materialize(self.matching(snapshot, keys))
+        records = self._scan(snapshot, self._folders(snapshot))
+        keys = keys.selectExpr(self.key, f"{self._hash} AS key_hash")
+        asked, held = (rows.select("key_hash").distinct() for rows in (keys, records))
+        shared = written_keys(asked.join(held, "key_hash", "left_semi"))
+        records, keys = (rows.join(shared, "key_hash", "left_semi") for rows in (records, keys))
+        return materialize(self._live(snapshot, semi_join(records, keys, self.key)))
+
     def unseen(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         """The rows of the written table ``batch`` whose key this table lacks."""
         known = self.matching(snapshot, batch).select(self.key)
@@ -80,6 +96,10 @@ class KeyedTable:
     def _runs(self, snapshot: Snapshot) -> dict[str, dict]:
         return snapshot.tables[self.name].runs if self.name in snapshot else {}
 
+    def _most_named_keys(self, snapshot: Snapshot) -> int:
+        rows = sum(run["rows"] for run in self._runs(snapshot).values())
+        return min(rows // _ROWS_PER_NAMED_KEY, _MOST_NAMED_KEYS)
+
     def _folders(self, snapshot: Snapshot, hashes: list[int] | None = None) -> list[str]:
         """The folders that can hold these hashes, or else all runs."""
         store, folders = snapshot.store, []

@@ -3,6 +3,7 @@ from urllib.parse import urlparse
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chainframe import Store
 from chainframe.plans.audits.queries import merkle_root_check
@@ -176,6 +177,24 @@ def test_a_txid_counts_once_over_separate_increments(spark, store, kind, expecte
     assert rows_of(summary.read()) == expected
 
 
+def test_uncontested_transactions_are_staged_once_and_stored_once(spark, messy_dir, monkeypatch):
+    summary = UnspentOutputs(Store.scratch(spark))
+    summary.build(read_ledger(spark, messy_dir))
+    before, written, write = rows_of(summary.read()), [], DataFrameWriter.parquet
+
+    def recording(writer, folder, **options):
+        write(writer, folder, **options)
+        if "payments" in writer._df.columns:
+            written.append(spark.read.parquet(folder).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    txids = [f"{n:02x}" + "fe" * 31 for n in range(20)]
+    new = block(TOP_HEIGHT + 1, *(transaction(txid, pays=[(1, "A")]) for txid in txids))
+    summary.merge_fetches(frame(spark, "block_fetches", fetches(new)))
+    assert sum(written) == 2 * len(txids)
+    assert set(rows_of(summary.read())) == {*before, *((txid, 0, BTC, "A") for txid in txids)}
+
+
 def test_merkle_roots_match_a_plain_computation(spark, sample_dir):
     ledger, leaves = read_ledger(spark, sample_dir), defaultdict(list)
     for _, block_id, txid in rows_of(ledger.transactions, "id", "block_id", "txid"):
