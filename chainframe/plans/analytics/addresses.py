@@ -11,7 +11,7 @@ from chainframe.functions.amounts import wide_sum
 from chainframe.functions.times import utc_week
 from chainframe.ledger import IS_COINBASE, Ledger
 from chainframe.operators.dedupe import first_per_key
-from chainframe.operators.joins import Selection, lookup, tiled_join
+from chainframe.operators.joins import Selection, lookup, side_counts, tiled_join
 from chainframe.operators.ordered import by_value, running_sums
 from chainframe.scratch import materialize
 
@@ -77,38 +77,63 @@ def statements(ledger: Ledger) -> DataFrame:
     )
 
 
-def flows(ledger: Ledger) -> DataFrame:
+def flows(ledger: Ledger, tile: int = 1_000) -> DataFrame:
     """Who pays whom: each output is shared among its transaction's senders by what they put in.
 
     Both sides are first reduced to one row per transaction and address, so the join yields
-    only the pairs that the result consists of.
+    only the pairs that the result consists of. A transaction with over ``tile`` rows on a side is
+    spread over several tasks, which changes no result.
     """
-    stakes = materialize(
-        ledger.sources()
-        .groupBy("transaction_id", "address")
-        .agg(expr(f"{wide_sum('value')} AS stake"))
-    )
-    funded = (
-        stakes.groupBy("transaction_id")
-        .agg(expr("CAST(sum(stake) AS DOUBLE) AS funds"))
-        .where("funds > 0")
-        .join(ledger.txids(), "transaction_id", "left_semi")
-    )
-    senders = lookup(stakes.where(HAS_ADDRESS), funded, ["transaction_id"], "inner").selectExpr(
-        "transaction_id", "address AS from_address", "stake / funds AS share"
-    )
-    receivers = (
-        ledger.outputs.where(HAS_ADDRESS)
-        .groupBy("transaction_id", expr("address AS to_address"))
-        .agg(expr(f"CAST({wide_sum('value')} AS DOUBLE) AS paid"))
+    sources = ledger.sources().select("transaction_id", "address", "value")
+    outputs = ledger.outputs.where(HAS_ADDRESS).select(*sources.columns)
+    sides = side_counts(ledger.inputs, outputs, "transaction_id")
+    wide = Selection(sides.where(f"greatest(lefts, rights) > {tile}"), "transaction_id")
+    if wide.count:
+        both = materialize(sources), outputs
+        narrow = _payments(ledger, *(wide.others(rows, "transaction_id") for rows in both))
+        payments = narrow.unionByName(_tiled_payments(ledger, *map(wide.matching, both), tile))
+    else:
+        payments = _payments(ledger, sources, outputs)
+    return payments.groupBy("from_address", "to_address").agg(
+        expr("count(*) AS tx_count"), expr("sum(paid * share) AS flow")
     )
+
+
+def _payments(ledger: Ledger, sources: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Senders paired with receivers. One shuffle of each side serves all its sums and joins."""
+    # A fixed number of tasks, or they would be coalesced by their input and not by their pairs.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    funds = "CAST(sum(stake) OVER (PARTITION BY transaction_id) AS DOUBLE) AS funds"
+    stakes = _stakes(sources.repartition(tasks, "transaction_id")).selectExpr("*", funds)
+    receivers = _receivers(outputs.repartition(tasks, "transaction_id"))
+    return _senders(ledger, stakes).join(receivers, "transaction_id")
+
+
+def _tiled_payments(ledger: Ledger, sources: DataFrame, outputs: DataFrame, tile: int) -> DataFrame:
+    """Like ``_payments``, but no task sees a whole transaction."""
+    stakes = materialize(_stakes(sources))
+    funds = stakes.groupBy("transaction_id").agg(expr("CAST(sum(stake) AS DOUBLE) AS funds"))
+    senders = _senders(ledger, lookup(stakes, funds, ["transaction_id"], "inner"))
+    return tiled_join(senders, _receivers(outputs), "transaction_id", tile)
+
+
+def _stakes(sources: DataFrame) -> DataFrame:
+    return sources.groupBy("transaction_id", "address").agg(expr(f"{wide_sum('value')} AS stake"))
+
+
+def _senders(ledger: Ledger, stakes: DataFrame) -> DataFrame:
     return (
-        tiled_join(senders, receivers, "transaction_id")
-        .groupBy("from_address", "to_address")
-        .agg(expr("count(*) AS tx_count"), expr("sum(paid * share) AS flow"))
+        stakes.where(f"funds > 0 AND {HAS_ADDRESS}")
+        .join(ledger.txids(), "transaction_id", "left_semi")
+        .selectExpr("transaction_id", "address AS from_address", "stake / funds AS share")
     )
 
 
+def _receivers(outputs: DataFrame) -> DataFrame:
+    paid = expr(f"CAST({wide_sum('value')} AS DOUBLE) AS paid")
+    return outputs.groupBy("transaction_id", expr("address AS to_address")).agg(paid)
+
+
 def cohort_retention(ledger: Ledger) -> DataFrame:
     """Of the addresses first paid in a week, how many are paid in each later week."""
     # The set has one date per calendar week, however often the address is paid.
